@@ -73,7 +73,7 @@ def demand_forecast(
         raise ValueError("a trend needs at least two quarters")
     current = F.trunc(F.lit(today), "quarter")
     start = F.col("start_date")
-    observed = tags.where((start >= F.add_months(current, -history)) & (start < current))
+    observed = tags.where((start >= F.add_months(current, -3 * history)) & (start < current))
     # Quarters are measured from the middle of the history, where the line equals the mean.
     middle_to_current = (history + 1) / 2
     offset = month_boundaries(current, F.col("quarter_start")) / 3 + middle_to_current
