@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ class LandscapeSelection:
 class LandscapeDashboard:
     """The panels over a funding landscape mart."""
 
+    PANELS: ClassVar = ("kpis", "funders", "grant_categories", "trend", "projects", "facets")
+
     mart: DataFrame
     selection: LandscapeSelection = LandscapeSelection()
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,18 @@ class SignalSelection:
 class SignalDashboard:
     """The panels over a signal mart, which must come with its helper columns."""
 
+    PANELS: ClassVar = (
+        "kpis",
+        "categories",
+        "priorities",
+        "timeline",
+        "cooccurrence",
+        "keywords",
+        "projects",
+        "alerts",
+        "facets",
+    )
+
     mart: DataFrame
     settings: Settings
     selection: SignalSelection = SignalSelection()

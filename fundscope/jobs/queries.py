@@ -185,4 +185,4 @@ def incremental_signal_merge(
     earlier = raw_tags.where(F.col("ingested_at") < since)
     signal_merge.start_current_signals(earlier, signals, settings)
     signal_merge.merge_new_tags(raw_tags, since, signals, settings)
-    return signals.read()
+    return signal_merge.read_current_signals(signals, settings.today)

@@ -1,12 +1,12 @@
 """Keeping a stored signal mart current between rebuilds, at the cost of the projects that changed."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.operators.records import is_funded_by
-from fundscope.plans.marts import project_signals
+from fundscope.plans.marts import project_signals, start_alert_columns
 from fundscope.plans.staging import latest_funder_tags, latest_tags
 from fundscope.settings import Settings
 from fundscope.storage import materialize
@@ -44,3 +44,8 @@ def merge_new_tags(
     stored = signals.read().select("project_id", F.lit("updated").alias("merge_action"))
     rescored = project_signals(tags, settings.today).join(stored, "project_id", "left")
     signals.upsert(rescored.fillna({"merge_action": "inserted"}))
+
+
+def read_current_signals(signals: Table, today: date) -> DataFrame:
+    """The merged mart. Its rows were scored on different days, so their alerts are redone here."""
+    return signals.read().withColumns(start_alert_columns(today))

@@ -47,6 +47,15 @@ def listed_tags(tags: DataFrame) -> DataFrame:
     return number_rows(flagged_tags(tags), listing_order())
 
 
+def start_alert_columns(today: date) -> dict[str, Column]:
+    """The two columns of the signal mart that change from day to day."""
+    start = F.col("start_date")
+    return {
+        "starting_soon": within_days(start, today, ALERT_DAYS_BEFORE, ALERT_DAYS_AFTER),
+        "days_to_start": F.datediff(start, F.lit(today)).cast("bigint"),
+    }
+
+
 def project_signals(tags: DataFrame, today: date) -> DataFrame:
     """One row per tagged project with its score, priority tier and starting-soon alert.
 
@@ -59,14 +68,8 @@ def project_signals(tags: DataFrame, today: date) -> DataFrame:
         F.sort_array(F.collect_set("category")).alias("categories"),
         F.collect_list(F.struct("category", "keyword")).alias("tags"),
     )
-    start = F.col("start_date")
-    scored = rolled_up.withColumns(
-        {
-            **score_columns(F.col("categories"), F.col("tags.keyword")),
-            "starting_soon": within_days(start, today, ALERT_DAYS_BEFORE, ALERT_DAYS_AFTER),
-            "days_to_start": F.datediff(start, F.lit(today)).cast("bigint"),
-        }
-    )
+    scores = score_columns(F.col("categories"), F.col("tags.keyword"))
+    scored = rolled_up.withColumns(scores | start_alert_columns(today))
     return scored.selectExpr(*PROJECT_SIGNAL_MART.columns, *PROJECT_SIGNAL_MART.helpers)
 
 

@@ -14,10 +14,12 @@ from fundscope import storage
 from fundscope.plans.marts import listing_order
 from fundscope.tables import RAW_TAGS, ddl
 
-# Spark's defaults would trim fields, escape quotes with a backslash and write empty text as "".
+# Spark's defaults would trim fields, escape quotes with a backslash, write empty text as "" and skip
+# lines that start with NUL. No line starts with the comment mark, as the writer quotes such a field.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "comment": "#",
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -52,4 +54,5 @@ def export_tags(tags: DataFrame, folder: str, stem: str, run_at: datetime) -> st
 def read_export(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """An export with its types restored. A damaged one is an error, not a source of nulls."""
     reader = spark.read.schema(ddl(columns)).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST")
+    # The parser would otherwise take NUL for the escape of the escape character, and drop it.
+    return reader.csv(path, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"')

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope import storage
+from fundscope.tables import API_PAGES, ddl
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"format": "binaryFile", "schema": _FILE_SCHEMA, "pathGlobFilter": "page_*.json"}
@@ -37,6 +38,15 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_pages(spark.read.load(folder, **_FILE_OPTIONS)).coalesce(_task_count(spark, folder))
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The pages in a table if `path` ends in .parquet, and else those in a cache folder."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no pages at {path}")
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(ddl(API_PAGES.columns)).parquet(path)
+    return read_page_files(spark, path)
+
+
 def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The pages of a cache folder as they land, each once. Files must appear complete."""
     files = storage.file_stream(spark, files_per_batch).load(folder, **_FILE_OPTIONS)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from fundscope.operators.pages import valid_records
 from fundscope.operators.records import decode_texts
+from fundscope.session import scoped_conf
 from fundscope.sources.page_cache import stream_page_files
 from fundscope.streaming.drain import drain
 from fundscope.warehouse import Table
@@ -20,4 +21,7 @@ def ingest_new_pages(
 ) -> None:
     """Append the valid records of every page file that no earlier start has ingested."""
     parsed = decode_texts(valid_records(stream_page_files(spark, folder, pages_per_batch)))
-    drain(parsed.selectExpr(*records.spec.columns), checkpoint, records.append)
+    # Left alone, Spark looks up the files of a batch with one task each, which dwarfs reading them.
+    lookups = str(spark.sparkContext.defaultParallelism)
+    with scoped_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": lookups}):
+        drain(parsed.selectExpr(*records.spec.columns), checkpoint, records.append)

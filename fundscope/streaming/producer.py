@@ -1,6 +1,7 @@
 """The producer: from cached pages to the project topic."""
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,20 @@ from fundscope.streaming.messages import project_messages
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class PublishReport:
+    """Outcome of `publish_projects`."""
+
+    records: RecordCounts
+    messages_sent: int
+
+
 def publish_projects(
     pages: DataFrame, topic: Topic, settings: Settings, max_pages: int | None = None
-) -> RecordCounts:
-    """Publish the watched funder's valid records in listing order, with or without keywords.
-
-    The number of messages sent is the result's `selected`.
-    """
+) -> PublishReport:
+    """Publish the watched funder's valid records in listing order, with or without keywords."""
     shape = partial(project_messages, settings=settings)
     messages, counts = harvest(first_pages(pages, max_pages), settings.funder, shape)
     topic.publish(messages, POSITION)
     log.info("sent %d messages", counts.selected)
-    return counts
+    return PublishReport(counts, messages_sent=counts.selected)

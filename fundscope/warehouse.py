@@ -1,14 +1,15 @@
 """A warehouse is a folder of Parquet tables whose writes are all-or-nothing.
 
-    <root>/<table>.parquet                      optional starting content, put there by anyone
-    <root>/<table>/00000001.append.<load id>/   one folder per write
-    <root>/<table>/00000002.replace.<load id>/
+    <root>/<table>.parquet                                optional starting content
+    <root>/<table>/00000001.append.<attempt>.<load id>/   one folder per write
+    <root>/<table>/00000002.replace.<attempt>/
 
 A write counts once Spark has put its success marker in the folder, and a table is made of the
 writes since its last replacement. So a job that dies leaves the table as it was, a table can be
 rebuilt from itself, and nothing is ever deleted under a running reader.
 """
 
+import re
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from fundscope.tables import TableSpec, ddl
 
 MAX_PENDING_UPSERTS = 24
 
+_LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
+
 
 class Load(NamedTuple):
     """One finished write."""
@@ -30,7 +33,7 @@ class Load(NamedTuple):
     path: str
     number: int
     mode: str
-    load_id: str
+    load_id: str = ""
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,8 @@ class Table:
         self.replace(self.read(helpers=True))
 
     def _write(self, rows: DataFrame, mode: str, load_id: str | None) -> bool:
+        if load_id is not None and not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"load id {load_id!r} must be letters, digits, '_', '-' and '.'")
         loads = self._loads()
         if any(load.load_id == load_id for load in loads):
             return False
@@ -97,7 +102,7 @@ class Table:
         layout = {**self.spec.columns, **supplied}
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in layout.items()))
         number = max((load.number for load in loads), default=0) + 1
-        name = f"{number:08d}.{mode}.{load_id or uuid.uuid4().hex}"
+        name = ".".join(filter(None, [f"{number:08d}", mode, uuid.uuid4().hex[:12], load_id]))
         storage.write_parquet(typed, f"{self.folder}/{name}")
         return True
 
@@ -105,10 +110,10 @@ class Table:
         """Every finished write, oldest first."""
         loads = self.parent._loads() if self.parent else []
         if not self.parent and storage.exists(self.spark, f"{self.folder}.parquet"):
-            loads.append(Load(f"{self.folder}.parquet", 0, "replace", "start"))
+            loads.append(Load(f"{self.folder}.parquet", 0, "replace"))
         for name in storage.finished_folders(self.spark, self.folder):
-            number, mode, load_id = name.split(".", 2)
-            loads.append(Load(f"{self.folder}/{name}", int(number), mode, load_id))
+            number, mode, _, *load_id = name.split(".", 3)
+            loads.append(Load(f"{self.folder}/{name}", int(number), mode, *load_id))
         return loads
 
     def _current_loads(self) -> list[Load]:

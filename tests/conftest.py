@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from fundscope.session import build_session
+from fundscope.session import build_session, scoped_conf
 from fundscope.warehouse import Warehouse
 from tests.support import odd_tables
 
@@ -57,8 +57,5 @@ def many_partitions(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with scoped_conf(spark, settings):
+        yield
