@@ -4,13 +4,13 @@ Two projects are neighbours when the Jaccard similarity of their keyword sets re
 The search is exact: a project gets fewer neighbours than asked for only if it has no more. It never
 lists all pairs of a group, though one profile or one keyword may cover much of the data.
 
-1. Projects with the same keywords share a profile, and a few of them stand in for all.
+1. Projects with the same keywords share a profile, and the search runs over profiles.
 2. With keywords ordered rarest first, a profile's signatures are the short subsets that could be
    the first keywords it has in common with a neighbour (prefix filtering; Wang, Li and Feng, SIGMOD
    2012). Any two neighbours share a signature.
 3. Each signature shortlists its smallest holders, and every holder is compared with those. Where
    the signature alone is overlap enough, no larger holder can do better, so this settles it.
-4. A profile that is still short is compared with the other holders of its crowded signatures.
+4. A profile that is still short is compared with all holders whose overlap could go further.
 """
 
 import math
@@ -21,9 +21,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.operators.ranking import number_rows, top_per_group
+from fundscope.operators.ranking import number_rows, top_per_group, top_rows
 from fundscope.storage import materialize
 
+# For comparing, a profile is a bit for each of the 128 commonest keywords and a list of any others.
+_COMMON_KEYWORDS = 128
+_COMPACT_FORM = {
+    "size": "size(profile)",
+    "low": "aggregate(profile, 0L, (bits, k) -> bits | IF(k >> 6 = 0, 1L << int(k), 0))",
+    "high": "aggregate(profile, 0L, (bits, k) -> bits | IF(k >> 6 = 1, 1L << int(k - 64), 0))",
+    "rare": "IF(profile[0] < 0, filter(profile, k -> k < 0), NULL)",
+}
+_SHARED = """bit_count(low & other_low) + bit_count(high & other_high)
+             + nvl(array_size(array_intersect(rare, other_rare)), 0)"""
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -33,14 +44,14 @@ class Closeness:
     min_keywords: int = 3
     neighbours: int = 5
 
-    def suffices(self, shared: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes with `shared` common keywords are neighbours."""
-        union = size + other_size - shared
+    def suffices(self, shared: Column) -> Column:
+        """Whether sets of `size` and `other_size` with so many common keywords are neighbours."""
+        union = F.col("size") + F.col("other_size") - shared
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
-    def least_shared(self, size: Column) -> Column:
-        """How many keywords a set of this size has in common with any neighbour, at least."""
-        return F.ceil(size * self.threshold.numerator / self.threshold.denominator).cast("int")
+    def least_shared(self) -> Column:
+        """How many keywords a set of `size` has in common with any neighbour, at least."""
+        return F.expr(f"int(ceil(size * {self.threshold.numerator} / {self.threshold.denominator}))")
 
     @property
     def shortest_overlap(self) -> int:
@@ -48,96 +59,116 @@ class Closeness:
         return math.ceil(2 * self.min_keywords * self.threshold / (1 + self.threshold))
 
 
-def _profiles(raw_tags: DataFrame, min_keywords: int) -> DataFrame:
-    """Each project's keywords as ascending ranks, where the rarest keyword has rank 1."""
-    ranks = number_rows(raw_tags.groupBy("keyword").count(), ["count", "keyword"])
+def _project_profiles(raw_tags: DataFrame, min_keywords: int) -> DataFrame:
+    """Each project's keywords as ascending codes: 127 for the commonest, a negative hash if rare."""
+    counted = raw_tags.groupBy("keyword").count()
+    commonest = top_rows(counted, [F.desc("count"), "keyword"], _COMMON_KEYWORDS)
+    code = F.expr(f"nvl({_COMMON_KEYWORDS} - list_no, xxhash64(keyword) | (1L << 63))")
     return (
-        raw_tags.join(ranks, "keyword")
+        raw_tags.join(F.broadcast(commonest), "keyword", "left")
         .groupBy("project_id")
-        .agg(F.sort_array(F.collect_set(F.col("list_no").cast("int"))).alias("profile"))
+        .agg(F.sort_array(F.collect_set(code)).alias("profile"))
         .where(F.size("profile") >= min_keywords)
     )
 
 
+def _distinct_profiles(projects: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each profile, stored with a number and with enough of its projects to fill anyone's list."""
+    profiles = (
+        top_per_group(projects, ["profile"], ["project_id"], closeness.neighbours + 1)
+        .groupBy("profile")
+        .agg(F.sort_array(F.collect_list("project_id")).alias("members"))
+        .withColumns({name: F.expr(value) for name, value in _COMPACT_FORM.items()})
+    )
+    return number_rows(profiles, ["low", "high", "rare"]).withColumnRenamed("list_no", "no")
+
+
+def _signature_length(profiles: int) -> int:
+    """One keyword more per twentyfold growth keeps chance meetings per signature about level."""
+    return int(math.log(max(profiles, 1), 20) + 0.5)
+
+
 def _signatures(profiles: DataFrame, length: int, closeness: Closeness) -> DataFrame:
     """One row per profile and signature of up to `length` keywords.
 
     `reach` is the most that the profile can share with one whose common keywords begin with the
     signature. Signatures under the full length stand for a whole overlap and reach no further.
     """
-    size, place = F.size("profile"), F.col("place")
-    needed = closeness.least_shared(size)
-    partial = profiles.withColumns({"place": F.lit(0), "signature": F.lit(0).cast("bigint")})
-    complete = []
+    start = {"needed": closeness.least_shared(), "place": F.lit(0), "signature": F.lit(0)}
+    growing, complete = profiles.withColumns(start), []
     for chosen in range(1, length + 1):
-        last_place = size - F.greatest(needed - chosen, F.lit(0))
-        partial = (
-            partial.where(place < last_place)
-            .withColumn("place", F.explode(F.sequence(place + 1, last_place)))
-            .withColumn("signature", F.xxhash64("signature", F.element_at("profile", place)))
+        last_place = f"size - greatest(needed - {chosen}, 0)"
+        growing = (
+            growing.where(f"place < {last_place}")
+            .withColumn("place", F.expr(f"explode(sequence(place + 1, {last_place}))"))
+            .withColumn("signature", F.expr("xxhash64(signature, element_at(profile, place))"))
         )
         if chosen == length:
-            complete.append(partial.withColumn("reach", size - place + chosen))
+            complete.append(growing.withColumn("reach", F.expr(f"{chosen} + size - place")))
         elif chosen >= closeness.shortest_overlap:
-            complete.append(partial.where(needed <= chosen).withColumn("reach", F.lit(chosen)))
-    return reduce(DataFrame.union, complete).drop("place")
+            complete.append(growing.where(f"needed <= {chosen}").withColumn("reach", F.lit(chosen)))
+    signatures = reduce(DataFrame.union, complete).select("signature", "reach", "no", *_COMPACT_FORM)
+    # The planner takes exploded rows for as small as their source, and would broadcast them.
+    return signatures.hint("merge")
 
 
-def _signature_length(profiles: int) -> int:
-    """One keyword more per twentyfold growth keeps chance meetings per signature about level."""
-    return int(math.log(max(profiles, 1), 20) + 0.5)
+def _as_other(signatures: DataFrame) -> DataFrame:
+    return signatures.withColumnsRenamed({c: f"other_{c}" for c in ("reach", "no", *_COMPACT_FORM)})
 
 
-def _shared() -> Column:
-    return F.size(F.array_intersect("profile", "other_profile"))
+def _neighbours_among(askers: DataFrame, holders: DataFrame, closeness: Closeness) -> DataFrame:
+    """The true neighbours among the profiles that meet on a signature, possibly repeated."""
+    shared = F.expr(_SHARED).cast("bigint")
+    return (
+        askers.join(_as_other(holders), "signature")
+        .where((F.col("no") != F.col("other_no")) & closeness.suffices(shared))
+        .select(
+            "no",
+            "other_no",
+            shared.alias("shared_keywords"),
+            (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
+        )
+    )
 
 
-def _best(candidates: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each profile's true neighbours among the candidates; one extra, as it may be the asker."""
-    size, other_size = F.size("profile"), F.size("other_profile")
-    verified = (
-        candidates.where(closeness.suffices(_shared(), size, other_size))
-        .select("profile", "similar_project_id", "other_profile")
-        .distinct()
-        .withColumn("shared_keywords", _shared().cast("bigint"))
-    )
-    shared = F.col("shared_keywords")
-    scored = verified.withColumn("similarity", shared / (size + other_size - shared))
-    order = [F.desc("similarity"), "similar_project_id"]
-    return top_per_group(scored, ["profile"], order, closeness.neighbours + 1)
-
-
-def _profile_neighbours(stand_ins: DataFrame, length: int, closeness: Closeness) -> DataFrame:
-    wanted = closeness.neighbours + 1
-    profiles = stand_ins.where("list_no = 1").select("profile")
-    holders = _signatures(stand_ins, length, closeness).selectExpr(
-        "signature",
-        "project_id AS similar_project_id",
-        "profile AS other_profile",
-        "reach AS other_reach",
-    )
-    smallest_first = [F.size("other_profile"), F.desc("other_reach"), "similar_project_id"]
+def _closest(pairs: DataFrame, closeness: Closeness) -> DataFrame:
+    order = [F.desc("similarity"), "other_no"]
+    return top_per_group(pairs.distinct(), ["no"], order, closeness.neighbours)
+
+
+def _profile_neighbours(profiles: DataFrame, length: int, closeness: Closeness) -> DataFrame:
+    """Up to the wanted number of other profiles for each, ranked in list_no."""
+    signatures = _signatures(profiles, length, closeness)
+    smallest_first = ["size", F.desc("reach"), "no"]
+    # Stored, so that adaptive execution can split the join on a signature that many hold.
     shortlists = materialize(
-        top_per_group(holders, ["signature"], smallest_first, wanted + 1)
+        top_per_group(signatures, ["signature"], smallest_first, closeness.neighbours + 1)
         .withColumn("listed", F.count("*").over(Window.partitionBy("signature")))
         .where("listed > 1")
+        .select(*signatures.columns)
     )
-    shortlisted = _signatures(profiles, length, closeness).join(shortlists, "signature")
-    found = materialize(_best(shortlisted, closeness))
-
-    short = profiles.join(found.where(F.col("list_no") == wanted), "profile", "left_anti")
-    crowded = shortlists.where(F.col("list_no") > wanted)
-    open_signatures = materialize(
-        _signatures(short, length, closeness)
-        .where(F.col("reach") > length)
-        .join(crowded, "signature", "left_semi")
+    found = materialize(_closest(_neighbours_among(signatures, shortlists, closeness), closeness))
+
+    short = profiles.join(found.where(F.col("list_no") == closeness.neighbours), "no", "left_anti")
+    goes_further = F.col("reach") > length
+    askers = _signatures(short, length, closeness).where(goes_further)
+    more = _neighbours_among(askers, signatures.where(goes_further), closeness)
+    return _closest(more.union(found.drop("list_no")), closeness)
+
+
+def _offers(profiles: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each profile the projects to choose from: its own first, then its neighbours' in order."""
+    itself = profiles.selectExpr(
+        "no", "no AS other_no", "bigint(size) AS shared_keywords", "1D AS similarity", "0L AS list_no"
     )
-    within_reach = closeness.suffices(
-        F.least("reach", "other_reach"), F.size("profile"), F.size("other_profile")
+    entry = F.struct("list_no", "similar_project_id", "shared_keywords", "similarity")
+    return (
+        neighbours.union(itself)
+        .join(profiles.selectExpr("no AS other_no", "members"), "other_no")
+        .withColumn("similar_project_id", F.explode("members"))
+        .groupBy("no")
+        .agg(F.sort_array(F.collect_list(entry)).alias("offer"))
     )
-    others = holders.where(F.col("other_reach") > length).join(open_signatures, "signature")
-    candidates = others.where(within_reach).unionByName(found, allowMissingColumns=True)
-    return _best(candidates, closeness)
 
 
 def close_projects(
@@ -148,16 +179,14 @@ def close_projects(
     They are true neighbours, though not always the closest. `signature_length` affects only the
     cost, and by default follows the number of profiles.
     """
-    projects = materialize(_profiles(raw_tags, closeness.min_keywords))
-    stand_ins = materialize(
-        top_per_group(projects, ["profile"], ["project_id"], closeness.neighbours + 1)
-    )
-    length = signature_length or _signature_length(stand_ins.count())
-    neighbours = _profile_neighbours(stand_ins, max(length, closeness.shortest_overlap), closeness)
-    choice = F.struct("list_no", "similar_project_id", "shared_keywords", "similarity")
-    offers = materialize(
-        neighbours.groupBy("profile").agg(F.sort_array(F.collect_list(choice)).alias("offer"))
-    )
+    wanted = closeness.neighbours
+    projects = materialize(_project_profiles(raw_tags, closeness.min_keywords))
+    profiles = _distinct_profiles(projects, closeness)
+    length = max(signature_length or _signature_length(profiles.count()), closeness.shortest_overlap)
+    offers = _offers(profiles, _profile_neighbours(profiles, length, closeness))
+    # One more than wanted, as a project may find itself on offer.
+    enough = F.slice("offer", 1, wanted + 1).alias("offer")
+    stored = materialize(offers.join(profiles, "no").select("profile", enough))
     others = F.expr("filter(offer, other -> other.similar_project_id != project_id)")
-    chosen = F.inline(F.slice(others, 1, closeness.neighbours))
-    return projects.join(offers, "profile").select("project_id", chosen).drop("list_no")
+    chosen = F.inline(F.slice(others, 1, wanted))
+    return projects.join(stored, "profile").select("project_id", chosen).drop("list_no")

@@ -23,7 +23,7 @@ from fundscope.jobs.weekly import refresh_warehouse
 from fundscope.operators.pages import DEFAULT_SINCE
 from fundscope.plans.models import build_models, model_sizes, open_models
 from fundscope.plans.staging import latest_projects
-from fundscope.quality.declared_tests import log_results, run_declared_tests
+from fundscope.quality.declared_tests import declared_tests, log_results
 from fundscope.sources.taxonomy import read_keyword_csv
 
 
@@ -61,7 +61,8 @@ def build(run: Run) -> None:
 
 def check(run: Run) -> int:
     """Run the declared data tests on the warehouse as it is; fails if any of them does."""
-    results = run_declared_tests(run.warehouse, open_models(run.warehouse, run.settings)).collect()
+    models = open_models(run.warehouse, run.settings)
+    results = declared_tests(run.warehouse, models).results().collect()
     failed = log_results(results)
     print(f"{len(results) - len(failed)} of {len(results)} data tests passed", *failed, sep="\n")
     return 1 if failed else 0

@@ -15,7 +15,7 @@ from fundscope.operators.pages import POSITION, first_pages, recent_pages
 from fundscope.operators.tagging import one_row_per_tag, stamp_records, tag_records
 from fundscope.session import run_together
 from fundscope.settings import Settings
-from fundscope.sinks.csv_export import export_csv, export_tags
+from fundscope.sinks.csv_export import export_projects, export_tags
 from fundscope.tables import RAW_PROJECTS
 from fundscope.warehouse import Table
 
@@ -129,14 +129,8 @@ def load_all_funders(
     """Export a project row for every valid record and a tag row for every match, and load both."""
     shape = partial(_tagged_projects, taxonomy=taxonomy, settings=settings)
     projects, counts = harvest(options.select(pages), None, shape)
-
-    def project_export(rows: DataFrame) -> str:
-        published = rows.selectExpr(*RAW_PROJECTS.columns)
-        return export_csv(published, export_dir, "all_projects", settings.run_at)
-
-    def tag_export(rows: DataFrame) -> str:
-        return export_tags(rows, export_dir, "all_tags", settings.run_at)
-
+    project_export = partial(export_projects, folder=export_dir, run_at=settings.run_at)
+    tag_export = partial(export_tags, folder=export_dir, stem="all_tags", run_at=settings.run_at)
     *paths, summary = run_together(
         pages.sparkSession,
         lambda: _deliver(projects, project_table, options.overwrite, project_export),

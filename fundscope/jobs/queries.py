@@ -16,7 +16,7 @@ from fundscope.operators.tagging import one_row_per_tag, tag_records
 from fundscope.plans.marts import funding_landscape
 from fundscope.plans.models import Staged
 from fundscope.settings import PINNED, Settings
-from fundscope.sinks.csv_export import export_tags, read_export
+from fundscope.sinks.csv_export import export_projects, export_tags, read_export
 from fundscope.sources.page_cache import restored_page_files
 from fundscope.sources.taxonomy import configured_taxonomy, read_keyword_csv, write_keyword_csv
 from fundscope.sources.uploads import coerce_for_display
@@ -142,6 +142,15 @@ def tag_csv_export(spark: SparkSession, data_dir: str, settings: Settings = PINN
     return read_export(spark, path, tables.RAW_TAGS.columns)
 
 
+def project_csv_export(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """Every funder's current projects, written as the CSV audit trail and read back."""
+    projects = Staged.at(spark, data_dir, settings).projects()
+    path = export_projects(projects, scratch_path(spark, "exports"), settings.run_at)
+    return read_export(spark, path, tables.RAW_PROJECTS.columns)
+
+
 def taxonomy_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword table after loading the hand-kept CSV list into it."""
     branch, path = Warehouse(spark, data_dir).branch(), scratch_path(spark, "keywords")

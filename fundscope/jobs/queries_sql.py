@@ -61,3 +61,10 @@ SELECT nullif(project_id, '') AS project_id, nullif(title, '') AS title,
        start_date, end_date, nullif(category, '') AS category, nullif(keyword, '') AS keyword,
        nullif(found_in, '') AS found_in, nullif(project_url, '') AS project_url, ingested_at
 FROM stage_funder_tags"""
+
+PROJECT_CSV_EXPORT = f"""{WITH_MODELS}
+SELECT nullif(project_id, '') AS project_id, nullif(title, '') AS title,
+       nullif(status, '') AS status, nullif(lead_funder, '') AS lead_funder,
+       nullif(grant_category, '') AS grant_category, nullif(department, '') AS department,
+       start_date, end_date, nullif(project_url, '') AS project_url, ingested_at
+FROM stage_projects"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fundscope.functions.keywords import Taxonomy
 from fundscope.jobs.page_loads import FunderLoadReport, load_funder_tags
 from fundscope.plans.models import build_models
-from fundscope.quality.declared_tests import log_results, run_declared_tests
+from fundscope.quality.declared_tests import declared_tests, log_results
 from fundscope.settings import Settings
 from fundscope.tables import RAW_TAGS
 from fundscope.warehouse import Warehouse
@@ -34,5 +34,5 @@ def refresh_warehouse(
     """
     load = load_funder_tags(pages, taxonomy, settings, export_dir, warehouse.table(RAW_TAGS))
     models = build_models(warehouse, settings)
-    results = run_declared_tests(warehouse, models).collect()
+    results = declared_tests(warehouse, models).results().collect()
     return RefreshReport(load, (*models.views, *models.marts), len(results), log_results(results))

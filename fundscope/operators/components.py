@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundscope.storage import materialize
 
-EDGES_PER_BLOCK = 500_000
+EDGES_PER_BLOCK = 200_000
 
 
 def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -20,15 +20,9 @@ class Check:
 
     def suspects(self) -> Column:
         """The rows that break the rule or, for uniqueness, could."""
-        value = F.col(self.column)
         if self.name == "accepted_values":
-            return value.isNotNull() & ~value.isin(*self.accepted)
-        return value.isNull() if self.name == "not_null" else value.isNotNull()
-
-    def violations(self, rows: DataFrame) -> DataFrame:
-        """The offending values, each with its row_count."""
-        counted = rows.where(self.suspects()).groupBy(self.column).agg(F.count("*").alias("row_count"))
-        return counted.where("row_count > 1") if self.name == "unique" else counted
+            return F.isnotnull(self.column) & ~F.col(self.column).isin(*self.accepted)
+        return F.isnull(self.column) if self.name == "not_null" else F.isnotnull(self.column)
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -46,33 +40,54 @@ def accepted_values(column: str, accepted: Sequence[str]) -> Check:
     return Check("accepted_values", column, tuple(accepted))
 
 
-def run_checks(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """One row per check of each of the `models`, with its failures. None stops another."""
-    checks = [(model, check) for model in models for check in suite.get(model, ())]
-
-    def suspect_values(model: str) -> DataFrame:
-        candidates = [
-            F.when(check.suspects(), F.expr(f"({number} AS check_no, string({check.column}) AS value)"))
-            for number, (owner, check) in enumerate(checks)
-            if owner == model
-        ]
-        return models[model].select(F.inline(F.array(*candidates))).where("check_no IS NOT NULL")
-
-    found = (
-        reduce(DataFrame.union, (suspect_values(model) for model in models if suite.get(model)))
-        .groupBy("check_no", "value")
-        .count()
-    )
-    listed = literal_table(
-        found.sparkSession,
-        [(number, model, check.column, check.name) for number, (model, check) in enumerate(checks)],
-        {"check_no": "int", "model": "string", "column_name": "string", "check_name": "string"},
-    )
-    tallies = found.groupBy("check_no").agg(
-        F.expr("map('not_null', sum(count), 'unique', count_if(count > 1), 'accepted_values', count(*))")
-        .alias("by_kind")
-    )
-    failures = F.coalesce(F.try_element_at("by_kind", "check_name"), F.lit(0))
-    return listed.join(tallies, "check_no", "left").select(
-        "model", "column_name", "check_name", failures.alias("failures"), (failures == 0).alias("passed")
-    )
+class CheckRun:
+    """The checks of a suite, by model name, applied to those models that are at hand."""
+
+    def __init__(self, models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]):
+        self._models = {name: rows for name, rows in models.items() if suite.get(name)}
+        self._checks = [(name, check) for name in self._models for check in suite[name]]
+        if not self._checks:
+            raise ValueError("no check applies to these models")
+
+    def violations(self) -> DataFrame:
+        """Each offending value of each check, as text, with the number of rows that have it."""
+        described = self._offending_values().join(self._descriptions(), "check_no")
+        return described.select("model", "column_name", "check_name", "value", "row_count")
+
+    def results(self) -> DataFrame:
+        """One row per check with its number of failures. No failing check stops another."""
+        tallies = (
+            self._offending_values()
+            .groupBy("check_no")
+            .agg(F.expr("sum(IF(value IS NULL, row_count, 1)) AS found"))
+        )
+        return (
+            self._descriptions()
+            .join(tallies, "check_no", "left")
+            .withColumns({"failures": F.expr("nvl(found, 0)"), "passed": F.isnull("found")})
+            .drop("check_no", "found")
+        )
+
+    def _descriptions(self) -> DataFrame:
+        return literal_table(
+            next(iter(self._models.values())).sparkSession,
+            [(n, model, check.column, check.name) for n, (model, check) in enumerate(self._checks)],
+            {"check_no": "int", "model": "string", "column_name": "string", "check_name": "string"},
+        )
+
+    def _suspect_values(self, model: str) -> DataFrame:
+        def suspect(number: int, check: Check) -> Column:
+            allowed = 1 if check.name == "unique" else 0
+            entry = f"({number} AS check_no, string({check.column}) AS value, {allowed} AS allowed)"
+            return F.when(check.suspects(), F.expr(entry))
+
+        own = [suspect(n, check) for n, (name, check) in enumerate(self._checks) if name == model]
+        return self._models[model].select(F.inline(F.array(*own))).where("check_no IS NOT NULL")
+
+    def _offending_values(self) -> DataFrame:
+        return (
+            reduce(DataFrame.union, map(self._suspect_values, self._models))
+            .groupBy("check_no", "value", "allowed")
+            .agg(F.count("*").alias("row_count"))
+            .where("row_count > allowed")
+        )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from fundscope.functions.scoring import NO_PRIORITY, PRIORITY_SCORES
 from fundscope.plans.models import Models
-from fundscope.quality.checks import accepted_values, not_null, run_checks, unique
+from fundscope.quality.checks import CheckRun, accepted_values, not_null, unique
 from fundscope.sources.taxonomy import CATEGORIES
 from fundscope.tables import RAW_TABLES
 from fundscope.warehouse import Warehouse
@@ -37,11 +37,11 @@ DECLARED_TESTS = {
 }
 
 
-def run_declared_tests(warehouse: Warehouse, models: Models) -> DataFrame:
-    """Test the warehouse's raw tables and the views and stored marts built from them."""
+def declared_tests(warehouse: Warehouse, models: Models) -> CheckRun:
+    """The tests of the warehouse's raw tables, and of the views and marts built from them."""
     raw = [warehouse.table(spec) for spec in RAW_TABLES]
     loaded = {table.spec.name: table.read() for table in raw if table.exists()}
-    return run_checks({**loaded, **models.views, **models.marts}, DECLARED_TESTS)
+    return CheckRun({**loaded, **models.views, **models.marts}, DECLARED_TESTS)
 
 
 def log_results(results: Iterable[Row]) -> tuple[str, ...]:

@@ -7,7 +7,7 @@ from fundscope.plans.marts import flagged_tags
 from fundscope.plans.models import Staged, build_models
 from fundscope.plans.staging import latest_funder_tags
 from fundscope.quality import page_audits, table_audits, taxonomy_audits
-from fundscope.quality.declared_tests import run_declared_tests
+from fundscope.quality.declared_tests import declared_tests
 from fundscope.quality.table_audits import by_model
 from fundscope.settings import PINNED, Settings
 from fundscope.sources import taxonomy
@@ -17,7 +17,22 @@ from fundscope.warehouse import Warehouse
 def data_test_report(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The result of each declared data test, on models freshly built in a branch."""
     branch = Warehouse(spark, data_dir).branch()
-    return run_declared_tests(branch, build_models(branch, settings))
+    return declared_tests(branch, build_models(branch, settings)).results()
+
+
+def data_test_violations(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """The values behind each failed data test, with the number of rows that have them."""
+    branch = Warehouse(spark, data_dir).branch()
+    return declared_tests(branch, build_models(branch, settings)).violations()
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reached each raw table on each day, so that a missed or partial load stands out."""
+    warehouse = Warehouse(spark, data_dir)
+    raw = {spec.name: warehouse.read(spec) for spec in tables.RAW_TABLES}
+    return by_model({name: table_audits.daily_loads(rows) for name, rows in raw.items()})
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,42 +13,64 @@ def _stacked(statements: Iterable[str]) -> str:
     return "\nUNION ALL ".join(statements)
 
 
-_NOT_NULL = _stacked(
-    f"SELECT '{model}', '{column}', 'not_null', count(*) - count({column}) FROM {model}"
-    for models, columns in (
-        ("raw_tags raw_all_tags", "project_id keyword ingested_at"),
-        ("raw_projects", "project_id lead_funder ingested_at"),
-        ("stage_funder_tags stage_all_tags", "project_id keyword category"),
-        ("keyword_tag_mart all_funder_tag_mart", "project_id keyword"),
-        ("stage_projects funding_landscape_mart", "project_id lead_funder"),
-        ("project_signal_mart", "project_id compute_score"),
-        ("category_growth_mart", "category quarter_start"),
-    )
-    for model in models.split()
-    for column in columns.split()
+# Each test as (model, column, check, the clauses that pick its offending values).
+_TESTS = [
+    *(
+        (model, column, "not_null", f"WHERE {column} IS NULL GROUP BY {column}")
+        for models, columns in (
+            ("raw_tags raw_all_tags", "project_id keyword ingested_at"),
+            ("raw_projects", "project_id lead_funder ingested_at"),
+            ("stage_funder_tags stage_all_tags", "project_id keyword category"),
+            ("keyword_tag_mart all_funder_tag_mart", "project_id keyword"),
+            ("stage_projects funding_landscape_mart", "project_id lead_funder"),
+            ("project_signal_mart", "project_id compute_score"),
+            ("category_growth_mart", "category quarter_start"),
+        )
+        for model in models.split()
+        for column in columns.split()
+    ),
+    *(
+        (model, "project_id", "unique", "GROUP BY project_id HAVING count(project_id) > 1")
+        for model in ("stage_projects", "project_signal_mart", "funding_landscape_mart")
+    ),
+    *(
+        (model, column, "accepted_values", f"WHERE {column} NOT IN ({values}) GROUP BY {column}")
+        for model, column, values in (
+            ("stage_funder_tags", "category", _CATEGORIES),
+            ("stage_all_tags", "category", _CATEGORIES),
+            ("keyword_tag_mart", "category", _CATEGORIES),
+            ("all_funder_tag_mart", "category", _CATEGORIES),
+            ("category_growth_mart", "category", _CATEGORIES),
+            ("project_signal_mart", "priority", _PRIORITIES),
+        )
+    ),
+]
+
+DATA_TEST_REPORT = WITH_MODELS + _stacked(
+    f"""SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name,
+               coalesce(sum({"n" if check == "not_null" else 1}), 0)::BIGINT AS failures,
+               failures = 0 AS passed
+        FROM (SELECT count(*) AS n FROM {model} {offending})"""
+    for model, column, check, offending in _TESTS
 )
-_UNIQUE = _stacked(
-    f"""SELECT '{model}', 'project_id', 'unique', count(*)
-        FROM (SELECT 1 FROM {model} GROUP BY project_id HAVING count(project_id) > 1)"""
-    for model in ("stage_projects", "project_signal_mart", "funding_landscape_mart")
-)
-_ACCEPTED = _stacked(
-    f"""SELECT '{model}', '{column}', 'accepted_values', count(DISTINCT {column})
-        FROM {model} WHERE {column} NOT IN ({values})"""
-    for model, column, values in (
-        ("stage_funder_tags", "category", _CATEGORIES),
-        ("stage_all_tags", "category", _CATEGORIES),
-        ("keyword_tag_mart", "category", _CATEGORIES),
-        ("all_funder_tag_mart", "category", _CATEGORIES),
-        ("category_growth_mart", "category", _CATEGORIES),
-        ("project_signal_mart", "priority", _PRIORITIES),
-    )
+
+DATA_TEST_VIOLATIONS = WITH_MODELS + _stacked(
+    f"""SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name,
+               {column}::VARCHAR AS value, count(*) AS row_count
+        FROM {model} {offending}"""
+    for model, column, check, offending in _TESTS
 )
 
-DATA_TEST_REPORT = f"""{WITH_MODELS}
-SELECT *, failures = 0 AS passed
-FROM ({_stacked([_NOT_NULL, _UNIQUE, _ACCEPTED])}) AS tests (model, column_name, check_name, failures)
-"""
+LOAD_HISTORY = _stacked(
+    f"""SELECT '{table.name}' AS model, load_day, count(*) AS row_count,
+               count(DISTINCT project_id) AS projects,
+               count(DISTINCT project_id) FILTER (is_first) AS new_projects
+        FROM (SELECT project_id, make_timestamp(epoch_us(ingested_at))::DATE AS load_day,
+                     ingested_at = min(ingested_at) OVER (PARTITION BY project_id) AS is_first
+              FROM {table.name})
+        GROUP BY load_day"""
+    for table in RAW_TABLES
+)
 
 NULL_PROFILE = _stacked(
     f"""SELECT '{table.name}' AS model, '{column}' AS column_name, count(*) AS row_count,

@@ -63,6 +63,22 @@ def reloaded_projects(raw_projects: DataFrame) -> DataFrame:
     )
 
 
+def daily_loads(raw: DataFrame) -> DataFrame:
+    """Per UTC day of loading: rows, projects, and the projects that no earlier day had."""
+    first_day = F.min("load_day").over(Window.partitionBy("project_id"))
+    return (
+        raw.groupBy("project_id", utc_day(F.col("ingested_at")).alias("load_day"))
+        .count()
+        .withColumn("is_new", F.col("load_day") == first_day)
+        .groupBy("load_day")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("projects"),
+            F.count_if("is_new").alias("new_projects"),
+        )
+    )
+
+
 def tag_grain(tags: DataFrame) -> DataFrame:
     """One row that tells how far tags are from being one per project and keyword."""
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundscope import storage
 from fundscope.plans.marts import listing_order
-from fundscope.tables import RAW_TAGS, ddl
+from fundscope.tables import RAW_PROJECTS, RAW_TAGS, ddl
 
 # Spark's defaults would trim fields, escape quotes with a backslash, write empty text as "" and skip
 # lines that start with NUL. No line starts with the comment mark, as the writer quotes such a field.
@@ -51,6 +51,11 @@ def export_tags(tags: DataFrame, folder: str, stem: str, run_at: datetime) -> st
     return export_csv(listed, folder, stem, run_at)
 
 
+def export_projects(projects: DataFrame, folder: str, run_at: datetime) -> str:
+    """`export_csv` for project rows, in any order."""
+    return export_csv(projects.selectExpr(*RAW_PROJECTS.columns), folder, "all_projects", run_at)
+
+
 def read_export(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """An export with its types restored. A damaged one is an error, not a source of nulls."""
     reader = spark.read.schema(ddl(columns)).options(**_DIALECT)

@@ -61,8 +61,10 @@ class Table:
         if len(upserts) > 1:
             load_folder = F.substring_index("_metadata.file_path", "/", -2)
             changes = latest_per_key(changes.withColumn("load", load_folder), self.spec.key, ["load"])
-        unchanged = stored.join(changes, list(self.spec.key), "left_anti")
-        return unchanged.select(*columns).union(changes.select(*columns))
+        if len(upserts) < len(loads):
+            unchanged = stored.join(changes, list(self.spec.key), "left_anti")
+            changes = changes.unionByName(unchanged, allowMissingColumns=True)
+        return changes.selectExpr(*columns)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, creating the table if absent. Returns false if `load_id` was written before."""
