@@ -1,6 +1,6 @@
 """What the repeated loads in the raw tables tell about how projects changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundscope.functions.dates import utc_day
@@ -27,8 +27,8 @@ def _versions(loads: DataFrame, timeline: Timeline) -> DataFrame:
         "project_id", "loaded_at", "state", "IF(previous.state <=> state, 0, 1) AS changed"
     )
     versions = (
-        timeline.earlier(changes, changes_before=(F.sum, F.col("changed")))
-        .groupBy("project_id", F.expr("nvl(changes_before, 0) + changed AS version_no"), "state")
+        timeline.running_sums(changes, version_no="changed")
+        .groupBy("project_id", "version_no", "state")
         .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("loads"))
     )
     return timeline.later(versions, valid_to=(F.min, F.col("loaded_at")))
@@ -50,35 +50,41 @@ def project_versions(raw_projects: DataFrame, hot_key_rows: int = HOT_KEY_ROWS)
     )
 
 
-def score_changes(raw_tags: DataFrame, funder: str) -> DataFrame:
-    """The days on which a project's compute score changed, with the scores before and after.
-
-    Only the last load of a keyword on each day matters. That is settled before the shuffle, after
-    which a project has at most keywords times days rows, and all later steps share one partitioning.
-    """
-    dated = raw_tags.where(is_funded_by(funder)).withColumn("load_day", utc_day(F.col("ingested_at")))
-    daily = latest_per_key(dated, ["project_id", "keyword", "load_day"], ["ingested_at"])
+def _by_day(*columns: str) -> WindowSpec:
+    return Window.partitionBy("project_id", *columns).orderBy("load_day")
 
-    def by_day(*columns: str):
-        return Window.partitionBy("project_id", *columns).orderBy("load_day")
 
-    moves = (
-        daily.repartition("project_id")
-        .withColumn("former", F.lag("category").over(by_day("keyword")))
-        .where("NOT (former <=> category)")
-        .selectExpr("project_id", "load_day", "stack(2, category, 1, former, -1) AS (category, gain)")
+def _keywords_per_category(daily: DataFrame) -> DataFrame:
+    """Each day on which a project's category gained or lost keywords, with gain and total."""
+    moved = daily.withColumn("former", F.lag("category").over(_by_day("keyword")))
+    gains = F.expr("stack(2, category, 1, former, -1) AS (category, gain)")
+    return (
+        moved.where("NOT (former <=> category)")
+        .select("project_id", "load_day", gains)
         .where(F.isnotnull("category"))
         .groupBy("project_id", "category", "load_day")
         .agg(F.sum("gain").alias("gain"))
-        .withColumn("keywords", F.sum("gain").over(by_day("category")))
+        .withColumn("keywords", F.sum("gain").over(_by_day("category")))
     )
-    # A category adds to the score when it gains its first keyword, until it loses its last.
-    scores = (
-        moves.groupBy("project_id", "load_day")
-        .agg(F.expr("count_if(keywords > 0) - count_if(keywords - gain > 0) AS step"))
+
+
+def score_changes(raw_tags: DataFrame, funder: str) -> DataFrame:
+    """The days on which a project's compute score changed, with the scores before and after.
+
+    Only the last load of a keyword on each day matters. That is settled first, which leaves a
+    project at most keywords times days rows. All later steps then share one partitioning.
+    """
+    own = raw_tags.where(is_funded_by(funder))
+    dated = own.withColumn("load_day", utc_day(F.col("ingested_at")))
+    daily = latest_per_key(dated, ["project_id", "keyword", "load_day"], ["ingested_at"])
+    # A category adds to the score from when it gains its first keyword until it loses its last.
+    step = F.expr("count_if(keywords > 0) - count_if(keywords - gain > 0)")
+    return (
+        _keywords_per_category(daily.repartition("project_id"))
+        .groupBy("project_id", "load_day")
+        .agg(step.alias("step"))
         .where("step != 0")
-        .withColumn("new_score", F.sum("step").over(by_day()))
+        .withColumn("new_score", F.sum("step").over(_by_day()))
+        .selectExpr("project_id", "load_day", "new_score - step AS old_score", "new_score")
+        .withColumn("priority", priority_of(F.col("new_score")))
     )
-    return scores.selectExpr(
-        "project_id", "load_day", "new_score - step AS old_score", "new_score"
-    ).withColumn("priority", priority_of(F.col("new_score")))

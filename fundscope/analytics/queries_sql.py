@@ -93,7 +93,8 @@ WITH loads AS (
     FROM raw_tags WHERE lead_funder = {FUNDER}
 ), held AS (
     SELECT project_id, load_day, keyword, arg_max(category, ingested_at) AS category
-    FROM (SELECT DISTINCT project_id, loaded_on AS load_day FROM loads) JOIN loads USING (project_id)
+    FROM (SELECT DISTINCT project_id, loaded_on AS load_day FROM loads)
+    JOIN loads USING (project_id)
     WHERE loaded_on <= load_day GROUP BY ALL
 ), scores AS (
     SELECT project_id, load_day,
@@ -115,7 +116,8 @@ WITH RECURSIVE follows AS (
     SELECT project_id, b
     FROM reached JOIN (SELECT a, b FROM follows UNION SELECT b, a FROM follows) ON kin = a
 )
-SELECT project_id, min(kin) AS family_id, count(*) AS family_size FROM reached GROUP BY project_id"""
+SELECT project_id, min(kin) AS family_id, count(*) AS family_size
+FROM reached GROUP BY project_id"""
 
 FREQUENT_KEYWORD_SETS = """
 WITH RECURSIVE held AS (

@@ -32,6 +32,7 @@ _COMPACT_FORM = {
     "high": "aggregate(profile, 0L, (bits, k) -> bits | IF(k >> 6 = 1, 1L << int(k - 64), 0))",
     "rare": "IF(profile[0] < 0, filter(profile, k -> k < 0), NULL)",
 }
+_HOLDER = ("no", "reach", *_COMPACT_FORM)
 _SHARED = """bit_count(low & other_low) + bit_count(high & other_high)
              + nvl(array_size(array_intersect(rare, other_rare)), 0)"""
 
@@ -51,7 +52,8 @@ class Closeness:
 
     def least_shared(self) -> Column:
         """How many keywords a set of `size` has in common with any neighbour, at least."""
-        return F.expr(f"int(ceil(size * {self.threshold.numerator} / {self.threshold.denominator}))")
+        share = F.col("size") * self.threshold.numerator / self.threshold.denominator
+        return F.ceil(share).cast("int")
 
     @property
     def shortest_overlap(self) -> int:
@@ -60,7 +62,7 @@ class Closeness:
 
 
 def _project_profiles(raw_tags: DataFrame, min_keywords: int) -> DataFrame:
-    """Each project's keywords as ascending codes: 127 for the commonest, a negative hash if rare."""
+    """Each project's keywords as sorted codes: 127 for the commonest, a negative hash if rare."""
     counted = raw_tags.groupBy("keyword").count()
     commonest = top_rows(counted, [F.desc("count"), "keyword"], _COMMON_KEYWORDS)
     code = F.expr(f"nvl({_COMMON_KEYWORDS} - list_no, xxhash64(keyword) | (1L << 63))")
@@ -107,13 +109,13 @@ def _signatures(profiles: DataFrame, length: int, closeness: Closeness) -> DataF
             complete.append(growing.withColumn("reach", F.expr(f"{chosen} + size - place")))
         elif chosen >= closeness.shortest_overlap:
             complete.append(growing.where(f"needed <= {chosen}").withColumn("reach", F.lit(chosen)))
-    signatures = reduce(DataFrame.union, complete).select("signature", "reach", "no", *_COMPACT_FORM)
+    signatures = reduce(DataFrame.union, complete).select("signature", *_HOLDER)
     # The planner takes exploded rows for as small as their source, and would broadcast them.
     return signatures.hint("merge")
 
 
 def _as_other(signatures: DataFrame) -> DataFrame:
-    return signatures.withColumnsRenamed({c: f"other_{c}" for c in ("reach", "no", *_COMPACT_FORM)})
+    return signatures.withColumnsRenamed({name: f"other_{name}" for name in _HOLDER})
 
 
 def _neighbours_among(askers: DataFrame, holders: DataFrame, closeness: Closeness) -> DataFrame:
@@ -157,9 +159,13 @@ def _profile_neighbours(profiles: DataFrame, length: int, closeness: Closeness)
 
 
 def _offers(profiles: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each profile the projects to choose from: its own first, then its neighbours' in order."""
+    """For each profile the projects to choose from: its own first, then its neighbours'."""
     itself = profiles.selectExpr(
-        "no", "no AS other_no", "bigint(size) AS shared_keywords", "1D AS similarity", "0L AS list_no"
+        "no",
+        "no AS other_no",
+        "bigint(size) AS shared_keywords",
+        "double(1) AS similarity",
+        "bigint(0) AS list_no",
     )
     entry = F.struct("list_no", "similar_project_id", "shared_keywords", "similarity")
     return (
@@ -182,8 +188,9 @@ def close_projects(
     wanted = closeness.neighbours
     projects = materialize(_project_profiles(raw_tags, closeness.min_keywords))
     profiles = _distinct_profiles(projects, closeness)
-    length = max(signature_length or _signature_length(profiles.count()), closeness.shortest_overlap)
-    offers = _offers(profiles, _profile_neighbours(profiles, length, closeness))
+    length = signature_length or _signature_length(profiles.count())
+    neighbours = _profile_neighbours(profiles, max(length, closeness.shortest_overlap), closeness)
+    offers = _offers(profiles, neighbours)
     # One more than wanted, as a project may find itself on offer.
     enough = F.slice("offer", 1, wanted + 1).alias("offer")
     stored = materialize(offers.join(profiles, "no").select("profile", enough))

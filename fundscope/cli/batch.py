@@ -21,7 +21,7 @@ from fundscope.jobs import page_loads, signal_merge, uploads
 from fundscope.jobs.page_loads import LoadOptions
 from fundscope.jobs.weekly import refresh_warehouse
 from fundscope.operators.pages import DEFAULT_SINCE
-from fundscope.plans.models import build_models, model_sizes, open_models
+from fundscope.plans.models import build_models, model_sizes, open_models, publish_marts
 from fundscope.plans.staging import latest_projects
 from fundscope.quality.declared_tests import declared_tests, log_results
 from fundscope.sources.taxonomy import read_keyword_csv
@@ -46,17 +46,25 @@ def load_all_funders(run: Run) -> None:
     print_report(page_loads.load_all_funders(*inputs, args.export_dir, *targets, options))
 
 
+def _publish(run: Run) -> None:
+    if run.args.database:
+        publish_marts(run.warehouse, run.args.database)
+
+
 def refresh(run: Run) -> int:
     """The weekly job: load the watched funder's tags, rebuild staging and marts, run the tests."""
     inputs = (run.pages, run.taxonomy, run.settings)
     report = refresh_warehouse(run.warehouse, *inputs, run.args.export_dir)
+    _publish(run)
     print_report(report)
     return 1 if run.args.strict and report.failed_tests else 0
 
 
 def build(run: Run) -> None:
     """Rebuild the marts from the raw tables."""
-    model_sizes(build_models(run.warehouse, run.settings)).show(truncate=False)
+    models = build_models(run.warehouse, run.settings)
+    _publish(run)
+    model_sizes(models).show(truncate=False)
 
 
 def check(run: Run) -> int:
@@ -109,11 +117,13 @@ _APPENDED = {
 
 
 def compact(run: Run) -> None:
-    """Fold the many small writes of a table into one. Stop the table's writers first."""
-    run.warehouse.table(_APPENDED[run.args.table]).compact()
+    """Fold a table's writes into one, and list the superseded folders. Stop its writers first."""
+    table = run.warehouse.table(_APPENDED[run.args.table])
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
 
 
-_EXPORT_DIR = option("--export-dir", required=True, metavar="DIR", help="folder for the CSV exports")
+_EXPORT_DIR = option("--export-dir", required=True, metavar="DIR", help="folder for CSV exports")
 _FROM_PAGES = (WAREHOUSE, PAGES, _EXPORT_DIR, *SETTINGS)
 _LOADING = (
     MAX_PAGES,
@@ -136,6 +146,7 @@ _BOTH_TABLES = (
 )
 _TAG_TABLE = table_option("--table", tables.RAW_TAGS)
 _PROJECT_TABLE = table_option("--table", tables.RAW_PROJECTS)
+_DATABASE = option("--database", help="also offer the marts in this database of the Spark catalog")
 _STRICT = option("--strict", action="store_true", help="exit with 1 if a data test fails")
 _UPLOADS = option("uploads", help="Parquet file or folder of uploaded rows")
 _LOAD_ID = option("--load-id", help="name of this batch; a rerun with the same name adds nothing")
@@ -146,8 +157,8 @@ _LOADED_SINCE = option(
 COMMANDS = (
     Command(load_funder_tags, (*_FROM_PAGES, *_LOADING, *_RECENT, _TAG_TABLE)),
     Command(load_all_funders, (*_FROM_PAGES, *_LOADING, *_BOTH_TABLES)),
-    Command(refresh, (*_FROM_PAGES, _STRICT)),
-    Command(build, (WAREHOUSE, *SETTINGS)),
+    Command(refresh, (*_FROM_PAGES, _DATABASE, _STRICT)),
+    Command(build, (WAREHOUSE, _DATABASE, *SETTINGS)),
     Command(check, (WAREHOUSE, *SETTINGS)),
     Command(load_keywords, (option("csv", help="the CSV file, with a header"), WAREHOUSE)),
     Command(append_uploads, (_UPLOADS, WAREHOUSE, _PROJECT_TABLE, _LOAD_ID)),

@@ -52,7 +52,7 @@ PAGES = option(
     metavar="PATH",
     help="folder of page_NNNN.json files, or a *.parquet table of (page_no, body)",
 )
-MAX_PAGES = option("--max-pages", type=int, metavar="N", help="read only the first N pages (0: all)")
+MAX_PAGES = option("--max-pages", type=int, metavar="N", help="read the first N pages (0: all)")
 SETTINGS = (
     option("--run-at", type=instant, metavar="TIME", help="time of the run (default: now)"),
     option("--funder", default=Settings.funder, help="funder to watch (default: %(default)s)"),

@@ -36,8 +36,9 @@ def publish(run: Run) -> None:
 
 def consume(run: Run) -> None:
     """Tag the project messages into the raw tag table, and send bad ones to the dead letters."""
+    inputs = (_topic(run), run.taxonomy, run.settings)
     outputs = (run.warehouse.table(run.args.table), _topic(run, "dead_letters"))
-    consumer.consume_projects(_topic(run), run.taxonomy, run.settings, *outputs, run.args.checkpoint)
+    consumer.consume_projects(*inputs, *outputs, run.args.checkpoint)
 
 
 def route(run: Run) -> None:

@@ -25,7 +25,7 @@ _LIST_COLUMNS = (
 
 @dataclass(frozen=True)
 class LandscapeSelection:
-    """What the analyst has selected. None leaves a control open; an empty choice matches nothing."""
+    """The analyst's choices. None leaves a control open; an empty choice matches nothing."""
 
     funders: Sequence[str] | None = None
     grant_categories: Sequence[str] | None = None

@@ -24,7 +24,7 @@ _LIST_HEAD = ("priority", "compute_score", "title", "status")
 
 @dataclass(frozen=True)
 class SignalSelection:
-    """What the analyst has selected. None leaves a control open; an empty choice matches nothing."""
+    """The analyst's choices. None leaves a control open; an empty choice matches nothing."""
 
     priorities: Sequence[str] = tuple(PRIORITY_SCORES)
     categories: Sequence[str] | None = None
@@ -91,11 +91,15 @@ class SignalDashboard:
 
     def priorities(self) -> DataFrame:
         """Shown projects in each tier from the top down, empty tiers included."""
-        tiers = ", ".join(
-            f"('{tier}' AS priority, {place}L AS list_no, count_if(priority = '{tier}') AS projects)"
+        tiers = [
+            F.struct(
+                F.lit(tier).alias("priority"),
+                F.lit(place).cast("bigint").alias("list_no"),
+                F.count_if(F.col("priority") == tier).alias("projects"),
+            )
             for place, tier in enumerate(PRIORITY_SCORES, start=1)
-        )
-        return self._shown().agg(F.expr(f"array({tiers}) AS tiers")).select(F.inline("tiers"))
+        ]
+        return self._shown().agg(F.array(tiers).alias("tiers")).select(F.inline("tiers"))
 
     def timeline(self) -> DataFrame:
         """Shown projects by the month in which they start."""

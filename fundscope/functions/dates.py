@@ -12,9 +12,9 @@ LAST_MS = 253_402_300_799_999
 _DAY_MS = 86_400_000
 _DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_INSTANT_PATTERN = (
-    rf"\A({_DAY_PATTERN}T{_CLOCK_PATTERN}:[0-5][0-9](?:\.[0-9]{{1,6}})?)(?:Z|[+-]{_CLOCK_PATTERN})\z"
-)
+_SECONDS_PATTERN = r"[0-5][0-9](?:\.[0-9]{1,6})?"
+_ZONE_PATTERN = f"(?:Z|[+-]{_CLOCK_PATTERN})"
+_INSTANT_PATTERN = rf"\A({_DAY_PATTERN}T{_CLOCK_PATTERN}:{_SECONDS_PATTERN}){_ZONE_PATTERN}\z"
 
 
 def _day_of(ticks: Column, ticks_per_day: int) -> Column:

@@ -21,8 +21,8 @@ def is_string(value: str) -> Column:
 
 def any_not_string(*values: str) -> Column:
     """Whether one of the optional fields is set to something other than a string."""
-    tests = (f"nvl(schema_of_variant({value}), 'VOID') NOT IN ('STRING', 'VOID')" for value in values)
-    return F.expr(" OR ".join(tests))
+    types = (f"nvl(schema_of_variant({value}), 'VOID')" for value in values)
+    return F.expr(" OR ".join(f"{found} NOT IN ('STRING', 'VOID')" for found in types))
 
 
 def integer_sql(value: str) -> str:

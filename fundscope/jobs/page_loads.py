@@ -105,7 +105,7 @@ def load_funder_tags(
         lambda: tag_summary(tags).collect(),
     )
     if not summary and not tag_table:
-        raise EmptyRunError(f"no tags: {counts.selected} records name the funder {settings.funder!r}")
+        raise EmptyRunError(f"no tags in the {counts.selected} records of {settings.funder!r}")
     report = FunderLoadReport(
         records=counts,
         tagged_projects=summary[0].total_projects if summary else 0,

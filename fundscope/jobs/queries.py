@@ -76,8 +76,9 @@ def recent_tag_load(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, since: date = DEFAULT_SINCE
 ) -> DataFrame:
     """A new tag table filled from the newest-first pages, read down to the day `since`."""
-    warehouse, target = Warehouse(spark, data_dir), tables.RAW_TAGS.named("recent_tags")
-    return _run_funder_load(warehouse, tables.RECENT_PAGES, target, settings, LoadOptions(since=since))
+    warehouse, options = Warehouse(spark, data_dir), LoadOptions(since=since)
+    target = tables.RAW_TAGS.named("recent_tags")
+    return _run_funder_load(warehouse, tables.RECENT_PAGES, target, settings, options)
 
 
 def all_funder_project_load(
@@ -132,7 +133,8 @@ def tag_run_summary(spark: SparkSession, data_dir: str, settings: Settings = PIN
 
 def project_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an all-funder run over the cached pages finds: the ten largest funders, and totals."""
-    return summaries.funder_summary(valid_records(Warehouse(spark, data_dir).read(tables.API_PAGES)))
+    pages = Warehouse(spark, data_dir).read(tables.API_PAGES)
+    return summaries.funder_summary(valid_records(pages))
 
 
 def tag_csv_export(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -190,7 +192,8 @@ def incremental_signal_merge(
     """The signal mart as of `since`, by default the month's start, with later loads merged in."""
     since = since or utc_midnight(settings.today.replace(day=1))
     branch = Warehouse(spark, data_dir).branch()
-    raw_tags, signals = branch.read(tables.RAW_TAGS, helpers=True), branch.table(tables.CURRENT_SIGNALS)
+    raw_tags = branch.read(tables.RAW_TAGS, helpers=True)
+    signals = branch.table(tables.CURRENT_SIGNALS)
     earlier = raw_tags.where(F.col("ingested_at") < since)
     signal_merge.start_current_signals(earlier, signals, settings)
     signal_merge.merge_new_tags(raw_tags, since, signals, settings)

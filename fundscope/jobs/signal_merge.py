@@ -1,4 +1,4 @@
-"""Keeping a stored signal mart current between rebuilds, at the cost of the projects that changed."""
+"""Keeping a stored signal mart current between rebuilds, by rescoring only what changed."""
 
 from datetime import date, datetime
 

@@ -1,4 +1,8 @@
-"""What a run reports about itself: progress page by page, and closing summaries."""
+"""What a run reports about itself: progress page by page, and closing summaries.
+
+The summaries take their totals with a window over rows that are already one per category or funder.
+That keeps them to a single pass over the run.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ TOP_FUNDERS = 10
 
 
 def page_counters(pages: DataFrame, taxonomy: Taxonomy, funder: str) -> DataFrame:
-    """Per readable page: records parsed and skipped, funder matches, tag rows, and totals so far."""
+    """Per readable page: records parsed and skipped, funder matches, tag rows, totals so far."""
     matches = is_valid() & is_funded_by(funder)
     per_page = (
         tag_records(page_records(pages, keep_empty_pages=True), taxonomy, only=matches)
@@ -25,9 +29,8 @@ def page_counters(pages: DataFrame, taxonomy: Taxonomy, funder: str) -> DataFram
             F.sum(F.size("tags")).alias("tag_rows"),
         )
     )
-    totals = {f"{name}_so_far": F.col(name) for name in ("parsed", "funder_matches", "tag_rows")}
-    before = page_timeline().earlier(per_page, **{name: (F.sum, totals[name]) for name in totals})
-    return before.withColumns({name: F.coalesce(name, F.lit(0)) + totals[name] for name in totals})
+    totals = {f"{name}_so_far": name for name in ("parsed", "funder_matches", "tag_rows")}
+    return page_timeline().running_sums(per_page, **totals)
 
 
 def tag_summary(tags: DataFrame) -> DataFrame:

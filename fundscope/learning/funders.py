@@ -1,4 +1,4 @@
-"""Guessing a record's funder from its text, to place the projects that staging drops for lack of one."""
+"""Guessing a record's funder from its text; staging drops the projects that have none."""
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame

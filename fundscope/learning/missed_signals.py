@@ -28,8 +28,11 @@ def _has_keyword(category: str) -> Column:
 def _examples(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     read = records.select("record_no", labelled_text(taxonomy, blank_keywords=True).alias("read"))
     scaler = Normalizer(inputCol="word_flags", outputCol="features")
-    featured = scaler.transform(with_word_flags(read, "read.text"))
-    return featured.select("record_no", is_held_out().alias("held_out"), "read.categories", "features")
+    return (
+        scaler.transform(with_word_flags(read, "read.text"))
+        .select("record_no", "read.categories", "features")
+        .withColumn("held_out", is_held_out())
+    )
 
 
 def _fit(training: DataFrame, size: int, category: str) -> LogisticRegressionModel:
@@ -61,11 +64,13 @@ def category_scores(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     categories = sorted({category for category, _ in taxonomy})
     scored = materialize(_examples(records, taxonomy))
     training = scored.where("NOT held_out")
-    size, *hits = training.agg(F.count("*"), *(F.count_if(_has_keyword(c)) for c in categories)).first()
+    positives = (F.count_if(_has_keyword(category)) for category in categories)
+    size, *hits = training.agg(F.count("*"), *positives).first()
     scores = {c: F.lit((hit + 1) / (size + 2)) for c, hit in zip(categories, hits)}
 
-    learnable = [c for c, hit in zip(categories, hits) if 0 < hit < size]
-    models = run_together(records.sparkSession, *(partial(_fit, training, size, c) for c in learnable))
+    learnable = [category for category, hit in zip(categories, hits) if 0 < hit < size]
+    fits = (partial(_fit, training, size, category) for category in learnable)
+    models = run_together(records.sparkSession, *fits)
     for number, (category, model) in enumerate(zip(learnable, models)):
         scored = _with_chance(scored, model, f"chance_{number}")
         scores[category] = F.col(f"chance_{number}")

@@ -78,8 +78,8 @@ def project_themes(records: DataFrame, themes: int = THEMES) -> DataFrame:
     latest = latest_per_key(resolve_fund_dates(records), ["project_id"], ["record_no"])
     words = F.array_distinct(words_of(plain_text(F.concat_ws(" ", *TEXT_FIELDS))))
     start_year = F.year("start_date").cast("bigint").alias("start_year")
-    projects = materialize(latest.select("project_id", "lead_funder", start_year, words.alias("words")))
-    clustered, descriptions = _cluster(projects, themes)
+    projects = latest.select("project_id", "lead_funder", start_year, words.alias("words"))
+    clustered, descriptions = _cluster(materialize(projects), themes)
     return clustered.select(
         "project_id",
         "lead_funder",

@@ -71,7 +71,7 @@ def resolve_fund_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per harvested record and taxonomy keyword in its texts, with the fields holding it."""
+    """One row per harvested record and keyword in its texts, with the fields that hold it."""
     warehouse = Warehouse(spark, data_dir)
     tagged = tag_records(warehouse.read(PROJECT_RECORDS), configured_taxonomy(warehouse))
     tags = one_row_per_tag(tagged)

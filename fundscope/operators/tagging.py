@@ -18,8 +18,8 @@ def tag_records(records: DataFrame, taxonomy: Taxonomy, only: Column | None = No
     """
     if only is not None:
         records = records.withColumns({name: F.when(only, F.col(name)) for name in TEXT_FIELDS})
-    tagged = records.withColumns({"title": decode_entities("title"), "tags": keyword_tags(taxonomy)})
-    return tagged.drop(*TEXT_FIELDS)
+    from_texts = {"title": decode_entities("title"), "tags": keyword_tags(taxonomy)}
+    return records.withColumns(from_texts).drop(*TEXT_FIELDS)
 
 
 def stamp_records(records: DataFrame, settings: Settings, position: Sequence[str]) -> DataFrame:

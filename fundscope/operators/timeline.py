@@ -44,6 +44,13 @@ class Timeline:
         """Add aggregates over all later rows of the same key; null for the last row."""
         return self._accumulate(rows, running, F.desc_nulls_first)
 
+    def running_sums(self, rows: DataFrame, **sums: str) -> DataFrame:
+        """Add sums of the named columns over the rows of the same key, up to and including each."""
+        before = self.earlier(rows, **{name: (F.sum, F.col(of)) for name, of in sums.items()})
+        return before.withColumns(
+            {name: F.coalesce(name, F.lit(0)) + F.col(of) for name, of in sums.items()}
+        )
+
     def _accumulate(
         self, rows: DataFrame, running: dict[str, Running], direction: Callable[[str], Column]
     ) -> DataFrame:

@@ -69,4 +69,6 @@ def growth_over_baseline(
 def category_growth(tags: DataFrame, count_empty_quarters: bool = False) -> DataFrame:
     """Growth per category and quarter. Empty quarters are skipped, or on request count as zero."""
     quarterly = quarterly_projects(tags)
-    return growth_over_baseline(fill_empty_quarters(quarterly) if count_empty_quarters else quarterly)
+    if count_empty_quarters:
+        quarterly = fill_empty_quarters(quarterly)
+    return growth_over_baseline(quarterly)

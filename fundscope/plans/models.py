@@ -16,7 +16,7 @@ from fundscope import tables
 from fundscope.plans import growth, marts, staging
 from fundscope.session import run_together
 from fundscope.settings import PINNED, Settings
-from fundscope.warehouse import Warehouse
+from fundscope.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -125,6 +125,20 @@ def open_models(warehouse: Warehouse, settings: Settings) -> Models:
     )
 
 
+def publish_marts(warehouse: Warehouse, database: str) -> None:
+    """Point a view in a database of Spark's catalog at each stored mart, for BI tools to query.
+
+    Replacing a view is one step in the metastore, so a reader sees the old build or the new one.
+    """
+    tables.check_name(database)
+    for mart in filter(Table.exists, map(warehouse.table, tables.MARTS)):
+        (folder,) = mart.folders()
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{mart.spec.name} AS "
+            f"SELECT {', '.join(mart.spec.columns)} FROM parquet.`{folder.replace('`', '``')}`"
+        )
+
+
 def model_sizes(models: Models) -> DataFrame:
     """One row per model: how it is stored, its rows, and its projects if it has a project_id."""
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
 from fundscope.functions.scoring import NO_PRIORITY, PRIORITY_SCORES
 from fundscope.plans.models import Models

@@ -50,7 +50,7 @@ def repeated_project_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def unaccepted_categories(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:
-    """Categories in the raw tag tables beyond the accepted four, and what staging leaves of them."""
+    """Categories in the raw tag tables beyond the accepted four, before and after staging."""
     staged = Staged.at(spark, data_dir, settings)
     views = ((tables.RAW_TAGS, staged.funder_tags()), (tables.RAW_ALL_TAGS, staged.all_tags()))
     return by_model(
@@ -111,9 +111,9 @@ def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxonomy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose tags and score would change if the CSV keyword list were adopted."""
     warehouse = Warehouse(spark, data_dir)
+    current = taxonomy.configured_taxonomy(warehouse)
     edited = taxonomy.as_taxonomy(taxonomy.parse_keyword_lines(warehouse.read(tables.TAXONOMY_CSV)))
-    records = warehouse.read(tables.PROJECT_RECORDS)
-    return taxonomy_audits.retagging_impact(records, taxonomy.configured_taxonomy(warehouse), edited)
+    return taxonomy_audits.retagging_impact(warehouse.read(tables.PROJECT_RECORDS), current, edited)
 
 
 def whole_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits that show where the raw tables have gaps, repeats or leftovers, or contradict each other."""
+"""Audits of the raw tables: their gaps, repeats and leftovers, and where they disagree."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce

@@ -1,9 +1,10 @@
 """Audits of the keyword list: its copies, the effect of editing it, and how well it matches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import TEXT_FIELDS, Taxonomy, keyword_mentions, keyword_tags
+from fundscope.functions.literals import literal_array
 from fundscope.functions.scoring import LIST_SEPARATOR
 from fundscope.operators.documents import with_computed
 from fundscope.sources.taxonomy import as_taxonomy
@@ -26,16 +27,19 @@ def keyword_list_drift(configured: DataFrame, copy: DataFrame) -> DataFrame:
 def retagging_impact(records: DataFrame, current: Taxonomy, edited: Taxonomy) -> DataFrame:
     """The records whose tags would change under an edited taxonomy, with both their scores.
 
-    Each record is compared with itself, so nothing is shuffled.
+    A record is scanned once for the keywords of both, and nothing is shuffled.
     """
-    both = F.struct(keyword_tags(current).alias("old"), keyword_tags(edited).alias("new"))
-    pairs = {
-        side: F.expr(f"transform(tags.{side}, tag -> (tag.category, tag.keyword))")
-        for side in ("old", "new")
-    }
+
+    def without(pairs: set[tuple[str, str]]) -> Column:
+        entries = ({"category": category, "keyword": keyword} for category, keyword in pairs)
+        excluded = literal_array(entries, "struct<category string, keyword string>")
+        return F.array_except("matched", excluded)
+
+    old, new = set(current), set(edited)
     return (
-        with_computed(records, "tags", both)
-        .withColumns(pairs)
+        with_computed(records, "tags", keyword_tags(sorted(old | new)))
+        .withColumn("matched", F.expr("transform(tags, tag -> (tag.category, tag.keyword))"))
+        .withColumns({"old": without(new - old), "new": without(old - new)})
         .where("old != new")
         .selectExpr(
             "record_no",

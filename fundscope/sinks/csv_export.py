@@ -14,8 +14,8 @@ from fundscope import storage
 from fundscope.plans.marts import listing_order
 from fundscope.tables import RAW_PROJECTS, RAW_TAGS, ddl
 
-# Spark's defaults would trim fields, escape quotes with a backslash, write empty text as "" and skip
-# lines that start with NUL. No line starts with the comment mark, as the writer quotes such a field.
+# Spark's defaults would trim fields, escape quotes with a backslash, write empty text as "" and
+# skip lines that start with NUL. No line starts with '#', because the writer quotes such a field.
 _DIALECT = {
     "header": "true",
     "escape": '"',

@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,8 +29,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the subfolders that a Spark write has marked as complete."""
-    system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(markers) or [])
+    system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    markers = system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -45,16 +47,16 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that misses no file; by default Spark skips those stamped a week too early."""
+    """A stream reader that misses no file; by default Spark skips those backdated by a week."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 @cache
-def _session_scratch(spark: SparkSession, shared_folder: str) -> str:
-    """Make this session's own folder; it is the only thing the library ever removes."""
+def _application_scratch(context: SparkContext, shared_folder: str) -> str:
+    """Make this application's own folder; it is the only thing the library ever removes."""
     folder = f"{shared_folder.rstrip('/')}/fundscope-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
+    system, location = _locate(context, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
@@ -72,7 +74,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared_folder = f"file:{tempfile.gettempdir()}"
-    return f"{_session_scratch(spark, shared_folder)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_scratch(context, shared_folder)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

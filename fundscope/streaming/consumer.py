@@ -1,4 +1,4 @@
-"""Consumers of the project topic. A message they cannot use becomes a dead letter, never a crash."""
+"""Consumers of the project topic. A message that they cannot use becomes a dead letter."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

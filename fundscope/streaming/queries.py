@@ -1,4 +1,4 @@
-"""Named queries that run a streaming job from its start, in scratch space, and return its output."""
+"""Named queries that run a streaming job afresh in scratch space, and return its output."""
 
 from pyspark.sql import DataFrame, SparkSession
 

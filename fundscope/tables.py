@@ -4,7 +4,16 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-_TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+_SAFE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def check_name(name: str) -> None:
+    """Refuse a name that is not safe to put into a path or a SQL statement."""
+    if not _SAFE_NAME.fullmatch(name):
+        raise ValueError(
+            f"database or table name {name!r} must be ASCII letters, digits and underscores, "
+            "and must not start with a digit"
+        )
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -26,11 +35,7 @@ class TableSpec:
     helpers: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if not _TABLE_NAME.fullmatch(self.name):
-            raise ValueError(
-                f"table name {self.name!r} must be ASCII letters, digits and underscores, "
-                "and must not start with a digit"
-            )
+        check_name(self.name)
 
     def named(self, name: str) -> "TableSpec":
         """The same layout under another name."""

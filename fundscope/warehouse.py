@@ -36,6 +36,10 @@ class Load(NamedTuple):
     load_id: str = ""
 
 
+def _last_replacement(loads: list[Load]) -> int:
+    return max((place for place, load in enumerate(loads) if load.mode == "replace"), default=0)
+
+
 @dataclass(frozen=True)
 class Table:
     """One table of a warehouse; on a branch it starts with the content of `parent`."""
@@ -53,18 +57,15 @@ class Table:
         """The current rows, on request with the helper columns. An absent table has no rows."""
         columns = {**self.spec.columns, **(self.spec.helpers if helpers else {})}
         loads = self._current_loads()
-        stored = self._scan([load for load in loads if load.mode != "upsert"], columns)
+        stored = [load for load in loads if load.mode != "upsert"]
         upserts = [load for load in loads if load.mode == "upsert"]
         if not upserts:
-            return stored
-        changes = self._scan(upserts, columns)
-        if len(upserts) > 1:
-            load_folder = F.substring_index("_metadata.file_path", "/", -2)
-            changes = latest_per_key(changes.withColumn("load", load_folder), self.spec.key, ["load"])
-        if len(upserts) < len(loads):
-            unchanged = stored.join(changes, list(self.spec.key), "left_anti")
-            changes = changes.unionByName(unchanged, allowMissingColumns=True)
-        return changes.selectExpr(*columns)
+            return self._scan(stored, columns)
+        changes = self._latest_changes(upserts, columns)
+        if not stored:
+            return changes
+        unchanged = self._scan(stored, columns).join(changes, list(self.spec.key), "left_anti")
+        return changes.unionByName(unchanged)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, creating the table if absent. Returns false if `load_id` was written before."""
@@ -94,6 +95,15 @@ class Table:
         """Fold many small writes into one. No other job may write the table meanwhile."""
         self.replace(self.read(helpers=True))
 
+    def folders(self) -> list[str]:
+        """The folders that the table now consists of; just one after a replacement."""
+        return [load.path for load in self._current_loads()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier content, which may be removed once no reader has them open."""
+        loads = self._loads()
+        return [load.path for load in loads[: _last_replacement(loads)]]
+
     def _write(self, rows: DataFrame, mode: str, load_id: str | None) -> bool:
         if load_id is not None and not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"load id {load_id!r} must be letters, digits, '_', '-' and '.'")
@@ -102,7 +112,7 @@ class Table:
             return False
         supplied = {name: kind for name, kind in self.spec.helpers.items() if name in rows.columns}
         layout = {**self.spec.columns, **supplied}
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in layout.items()))
+        typed = rows.selectExpr(*(f"CAST({name} AS {layout[name]}) AS {name}" for name in layout))
         number = max((load.number for load in loads), default=0) + 1
         name = ".".join(filter(None, [f"{number:08d}", mode, uuid.uuid4().hex[:12], load_id]))
         storage.write_parquet(typed, f"{self.folder}/{name}")
@@ -120,8 +130,14 @@ class Table:
 
     def _current_loads(self) -> list[Load]:
         loads = self._loads()
-        replacements = [place for place, load in enumerate(loads) if load.mode == "replace"]
-        return loads[max(replacements, default=0) :]
+        return loads[_last_replacement(loads) :]
+
+    def _latest_changes(self, upserts: list[Load], columns: dict[str, str]) -> DataFrame:
+        changes = self._scan(upserts, columns)
+        if len(upserts) == 1:
+            return changes
+        numbered = changes.withColumn("_load", F.substring_index("_metadata.file_path", "/", -2))
+        return latest_per_key(numbered, self.spec.key, ["_load"]).drop("_load")
 
     def _scan(self, loads: list[Load], columns: dict[str, str]) -> DataFrame:
         if not loads:

@@ -30,6 +30,7 @@ _LABELS = {
     "department": "leadOrganisationDepartment",
 }
 _OPTIONAL_STRINGS = [*_TEXTS.values(), *_LABELS.values(), "href"]
+_COUNTERS = ["page", "size", "totalPages", "totalSize"]
 _TIMES = ["created", "start", "end"]
 _TIERS = {1: "Low", 2: "Medium", 3: "High", 4: "Critical"}
 
@@ -129,7 +130,7 @@ def page_scan(data_dir, listing="api_pages"):
     for page in sorted(stored_rows(data_dir, listing), key=lambda page: page["page_no"]):
         body = _load_json(page["body"])
         body = body if isinstance(body, dict) else {}
-        counters = [_integer(body.get(name)) for name in ("page", "size", "totalPages", "totalSize")]
+        counters = [_integer(body.get(name)) for name in _COUNTERS]
         elements = body.get("project", [])
         if None in counters or not isinstance(elements, list):
             yield page | dict.fromkeys(names) | {"readable": False, "elements": []}
@@ -323,8 +324,14 @@ def keyword_candidates(data_dir):
             if not any(word in keyword or keyword in word for keyword in keywords)
         )
         for place, (share, count, word) in enumerate(ranked[:25], start=1):
-            counts = {"records": overall[word], "category_records": -count, "category_share": -share}
-            yield counts | {"category": tags[0]["category"], "word": word, "list_no": place}
+            yield {
+                "category": tags[0]["category"],
+                "word": word,
+                "records": overall[word],
+                "category_records": -count,
+                "category_share": -share,
+                "list_no": place,
+            }
 
 
 # Streams.

@@ -24,7 +24,8 @@ TAXONOMY = sorted((category, word) for category, words in KEYWORDS.items() for w
 
 # The last two ids sort differently by code point and by UTF-16 unit.
 IDS = ["", " ", "p", "P", "p ", "#1", "a/b", "é", "￮", "😀", *(f"id-{n}" for n in range(70))]
-FUNDERS = [FUNDER] * 8 + ["Machines Board", "Medicine Board", FUNDER + " ", FUNDER.lower(), "", None]
+OTHER_FUNDERS = ["Machines Board", "Medicine Board", FUNDER + " ", FUNDER.lower(), "", None]
+FUNDERS = [FUNDER] * 8 + OTHER_FUNDERS
 STATUSES = ["Active", "Active", "Closed", "", None]
 GRANTS = ["Joint Development", "Standard Award", "R&D Alliance", "joint development", "", None]
 DEPARTMENTS = ["Physics", "physics", "Physics ", "", None, *(f"Unit {n}" for n in range(12))]
@@ -57,10 +58,12 @@ ODD_LINKS = [
     None, {}, [], "", 0, False, "FUND", [{"rel": "FUND"}], {"link": None}, {"link": "x"},
     {"link": "[]"}, {"link": {}}, {"link": []}, {"link": [None]}, {"link": [[]]}, {"Link": 5},
     {"link": [{}]}, {"link": [{"rel": "FUND", "start": 5}, "x"]},
-    {"link": [{"rel": "fund", "start": 5}, {"rel": ["FUND"]}, {"rel": "FUND", "start": 86_400_000}]},
+    {"link": [{"rel": "fund", "start": 5}, {"rel": ["FUND"]}, {"rel": "FUND", "start": 10**8}]},
     {"link": [{"rel": "FUND"}, {"rel": "FUND", "start": 5, "end": 6}]},
 ]
-NOT_ONE_VALUE = ["", " ", "ping", '{"id": "cut', "{} {}", "{},{}", "{}]", "1,2", "{'id': 'x'}", "NaN"]
+NOT_ONE_VALUE = [
+    "", " ", "ping", '{"id": "cut', "{} {}", "{},{}", "{}]", "1,2", "{'id': 'x'}", "NaN",
+]
 
 
 def page(records, **envelope) -> str:
@@ -182,7 +185,8 @@ def _instant(rng: random.Random) -> datetime:
 
 
 def _messages(rng: random.Random) -> list[dict]:
-    values = [json.dumps(one) for one in (*_odd_records(), *(_random_record(rng) for _ in range(90)))]
+    records = _odd_records() + [_random_record(rng) for _ in range(90)]
+    values = [json.dumps(one) for one in records]
     sent = [(rng.choice([None, *IDS[:6]]), value) for value in (*values, *NOT_ONE_VALUE)]
     sent += [("hot", rng.choice([None, "", values[-1], values[-2]])) for _ in range(120)]
     sent += [(None, values[-1])] * 2

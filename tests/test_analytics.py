@@ -20,7 +20,7 @@ from fundscope.plans.growth import growth_over_baseline
 from fundscope.plans.queries_sql import STAGE_PROJECTS
 from fundscope.tables import PROJECT_RECORDS, RAW_ALL_TAGS, RAW_PROJECTS
 from fundscope.warehouse import Warehouse
-from tests.support.rows import assert_same_rows, frame, rows_of, run_sql, stored_rows, values_of
+from tests.support.rows import assert_same_rows, frame, run_sql, stored_rows, values_of
 
 
 def tags_of(profiles: dict[str, set[str]]) -> list[dict]:
@@ -32,7 +32,7 @@ def assert_all_neighbours_found(result, tags: list[dict], closeness: Closeness =
     held = defaultdict(set)
     for tag in tags:
         held[tag["project_id"]].add(tag["keyword"])
-    sets = {project: words for project, words in held.items() if len(words) >= closeness.min_keywords}
+    sets = {name: words for name, words in held.items() if len(words) >= closeness.min_keywords}
     top, bottom = closeness.threshold.as_integer_ratio()
     true_pairs = {
         (one, other): (len(a & b), len(a & b) / len(a | b))
@@ -135,14 +135,20 @@ def test_version_history_is_the_same_when_hot_projects_are_cut_up(spark, odd_dir
 
 
 def test_families_are_the_same_when_found_in_several_passes(spark, sample_dir, many_partitions):
-    families = award_families(Warehouse(spark, sample_dir).read(PROJECT_RECORDS), edges_per_block=15)
+    records = Warehouse(spark, sample_dir).read(PROJECT_RECORDS)
+    families = award_families(records, edges_per_block=15)
     assert_same_rows(families, run_sql(sample_dir, queries_sql.PROJECT_FAMILIES).to_pylist())
 
 
-def test_growth_rounds_halves_away_from_zero_and_needs_more_than_the_threshold(spark):
-    series = {"up": (26, 27, 27, 27), "down": (26, 27, 27, 25), "edge": (4, 4, 5), "over": (3, 4, 5)}
+def test_growth_takes_halves_away_from_zero_and_needs_more_than_the_threshold(spark):
+    series = {
+        "up": (26, 27, 27, 27),
+        "down": (26, 27, 27, 25),
+        "edge": (4, 4, 5),
+        "over": (3, 4, 5),
+    }
     rows = [(c, date(2020 + n, 1, 1), size) for c in series for n, size in enumerate(series[c])]
-    quarterly = spark.createDataFrame(rows, "category string, quarter_start date, projects_funded long")
+    quarterly = spark.createDataFrame(rows, ["category", "quarter_start", "projects_funded"])
     grown = values_of(growth_over_baseline(quarterly))
     assert {row[0]: row[-2:] for row in grown} == {
         "up": (1.3, False),

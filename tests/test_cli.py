@@ -16,8 +16,8 @@ JUNE_2026, JUNE_2020 = 1_780_272_000_000, 1_590_969_600_000
 
 
 def award(project_id: str, text: str, start: int, **fields) -> dict:
-    dates = {"links": {"link": [{"rel": "FUND", "start": start}]}}
-    return record(project_id, status="Active", grantCategory="Pilot", abstractText=text, **dates, **fields)
+    fields |= {"abstractText": text, "links": {"link": [{"rel": "FUND", "start": start}]}}
+    return record(project_id, status="Active", grantCategory="Pilot", **fields)
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_page_limit_recent_mode_and_overwrite(run, warehouse):
     assert warehouse.read(tables.RAW_TAGS).count() == 4 + 5
 
     run(f"load-funder-tags {FROM_PAGES} --load --overwrite --recent --since 2019-01-01")
-    run(f"compact raw_tags {AT}")
+    assert len(run(f"compact raw_tags {AT}").splitlines()) == 3
     assert warehouse.read(tables.RAW_TAGS).count() == 6
 
 
@@ -81,10 +81,24 @@ def test_from_pages_to_the_dashboards(run, tmp_path):
     assert "pytorch" not in run(f"signals keywords {AT} --alerts-only")
 
 
+def test_published_marts_follow_each_rebuild(spark, run, tmp_path):
+    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/catalog'")
+    for pages, projects in ((1, 1), (0, 3)):
+        run(f"load-funder-tags {FROM_PAGES} --load --max-pages {pages}")
+        run(f"build {AT} --database reporting")
+        assert spark.newSession().table("reporting.project_signal_mart").count() == projects
+
+
+def test_every_named_query_is_listed_with_what_it_returns(run):
+    described = dict(line.split(maxsplit=1) for line in run("list-queries").splitlines())
+    assert described.keys() == named_queries().keys()
+
+
 def test_a_loaded_keyword_list_replaces_the_built_in_one(run, tmp_path):
     Path(tmp_path, "keywords.csv").write_text('category,keyword\nTools,"llm, cuda"\n')
     run(f"load-keywords {{}}/keywords.csv {AT}")
-    assert json.loads(run(f"load-funder-tags {FROM_PAGES}"))["projects_per_category"] == {"Tools": 1}
+    report = json.loads(run(f"load-funder-tags {FROM_PAGES}"))
+    assert report["projects_per_category"] == {"Tools": 1}
 
 
 def test_event_driven_mode_feeds_the_same_marts(run, warehouse):
@@ -102,7 +116,8 @@ def test_event_driven_mode_feeds_the_same_marts(run, warehouse):
     scores = [("old", 1), ("older", 1), ("wide", 4)]
     for table in (tables.LIVE_SIGNALS, tables.CURRENT_SIGNALS):
         assert values_of(warehouse.read(table), "project_id", "compute_score") == scores
-    assert values_of(warehouse.read(tables.PRIORITY_ALERTS), "priority") == [("Critical",), ("High",)]
+    alerts = warehouse.read(tables.PRIORITY_ALERTS)
+    assert values_of(alerts, "project_id", "priority") == [("wide", "Critical"), ("wide", "High")]
     assert values_of(warehouse.read(tables.HOURLY_HEALTH), "messages", "tag_rows") == [(3, 6)]
 
 

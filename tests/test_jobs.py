@@ -41,12 +41,13 @@ def csv_rows(path: str) -> list[dict]:
     return rows
 
 
-def test_funder_load_reports_and_exports_in_listing_order(pages, odd_dir, tmp_path, many_partitions):
+def test_funder_load_reports_and_exports_in_order(pages, odd_dir, tmp_path, many_partitions):
     report = load_funder_tags(pages, TAXONOMY, PINNED, str(tmp_path))
 
     verdicts = [row["is_valid"] for row in brute_force.validate_records(odd_dir)]
     summary = list(brute_force.tag_run_summary(odd_dir))
-    assert (report.records.parsed, report.records.skipped) == tuple(map(verdicts.count, (True, False)))
+    assert report.records.parsed == verdicts.count(True)
+    assert report.records.skipped == verdicts.count(False)
     assert report.projects_per_category == {row["category"]: row["projects"] for row in summary}
     assert report.tagged_projects == summary[0]["total_projects"]
     assert report.export == f"{tmp_path}/funder_tags_20260629_0600"
@@ -59,7 +60,7 @@ def test_funder_load_reports_and_exports_in_listing_order(pages, odd_dir, tmp_pa
     assert exported[0]["ingested_at"] == "2026-06-29T06:00:00.000000+00:00"
 
 
-def test_a_run_without_rows_fails_alone_but_leaves_a_table_as_it_was(branch, pages, odd_dir, tmp_path):
+def test_a_run_without_rows_fails_alone_but_spares_a_table(branch, pages, odd_dir, tmp_path):
     misspelt, table = Settings(PINNED.run_at, funder="Enterprize"), branch.table(tables.RAW_TAGS)
     with pytest.raises(EmptyRunError, match="Enterprize"):
         load_funder_tags(pages, TAXONOMY, misspelt, str(tmp_path))
@@ -76,14 +77,15 @@ def test_all_funder_load_fills_both_tables_and_exports_both(branch, pages, odd_d
     summary = list(brute_force.project_run_summary(odd_dir))
     assert_same_rows(targets[1].read(), stored_rows(odd_dir, "raw_all_tags") + tags)
     assert [len(csv_rows(path)) for path in report.exports] == [report.records.parsed, len(tags)]
-    assert list(report.largest_funders.items()) == [(r["lead_funder"], r["records"]) for r in summary]
+    largest = [(row["lead_funder"], row["records"]) for row in summary]
+    assert list(report.largest_funders.items()) == largest
     assert report.funders == summary[0]["total_funders"]
 
 
-def test_overwriting_spares_the_table_for_which_the_run_has_no_row(branch, pages, odd_dir, tmp_path):
+def test_overwriting_spares_the_table_that_gets_no_row(branch, pages, odd_dir, tmp_path):
     projects, tags = branch.table(tables.RAW_PROJECTS), branch.table(tables.RAW_ALL_TAGS)
-    unmatched = [("ML_AI", "occurs nowhere")]
-    load_all_funders(pages, unmatched, PINNED, str(tmp_path), projects, tags, LoadOptions(overwrite=True))
+    unmatched, options = [("ML_AI", "occurs nowhere")], LoadOptions(overwrite=True)
+    load_all_funders(pages, unmatched, PINNED, str(tmp_path), projects, tags, options)
     assert_same_rows(projects.read(), brute_force.parse_project_records(odd_dir))
     assert_same_rows(tags.read(), stored_rows(odd_dir, "raw_all_tags"))
 
@@ -152,4 +154,5 @@ def test_overlapping_signal_merges_on_different_days_add_up_to_a_rebuild(branch)
     signal_merge.merge_new_tags(raw.where(raw.ingested_at < june), may, signals, Settings(june))
     signal_merge.merge_new_tags(raw, june - timedelta(days=3), signals, PINNED, max_broadcast=0)
     merged = signal_merge.read_current_signals(signals, PINNED.today).drop("merge_action")
-    assert_same_rows(merged, rows_of(project_signals(Staged(branch, PINNED).funder_tags(), PINNED.today)))
+    rebuilt = project_signals(Staged(branch, PINNED).funder_tags(), PINNED.today)
+    assert_same_rows(merged, rows_of(rebuilt))

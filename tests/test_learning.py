@@ -32,7 +32,8 @@ def records_of(spark, texts, **columns):
 
 
 def area_under_curve(rows: list[dict]) -> float:
-    hits, others = ([r["score"] for r in rows if r["has_keyword"] == label] for label in (True, False))
+    hits = [row["score"] for row in rows if row["has_keyword"]]
+    others = [row["score"] for row in rows if not row["has_keyword"]]
     return mean((hit > other) + (hit == other) / 2 for hit in hits for other in others)
 
 
@@ -53,13 +54,14 @@ def test_scores_rank_held_out_records_well_and_average_to_the_base_rate(spark, s
     for row in rows_of(queries.missed_signal_scores(spark, sample_dir).where("held_out")):
         held_out[row["category"]].append(row)
     assert mean(map(area_under_curve, held_out.values())) > 0.75
-    assert all(abs(mean(r["score"] - r["has_keyword"] for r in rows)) < 0.12 for rows in held_out.values())
+    for rows in held_out.values():
+        assert abs(mean(row["score"] - row["has_keyword"] for row in rows)) < 0.12
 
 
 def test_no_trace_of_a_keyword_reaches_the_model(spark):
     texts = ["one deep neural net solver two", "one Simple, teach &amp; test two", "one aaa two"]
-    read = records_of(spark, texts).select(labelled_text(TAXONOMY, blank_keywords=True).alias("read"))
-    assert values_of(read, "read.text") == [("one two",)] * 3
+    seen = labelled_text(TAXONOMY, blank_keywords=True)["text"]
+    assert values_of(records_of(spark, texts).select(seen)) == [("one two",)] * 3
 
 
 def test_held_out_labels_and_keywords_do_not_move_the_scores(spark):

@@ -23,7 +23,7 @@ def events(count: int) -> list[dict]:
     rng = random.Random(1)
     times = [*rng.sample(range(-5000, 5000), count - 1), 10**17]
     keys = (rng.choice(["hot", rng.choice(["warm", f"cold-{rng.randrange(40)}"])]) for _ in times)
-    return [{"key": key, "time": time, "amount": rng.randrange(9)} for key, time in zip(keys, times)]
+    return [{"key": key, "time": at, "amount": rng.randrange(9)} for key, at in zip(keys, times)]
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
@@ -53,7 +53,8 @@ def test_a_hot_key_is_cut_into_even_chunks_despite_an_outlier(spark):
         chunk = F.lit(-1) if timeline.chunk is None else timeline.chunk
         return part.groupBy("key", chunk.alias("chunk")).count()
 
-    sizes = rows_of(along_each_key(frame(spark, EVENTS, events(2000)), "key", "time", chunk_sizes, 100))
+    rows = frame(spark, EVENTS, events(2000))
+    sizes = rows_of(along_each_key(rows, "key", "time", chunk_sizes, hot_key_rows=100))
     assert max(size["count"] for size in sizes) <= 100
     assert sum(size["count"] for size in sizes) == 2000
 

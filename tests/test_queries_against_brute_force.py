@@ -23,7 +23,10 @@ def test_query_equals_brute_force(spark, data_dir, name):
 
 def test_published_messages_hold_exactly_the_ten_fields(spark, data_dir):
     def by_position(messages, parse):
-        return {(m["page_no"], m["record_pos"]): (m["msg_key"], parse(m["msg_value"])) for m in messages}
+        return {
+            (sent["page_no"], sent["record_pos"]): (sent["msg_key"], parse(sent["msg_value"]))
+            for sent in messages
+        }
 
     published = rows_of(QUERIES["publish_project_messages"](spark, data_dir))
     expected = by_position(brute_force.publish_project_messages(data_dir), dict)

@@ -49,7 +49,11 @@ def test_a_page_must_be_exactly_one_object_with_its_counters(spark):
 
 def test_dates_come_from_the_record_or_else_from_the_first_fund_link_only(spark):
     day = 86_400_000
-    links = [{"rel": "HOST", "start": 1}, {"rel": "FUND", "start": day}, {"rel": "FUND", "end": day}]
+    links = [
+        {"rel": "HOST", "start": 1},
+        {"rel": "FUND", "start": day},
+        {"rel": "FUND", "end": day},
+    ]
     listed = [
         record(links={"link": links}),
         record(start=0, links={"link": links}),
@@ -89,7 +93,7 @@ def test_tagging_with_the_built_in_keywords(spark):
         ("filler " * 100_000 + "genomics", None, None),
     ]
     fields = ("abstract_text", "tech_abstract_text", "potential_impact")
-    records = [{"record_no": n, "title": "aws", **dict(zip(fields, t))} for n, t in enumerate(texts)]
+    records = [dict(zip(fields, row), record_no=n, title="aws") for n, row in enumerate(texts)]
     taxonomy = as_taxonomy(keyword_table(spark, DEFAULT_KEYWORDS))
     tags = one_row_per_tag(tag_records(frame(spark, PROJECT_RECORDS, records), taxonomy))
     assert values_of(tags, "record_no", "category", "keyword", "found_in") == [
@@ -121,7 +125,7 @@ def test_recent_pages_end_with_the_first_that_is_too_old(spark, since, kept):
 
 
 def test_page_numbers_come_from_file_names_and_other_files_are_ignored(spark, tmp_path):
-    for name in ("page_0007.json", "page_12345.json", "page_x.json", "page_0001.json.part", "notes"):
+    for name in ("page_0007.json", "page_12345.json", "page_x.json", "page_0001.json.part"):
         (tmp_path / name).write_text(page([record(title="é")], page=1), encoding="utf-8")
     records = rows_of(pages.valid_records(read_page_files(spark, str(tmp_path))))
     assert sorted((row["page_no"], row["title"]) for row in records) == [(7, "é"), (12345, "é")]

@@ -44,9 +44,10 @@ def crash(monkeypatch):
                 original(*args)
             raise ConnectionError("crash made up for the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        with monkeypatch.context() as patch:
             patch.setattr(owner, method, dying)
-            job()
+            with pytest.raises(StreamingQueryException, match="made up"):
+                job()
 
     return run
 
@@ -61,7 +62,7 @@ def bumpy_run(spark, odd_dir, topics, crash):
         part = log.where(f"least(msg_offset div 1000, 2) = {number}")
         source.forward(part.repartition(2), str(number))
 
-    def run(job: Callable[[FolderTopic], None], owner: type, method: str, after: bool = True) -> None:
+    def run(job: Callable[[FolderTopic], None], owner: type, method: str, after: bool = True):
         deliver(0)
         job(source)
         deliver(1)
@@ -73,9 +74,15 @@ def bumpy_run(spark, odd_dir, topics, crash):
 
 
 @pytest.mark.parametrize("death", [(Table, "append", True), (FolderTopic, "forward", False)])
-def test_consumer_loses_and_doubles_nothing(warehouse, odd_dir, topics, checkpoint, bumpy_run, death):
+def test_consumer_loses_and_doubles_nothing(
+    warehouse, odd_dir, topics, checkpoint, bumpy_run, death
+):
     tags, dead = warehouse.table(tables.RAW_TAGS), topics("dead")
-    bumpy_run(lambda source: consume_projects(source, TAXONOMY, PINNED, tags, dead, checkpoint), *death)
+
+    def job(source):
+        consume_projects(source, TAXONOMY, PINNED, tags, dead, checkpoint)
+
+    bumpy_run(job, *death)
     assert_same_rows(consumed_tags(tags), brute_force.stream_tag_messages(odd_dir))
     letters = open_dead_letters(dead.read()).drop("error_text")
     assert_same_rows(letters, brute_force.stream_dead_letters(odd_dir))
@@ -103,7 +110,7 @@ def test_restarts_neither_add_nor_move_an_alert(warehouse, odd_dir, checkpoint,
     assert_same_rows(alerts.read(), expected)
 
 
-def test_hourly_counts_take_in_messages_that_are_weeks_late(warehouse, odd_dir, checkpoint, bumpy_run):
+def test_hourly_counts_take_in_messages_weeks_late(warehouse, odd_dir, checkpoint, bumpy_run):
     health = warehouse.table(tables.HOURLY_HEALTH)
 
     def job(source):
@@ -157,10 +164,11 @@ def test_page_ingest_resumes_and_takes_backdated_files(spark, warehouse, odd_dir
     assert_same_rows(records.read(), brute_force.parse_project_records(odd_dir))
 
 
-def test_offsets_follow_the_listing_and_go_on_with_each_run(spark, odd_dir, topics, many_partitions):
+def test_offsets_follow_the_listing_and_rise_with_each_run(spark, odd_dir, topics, many_partitions):
     topic, pages = topics("projects"), Warehouse(spark, odd_dir).read(tables.API_PAGES)
     sent = [publish_projects(pages, topic, PINNED).messages_sent for _ in range(2)]
-    listed = [(m["page_no"], m["record_pos"]) for m in brute_force.publish_project_messages(odd_dir)]
+    expected = brute_force.publish_project_messages(odd_dir)
+    listed = [(message["page_no"], message["record_pos"]) for message in expected]
     headers = [dict(row["headers"]) for row in rows_of(topic.read().orderBy("msg_offset"))]
     assert [(int(h["page_no"]), int(h["record_pos"])) for h in headers] == listed * 2
     assert sent == [len(listed)] * 2

@@ -1,5 +1,6 @@
 """Tables: names, appends, replacements, upserts, failed writes, branches and scratch space."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from fundscope import storage
 from fundscope import warehouse as warehouse_module
 from fundscope.tables import TableSpec
+from fundscope.warehouse import Table
 from tests.support.rows import frame, values_of
 
 PLAIN = TableSpec("plain", {"name": "string", "size": "bigint"})
@@ -66,20 +68,30 @@ def test_upserts_replace_whole_rows_before_and_after_compaction(spark, warehouse
     assert len(list(Path(table.folder).glob("*.replace.*"))) == 2
 
 
-@pytest.mark.parametrize(("spec", "write"), [(PLAIN, "append"), (PLAIN, "replace"), (KEYED, "upsert")])
-def test_a_write_that_dies_before_its_marker_changes_nothing(spark, warehouse, monkeypatch, spec, write):
-    def die_after_the_files(unfinished, folder):
-        unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(folder)
+@pytest.mark.parametrize(
+    ("spec", "write", "outcome"),
+    [
+        (PLAIN, partial(Table.append, load_id="retried"), [("a", 1), ("a", 2)]),
+        (PLAIN, Table.replace, [("a", 2)]),
+        (KEYED, partial(Table.upsert, load_id="retried"), [("a", 2)]),
+    ],
+)
+def test_a_write_that_dies_changes_nothing_and_can_be_retried(
+    spark, warehouse, monkeypatch, spec, write, outcome
+):
+    def die_before_the_marker(unfinished, folder):
+        marker_option = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+        unfinished.write.option(marker_option, False).parquet(folder)
         raise ConnectionError("made up for the test")
 
     table = warehouse.table(spec).replace(rows(spark, a=1))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(storage, "write_parquet", die_after_the_files)
-        getattr(table, write)(rows(spark, a=2), *([] if write == "replace" else ["retried"]))
+        patch.setattr(storage, "write_parquet", die_before_the_marker)
+        write(table, rows(spark, a=2))
     assert values_of(table.read()) == [("a", 1)]
 
-    getattr(table, write)(rows(spark, a=2), *([] if write == "replace" else ["retried"]))
-    assert values_of(table.read()) == ([("a", 1), ("a", 2)] if write == "append" else [("a", 2)])
+    write(table, rows(spark, a=2))
+    assert values_of(table.read()) == outcome
 
 
 def test_a_branch_starts_with_the_tables_and_never_writes_back(spark, warehouse):
