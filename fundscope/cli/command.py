@@ -50,7 +50,7 @@ PAGES = option(
     "--pages",
     required=True,
     metavar="PATH",
-    help="folder of page_NNNN.json files, or a *.parquet table of (page_no, body)",
+    help="folder of page_NNNN.json files, or *.jsonl or *.parquet rows of (page_no, body)",
 )
 MAX_PAGES = option("--max-pages", type=int, metavar="N", help="read the first N pages (0: all)")
 SETTINGS = (

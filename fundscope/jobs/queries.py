@@ -17,7 +17,7 @@ from fundscope.plans.marts import funding_landscape
 from fundscope.plans.models import Staged
 from fundscope.settings import PINNED, Settings
 from fundscope.sinks.csv_export import export_projects, export_tags, read_export
-from fundscope.sources.page_cache import restored_page_files
+from fundscope.sources.page_cache import restored_pages
 from fundscope.sources.taxonomy import configured_taxonomy, read_keyword_csv, write_keyword_csv
 from fundscope.sources.uploads import coerce_for_display
 from fundscope.storage import scratch_path
@@ -33,7 +33,7 @@ def _run_funder_load(
 ) -> DataFrame:
     table = warehouse.branch().table(target)
     page_loads.load_funder_tags(
-        restored_page_files(warehouse.read(listing)),
+        restored_pages(warehouse.read(listing)),
         configured_taxonomy(warehouse),
         settings,
         scratch_path(warehouse.spark, "exports"),
@@ -47,7 +47,7 @@ def _run_all_funder_load(
     source: Warehouse, target: Warehouse, settings: Settings, options: LoadOptions
 ) -> Warehouse:
     page_loads.load_all_funders(
-        restored_page_files(source.read(tables.API_PAGES)),
+        restored_pages(source.read(tables.API_PAGES)),
         configured_taxonomy(source),
         settings,
         scratch_path(source.spark, "exports"),
@@ -110,7 +110,7 @@ def landscape_reload(spark: SparkSession, data_dir: str, settings: Settings = PI
 def weekly_refresh(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The signal mart after the weekly job: load, staging, marts and data tests."""
     branch = Warehouse(spark, data_dir).branch()
-    pages = restored_page_files(branch.read(tables.API_PAGES))
+    pages = restored_pages(branch.read(tables.API_PAGES))
     exports = scratch_path(spark, "exports")
     refresh_warehouse(branch, pages, configured_taxonomy(branch), settings, exports)
     return branch.table(tables.PROJECT_SIGNAL_MART).read()

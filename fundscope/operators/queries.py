@@ -9,7 +9,7 @@ from fundscope.operators import pages, records
 from fundscope.operators.pages import DEFAULT_SINCE, POSITION
 from fundscope.operators.tagging import one_row_per_tag, tag_records
 from fundscope.settings import PINNED, Settings
-from fundscope.sources.page_cache import restored_page_files
+from fundscope.sources.page_cache import restored_pages
 from fundscope.sources.taxonomy import configured_taxonomy
 from fundscope.tables import API_PAGES, PAGE_RECORDS, PROJECT_RECORDS, RECENT_PAGES
 from fundscope.warehouse import Warehouse
@@ -24,7 +24,7 @@ def _parsed(listing: DataFrame, settings: Settings) -> DataFrame:
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cached page file: whether it is readable, its envelope and its number of records."""
-    return pages.scan_pages(restored_page_files(Warehouse(spark, data_dir).read(API_PAGES)))
+    return pages.scan_pages(restored_pages(Warehouse(spark, data_dir).read(API_PAGES)))
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,9 @@ def export_csv(rows: DataFrame, folder: str, stem: str, run_at: datetime) -> str
 
 def export_tags(tags: DataFrame, folder: str, stem: str, run_at: datetime) -> str:
     """`export_csv` for tag rows, in listing order."""
-    listed = tags.selectExpr(*RAW_TAGS.columns).orderBy(*listing_order())
+    # Rows that tie go to one task, so the listings of a much-repeated project are told apart.
+    tie_breakers = [name for name in RAW_TAGS.helpers if name in tags.columns]
+    listed = tags.orderBy(*listing_order(), *tie_breakers).selectExpr(*RAW_TAGS.columns)
     return export_csv(listed, folder, stem, run_at)
 
 

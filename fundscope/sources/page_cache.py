@@ -1,63 +1,72 @@
-"""Where listing pages are kept: a folder of page_NNNN.json files, or a table of the same.
+"""Where listing pages are kept. The path tells the form, and each gives rows of (page_no, body).
 
-Both give rows of (page_no, body). A file per page is what a fetcher leaves behind. Beyond a few
-million pages, listing the files becomes the bottleneck, and the table is the form to use.
+    any folder   one page_NNNN.json file per page, as a fetcher leaves them
+    *.jsonl      JSON files with many pages each, one {"page_no", "body"} per line
+    *.parquet    a table of the same
+
+Spark lists a folder's files in one place, so a file per page suits a modest cache only.
+
+A body is kept as text here, and gets its envelope schema in `operators.pages`. Spark's JSON reader
+would pass a page with trailing garbage, and take a top-level list for several pages.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fundscope import storage
 from fundscope.tables import API_PAGES, ddl
 
+MAX_PAGE_FILES = 50_000
+
+_PACKED_FORMATS = {"jsonl": "json", "parquet": "parquet"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"format": "binaryFile", "schema": _FILE_SCHEMA, "pathGlobFilter": "page_*.json"}
 _FILE_NAME = r"^page_(-?[0-9]+)\.json$"
 _BYTES_PER_TASK = 64 << 20
 
 
-def _as_pages(files: DataFrame) -> DataFrame:
-    # Taken from the file's metadata, a filter on page_no skips files without opening them.
-    page_no = F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).try_cast("bigint")
-    pages = files.select(page_no.alias("page_no"), F.col("content").cast("string").alias("body"))
-    return pages.where(F.isnotnull("page_no"))
-
+def _packed_format(path: str) -> str | None:
+    """Spark's name for the format of a cache with many pages per file."""
+    _, dot, suffix = path.rstrip("/").rpartition(".")
+    return _PACKED_FORMATS.get(suffix) if dot else None
 
-def _task_count(spark: SparkSession, folder: str) -> int:
-    """Tasks by real size; Spark would count megabytes per file and make a task of a few pages."""
-    by_size = storage.size_in_bytes(spark, folder) // _BYTES_PER_TASK
-    return max(by_size, spark.sparkContext.defaultParallelism)
 
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no pages at {path}")
+    if packed := _packed_format(path):
+        return reader.load(path, packed, ddl(API_PAGES.columns), mode="FAILFAST")
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a cache folder. A file of zero bytes counts as not fetched."""
-    return _as_pages(spark.read.load(folder, **_FILE_OPTIONS)).coalesce(_task_count(spark, folder))
+    files = reader.load(path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="page_*.json")
+    # Taken from the file's metadata, a filter on page_no skips files without opening them.
+    page_no = F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).try_cast("bigint")
+    # Spark would reckon megabytes for each small file, and make a task of a few pages.
+    tasks_by_size = storage.size_in_bytes(spark, path) // _BYTES_PER_TASK
+    return (
+        files.select(page_no.alias("page_no"), F.col("content").cast("string").alias("body"))
+        .where(F.isnotnull("page_no"))
+        .coalesce(max(tasks_by_size, spark.sparkContext.defaultParallelism))
+    )
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages in a table if `path` ends in .parquet, and else those in a cache folder."""
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"no pages at {path}")
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(ddl(API_PAGES.columns)).parquet(path)
-    return read_page_files(spark, path)
+    """The pages of a cache. A page file of zero bytes counts as not fetched."""
+    return _load(spark, spark.read, path)
 
 
-def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The pages of a cache folder as they land, each once. Files must appear complete."""
-    files = storage.file_stream(spark, files_per_batch).load(folder, **_FILE_OPTIONS)
-    return _as_pages(files).coalesce(_task_count(spark, folder))
+def stream_pages(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The pages of a cache as their files land, each once. Files must appear complete."""
+    return _load(spark, storage.file_stream(spark, files_per_batch), path)
 
 
-def write_page_files(pages: DataFrame, folder: str) -> None:
-    """Restore a table of pages into a cache folder, each file ending in a line break.
+def _write_page_files(pages: DataFrame, folder: str) -> None:
+    """Spark's writers cannot name their files, so the executors use Arrow's file systems.
 
-    Spark's writers cannot name their files, so the executors write them through Arrow's file
-    systems. A retried task writes the same bytes to the same names.
+    A retried task writes the same bytes to the same names.
     """
     uri = folder.replace("s3a://", "s3://", 1)
 
@@ -70,12 +79,25 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
                     file.write(f"{body}\n".encode())
             yield batch.select(["page_no"])
 
-    written = pages.select("page_no", "body").mapInArrow(write, "page_no bigint")
-    written.write.format("noop").mode("append").save()
+    pages.mapInArrow(write, "page_no bigint").write.save(format="noop", mode="append")
 
 
-def restored_page_files(pages: DataFrame) -> DataFrame:
-    """A table of pages as the fetcher left them: restored to files in scratch space, and read."""
+def write_pages(pages: DataFrame, path: str) -> None:
+    """Add pages to a cache."""
+    if packed := _packed_format(path):
+        pages.write.save(path, packed, mode="append")
+    else:
+        _write_page_files(pages, path)
+
+
+def scratch_cache_for(pages: DataFrame, max_files: int = MAX_PAGE_FILES) -> str:
+    """A new path for a JSON cache: with a file per page, unless these pages are too many."""
     folder = storage.scratch_path(pages.sparkSession, "pages")
-    write_page_files(pages, folder)
-    return read_page_files(pages.sparkSession, folder)
+    return folder if pages.count() <= max_files else f"{folder}.jsonl"
+
+
+def restored_pages(archive: DataFrame, max_files: int = MAX_PAGE_FILES) -> DataFrame:
+    """An archived table of pages, restored to JSON files in scratch space and read from there."""
+    cache = scratch_cache_for(archive, max_files)
+    write_pages(archive, cache)
+    return read_pages(archive.sparkSession, cache)

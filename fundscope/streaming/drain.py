@@ -56,6 +56,6 @@ def drain_updates(
     def write_or_replay(batch: DataFrame, load_id: str) -> None:
         if not write(batch, load_id):
             # Spark saves a batch's state as a side effect of computing it.
-            batch.write.format("noop").mode("append").save()
+            batch.write.save(format="noop", mode="append")
 
     _run(aggregate, checkpoint, "update", write_or_replay)

@@ -5,11 +5,11 @@ from pyspark.sql import SparkSession
 from fundscope.operators.pages import valid_records
 from fundscope.operators.records import decode_texts
 from fundscope.session import scoped_conf
-from fundscope.sources.page_cache import stream_page_files
+from fundscope.sources.page_cache import stream_pages
 from fundscope.streaming.drain import drain
 from fundscope.warehouse import Table
 
-PAGES_PER_BATCH = 200_000
+FILES_PER_BATCH = 50_000
 
 
 def ingest_new_pages(
@@ -17,10 +17,10 @@ def ingest_new_pages(
     folder: str,
     records: Table,
     checkpoint: str,
-    pages_per_batch: int = PAGES_PER_BATCH,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Append the valid records of every page file that no earlier start has ingested."""
-    parsed = decode_texts(valid_records(stream_page_files(spark, folder, pages_per_batch)))
+    parsed = decode_texts(valid_records(stream_pages(spark, folder, files_per_batch)))
     # Left alone, Spark looks up the files of a batch with one task each, which dwarfs reading them.
     lookups = str(spark.sparkContext.defaultParallelism)
     with scoped_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": lookups}):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope import tables
 from fundscope.functions.keywords import Taxonomy
 from fundscope.settings import PINNED, Settings
-from fundscope.sources.page_cache import restored_page_files
+from fundscope.sources.page_cache import restored_pages
 from fundscope.sources.taxonomy import configured_taxonomy
 from fundscope.sources.topics import FolderTopic
 from fundscope.storage import scratch_path
@@ -40,7 +40,7 @@ def _new_checkpoint(spark: SparkSession) -> str:
 def _published(
     spark: SparkSession, data_dir: str, settings: Settings, max_pages: int | None = None
 ) -> FolderTopic:
-    pages = restored_page_files(Warehouse(spark, data_dir).read(tables.API_PAGES))
+    pages = restored_pages(Warehouse(spark, data_dir).read(tables.API_PAGES))
     topic = _new_topic(spark)
     publish_projects(pages, topic, settings, max_pages)
     return topic

@@ -11,7 +11,7 @@ from fundscope.operators.pages import first_pages
 from fundscope.plans.marts import project_signals
 from fundscope.plans.models import Staged
 from fundscope.settings import PINNED
-from fundscope.sources.page_cache import read_page_files
+from fundscope.sources.page_cache import read_pages
 
 QUERIES = named_queries()
 
@@ -88,6 +88,6 @@ def test_a_selection_reaches_the_scan_of_the_stored_mart(spark, odd_dir, warehou
 def test_a_page_limit_does_not_open_the_later_files(spark, tmp_path):
     for number in (1, 2):
         (tmp_path / f"page_{number:04d}.json").write_text("{}")
-    limited = first_pages(read_page_files(spark, str(tmp_path)), 1)
+    limited = first_pages(read_pages(spark, str(tmp_path)), 1)
     (tmp_path / "page_0002.json").unlink()
     assert [tuple(row) for row in limited.collect()] == [(1, "{}")]

@@ -7,11 +7,12 @@ import pytest
 from fundscope.operators import pages
 from fundscope.operators.records import decode_texts
 from fundscope.operators.tagging import one_row_per_tag, tag_records
-from fundscope.sources.page_cache import read_page_files, read_pages
+from fundscope.sources.page_cache import read_pages, restored_pages
 from fundscope.sources.taxonomy import DEFAULT_KEYWORDS, as_taxonomy, keyword_table
 from fundscope.tables import API_PAGES, PROJECT_RECORDS
+from tests.support import brute_force
 from tests.support.odd_tables import funded, page, record
-from tests.support.rows import frame, rows_of, values_of
+from tests.support.rows import assert_same_rows, frame, rows_of, values_of
 
 
 def listing(spark, *bodies):
@@ -127,7 +128,14 @@ def test_recent_pages_end_with_the_first_that_is_too_old(spark, since, kept):
 def test_page_numbers_come_from_file_names_and_other_files_are_ignored(spark, tmp_path):
     for name in ("page_0007.json", "page_12345.json", "page_x.json", "page_0001.json.part"):
         (tmp_path / name).write_text(page([record(title="é")], page=1), encoding="utf-8")
-    records = rows_of(pages.valid_records(read_page_files(spark, str(tmp_path))))
+    records = rows_of(pages.valid_records(read_pages(spark, str(tmp_path))))
     assert sorted((row["page_no"], row["title"]) for row in records) == [(7, "é"), (12345, "é")]
     with pytest.raises(FileNotFoundError):
         read_pages(spark, str(tmp_path / "absent"))
+
+
+@pytest.mark.parametrize(("max_files", "file_per_page"), [(1000, True), (10, False)])
+def test_a_restored_cache_has_every_page_in_either_form(spark, odd_dir, max_files, file_per_page):
+    restored = restored_pages(read_pages(spark, f"{odd_dir}/api_pages.parquet"), max_files)
+    assert (len(restored.inputFiles()) == restored.count()) == file_per_page
+    assert_same_rows(pages.scan_pages(restored), brute_force.page_scan(odd_dir))

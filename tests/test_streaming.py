@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from fundscope import tables
 from fundscope.settings import PINNED
+from fundscope.sources.page_cache import write_pages
 from fundscope.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from fundscope.streaming import monitors
 from fundscope.streaming.consumer import consume_projects, consumed_tags, route_messages
@@ -152,7 +153,7 @@ def test_page_ingest_resumes_and_takes_backdated_files(spark, warehouse, odd_dir
             utime(file, (stamped.timestamp(),) * 2)
 
     def job() -> None:
-        ingest_new_pages(spark, str(cache), records, str(tmp_path / "progress"), pages_per_batch=15)
+        ingest_new_pages(spark, str(cache), records, str(tmp_path / "progress"), files_per_batch=15)
 
     pages = stored_rows(odd_dir, "api_pages")
     deliver(pages[:30], datetime.now(UTC))
@@ -164,6 +165,15 @@ def test_page_ingest_resumes_and_takes_backdated_files(spark, warehouse, odd_dir
     assert_same_rows(records.read(), brute_force.parse_project_records(odd_dir))
 
 
+@pytest.mark.parametrize("form", ["jsonl", "parquet"])
+def test_page_ingest_takes_files_of_many_pages(spark, warehouse, odd_dir, tmp_path, form):
+    cache, records = f"{tmp_path}/cache.{form}", warehouse.table(tables.PAGE_RECORDS)
+    for delivery in ("page_no >= 40", "page_no < 40"):
+        write_pages(Warehouse(spark, odd_dir).read(tables.API_PAGES).where(delivery), cache)
+        ingest_new_pages(spark, cache, records, f"{tmp_path}/progress")
+    assert_same_rows(records.read(), brute_force.parse_project_records(odd_dir))
+
+
 def test_offsets_follow_the_listing_and_rise_with_each_run(spark, odd_dir, topics, many_partitions):
     topic, pages = topics("projects"), Warehouse(spark, odd_dir).read(tables.API_PAGES)
     sent = [publish_projects(pages, topic, PINNED).messages_sent for _ in range(2)]
