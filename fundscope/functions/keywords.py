@@ -9,6 +9,7 @@ Aho-Corasick scan per record, whatever the number of keywords, and no join or sh
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -36,73 +37,75 @@ _Fields = dict[str, str]
 _CUT = "\0"
 
 
+def _searchable(texts: Sequence[str | None]) -> _Fields:
+    named = zip(TEXT_FIELDS.values(), texts)
+    return {name: plain for name, text in named if text and (plain := unescape(text).lower())}
+
+
 class _Finder:
-    """A taxonomy compiled for scanning."""
+    """A taxonomy compiled for scanning, with one method for each public function below."""
 
     def __init__(self, taxonomy: Taxonomy) -> None:
-        self.categories: dict[str, list[str]] = {}
-        self.automaton = ahocorasick.Automaton()
+        self._categories: dict[str, list[str]] = {}
+        self._automaton = ahocorasick.Automaton()
         for category, keyword in taxonomy:
-            self.categories.setdefault(keyword, []).append(category)
-            self.automaton.add_word(keyword, keyword)
-        self.automaton.make_automaton()
-
-    def hits(self, text: str) -> Iterator[tuple[int, str]]:
-        """Each occurrence, nested and overlapping ones too, as (last index, keyword)."""
-        if "" in self.categories:
-            yield from ((last, "") for last in range(-1, len(text)))
-        if len(self.automaton):
-            yield from self.automaton.iter(text)
+            self._categories.setdefault(keyword, []).append(category)
+            self._automaton.add_word(keyword, keyword)
+        self._automaton.make_automaton()
 
     def tags(self, fields: _Fields) -> list[tuple[str, str, str]]:
-        keywords = {keyword for _, keyword in self.hits(" ".join(fields.values()))}
+        keywords = {keyword for _, keyword in self._hits(" ".join(fields.values()))}
         return [
             (category, keyword, ", ".join([name for name in fields if keyword in fields[name]]))
             for keyword in sorted(keywords)
-            for category in self.categories[keyword]
+            for category in self._categories[keyword]
         ]
 
     def mentions(self, fields: _Fields) -> list[tuple[str, bool]]:
         text = " ".join(fields.values())
         whole_word: dict[str, bool] = {}
-        for last, keyword in self.hits(text):
+        for last, keyword in self._hits(text):
             first = last + 1 - len(keyword)
             beside = text[max(first - 1, 0) : first] + text[last + 1 : last + 2]
             stands_alone = not any(char.isalpha() or char.isdecimal() for char in beside)
             whole_word[keyword] = stands_alone or whole_word.get(keyword, False)
         return list(whole_word.items())
 
-    def labelled(self, fields: _Fields) -> tuple[str, list[str]]:
+    def labelled(self, fields: _Fields, blank_keywords: bool) -> tuple[str, list[str]]:
         text = " ".join(fields.values())
-        return text, sorted({name for _, hit in self.hits(text) for name in self.categories[hit]})
+        hits = list(self._hits(text))
+        categories = sorted({name for _, keyword in hits for name in self._categories[keyword]})
+        return _without_hit_words(text, hits) if blank_keywords else text, categories
+
+    def _hits(self, text: str) -> Iterator[tuple[int, str]]:
+        """Each occurrence, nested and overlapping ones too, as (last index, keyword)."""
+        if "" in self._categories:
+            yield from ((last, "") for last in range(-1, len(text)))
+        if len(self._automaton):
+            yield from self._automaton.iter(text)
 
-    def blanked(self, fields: _Fields) -> tuple[str, list[str]]:
-        text = " ".join(fields.values())
-        pieces, categories, covered = [], set(), 0
-        for first, hit in sorted((last + 1 - len(hit), hit) for last, hit in self.hits(text)):
-            pieces.append(text[covered:first])
-            categories.update(self.categories[hit])
-            covered = max(covered, first + len(hit))
-        words = _CUT.join([*pieces, text[covered:]]).split()
-        return " ".join([word for word in words if _CUT not in word]), sorted(categories)
+
+def _without_hit_words(text: str, hits: list[tuple[int, str]]) -> str:
+    pieces, covered = [], 0
+    for start, end in sorted((last + 1 - len(keyword), last + 1) for last, keyword in hits):
+        pieces.append(text[covered:start])
+        covered = max(covered, end)
+    words = _CUT.join([*pieces, text[covered:]]).split()
+    return " ".join([word for word in words if _CUT not in word])
 
 
 def _scan(
     taxonomy: Taxonomy, read: Callable[[_Finder, _Fields], object], result_type: str
 ) -> Column:
     """Apply one of the finder's readings to the text columns, which must not be decoded yet."""
-    finder = _Finder(taxonomy)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def prepare(texts: tuple[str | None, ...]) -> _Fields:
-        named = zip(TEXT_FIELDS.values(), texts)
-        return {name: plain for name, text in named if text and (plain := unescape(text).lower())}
-
     @F.arrow_udf(spark_type)
     def scan_texts(abstract: pa.Array, technical: pa.Array, impact: pa.Array) -> pa.Array:
+        finder = _Finder(taxonomy)
         records = zip(abstract.to_pylist(), technical.to_pylist(), impact.to_pylist())
-        return pa.array([read(finder, prepare(texts)) for texts in records], arrow_type)
+        return pa.array([read(finder, _searchable(texts)) for texts in records], arrow_type)
 
     return scan_texts(*TEXT_FIELDS)
 
@@ -131,5 +134,5 @@ def labelled_text(taxonomy: Taxonomy, blank_keywords: bool = False) -> Column:
     With `blank_keywords`, every occurrence of a keyword is cut out of the text. So is the rest of a
     word that held one, since such a stump would give the keyword away.
     """
-    read = _Finder.blanked if blank_keywords else _Finder.labelled
+    read = partial(_Finder.labelled, blank_keywords=blank_keywords)
     return _scan(taxonomy, read, "struct<text string, categories array<string>>")

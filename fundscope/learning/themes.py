@@ -1,13 +1,18 @@
 """Research themes found in the abstracts themselves, beyond the fixed categories.
 
 Projects are clustered by the direction of their TF-IDF vectors (spherical k-means), and a theme is
-described by the words that weigh most in its centre.
+described by the words that weigh most in its centre. With as many clusters as themes, k-means tends
+to split some topics and lump others together. So it is run with several times as many, and the
+closest clusters are then merged.
 """
 
+from collections.abc import Sequence
+from functools import cache
+from itertools import combinations
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,67 +33,95 @@ TYPICAL_WORDS = 10
 _VOCABULARY = 20_000
 _MIN_PROJECTS = 3
 _MAX_SHARE = 0.4
-_ITERATIONS = 15
+_CLUSTERS_PER_THEME = 4
+_ITERATIONS = 8
 _SEED = 7
 
-
-def _word_weights(projects: DataFrame) -> dict[str, float]:
-    """The vocabulary, with each word's inverse document frequency."""
-    total = projects.count()
-    common = (
-        projects.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(_MIN_PROJECTS, total * _MAX_SHARE))
-        .orderBy(F.desc("count"), "word")
-        .limit(_VOCABULARY)
-    )
-    return dict(common.select("word", F.log(total / F.col("count"))).collect())
-
-
-def _cluster(projects: DataFrame, themes: int) -> tuple[DataFrame, list[str]]:
-    """Add `cluster`, null for a project without a vocabulary word; also describe each cluster."""
-    weights = _word_weights(projects)
-    if not weights:
-        return projects.withColumn("cluster", F.lit(None).cast("int")), []
-    vocabulary = list(weights)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="flags")
-    weigher = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="flags", outputCol="features"
-    )
-    vectors = materialize(weigher.transform(counter.transform(projects)).drop("words", "flags"))
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    learner = KMeans(
-        k=themes, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=_SEED, predictionCol="cluster"
-    )
-    model = learner.fit(vectors.where(has_words))
-    descriptions = [
-        LIST_SEPARATOR.join(vocabulary[i] for i in np.argsort(-centre)[:TYPICAL_WORDS] if centre[i])
-        for centre in model.clusterCenters()
-    ]
-    clustered = model.transform(vectors.where(has_words))
-    return clustered.unionByName(vectors.where(~has_words), allowMissingColumns=True), descriptions
+_PROJECT_COLUMNS = ("project_id", "lead_funder", "start_year")
+_THEME = "struct<theme_no bigint, typical_words string>"
 
 
-def project_themes(records: DataFrame, themes: int = THEMES) -> DataFrame:
-    """Each project, as of its last record, with theme_no and typical_words.
-
-    Both are null for a project whose texts say too little.
-    """
+def _project_words(records: DataFrame) -> DataFrame:
+    """Each project as of its last record, so that a much-repeated one does not become a theme."""
     latest = latest_per_key(resolve_fund_dates(records), ["project_id"], ["record_no"])
-    words = F.array_distinct(words_of(plain_text(F.concat_ws(" ", *TEXT_FIELDS))))
-    start_year = F.year("start_date").cast("bigint").alias("start_year")
-    projects = latest.select("project_id", "lead_funder", start_year, words.alias("words"))
-    clustered, descriptions = _cluster(materialize(projects), themes)
-    return clustered.select(
+    return latest.select(
         "project_id",
         "lead_funder",
-        "start_year",
-        (F.col("cluster") + 1).cast("bigint").alias("theme_no"),
-        F.get(literal_array(descriptions, "string"), F.col("cluster")).alias("typical_words"),
+        F.year("start_date").cast("bigint").alias("start_year"),
+        F.array_distinct(words_of(plain_text(F.concat_ws(" ", *TEXT_FIELDS)))).alias("words"),
     )
 
 
+def _without_theme(projects: DataFrame) -> DataFrame:
+    unknown = ("bigint(NULL) AS theme_no", "string(NULL) AS typical_words")
+    return projects.selectExpr(*_PROJECT_COLUMNS, *unknown)
+
+
+def _typical_words(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
+    weighted = sorted((-centre[place], vocabulary[place]) for place in np.flatnonzero(centre))
+    return LIST_SEPARATOR.join(word for _, word in weighted[:TYPICAL_WORDS])
+
+
+def _merge_clusters(sums: np.ndarray, themes: int) -> list[list[int]]:
+    """Group clusters, given as size times centre, by merging the two that lose the least length."""
+    groups = [(cluster,) for cluster in range(len(sums))]
+    products = sums @ sums.T
+
+    @cache
+    def length(group: tuple[int, ...]) -> float:
+        return np.sqrt(products[np.ix_(group, group)].sum())
+
+    while len(groups) > themes:
+        losses = {(a, b): length(a) + length(b) - length(a + b) for a, b in combinations(groups, 2)}
+        one, other = min(losses, key=losses.get)
+        groups = [group for group in groups if group not in (one, other)] + [one + other]
+    return [list(group) for group in sorted(groups, key=length, reverse=True)]
+
+
+def _with_theme(flagged: DataFrame, vocabulary: Sequence[str], themes: int) -> DataFrame:
+    weighted = IDF(inputCol="flags", outputCol="features").fit(flagged).transform(flagged)
+    model = KMeans(
+        k=themes * _CLUSTERS_PER_THEME,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=_ITERATIONS,
+        seed=_SEED,
+    ).fit(weighted)
+    centres = np.array(model.clusterCenters())
+    sums = centres * np.array(model.summary.clusterSizes)[: len(centres), None]
+    theme_of = {}
+    for number, group in enumerate(_merge_clusters(sums, themes), start=1):
+        words = _typical_words(sums[group].sum(axis=0), vocabulary)
+        theme_of |= dict.fromkeys(group, {"theme_no": number, "typical_words": words})
+    lookup = literal_array(map(theme_of.get, range(len(sums))), _THEME)
+    return (
+        model.transform(weighted)
+        .withColumn("theme", F.get(lookup, F.col("prediction")))
+        .select(*_PROJECT_COLUMNS, "theme.*")
+    )
+
+
+def project_themes(records: DataFrame, themes: int = THEMES) -> DataFrame:
+    """Each project with theme_no and typical_words; both are null if its texts say too little."""
+    projects = materialize(_project_words(records))
+    if projects.count() * _MAX_SHARE < _MIN_PROJECTS:
+        return _without_theme(projects)
+    counter = CountVectorizer(
+        vocabSize=_VOCABULARY,
+        minDF=_MIN_PROJECTS,
+        maxDF=_MAX_SHARE,
+        inputCol="words",
+        outputCol="flags",
+    ).fit(projects)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return _without_theme(projects)
+    flagged = materialize(counter.transform(projects).drop("words"))
+    has_words = F.size(F.unwrap_udt("flags")["values"]) > 0
+    themed = _with_theme(flagged.where(has_words), vocabulary, themes)
+    return themed.union(_without_theme(flagged.where(~has_words)))
+
+
 def theme_portfolios(themed: DataFrame) -> DataFrame:
     """Projects per theme, funder and start year; together they are all the projects."""
     grouped = themed.groupBy("theme_no", "typical_words", "lead_funder", "start_year")

@@ -1,11 +1,13 @@
 """Named queries for the data tests and audits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope import tables
 from fundscope.plans.marts import flagged_tags
 from fundscope.plans.models import Staged, build_models
-from fundscope.plans.staging import latest_funder_tags
+from fundscope.plans.staging import latest_funder_tags, latest_tags
 from fundscope.quality import page_audits, table_audits, taxonomy_audits
 from fundscope.quality.declared_tests import declared_tests
 from fundscope.quality.table_audits import by_model
@@ -51,15 +53,14 @@ def unaccepted_categories(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:
     """Categories in the raw tag tables beyond the accepted four, before and after staging."""
-    staged = Staged.at(spark, data_dir, settings)
-    views = ((tables.RAW_TAGS, staged.funder_tags()), (tables.RAW_ALL_TAGS, staged.all_tags()))
+    warehouse = Warehouse(spark, data_dir)
+    stagings = (
+        (tables.RAW_TAGS, partial(latest_funder_tags, funder=settings.funder)),
+        (tables.RAW_ALL_TAGS, latest_tags),
+    )
+    audit = partial(table_audits.foreign_categories, accepted=taxonomy.CATEGORIES)
     return by_model(
-        {
-            raw.name: table_audits.foreign_categories(
-                staged.warehouse.read(raw), view, taxonomy.CATEGORIES
-            )
-            for raw, view in views
-        }
+        {raw.name: audit(warehouse.read(raw, helpers=True), stage) for raw, stage in stagings}
     )
 
 

@@ -1,6 +1,6 @@
 """Audits of the raw tables: their gaps, repeats and leftovers, and where they disagree."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,7 @@ from fundscope.functions.dates import utc_day
 from fundscope.functions.scoring import LIST_SEPARATOR
 from fundscope.plans.staging import TAG_KEY
 from fundscope.quality.checks import accepted_values
+from fundscope.storage import materialize
 
 # The link and the load time differ between any two jobs, and are not compared.
 RECONCILED_COLUMNS = (
@@ -94,9 +95,16 @@ def tag_grain(tags: DataFrame) -> DataFrame:
     )
 
 
-def foreign_categories(raw: DataFrame, staged: DataFrame, accepted: Sequence[str]) -> DataFrame:
-    """Each category outside `accepted`: its raw rows and projects, and its rows after staging."""
+def foreign_categories(
+    raw: DataFrame, stage: Callable[[DataFrame], DataFrame], accepted: Sequence[str]
+) -> DataFrame:
+    """Each category outside `accepted`: its raw rows and projects, and its rows after `stage`.
+
+    Only the few keywords that ever had such a category are staged, not the whole table.
+    """
     foreign = accepted_values("category", accepted).suspects()
+    keywords = materialize(raw.where(foreign).select("keyword").distinct())
+    staged = stage(raw.join(keywords, "keyword", "left_semi"))
     loaded = raw.where(foreign).selectExpr("category", "project_id", "false AS staged")
     surviving = staged.where(foreign).selectExpr("category", "project_id", "true AS staged")
     return (

@@ -11,9 +11,10 @@ would pass a page with trailing garbage, and take a top-level list for several p
 """
 
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -63,20 +64,25 @@ def stream_pages(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
     return _load(spark, storage.file_stream(spark, files_per_batch), path)
 
 
+def _is_mounted(path: str) -> bool:
+    """Whether a path is on an ordinary file system, as opposed to HDFS or an object store."""
+    return urlsplit(path).scheme in ("", "file")
+
+
 def _write_page_files(pages: DataFrame, folder: str) -> None:
-    """Spark's writers cannot name their files, so the executors use Arrow's file systems.
+    """Spark's writers cannot name their files, so the tasks write into a folder that all mount.
 
     A retried task writes the same bytes to the same names.
     """
-    uri = folder.replace("s3a://", "s3://", 1)
+    if not _is_mounted(folder):
+        raise ValueError(f"cannot write a file per page to {folder}; use *.jsonl or *.parquet")
+    target = Path(folder.removeprefix("file:")).absolute()
+    target.mkdir(parents=True, exist_ok=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = pyarrow.fs.FileSystem.from_uri(uri)
-        system.create_dir(path)
         for batch in batches:
             for page_no, body in zip(batch["page_no"].to_pylist(), batch["body"].to_pylist()):
-                with system.open_output_stream(f"{path}/page_{page_no:04d}.json") as file:
-                    file.write(f"{body}\n".encode())
+                (target / f"page_{page_no:04d}.json").write_bytes(f"{body}\n".encode())
             yield batch.select(["page_no"])
 
     pages.mapInArrow(write, "page_no bigint").write.save(format="noop", mode="append")
@@ -91,9 +97,9 @@ def write_pages(pages: DataFrame, path: str) -> None:
 
 
 def scratch_cache_for(pages: DataFrame, max_files: int = MAX_PAGE_FILES) -> str:
-    """A new path for a JSON cache: with a file per page, unless these pages are too many."""
+    """A new path for a JSON cache: with a file per page where that suits, and else JSON Lines."""
     folder = storage.scratch_path(pages.sparkSession, "pages")
-    return folder if pages.count() <= max_files else f"{folder}.jsonl"
+    return folder if _is_mounted(folder) and pages.count() <= max_files else f"{folder}.jsonl"
 
 
 def restored_pages(archive: DataFrame, max_files: int = MAX_PAGE_FILES) -> DataFrame:

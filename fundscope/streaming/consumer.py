@@ -51,7 +51,7 @@ def route_messages(
     source: Topic, valid_topic: Topic, dead_letter_topic: Topic, checkpoint: str
 ) -> None:
     """Pass good messages on unchanged, for consumers that do not validate, and the rest aside."""
-    judged = judge_messages(source.stream()).select(*MESSAGE_COLUMNS, "reject_reason", "project_id")
+    judged = judge_messages(source.stream(in_order=True))
 
     def write(batch: DataFrame, load_id: str) -> None:
         run_together(
@@ -60,4 +60,4 @@ def route_messages(
             lambda: dead_letter_topic.forward(dead_letters(batch), load_id),
         )
 
-    drain_shared(judged, checkpoint, write)
+    drain_shared(judged.select(*MESSAGE_COLUMNS, "reject_reason", "project_id"), checkpoint, write)

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from statistics import mean
 
+import pytest
+
 from fundscope.functions.keywords import labelled_text
 from fundscope.learning import queries
 from fundscope.learning.funders import predict_funders
@@ -71,7 +73,7 @@ def test_held_out_labels_and_keywords_do_not_move_the_scores(spark):
         values_of(category_scores(records_of(spark, t), TAXONOMY), "category", "record_no", "score")
         for t in (texts, unlabelled)
     )
-    assert [round(row[2], 9) for row in one] == [round(row[2], 9) for row in other]
+    assert [row[2] for row in one] == pytest.approx([row[2] for row in other], abs=1e-9)
     cloud = [score for category, _, score in one if category == "Cloud_Infrastructure"]
     assert cloud[0] == cloud[3] and cloud[1] > cloud[2]
 

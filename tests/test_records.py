@@ -108,6 +108,13 @@ def test_tagging_with_the_built_in_keywords(spark):
     ]
 
 
+def test_a_large_taxonomy_with_nested_keywords_finds_them_all(spark):
+    taxonomy = [(f"group {n % 7}", f"term-{n}") for n in range(50_000)]
+    records = frame(spark, PROJECT_RECORDS, [{"potential_impact": "see TERM-49999"}])
+    found = values_of(one_row_per_tag(tag_records(records, taxonomy)), "keyword")
+    assert found == [("term-4",), ("term-49",), ("term-499",), ("term-4999",), ("term-49999",)]
+
+
 def test_an_oversized_taxonomy_is_refused(spark):
     with pytest.raises(ValueError, match="at most 10"):
         as_taxonomy(keyword_table(spark, DEFAULT_KEYWORDS), limit=10)
