@@ -1,179 +1,58 @@
 """Precedents: for each project, a few others with nearly the same keywords.
 
-Two projects are neighbours when the Jaccard similarity of their keyword sets reaches a threshold.
-The search is exact: a project gets fewer neighbours than asked for only if it has no more. It never
-lists all pairs of a group, though one profile or one keyword may cover much of the data.
-
-1. Projects with the same keywords share a profile, and the search runs over profiles.
-2. With keywords ordered rarest first, a profile's signatures are the short subsets that could be
-   the first keywords it has in common with a neighbour (prefix filtering; Wang, Li and Feng, SIGMOD
-   2012). Any two neighbours share a signature.
-3. Each signature shortlists its smallest holders, and every holder is compared with those. Where
-   the signature alone is overlap enough, no larger holder can do better, so this settles it.
-4. A profile that is still short is compared with all holders whose overlap could go further.
+Projects with the same keywords share a profile, and the search runs over the distinct profiles. So
+it costs no more when a third of all projects are alike.
 """
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.operators.ranking import number_rows, top_per_group, top_rows
+from fundscope.operators.set_neighbours import COMMON_MEMBERS, Closeness, set_neighbours
 from fundscope.storage import materialize
 
-# For comparing, a profile is a bit for each of the 128 commonest keywords and a list of any others.
-_COMMON_KEYWORDS = 128
-_COMPACT_FORM = {
-    "size": "size(profile)",
-    "low": "aggregate(profile, 0L, (bits, k) -> bits | IF(k >> 6 = 0, 1L << int(k), 0))",
-    "high": "aggregate(profile, 0L, (bits, k) -> bits | IF(k >> 6 = 1, 1L << int(k - 64), 0))",
-    "rare": "IF(profile[0] < 0, filter(profile, k -> k < 0), NULL)",
-}
-_HOLDER = ("no", "reach", *_COMPACT_FORM)
-_SHARED = """bit_count(low & other_low) + bit_count(high & other_high)
-             + nvl(array_size(array_intersect(rare, other_rare)), 0)"""
-
-
-@dataclass(frozen=True)
-class Closeness:
-    """Which projects count as neighbours, and how many of them each project is to get."""
-
-    threshold: Fraction = Fraction(3, 5)
-    min_keywords: int = 3
-    neighbours: int = 5
-
-    def suffices(self, shared: Column) -> Column:
-        """Whether sets of `size` and `other_size` with so many common keywords are neighbours."""
-        union = F.col("size") + F.col("other_size") - shared
-        return shared * self.threshold.denominator >= union * self.threshold.numerator
-
-    def least_shared(self) -> Column:
-        """How many keywords a set of `size` has in common with any neighbour, at least."""
-        share = F.col("size") * self.threshold.numerator / self.threshold.denominator
-        return F.ceil(share).cast("int")
-
-    @property
-    def shortest_overlap(self) -> int:
-        """How many keywords the two smallest possible neighbours have in common."""
-        return math.ceil(2 * self.min_keywords * self.threshold / (1 + self.threshold))
-
 
 def _project_profiles(raw_tags: DataFrame, min_keywords: int) -> DataFrame:
     """Each project's keywords as sorted codes: 127 for the commonest, a negative hash if rare."""
     counted = raw_tags.groupBy("keyword").count()
-    commonest = top_rows(counted, [F.desc("count"), "keyword"], _COMMON_KEYWORDS)
-    code = F.expr(f"nvl({_COMMON_KEYWORDS} - list_no, xxhash64(keyword) | (1L << 63))")
+    commonest = top_rows(counted, [F.desc("count"), "keyword"], COMMON_MEMBERS)
+    code = F.expr(f"nvl({COMMON_MEMBERS} - list_no, xxhash64(keyword) | (1L << 63))")
     return (
         raw_tags.join(F.broadcast(commonest), "keyword", "left")
         .groupBy("project_id")
-        .agg(F.sort_array(F.collect_set(code)).alias("profile"))
-        .where(F.size("profile") >= min_keywords)
+        .agg(F.sort_array(F.collect_set(code)).alias("members"))
+        .where(F.size("members") >= min_keywords)
     )
 
 
-def _distinct_profiles(projects: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each profile, stored with a number and with enough of its projects to fill anyone's list."""
+def _distinct_profiles(projects: DataFrame, examples: int) -> DataFrame:
+    """Each profile, stored with a number and with up to so many of its projects."""
     profiles = (
-        top_per_group(projects, ["profile"], ["project_id"], closeness.neighbours + 1)
-        .groupBy("profile")
-        .agg(F.sort_array(F.collect_list("project_id")).alias("members"))
-        .withColumns({name: F.expr(value) for name, value in _COMPACT_FORM.items()})
+        top_per_group(projects, ["members"], ["project_id"], examples)
+        .groupBy("members")
+        .agg(F.collect_list("project_id").alias("examples"))
     )
-    return number_rows(profiles, ["low", "high", "rare"]).withColumnRenamed("list_no", "no")
-
-
-def _signature_length(profiles: int) -> int:
-    """One keyword more per twentyfold growth keeps chance meetings per signature about level."""
-    return int(math.log(max(profiles, 1), 20) + 0.5)
-
-
-def _signatures(profiles: DataFrame, length: int, closeness: Closeness) -> DataFrame:
-    """One row per profile and signature of up to `length` keywords.
-
-    `reach` is the most that the profile can share with one whose common keywords begin with the
-    signature. Signatures under the full length stand for a whole overlap and reach no further.
-    """
-    start = {"needed": closeness.least_shared(), "place": F.lit(0), "signature": F.lit(0)}
-    growing, complete = profiles.withColumns(start), []
-    for chosen in range(1, length + 1):
-        last_place = f"size - greatest(needed - {chosen}, 0)"
-        growing = (
-            growing.where(f"place < {last_place}")
-            .withColumn("place", F.expr(f"explode(sequence(place + 1, {last_place}))"))
-            .withColumn("signature", F.expr("xxhash64(signature, element_at(profile, place))"))
-        )
-        if chosen == length:
-            complete.append(growing.withColumn("reach", F.expr(f"{chosen} + size - place")))
-        elif chosen >= closeness.shortest_overlap:
-            complete.append(growing.where(f"needed <= {chosen}").withColumn("reach", F.lit(chosen)))
-    signatures = reduce(DataFrame.union, complete).select("signature", *_HOLDER)
-    # The planner takes exploded rows for as small as their source, and would broadcast them.
-    return signatures.hint("merge")
-
-
-def _as_other(signatures: DataFrame) -> DataFrame:
-    return signatures.withColumnsRenamed({name: f"other_{name}" for name in _HOLDER})
-
-
-def _neighbours_among(askers: DataFrame, holders: DataFrame, closeness: Closeness) -> DataFrame:
-    """The true neighbours among the profiles that meet on a signature, possibly repeated."""
-    shared = F.expr(_SHARED).cast("bigint")
-    return (
-        askers.join(_as_other(holders), "signature")
-        .where((F.col("no") != F.col("other_no")) & closeness.suffices(shared))
-        .select(
-            "no",
-            "other_no",
-            shared.alias("shared_keywords"),
-            (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
-        )
-    )
-
-
-def _closest(pairs: DataFrame, closeness: Closeness) -> DataFrame:
-    order = [F.desc("similarity"), "other_no"]
-    return top_per_group(pairs.distinct(), ["no"], order, closeness.neighbours)
-
-
-def _profile_neighbours(profiles: DataFrame, length: int, closeness: Closeness) -> DataFrame:
-    """Up to the wanted number of other profiles for each, ranked in list_no."""
-    signatures = _signatures(profiles, length, closeness)
-    smallest_first = ["size", F.desc("reach"), "no"]
-    # Stored, so that adaptive execution can split the join on a signature that many hold.
-    shortlists = materialize(
-        top_per_group(signatures, ["signature"], smallest_first, closeness.neighbours + 1)
-        .withColumn("listed", F.count("*").over(Window.partitionBy("signature")))
-        .where("listed > 1")
-        .select(*signatures.columns)
-    )
-    found = materialize(_closest(_neighbours_among(signatures, shortlists, closeness), closeness))
-
-    short = profiles.join(found.where(F.col("list_no") == closeness.neighbours), "no", "left_anti")
-    goes_further = F.col("reach") > length
-    askers = _signatures(short, length, closeness).where(goes_further)
-    more = _neighbours_among(askers, signatures.where(goes_further), closeness)
-    return _closest(more.union(found.drop("list_no")), closeness)
+    return number_rows(profiles, ["members"]).withColumnRenamed("list_no", "set_no")
 
 
-def _offers(profiles: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _offers(profiles: DataFrame, neighbours: DataFrame, length: int) -> DataFrame:
     """For each profile the projects to choose from: its own first, then its neighbours'."""
     itself = profiles.selectExpr(
-        "no",
-        "no AS other_no",
-        "bigint(size) AS shared_keywords",
+        "set_no",
+        "set_no AS other_set_no",
+        "bigint(size(members)) AS shared",
         "double(1) AS similarity",
         "bigint(0) AS list_no",
     )
-    entry = F.struct("list_no", "similar_project_id", "shared_keywords", "similarity")
+    entry = F.expr("(list_no, similar_project_id, shared AS shared_keywords, similarity)")
     return (
-        neighbours.union(itself)
-        .join(profiles.selectExpr("no AS other_no", "members"), "other_no")
-        .withColumn("similar_project_id", F.explode("members"))
-        .groupBy("no")
-        .agg(F.sort_array(F.collect_list(entry)).alias("offer"))
+        neighbours.unionByName(itself)
+        .join(profiles.selectExpr("set_no AS other_set_no", "examples"), "other_set_no")
+        .withColumn("similar_project_id", F.explode("examples"))
+        .groupBy("set_no")
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, length).alias("offer"))
+        .join(profiles, "set_no")
+        .select("members", "offer")
     )
 
 
@@ -182,18 +61,15 @@ def close_projects(
 ) -> DataFrame:
     """Up to `closeness.neighbours` neighbours per project, by all keywords it was ever tagged with.
 
-    They are true neighbours, though not always the closest. `signature_length` affects only the
-    cost, and by default follows the number of profiles.
+    A project gets fewer only if it has no more. They are not always its closest ones.
     """
-    wanted = closeness.neighbours
-    projects = materialize(_project_profiles(raw_tags, closeness.min_keywords))
-    profiles = _distinct_profiles(projects, closeness)
-    length = signature_length or _signature_length(profiles.count())
-    neighbours = _profile_neighbours(profiles, max(length, closeness.shortest_overlap), closeness)
-    offers = _offers(profiles, neighbours)
-    # One more than wanted, as a project may find itself on offer.
-    enough = F.slice("offer", 1, wanted + 1).alias("offer")
-    stored = materialize(offers.join(profiles, "no").select("profile", enough))
+    # One more than wanted, as a project may find itself among its profile's offer.
+    on_offer = closeness.neighbours + 1
+    projects = materialize(_project_profiles(raw_tags, closeness.min_size))
+    profiles = _distinct_profiles(projects, on_offer)
+    neighbours = set_neighbours(profiles, closeness, signature_length)
+    # Stored, so that adaptive execution can split the join on a profile that many projects have.
+    offers = materialize(_offers(profiles, neighbours, on_offer))
     others = F.expr("filter(offer, other -> other.similar_project_id != project_id)")
-    chosen = F.inline(F.slice(others, 1, wanted))
-    return projects.join(stored, "profile").select("project_id", chosen).drop("list_no")
+    chosen = F.inline(F.slice(others, 1, closeness.neighbours))
+    return projects.join(offers, "members").select("project_id", chosen).drop("list_no")

@@ -154,7 +154,10 @@ class SignalDashboard:
         return _listed(active, "start_date", "days_to_start", "categories_flagged")
 
     def facets(self) -> DataFrame:
-        """What the controls offer, as (facet, facet_value), and the time of the last load."""
+        """What the controls offer, as (facet, facet_value), and the time of the last load.
+
+        Every project also falls into one group 'ranges', so that a single pass gives those too.
+        """
         offered = self.mart.selectExpr(
             """inline(concat(
                    transform(categories, category -> ('category' AS facet, category AS choice)),

@@ -9,6 +9,8 @@ from fundscope.session import build_session, scoped_conf
 from fundscope.warehouse import Warehouse
 from tests.support import odd_tables
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +20,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     # Two attempts per task, so that tests can lose one.
     session = build_session("local[*,2]", conf)

@@ -14,8 +14,9 @@ from fundscope.analytics.families import award_families
 from fundscope.analytics.history import project_versions
 from fundscope.analytics.keyword_sets import frequent_sets
 from fundscope.analytics.portfolio import duration_quantiles
-from fundscope.analytics.similarity import Closeness, close_projects
+from fundscope.analytics.similarity import close_projects
 from fundscope.analytics.trends import keyword_reach
+from fundscope.operators.set_neighbours import Closeness
 from fundscope.plans.growth import growth_over_baseline
 from fundscope.plans.queries_sql import STAGE_PROJECTS
 from fundscope.tables import PROJECT_RECORDS, RAW_ALL_TAGS, RAW_PROJECTS
@@ -32,7 +33,7 @@ def assert_all_neighbours_found(result, tags: list[dict], closeness: Closeness =
     held = defaultdict(set)
     for tag in tags:
         held[tag["project_id"]].add(tag["keyword"])
-    sets = {name: words for name, words in held.items() if len(words) >= closeness.min_keywords}
+    sets = {name: words for name, words in held.items() if len(words) >= closeness.min_size}
     top, bottom = closeness.threshold.as_integer_ratio()
     true_pairs = {
         (one, other): (len(a & b), len(a & b) / len(a | b))
@@ -57,12 +58,13 @@ def test_similar_projects_misses_no_neighbour(spark, data_dir):
     ("closeness", "signature_length"),
     [(Closeness(), 3), (Closeness(), 5), (Closeness(Fraction(3, 4), 1, 2), 2)],
 )
-def test_similarity_is_exact_with_crowded_signatures_and_twins(spark, closeness, signature_length):
+def test_similarity_is_exact_with_crowds_twins_and_rare_words(spark, closeness, signature_length):
     rng = random.Random(3)
     words = [f"w{n}" for n in range(20)]
     profiles = {f"p{n}": set(rng.sample(words, rng.randint(1, 12))) for n in range(400)}
     profiles |= {f"twin{n}": set(words[:4]) for n in range(200)}
     profiles |= {"long": {f"v{n}" for n in range(30)}, "longer": {f"v{n}" for n in range(50)}}
+    profiles |= {f"rare{n}": {"w0", *(f"r{n + k}" for k in range(n % 9))} for n in range(200)}
     tags = tags_of(profiles)
     result = close_projects(frame(spark, RAW_ALL_TAGS, tags), closeness, signature_length)
     assert_all_neighbours_found(result, tags, closeness)
