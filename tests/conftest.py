@@ -1,10 +1,13 @@
 """Fixtures: one Spark session, and the folders of tables that the queries are checked on."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from fundscope.catalog import named_queries
 from fundscope.session import build_session, scoped_conf
 from fundscope.warehouse import Warehouse
 from tests.support import odd_tables
@@ -49,6 +52,25 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def started_queries(request, spark, data_dir) -> dict[str, Future]:
+    """Run the named queries of all selected tests side by side; alone, each leaves cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    asking = (item for item in request.session.items if "result" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in asking)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(started_queries, name: str) -> pa.Table:
+    """What the query in the test's parameter `name` returns for `data_dir`."""
+    return started_queries[name].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

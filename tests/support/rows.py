@@ -38,14 +38,18 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def rows_of(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
-def values_of(result: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    return _fetched(result).to_pylist()
+
+
+def values_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
-    chosen = result.select(*columns) if columns else result
-    return sorted((tuple(row.values()) for row in rows_of(chosen)), key=_sort_key)
+    table = _fetched(result)
+    return _tuples(table.to_pylist(), list(columns) or table.column_names)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -72,9 +76,11 @@ def _same(one, other) -> bool:
     return type(one) is type(other) and one == other
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[Mapping]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[Mapping]) -> None:
     """Equal as bags in the result's columns; doubles may differ in their last digits."""
-    got, wanted = _tuples(rows_of(result), result.columns), _tuples(expected, result.columns)
+    table = _fetched(result)
+    columns = table.column_names
+    got, wanted = _tuples(table.to_pylist(), columns), _tuples(expected, columns)
     for one, other in zip(got, wanted):
-        assert all(map(_same, one, other)), f"{result.columns}\ngot    {one}\nwanted {other}"
+        assert all(map(_same, one, other)), f"{columns}\ngot    {one}\nwanted {other}"
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from fundscope.analytics import queries, queries_sql
+from fundscope.analytics import queries_sql
 from fundscope.analytics.families import award_families
 from fundscope.analytics.history import project_versions
 from fundscope.analytics.keyword_sets import frequent_sets
@@ -49,8 +49,8 @@ def assert_all_neighbours_found(result, tags: list[dict], closeness: Closeness =
     assert Counter(row[0] for row in found) == due
 
 
-def test_similar_projects_misses_no_neighbour(spark, data_dir):
-    result = queries.similar_projects(spark, data_dir)
+@pytest.mark.parametrize("name", ["similar_projects"])
+def test_similar_projects_misses_no_neighbour(data_dir, result):
     assert_all_neighbours_found(result, stored_rows(data_dir, "raw_all_tags"))
 
 
@@ -76,11 +76,12 @@ def test_a_long_shared_profile_gives_its_small_subsets_only(spark):
     assert values_of(found.groupBy("set_size", "projects").count()) == [(2, 5, 780), (3, 5, 9880)]
 
 
-def test_keyword_reach_is_close_to_the_true_counts(spark, data_dir):
+@pytest.mark.parametrize("name", ["approx_keyword_reach"])
+def test_keyword_reach_is_close_to_the_true_counts(data_dir, result):
     loads = defaultdict(list)
     for tag in stored_rows(data_dir, "raw_all_tags"):
         loads[tag["keyword"], tag["ingested_at"].date().replace(day=1)].append(tag["project_id"])
-    found = values_of(queries.approx_keyword_reach(spark, data_dir))
+    found = values_of(result)
     assert [row[:2] for row in found] == sorted(loads)
     for keyword, month, row_count, in_month, so_far in found:
         earlier = [ids for (word, when), ids in loads.items() if word == keyword and when <= month]
@@ -108,13 +109,14 @@ def assert_near_ranks(estimates, durations: list[int]):
         assert first - size / 100 - 1 <= share * size <= last + size / 100 + 1
 
 
-def test_duration_quantiles_are_real_durations_of_the_right_rank(spark, data_dir):
+@pytest.mark.parametrize("name", ["approx_duration_quantiles"])
+def test_duration_quantiles_are_real_durations_of_the_right_rank(data_dir, result):
     groups = defaultdict(list)
     for row in run_sql(data_dir, STAGE_PROJECTS).to_pylist():
         start, end, grant = row["start_date"], row["end_date"], row["grant_category"]
         if grant is not None and start and end and start <= end:
             groups[row["lead_funder"], grant].append((end - start).days)
-    found = values_of(queries.approx_duration_quantiles(spark, data_dir))
+    found = values_of(result)
     assert [row[:3] for row in found] == sorted((*key, len(groups[key])) for key in groups)
     for row in found:
         assert_near_ranks(row[3:], sorted(groups[row[:2]]))

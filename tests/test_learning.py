@@ -39,8 +39,9 @@ def area_under_curve(rows: list[dict]) -> float:
     return mean((hit > other) + (hit == other) / 2 for hit in hits for other in others)
 
 
-def test_every_record_is_labelled_and_scored_for_every_category(spark, data_dir):
-    scores = rows_of(queries.missed_signal_scores(spark, data_dir))
+@pytest.mark.parametrize("name", ["missed_signal_scores"])
+def test_every_record_is_labelled_and_scored_for_every_category(data_dir, result):
+    scores = rows_of(result)
     tagged = {(tag["record_no"], tag["category"]) for tag in brute_force.tag_keywords(data_dir)}
     expected = [
         (number, category, (number, category) in tagged, number % 5 == 0)
@@ -78,8 +79,9 @@ def test_held_out_labels_and_keywords_do_not_move_the_scores(spark):
     assert cloud[0] == cloud[3] and cloud[1] > cloud[2]
 
 
-def test_every_record_gets_a_funder_seen_in_training(spark, data_dir):
-    predicted = rows_of(queries.predict_missing_funder(spark, data_dir))
+@pytest.mark.parametrize("name", ["predict_missing_funder"])
+def test_every_record_gets_a_funder_seen_in_training(data_dir, result):
+    predicted = rows_of(result)
     records = stored_rows(data_dir, "project_records")
     taught = {record["lead_funder"] for record in records if record["record_no"] % 5} - {None}
     assert sorted((row["record_no"], row["lead_funder"]) for row in predicted) == sorted(
@@ -113,6 +115,7 @@ def test_planted_topics_come_back_as_themes(spark):
     assert empty[1:] == filler[1:] == (None, None)
 
 
-def test_themes_count_every_project_once(spark, data_dir):
-    counted = sum(row["projects"] for row in rows_of(queries.research_themes(spark, data_dir)))
+@pytest.mark.parametrize("name", ["research_themes"])
+def test_themes_count_every_project_once(data_dir, result):
+    counted = sum(row["projects"] for row in rows_of(result))
     assert counted == len({row["project_id"] for row in stored_rows(data_dir, "project_records")})

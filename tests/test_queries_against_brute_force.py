@@ -8,52 +8,54 @@ from fundscope.catalog import named_queries
 from fundscope.plans.queries_sql import FUNDING_LANDSCAPE_MART, PROJECT_SIGNAL_MART
 from tests.support import brute_force
 from tests.support.odd_tables import write_tables
-from tests.support.rows import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.support.rows import assert_same_rows, run_sql, stored_rows
 
-QUERIES = named_queries()
 FREELY_WORDED = {"publish_project_messages", "stream_dead_letters"}
-EXACT = [name for name in QUERIES if hasattr(brute_force, name) and name not in FREELY_WORDED]
+EXACT = sorted((named_queries().keys() & vars(brute_force).keys()) - FREELY_WORDED)
 NO_RAW_ROWS = dict.fromkeys(["raw_tags", "raw_all_tags", "raw_projects"], ())
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), getattr(brute_force, name)(data_dir))
+def test_query_equals_brute_force(data_dir, name, result):
+    assert_same_rows(result, getattr(brute_force, name)(data_dir))
 
 
-def test_published_messages_hold_exactly_the_ten_fields(spark, data_dir):
+@pytest.mark.parametrize("name", ["publish_project_messages"])
+def test_published_messages_hold_exactly_the_ten_fields(data_dir, result):
     def by_position(messages, parse):
         return {
             (sent["page_no"], sent["record_pos"]): (sent["msg_key"], parse(sent["msg_value"]))
             for sent in messages
         }
 
-    published = rows_of(QUERIES["publish_project_messages"](spark, data_dir))
+    published = result.to_pylist()
     expected = by_position(brute_force.publish_project_messages(data_dir), dict)
     assert by_position(published, json.loads) == expected
     assert len(published) == len(expected)
 
 
-def test_dead_letters_keep_the_original_and_explain_the_error(spark, data_dir):
-    letters = QUERIES["stream_dead_letters"](spark, data_dir)
-    assert_same_rows(letters.drop("error_text"), brute_force.stream_dead_letters(data_dir))
-    assert all(letter["error_text"] for letter in rows_of(letters))
+@pytest.mark.parametrize("name", ["stream_dead_letters"])
+def test_dead_letters_keep_the_original_and_explain_the_error(data_dir, result):
+    assert_same_rows(result.drop_columns("error_text"), brute_force.stream_dead_letters(data_dir))
+    assert all(result["error_text"].to_pylist())
 
 
-def test_weekly_refresh_scores_old_tags_and_the_last_listed_new_ones(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("name", ["weekly_refresh"])
+def test_weekly_refresh_scores_old_tags_and_the_last_listed_new_ones(data_dir, result, tmp_path):
     last_listed = {
         (tag["project_id"], tag["keyword"], tag["ingested_at"]): tag
         for tag in brute_force.funder_tag_load(data_dir)
     }
     loaded = write_tables(tmp_path, NO_RAW_ROWS | {"raw_tags": last_listed.values()})
     expected = run_sql(loaded, PROJECT_SIGNAL_MART).to_pylist()
-    assert_same_rows(QUERIES["weekly_refresh"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_landscape_reload_shows_the_last_listing_with_a_funder(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("name", ["landscape_reload"])
+def test_landscape_reload_shows_the_last_listing_with_a_funder(data_dir, result, tmp_path):
     listed = brute_force.parse_project_records(data_dir)
     last_listed = {row["project_id"]: row for row in listed if row["lead_funder"] is not None}
     projects = last_listed.values() if listed else stored_rows(data_dir, "raw_projects")
     loaded = write_tables(tmp_path, NO_RAW_ROWS | {"raw_projects": projects})
     expected = run_sql(loaded, FUNDING_LANDSCAPE_MART).to_pylist()
-    assert_same_rows(QUERIES["landscape_reload"](spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -12,22 +12,21 @@ from fundscope.plans import queries_sql as plans
 from fundscope.quality import queries_sql as quality
 from tests.support.rows import assert_same_rows, run_sql
 
-QUERIES = named_queries()
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in (operators, plans, jobs, dashboards, quality, analytics)
-    for name in QUERIES
+    for name in named_queries()
     if hasattr(module, name.upper())
 }
-SPARK_TYPES = {"int64": "bigint", "bool": "boolean", "date32[day]": "date"}
 
 
-def spark_type(kind: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(kind) else SPARK_TYPES.get(str(kind), str(kind))
+def layout(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types; the time zone in which an instant is shown does not count."""
+    return [(field.name, str(field.type).partition("tz=")[0]) for field in table.schema]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
-    assert result.dtypes == [(field.name, spark_type(field.type)) for field in expected.schema]
+def test_query_equals_its_sql(data_dir, name, result):
+    expected = run_sql(data_dir, STATEMENTS[name])
+    assert layout(result) == layout(expected)
     assert_same_rows(result, expected.to_pylist())
