@@ -13,7 +13,9 @@ from fundscope.catalog import named_queries
 from fundscope.cli.command import SETTINGS, WAREHOUSE, Command, Option, Run, option
 from fundscope.dashboards.landscape import LandscapeDashboard, LandscapeSelection
 from fundscope.dashboards.signal import SignalDashboard, SignalSelection
-from fundscope.plans.models import open_models
+from fundscope.jobs.signal_merge import read_current_signals
+from fundscope.plans.models import as_view, define_staging_views
+from fundscope.warehouse import Table
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +69,14 @@ def list_queries(run: Run) -> None:
 
 
 def sql(run: Run) -> None:
-    """Run Spark SQL over the staging views and the stored marts."""
-    open_models(run.warehouse, run.settings)
+    """Run Spark SQL over the warehouse's tables and staging views."""
+    stored = list(filter(Table.exists, map(run.warehouse.table, tables.ALL_TABLES)))
+    for table in stored:
+        merged = table.spec is tables.CURRENT_SIGNALS
+        rows = read_current_signals(table, run.settings.today) if merged else table.read()
+        as_view(rows, table.spec.name)
+    if any(table.spec in tables.RAW_TABLES for table in stored):
+        define_staging_views(run.warehouse, run.settings)
     _present(run, run.spark.sql(run.args.statement))
 
 

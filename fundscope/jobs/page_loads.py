@@ -73,8 +73,10 @@ def _tagged_projects(records: DataFrame, taxonomy: Taxonomy, settings: Settings)
 def _deliver(
     rows: DataFrame, table: Table | None, overwrite: bool, export: Callable[[DataFrame], str]
 ) -> str | None:
-    """Export the rows and load them. Without rows nothing is written, so no table is wiped."""
+    """Export the rows and load them. Without rows, a table is at most created, never wiped."""
     if rows.isEmpty():
+        if table and not table.exists():
+            table.append(rows)
         return None
     steps = [partial(export, rows)]
     if table:

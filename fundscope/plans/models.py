@@ -117,11 +117,11 @@ def build_models(warehouse: Warehouse, settings: Settings) -> Models:
 
 
 def open_models(warehouse: Warehouse, settings: Settings) -> Models:
-    """The models as the last build left them, offered to this session's SQL."""
+    """The models as the last build left them."""
     stored = [warehouse.table(spec) for spec in tables.MARTS]
     return Models(
         define_staging_views(warehouse, settings),
-        {mart.spec.name: as_view(mart.read(), mart.spec.name) for mart in stored if mart.exists()},
+        {mart.spec.name: mart.read() for mart in stored if mart.exists()},
     )
 
 

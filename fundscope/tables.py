@@ -169,3 +169,5 @@ LAST_MESSAGES = TableSpec(
     {"msg_key": "string", "msg_offset": "bigint", "digest": "string"},
     ("msg_key",),
 )
+
+ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

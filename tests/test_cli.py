@@ -130,6 +130,6 @@ def test_page_ingest_uploads_and_free_sql(run, warehouse, odd_dir, capsys):
     assert warehouse.read(tables.CURRENT_PROJECTS).where("project_id = 'hot'").count() == 1
     assert "not_null on raw_projects.lead_funder" in run(f"check {AT}", status=1)
 
-    statement = "SELECT count(*) > 0 AS loaded FROM stage_projects"
+    statement = "SELECT count(*) > 0 FROM stage_projects JOIN current_projects USING (project_id)"
     assert main(["sql", statement, "--warehouse", warehouse.root]) == 0
     assert "true" in capsys.readouterr().out

@@ -100,6 +100,12 @@ def test_a_retried_refresh_gives_the_same_mart_and_keeps_both_exports(branch, pa
     assert Path(second.load.export).name == "funder_tags_rerun1_20260629_0600"
 
 
+def test_a_first_refresh_without_matches_builds_empty_marts(warehouse, pages, tmp_path):
+    report = weekly.refresh_warehouse(warehouse, pages, [], PINNED, str(tmp_path))
+    assert (report.load.tag_rows, report.failed_tests) == (0, ())
+    assert warehouse.read(tables.PROJECT_SIGNAL_MART).isEmpty()
+
+
 def test_no_mart_is_built_after_a_failed_load(branch, pages, tmp_path):
     unreadable = pages.withColumn("body", F.raise_error("made up for the test").cast("string"))
     with pytest.raises(Exception, match="made up for the test"):
