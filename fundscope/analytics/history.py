@@ -8,6 +8,7 @@ from fundscope.functions.scoring import priority_of
 from fundscope.operators.ranking import latest_per_key
 from fundscope.operators.records import is_funded_by
 from fundscope.operators.timeline import HOT_KEY_ROWS, Timeline, along_each_key
+from fundscope.storage import materialize
 
 # A change in any of these starts a new version.
 TRACKED_COLUMNS = (
@@ -21,17 +22,52 @@ TRACKED_COLUMNS = (
 )
 
 
-def _versions(loads: DataFrame, timeline: Timeline) -> DataFrame:
-    compared = timeline.earlier(loads.distinct(), previous=(F.max, F.struct("loaded_at", "state")))
-    changes = compared.selectExpr(
-        "project_id", "loaded_at", "state", "IF(previous.state <=> state, 0, 1) AS changed"
+def _unchanged_stretches(loads: DataFrame, *key: str) -> DataFrame:
+    """The versions within each key, from loads of a `state` that is valid_from some time."""
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    return (
+        loads.distinct()
+        .withColumn("changed", changed)
+        .withColumn("version_no", F.count_if("changed").over(in_order))
+        .groupBy(*key, "version_no", "state")
+        .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("loads"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
     )
-    versions = (
-        timeline.running_sums(changes, version_no="changed")
-        .groupBy("project_id", "version_no", "state")
-        .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("loads"))
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Make one history of versions that were found and numbered chunk by chunk.
+
+    Only a chunk's first and last version can run on into another chunk, so only those meet in one
+    task. The others just have their numbers shifted.
+    """
+    is_first, is_last = F.col("version_no") == 1, F.isnull("valid_to")
+    in_order = Window.partitionBy("project_id").orderBy("valid_from")
+    runs_on = F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    added_by_last_chunk = F.lag("version_no", default=0).over(in_order) - runs_on.cast("int")
+    ends = materialize(
+        pieces.where(is_first | is_last)
+        .withColumn("shift", F.when(is_first, added_by_last_chunk))
+        .withColumn("shift", F.sum("shift").over(in_order))
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_order)))
     )
-    return timeline.later(versions, valid_to=(F.min, F.col("loaded_at")))
+    version_no = F.col("version_no") + F.col("shift")
+    joined = ends.groupBy("project_id", version_no.alias("version_no"), "state").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+        F.sum("loads").alias("loads"),
+    )
+    shifts = ends.where(is_first).select("project_id", "chunk", "shift")
+    inner = pieces.where(~(is_first | is_last)).join(shifts, ["project_id", "chunk"])
+    return joined.union(inner.withColumn("version_no", version_no).select(*joined.columns))
+
+
+def _versions(loads: DataFrame, timeline: Timeline) -> DataFrame:
+    if timeline.chunk is None:
+        return _unchanged_stretches(loads, "project_id")
+    chunked = loads.withColumn("chunk", timeline.chunk)
+    return _joined_up(materialize(_unchanged_stretches(chunked, "project_id", "chunk")))
 
 
 def project_versions(raw_projects: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -42,12 +78,11 @@ def project_versions(raw_projects: DataFrame, hot_key_rows: int = HOT_KEY_ROWS)
     """
     loads = raw_projects.where(F.isnotnull("lead_funder")).select(
         "project_id",
-        F.col("ingested_at").alias("loaded_at"),
+        F.col("ingested_at").alias("valid_from"),
         F.struct(*TRACKED_COLUMNS).alias("state"),
     )
-    return along_each_key(loads, "project_id", "loaded_at", _versions, hot_key_rows).selectExpr(
-        "project_id", "version_no", "state.*", "loaded_at AS valid_from", "valid_to", "loads"
-    )
+    versions = along_each_key(loads, "project_id", "valid_from", _versions, hot_key_rows)
+    return versions.select("project_id", "version_no", "state.*", "valid_from", "valid_to", "loads")
 
 
 def _by_day(*columns: str) -> WindowSpec:

@@ -133,8 +133,9 @@ def test_duration_quantiles_of_a_group_too_large_to_be_kept_whole(spark):
     assert_near_ranks(found[3:], sorted(n * n % 50021 for n in range(200_000)))
 
 
-def test_version_history_is_the_same_when_hot_projects_are_cut_up(spark, odd_dir, many_partitions):
-    versions = project_versions(Warehouse(spark, odd_dir).read(RAW_PROJECTS), hot_key_rows=4)
+@pytest.mark.parametrize("hot_key_rows", [4, 30])
+def test_versions_are_the_same_when_a_project_is_cut(spark, odd_dir, many_partitions, hot_key_rows):
+    versions = project_versions(Warehouse(spark, odd_dir).read(RAW_PROJECTS), hot_key_rows)
     assert_same_rows(versions, run_sql(odd_dir, queries_sql.PROJECT_CHANGE_HISTORY).to_pylist())
 
 
