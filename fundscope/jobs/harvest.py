@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fundscope.operators.pages import page_records
+from fundscope.operators.pages import is_skipped, page_contents
 from fundscope.operators.records import is_funded_by, is_valid
 from fundscope.storage import materialize
 
@@ -16,11 +16,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RecordCounts:
-    """How many listed records were valid, how many were not, and how many the run wanted."""
+    """The records that were valid, invalid and wanted, and the pages that could not be opened."""
 
     parsed: int = 0
     skipped: int = 0
     selected: int = 0
+    unreadable_pages: int = 0
 
 
 def harvest(
@@ -33,14 +34,16 @@ def harvest(
     """
     wanted = is_valid() if funder is None else is_valid() & is_funded_by(funder)
     seen = Observation()
-    records = page_records(pages).observe(
+    records = page_contents(pages).observe(
         seen,
         F.count_if(is_valid()).alias("parsed"),
-        F.count("reject_reason").alias("skipped"),
+        F.count_if(is_skipped()).alias("skipped"),
         F.count_if(wanted).alias("selected"),
+        F.count_if(~F.col("readable")).alias("unreadable_pages"),
     )
     rows = materialize(shape(records.where(wanted)))
     counts = RecordCounts(**seen.get)
-    level = logging.WARNING if counts.skipped else logging.INFO
-    log.log(level, "parsed %d records and skipped %d invalid ones", counts.parsed, counts.skipped)
+    level = logging.WARNING if counts.skipped or counts.unreadable_pages else logging.INFO
+    outcome = "parsed %d records; skipped %d invalid ones and %d unreadable pages"
+    log.log(level, outcome, counts.parsed, counts.skipped, counts.unreadable_pages)
     return rows, counts

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import Taxonomy
-from fundscope.operators.pages import page_records, page_timeline
+from fundscope.operators.pages import is_skipped, page_contents, page_timeline
 from fundscope.operators.ranking import top_rows
 from fundscope.operators.records import is_funded_by, is_valid
 from fundscope.operators.tagging import tag_records
@@ -20,14 +20,17 @@ def page_counters(pages: DataFrame, taxonomy: Taxonomy, funder: str) -> DataFram
     """Per readable page: records parsed and skipped, funder matches, tag rows, totals so far."""
     matches = is_valid() & is_funded_by(funder)
     per_page = (
-        tag_records(page_records(pages, keep_empty_pages=True), taxonomy, only=matches)
+        tag_records(page_contents(pages), taxonomy, only=matches)
         .groupBy("page_no")
         .agg(
             F.count_if(is_valid()).alias("parsed"),
-            F.count_if(~is_valid() & F.isnotnull("record_pos")).alias("skipped"),
+            F.count_if(is_skipped()).alias("skipped"),
             F.count_if(matches).alias("funder_matches"),
             F.sum(F.size("tags")).alias("tag_rows"),
+            F.bool_and("readable").alias("readable"),
         )
+        .where("readable")
+        .drop("readable")
     )
     totals = {f"{name}_so_far": name for name in ("parsed", "funder_matches", "tag_rows")}
     return page_timeline().running_sums(per_page, **totals)

@@ -2,11 +2,14 @@
 
 A page is readable when its body is one JSON object whose four counters are integers and whose
 `project` is a list or absent. An unreadable page gives no records and never stops a job.
+
+A page beyond the limits of Spark's parser, 128 MiB in all or 20 million characters in one string,
+is unreadable too. Loads report how many pages they could not read.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.dates import FIRST_MS, LAST_MS, utc_midnight
@@ -61,22 +64,28 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     return opened.withColumn("records", F.array_size("elements").cast("bigint")).drop("elements")
 
 
-def page_records(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
-    """One judged row per element of each readable page, with record_pos counting from 1.
-
-    With `keep_empty_pages`, a readable page without elements gives one row with a null record_pos.
-    """
+def page_contents(pages: DataFrame) -> DataFrame:
+    """`page_records` with `readable`, plus a row with a null record_pos per page without any."""
     spread = open_pages(pages).select(
         "page_no", "readable", F.posexplode_outer("elements").alias("index", "record")
     )
-    kept = F.isnotnull("index") | (F.col("readable") & F.lit(keep_empty_pages))
-    listed = spread.where(kept).selectExpr("page_no", "bigint(index + 1) record_pos", "record")
+    listed = spread.selectExpr("page_no", "bigint(index + 1) AS record_pos", "readable", "record")
     return judge_records(listed)
 
 
+def is_skipped() -> Column:
+    """Whether a row of `page_contents` is a record that did not pass."""
+    return F.isnotnull("record_pos") & ~is_valid()
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """One judged row per element of each readable page, with record_pos counting from 1."""
+    return page_contents(pages).where(F.isnotnull("record_pos")).drop("readable")
+
+
 def valid_records(pages: DataFrame) -> DataFrame:
     """The `page_records` that passed. A project listed twice is there twice."""
-    return page_records(pages).where(is_valid()).drop("reject_reason")
+    return page_contents(pages).where(is_valid()).drop("readable", "reject_reason")
 
 
 def page_timeline() -> Timeline:

@@ -48,7 +48,7 @@ def test_page_limit_recent_mode_and_overwrite(run, warehouse):
     assert not warehouse.table(tables.RAW_TAGS).exists()
 
     report = json.loads(run(f"load-funder-tags {FROM_PAGES} --load --max-pages 1"))
-    assert report["records"] == {"parsed": 1, "skipped": 1, "selected": 1}
+    assert report["records"] == {"parsed": 1, "skipped": 1, "selected": 1, "unreadable_pages": 0}
     run(f"load-funder-tags {FROM_PAGES} --load --recent")
     assert warehouse.read(tables.RAW_TAGS).count() == 4 + 5
 

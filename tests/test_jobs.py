@@ -48,6 +48,8 @@ def test_funder_load_reports_and_exports_in_order(pages, odd_dir, tmp_path, many
     summary = list(brute_force.tag_run_summary(odd_dir))
     assert report.records.parsed == verdicts.count(True)
     assert report.records.skipped == verdicts.count(False)
+    readable = [page["readable"] for page in brute_force.page_scan(odd_dir)]
+    assert report.records.unreadable_pages == readable.count(False)
     assert report.projects_per_category == {row["category"]: row["projects"] for row in summary}
     assert report.tagged_projects == summary[0]["total_projects"]
     assert report.export == f"{tmp_path}/funder_tags_20260629_0600"
