@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.scoring import LIST_SEPARATOR
+from fundscope.operators.joins import MAX_BROADCAST_KEYS
 from fundscope.storage import materialize
 
 MAX_SET_SIZE = 5
@@ -35,9 +36,11 @@ def _frequent_by_size(profiles: DataFrame, min_projects: int, max_size: int) ->
         counted = extended.groupBy(*names).agg(F.sum("projects").alias("projects"))
         frequent = materialize(counted.where(F.col("projects") >= min_projects))
         levels.append(frequent.select(F.array(*names).alias("members"), "projects"))
-        if frequent.isEmpty():
+        found = frequent.count()
+        if not found:
             break
-        held = extended.join(frequent, names, "left_semi")
+        keys = F.broadcast(frequent) if found <= MAX_BROADCAST_KEYS else frequent
+        held = extended.join(keys, names, "left_semi")
     return levels
 
 

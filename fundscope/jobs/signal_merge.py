@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.operators.joins import MAX_BROADCAST_KEYS, prefilter
 from fundscope.operators.records import is_funded_by
 from fundscope.plans.marts import project_signals, start_alert_columns
 from fundscope.plans.staging import latest_funder_tags, latest_tags
@@ -12,8 +13,6 @@ from fundscope.settings import Settings
 from fundscope.storage import materialize
 from fundscope.warehouse import Table
 
-MAX_BROADCAST_PROJECTS = 500_000
-
 
 def start_current_signals(raw_tags: DataFrame, signals: Table, settings: Settings) -> None:
     """Fill the table that later loads are merged into with the mart of `raw_tags`."""
@@ -26,7 +25,7 @@ def merge_new_tags(
     since: datetime,
     signals: Table,
     settings: Settings,
-    max_broadcast: int = MAX_BROADCAST_PROJECTS,
+    max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> None:
     """Rescore and upsert the projects that have a row in `raw_tags` loaded at or after `since`.
 
@@ -36,11 +35,8 @@ def merge_new_tags(
     history = raw_tags.where(is_funded_by(settings.funder))
     new_rows = history.where(F.col("ingested_at") >= since)
     touched = materialize(new_rows.select("project_id").distinct())
-    if touched.count() <= max_broadcast:
-        tags = latest_tags(history.join(F.broadcast(touched), "project_id", "left_semi"))
-    else:
-        # Deduplicating first shrinks a much-reloaded project before the join shuffles by project.
-        tags = latest_tags(history).join(touched, "project_id", "left_semi")
+    staged = latest_tags(prefilter(history, touched, max_broadcast))
+    tags = staged.join(touched, "project_id", "left_semi")
     stored = signals.read().select("project_id", F.lit("updated").alias("merge_action"))
     rescored = project_signals(tags, settings.today).join(stored, "project_id", "left")
     signals.upsert(rescored.fillna({"merge_action": "inserted"}))

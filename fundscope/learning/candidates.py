@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import Taxonomy, labelled_text
 from fundscope.functions.literals import literal_array
+from fundscope.learning.features import on_all_cores
 from fundscope.operators.ranking import top_per_group
 from fundscope.storage import materialize
 
@@ -43,14 +44,15 @@ def suggest_keywords(
 
     A word that contains a keyword, or is part of one, is no news and is left out.
     """
-    counts = materialize(_word_counts(records, taxonomy))
+    counts = materialize(_word_counts(on_all_cores(records), taxonomy))
     word, in_category = F.col("word"), F.col("category_records")
+    # One row per category of the taxonomy, whose size is bounded.
     sizes = counts.where(word == _ANY_WORD).select("category", in_category.alias("category_size"))
     keywords = literal_array((keyword for _, keyword in taxonomy), "string")
     known = F.exists(keywords, lambda keyword: word.contains(keyword) | keyword.contains(word))
     candidates = (
         counts.where(~known)
-        .join(sizes, "category")
+        .join(F.broadcast(sizes), "category")
         .where(in_category * 100 >= F.col("category_size") * MIN_PCT_OF_CATEGORY)
         .select("category", "word", "records", "category_records")
         .withColumn("category_share", in_category / F.col("records"))

@@ -9,6 +9,14 @@ FEATURES = 1 << 15
 HOLD_OUT_EVERY = 5
 
 
+def on_all_cores(records: DataFrame) -> DataFrame:
+    """Spread a table of few splits before the costly work on its words; a large one stays put."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "record_no")
+
+
 def words_of(text: Column | str) -> Column:
     """The runs of three or more letters in a text."""
     return F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0)

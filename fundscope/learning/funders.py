@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fundscope.functions.keywords import TEXT_FIELDS
 from fundscope.functions.literals import literal_array
 from fundscope.functions.text import plain_text
-from fundscope.learning.features import is_held_out, with_word_flags
+from fundscope.learning.features import is_held_out, on_all_cores, with_word_flags
 from fundscope.storage import materialize
 
 # The model has a weight per funder and feature and goes to every executor. This bounds its size.
@@ -28,7 +28,8 @@ def predict_funders(records: DataFrame) -> DataFrame:
 
     Training is one pass of word counting, over the records with a funder that are not held out.
     """
-    featured = with_word_flags(records, plain_text(F.concat_ws(" ", "title", *TEXT_FIELDS)))
+    text = plain_text(F.concat_ws(" ", "title", *TEXT_FIELDS))
+    featured = with_word_flags(on_all_cores(records), text)
     described = ["record_no", "project_id", "lead_funder", "held_out"]
     examples = materialize(
         featured.withColumn("held_out", is_held_out()).select(*described, "word_flags")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import Taxonomy, labelled_text
-from fundscope.learning.features import is_held_out, with_word_flags
+from fundscope.learning.features import is_held_out, on_all_cores, with_word_flags
 from fundscope.session import run_together
 from fundscope.storage import materialize
 
@@ -62,7 +62,7 @@ def category_scores(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     A category whose training records all have the same label gets its smoothed base rate instead.
     """
     categories = sorted({category for category, _ in taxonomy})
-    scored = materialize(_examples(records, taxonomy))
+    scored = materialize(_examples(on_all_cores(records), taxonomy))
     training = scored.where("NOT held_out")
     positives = (F.count_if(_has_keyword(category)) for category in categories)
     size, *hits = training.agg(F.count("*"), *positives).first()

@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,8 +83,11 @@ class CheckRun:
             entry = f"({number} AS check_no, string({check.column}) AS value, {allowed} AS allowed)"
             return F.when(check.suspects(), F.expr(entry))
 
-        own = [suspect(n, check) for n, (name, check) in enumerate(self._checks) if name == model]
-        return self._models[model].select(F.inline(F.array(*own))).where("check_no IS NOT NULL")
+        own = {number: check for number, (name, check) in enumerate(self._checks) if name == model}
+        # This filter reaches the scan, where Parquet's statistics rule out clean row groups.
+        any_suspect = reduce(or_, (check.suspects() for check in own.values()))
+        entries = F.inline(F.array(*starmap(suspect, own.items())))
+        return self._models[model].where(any_suspect).select(entries).where("check_no IS NOT NULL")
 
     def _offending_values(self) -> DataFrame:
         return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.dates import utc_day
 from fundscope.functions.scoring import LIST_SEPARATOR
+from fundscope.operators.joins import prefilter
 from fundscope.plans.staging import TAG_KEY
 from fundscope.quality.checks import accepted_values
 from fundscope.storage import materialize
@@ -104,7 +105,7 @@ def foreign_categories(
     """
     foreign = accepted_values("category", accepted).suspects()
     keywords = materialize(raw.where(foreign).select("keyword").distinct())
-    staged = stage(raw.join(keywords, "keyword", "left_semi"))
+    staged = stage(prefilter(raw, keywords))
     loaded = raw.where(foreign).selectExpr("category", "project_id", "false AS staged")
     surviving = staged.where(foreign).selectExpr("category", "project_id", "true AS staged")
     return (

@@ -170,4 +170,22 @@ LAST_MESSAGES = TableSpec(
     ("msg_key",),
 )
 
-ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))
+ALL_TABLES = (
+    API_PAGES,
+    RECENT_PAGES,
+    PROJECT_RECORDS,
+    PROJECT_MESSAGES,
+    PROJECT_UPLOADS,
+    TAXONOMY,
+    TAXONOMY_CSV,
+    *RAW_TABLES,
+    REFUSED_UPLOADS,
+    PAGE_RECORDS,
+    *MARTS,
+    CURRENT_PROJECTS,
+    CURRENT_SIGNALS,
+    LIVE_SIGNALS,
+    PRIORITY_ALERTS,
+    HOURLY_HEALTH,
+    LAST_MESSAGES,
+)

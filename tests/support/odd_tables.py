@@ -23,7 +23,7 @@ KEYWORDS = {
 TAXONOMY = sorted((category, word) for category, words in KEYWORDS.items() for word in words)
 
 # The last two ids sort differently by code point and by UTF-16 unit.
-IDS = ["", " ", "p", "P", "p ", "#1", "a/b", "é", "￮", "😀", *(f"id-{n}" for n in range(70))]
+IDS = ["", " ", "p", "P", "p ", "#1", "a/b", "é", "\uffee", "😀", *(f"id-{n}" for n in range(70))]
 OTHER_FUNDERS = ["Machines Board", "Medicine Board", FUNDER + " ", FUNDER.lower(), "", None]
 FUNDERS = [FUNDER] * 8 + OTHER_FUNDERS
 STATUSES = ["Active", "Active", "Closed", "", None]

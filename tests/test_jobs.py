@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from fundscope import tables
 from fundscope.jobs import signal_merge, uploads, weekly
+from fundscope.jobs.harvest import RecordCounts
 from fundscope.jobs.page_loads import EmptyRunError, LoadOptions, load_all_funders, load_funder_tags
 from fundscope.jobs.queries_sql import MERGE_PROJECT_UPLOADS
 from fundscope.plans.marts import project_signals
 from fundscope.plans.models import Staged
 from fundscope.settings import PINNED, Settings
 from fundscope.sinks.csv_export import export_csv, export_tags, read_export
+from fundscope.sources.page_cache import read_pages
 from fundscope.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.odd_tables import TAXONOMY
@@ -71,6 +73,13 @@ def test_a_run_without_rows_fails_alone_but_spares_a_table(branch, pages, odd_di
     assert not list(tmp_path.iterdir())
 
 
+def test_a_limited_run_over_an_empty_cache_counts_nothing(spark, tmp_path):
+    options = LoadOptions(max_pages=5, since=date(2025, 1, 1))
+    empty = read_pages(spark, str(tmp_path))
+    report = load_all_funders(empty, TAXONOMY, PINNED, str(tmp_path), options=options)
+    assert (report.records, report.exports) == (RecordCounts(), ())
+
+
 def test_all_funder_load_fills_both_tables_and_exports_both(branch, pages, odd_dir, tmp_path):
     targets = branch.table(tables.RAW_PROJECTS), branch.table(tables.RAW_ALL_TAGS)
     report = load_all_funders(pages, TAXONOMY, PINNED, str(tmp_path), *targets)
@@ -118,7 +127,7 @@ def test_no_mart_is_built_after_a_failed_load(branch, pages, tmp_path):
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     # Random strings of the characters that CSV dialects treat specially, made up for the test.
     rng = random.Random(5)
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\0", "﻿", " ", "é", "😀", "a"]
+    alphabet = "\",\\\n\r \t#'\0\ufeff\u2028é😀a"
     spec = tables.TableSpec("texts", dict.fromkeys(["first", "middle", "last"], "string"))
     rows = [
         {name: "".join(rng.choices(alphabet, k=rng.randrange(5))) for name in spec.columns}

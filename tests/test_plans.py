@@ -10,8 +10,11 @@ from fundscope.dashboards.signal import SignalDashboard, SignalSelection
 from fundscope.operators.pages import first_pages
 from fundscope.plans.marts import project_signals
 from fundscope.plans.models import Staged
+from fundscope.quality.checks import CheckRun
+from fundscope.quality.declared_tests import DECLARED_TESTS
 from fundscope.settings import PINNED
 from fundscope.sources.page_cache import read_pages
+from fundscope.warehouse import Warehouse
 
 QUERIES = named_queries()
 
@@ -85,6 +88,12 @@ def test_a_selection_reaches_the_scan_of_the_stored_mart(spark, odd_dir, warehou
     assert columns_read(plan) == {"status", "grant_category", "start_date", "priority"}
 
 
+def test_null_checks_reach_the_scan(spark, odd_dir, plan_of):
+    raw = {"raw_tags": Warehouse(spark, odd_dir).read(tables.RAW_TAGS)}
+    plan = plan_of(CheckRun(raw, DECLARED_TESTS).results())
+    assert "Or(IsNull(project_id),IsNull(keyword))" in plan
+
+
 def test_a_page_limit_does_not_open_the_later_files(spark, tmp_path):
     for number in (1, 2):
         (tmp_path / f"page_{number:04d}.json").write_text("{}")

@@ -73,10 +73,10 @@ def test_dates_come_from_the_record_or_else_from_the_first_fund_link_only(spark)
 def test_entities_are_decoded_once_and_nothing_else_changes(spark):
     cases = {
         "&amp;lt;": "&lt;",
-        "&copy 2020 &notit; &NotEqualTilde;": "© 2020 ¬it; ≂̸",
-        "&#150; &#x3B2; &#128300; &#0;": "– β 🔬 �",
+        "&copy 2020 &notit; &NotEqualTilde;": "© 2020 ¬it; \u2242\u0338",
+        "&#150; &#x3B2; &#128300; &#0;": "– β 🔬 \ufffd",
         "R&D &nosuch; <b> & ": "R&D &nosuch; <b> & ",
-        f"&#{'9' * 5000}; &#{'0' * 5000}65;": "� A",
+        f"&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
         "": "",
         None: None,
     }

@@ -6,6 +6,8 @@ from os import utime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fundscope import tables
 from fundscope.settings import PINNED
@@ -20,7 +22,7 @@ from fundscope.streaming.replays import drop_replays
 from fundscope.warehouse import Table, Warehouse
 from tests.support import brute_force
 from tests.support.odd_tables import FUNDER, TAXONOMY
-from tests.support.rows import assert_same_rows, rows_of, stored_rows
+from tests.support.rows import assert_same_rows, rows_of, stored_rows, values_of
 
 
 @pytest.fixture
@@ -200,6 +202,24 @@ def test_messages_survive_the_trip_through_the_kafka_row_layout(spark):
     assert rows_of(from_kafka(received)) == rows_of(messages)
 
 
+def test_one_task_sends_all_kafka_messages_of_a_key_in_order(
+    spark, odd_dir, monkeypatch, many_partitions
+):
+    def record_instead(writer, **options):
+        assert options.items() >= {("format", "kafka"), ("topic", "projects")}
+        sent.extend(rows_of(writer._df.withColumn("task", F.spark_partition_id())))
+
+    sent, log = [], FolderTopic(spark, f"{odd_dir}/project_messages.parquet").read()
+    monkeypatch.setattr(DataFrameWriter, "save", record_instead)
+    KafkaTopic(spark, "broker.example:9092", "projects").forward(log, "batch")
+
+    hot = [record for record in sent if record["key"] == "hot"]
+    in_order = values_of(log.where("msg_key = 'hot'"), "msg_offset", "msg_value")
+    assert [record["value"] for record in hot] == [value for _, value in in_order]
+    assert len({record["task"] for record in hot}) == 1
+    assert len({record["task"] for record in sent if record["key"] is None}) > 1
+
+
 def test_topic_addresses(spark, tmp_path):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/projects")
     assert isinstance(topic, KafkaTopic)
