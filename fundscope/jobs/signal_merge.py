@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.operators.joins import MAX_BROADCAST_KEYS, prefilter
+from fundscope.operators.joins import prefilter
 from fundscope.operators.records import is_funded_by
 from fundscope.plans.marts import project_signals, start_alert_columns
 from fundscope.plans.staging import latest_funder_tags, latest_tags
@@ -25,7 +25,6 @@ def merge_new_tags(
     since: datetime,
     signals: Table,
     settings: Settings,
-    max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> None:
     """Rescore and upsert the projects that have a row in `raw_tags` loaded at or after `since`.
 
@@ -35,7 +34,7 @@ def merge_new_tags(
     history = raw_tags.where(is_funded_by(settings.funder))
     new_rows = history.where(F.col("ingested_at") >= since)
     touched = materialize(new_rows.select("project_id").distinct())
-    staged = latest_tags(prefilter(history, touched, max_broadcast))
+    staged = latest_tags(prefilter(history, touched))
     tags = staged.join(touched, "project_id", "left_semi")
     stored = signals.read().select("project_id", F.lit("updated").alias("merge_action"))
     rescored = project_signals(tags, settings.today).join(stored, "project_id", "left")

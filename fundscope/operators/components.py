@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.operators.joins import lookup
 from fundscope.storage import materialize
 
 EDGES_PER_BLOCK = 200_000
@@ -42,10 +43,11 @@ def _block_leaders(block: pd.DataFrame) -> pd.DataFrame:
 
 def _leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node = edges.schema["a"].dataType.simpleString()
     return (
         ranked.withColumn("block", F.pmod(F.xxhash64("a_rank", "b_rank"), F.lit(blocks)))
         .groupBy("block")
-        .applyInPandas(_block_leaders, "node string, leader string, rank bigint")
+        .applyInPandas(_block_leaders, f"node {node}, leader {node}, rank bigint")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
     )
@@ -55,18 +57,15 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its leader, if it has one.
-
-    The leaders are a stored table, so adaptive execution can split a hub's side of this join.
-    """
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    joined = rows.join(lookup, column, "left")
+def _follow(rows: DataFrame, column: str, other: str, leaders: DataFrame) -> DataFrame:
+    """Replace the node in `column` by its leader, if it has one; `other` spreads a hub's rows."""
+    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    joined = lookup(rows, renamed, column, other, "left")
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Rows of (node, component) for undirected edges (a, b) between text ids.
+    """Rows of (node, component) for undirected edges (a, b) between text or integer ids.
 
     A component is named after one of its nodes. A node with no edge to another has no row.
     """
@@ -78,7 +77,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         if blocks == 1:
             break
         passes.append(leaders)
-        edges = _follow(_follow(edges, "a", leaders), "b", leaders)
+        half_renamed = _follow(edges, "a", "b", leaders).distinct()
+        edges = _follow(half_renamed, "b", "a", leaders)
     for earlier in reversed(passes):
-        leaders = materialize(_follow(earlier, "leader", leaders))
+        leaders = materialize(_follow(earlier, "leader", "node", leaders))
     return leaders.selectExpr("node", "leader AS component")

@@ -1,18 +1,48 @@
-"""Narrowing a large table by a list of keys, without a shuffle."""
+"""Joining a large table to a list or a table of keys, any of which may be hot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of short keys that any job sends to every executor.
-MAX_BROADCAST_KEYS = 500_000
+from fundscope.session import shuffle_partitions
 
+# The most rows of short keys that any job sends to every executor, and the setting that changes it.
+MAX_BROADCAST_KEYS = 250_000
+MAX_BROADCAST_KEYS_SETTING = "spark.fundscope.maxBroadcastKeys"
 
-def prefilter(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of short rows has few enough of them to go to every executor."""
+    limit = stored.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(MAX_BROADCAST_KEYS))
+    return stored.count() <= int(limit)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that match no row of the stored table `keys`, if that is small; else keep all.
 
     This only saves work for a later step, which must not depend on it. A shuffled join would cost
     more than it saves, and would gather a hot key's rows before that step has thinned them out.
     """
-    if keys.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a table with one row per key, where one key may hold most of `rows`.
+
+    Each key's rows are salted by their column `spread_by`, and its row of the table is copied once
+    for each salt that occurs. Nothing is broadcast, and no key has to be known as hot beforehand.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """`salted_lookup` in a stored table of short rows, which is broadcast instead if small."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_lookup(rows, stored, key, spread_by, how)

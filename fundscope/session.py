@@ -30,17 +30,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in conf}
+    before = {name: spark.conf.get(name, None) for name in conf}
     try:
         for name, value in conf.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -13,8 +13,10 @@ from fundscope.jobs import signal_merge, uploads, weekly
 from fundscope.jobs.harvest import RecordCounts
 from fundscope.jobs.page_loads import EmptyRunError, LoadOptions, load_all_funders, load_funder_tags
 from fundscope.jobs.queries_sql import MERGE_PROJECT_UPLOADS
+from fundscope.operators.joins import MAX_BROADCAST_KEYS_SETTING
 from fundscope.plans.marts import project_signals
 from fundscope.plans.models import Staged
+from fundscope.session import scoped_conf
 from fundscope.settings import PINNED, Settings
 from fundscope.sinks.csv_export import export_csv, export_tags, read_export
 from fundscope.sources.page_cache import read_pages
@@ -169,7 +171,8 @@ def test_overlapping_signal_merges_on_different_days_add_up_to_a_rebuild(branch)
     may, june = datetime(2026, 5, 25, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC)
     signal_merge.start_current_signals(raw.where(raw.ingested_at < may), signals, Settings(may))
     signal_merge.merge_new_tags(raw.where(raw.ingested_at < june), may, signals, Settings(june))
-    signal_merge.merge_new_tags(raw, june - timedelta(days=3), signals, PINNED, max_broadcast=0)
+    with scoped_conf(branch.spark, {MAX_BROADCAST_KEYS_SETTING: "0"}):
+        signal_merge.merge_new_tags(raw, june - timedelta(days=3), signals, PINNED)
     merged = signal_merge.read_current_signals(signals, PINNED.today).drop("merge_action")
     rebuilt = project_signals(Staged(branch, PINNED).funder_tags(), PINNED.today)
     assert_same_rows(merged, rows_of(rebuilt))
