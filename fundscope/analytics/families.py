@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.operators.components import EDGES_PER_BLOCK, connected_components
+from fundscope.operators.joins import lookup
 from fundscope.storage import materialize
 
 # A family's members are counted, and told the result, in up to this many separate slices.
@@ -33,9 +34,9 @@ def award_families(records: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -
         records.select("project_id", F.inline("links"))
         .where("rel = 'FOLLOWS'")
         .selectExpr("project_id AS a", "substring_index(href, '/', -1) AS b")
-        .join(projects.toDF("b"), "b", "left_semi")
     )
-    linked = _described(connected_components(follows, edges_per_block))
+    edges = lookup(follows.distinct(), projects.toDF("b"), "b", "a")
+    linked = _described(connected_components(edges, edges_per_block))
     return projects.join(linked, "project_id", "left").selectExpr(
         "project_id",
         "nvl(family_id, project_id) AS family_id",

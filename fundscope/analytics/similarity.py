@@ -7,20 +7,19 @@ it costs no more when a third of all projects are alike.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.operators.ranking import number_rows, top_per_group, top_rows
-from fundscope.operators.set_neighbours import COMMON_MEMBERS, Closeness, set_neighbours
+from fundscope.operators.joins import lookup, salted_lookup
+from fundscope.operators.ranking import number_rows, top_per_group
+from fundscope.operators.set_neighbours import Closeness, set_neighbours
 from fundscope.storage import materialize
 
 
 def _project_profiles(raw_tags: DataFrame, min_keywords: int) -> DataFrame:
-    """Each project's keywords as sorted codes: 127 for the commonest, a negative hash if rare."""
-    counted = raw_tags.groupBy("keyword").count()
-    commonest = top_rows(counted, [F.desc("count"), "keyword"], COMMON_MEMBERS)
-    code = F.expr(f"nvl({COMMON_MEMBERS} - list_no, xxhash64(keyword) | (1L << 63))")
+    """Each project's keywords as a sorted array of their numbers."""
+    numbered = number_rows(raw_tags.select("keyword").distinct(), ["keyword"])
     return (
-        raw_tags.join(F.broadcast(commonest), "keyword", "left")
+        lookup(raw_tags.select("project_id", "keyword"), numbered, "keyword", "project_id")
         .groupBy("project_id")
-        .agg(F.sort_array(F.collect_set(code)).alias("members"))
+        .agg(F.sort_array(F.collect_set("list_no")).alias("members"))
         .where(F.size("members") >= min_keywords)
     )
 
@@ -56,20 +55,17 @@ def _offers(profiles: DataFrame, neighbours: DataFrame, length: int) -> DataFram
     )
 
 
-def close_projects(
-    raw_tags: DataFrame, closeness: Closeness = Closeness(), signature_length: int | None = None
-) -> DataFrame:
+def close_projects(raw_tags: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """Up to `closeness.neighbours` neighbours per project, by all keywords it was ever tagged with.
 
-    A project gets fewer only if it has no more. They are not always its closest ones.
+    Every value is exact. The neighbours are not always the closest, and a few may be missed.
     """
     # One more than wanted, as a project may find itself among its profile's offer.
     on_offer = closeness.neighbours + 1
     projects = materialize(_project_profiles(raw_tags, closeness.min_size))
     profiles = _distinct_profiles(projects, on_offer)
-    neighbours = set_neighbours(profiles, closeness, signature_length)
-    # Stored, so that adaptive execution can split the join on a profile that many projects have.
-    offers = materialize(_offers(profiles, neighbours, on_offer))
+    offers = _offers(profiles, set_neighbours(profiles, closeness), on_offer)
     others = F.expr("filter(offer, other -> other.similar_project_id != project_id)")
     chosen = F.inline(F.slice(others, 1, closeness.neighbours))
-    return projects.join(offers, "members").select("project_id", chosen).drop("list_no")
+    offered = salted_lookup(projects, offers, "members", "project_id")
+    return offered.select("project_id", chosen).drop("list_no")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fundscope import tables
 from fundscope.cli.command import (
+    CATALOG,
     MAX_PAGES,
     PAGES,
     SETTINGS,
@@ -17,20 +18,25 @@ from fundscope.cli.command import (
     print_report,
     table_option,
 )
-from fundscope.jobs import page_loads, signal_merge, uploads
+from fundscope.jobs import archive, page_loads, signal_merge, uploads
 from fundscope.jobs.page_loads import LoadOptions
 from fundscope.jobs.weekly import refresh_warehouse
 from fundscope.operators.pages import DEFAULT_SINCE
-from fundscope.plans.models import build_models, model_sizes, open_models, publish_marts
+from fundscope.plans.models import build_models, model_sizes, open_models
 from fundscope.plans.staging import latest_projects
 from fundscope.quality.declared_tests import declared_tests, log_results
 from fundscope.sources.taxonomy import read_keyword_csv
 
 
+def _load_options(run: Run, since: date | None = None) -> LoadOptions:
+    quarantine = run.warehouse.table(tables.SKIPPED_RECORDS) if run.args.keep_skipped else None
+    return LoadOptions(run.args.max_pages, since, run.args.overwrite, quarantine)
+
+
 def load_funder_tags(run: Run) -> None:
     """Tag the watched funder's projects on the cached pages; export the tags and load them."""
     args = run.args
-    options = LoadOptions(args.max_pages, args.since if args.recent else None, args.overwrite)
+    options = _load_options(run, args.since if args.recent else None)
     table = run.warehouse.table(args.table) if args.load else None
     inputs = (run.pages, run.taxonomy, run.settings)
     print_report(page_loads.load_funder_tags(*inputs, args.export_dir, table, options))
@@ -39,23 +45,17 @@ def load_funder_tags(run: Run) -> None:
 def load_all_funders(run: Run) -> None:
     """Take every funder's projects and tags from the cached pages; export them and load them."""
     args = run.args
-    options = LoadOptions(args.max_pages, overwrite=args.overwrite)
+    options = _load_options(run)
     specs = (args.project_table, args.tag_table)
     targets = [run.warehouse.table(spec) if args.load else None for spec in specs]
     inputs = (run.pages, run.taxonomy, run.settings)
     print_report(page_loads.load_all_funders(*inputs, args.export_dir, *targets, options))
 
 
-def _publish(run: Run) -> None:
-    if run.args.database:
-        publish_marts(run.warehouse, run.args.database)
-
-
 def refresh(run: Run) -> int:
     """The weekly job: load the watched funder's tags, rebuild staging and marts, run the tests."""
     inputs = (run.pages, run.taxonomy, run.settings)
     report = refresh_warehouse(run.warehouse, *inputs, run.args.export_dir)
-    _publish(run)
     print_report(report)
     return 1 if run.args.strict and report.failed_tests else 0
 
@@ -63,7 +63,6 @@ def refresh(run: Run) -> int:
 def build(run: Run) -> None:
     """Rebuild the marts from the raw tables."""
     models = build_models(run.warehouse, run.settings)
-    _publish(run)
     model_sizes(models).show(truncate=False)
 
 
@@ -111,6 +110,12 @@ def merge_signals(run: Run) -> None:
         signal_merge.start_current_signals(raw, current, run.settings)
 
 
+def archive_superseded(run: Run) -> None:
+    """Move old raw rows that a later load supersedes to archive tables. Stop the writers first."""
+    for table, target in archive.raw_tables_with_archives(run.warehouse):
+        archive.archive_superseded(table, target, run.args.before)
+
+
 _APPENDED = {
     spec.name: spec for spec in (*tables.RAW_TABLES, tables.PAGE_RECORDS, tables.PRIORITY_ALERTS)
 }
@@ -124,11 +129,13 @@ def compact(run: Run) -> None:
 
 
 _EXPORT_DIR = option("--export-dir", required=True, metavar="DIR", help="folder for CSV exports")
-_FROM_PAGES = (WAREHOUSE, PAGES, _EXPORT_DIR, *SETTINGS)
+_WRITING = (WAREHOUSE, CATALOG, *SETTINGS)
+_FROM_PAGES = (*_WRITING, PAGES, _EXPORT_DIR)
 _LOADING = (
     MAX_PAGES,
     option("--load", action="store_true", help="write to the warehouse, not only the CSV"),
     option("--overwrite", action="store_true", help="with --load: replace instead of appending"),
+    option("--keep-skipped", action="store_true", help="add what is skipped to skipped_records"),
 )
 _RECENT = (
     option("--recent", action="store_true", help="the pages are newest first; stop at --since"),
@@ -146,7 +153,9 @@ _BOTH_TABLES = (
 )
 _TAG_TABLE = table_option("--table", tables.RAW_TAGS)
 _PROJECT_TABLE = table_option("--table", tables.RAW_PROJECTS)
-_DATABASE = option("--database", help="also offer the marts in this database of the Spark catalog")
+_BEFORE = option(
+    "--before", type=instant, required=True, metavar="TIME", help="rows from this time on all stay"
+)
 _STRICT = option("--strict", action="store_true", help="exit with 1 if a data test fails")
 _UPLOADS = option("uploads", help="Parquet file or folder of uploaded rows")
 _LOAD_ID = option("--load-id", help="name of this batch; a rerun with the same name adds nothing")
@@ -157,12 +166,13 @@ _LOADED_SINCE = option(
 COMMANDS = (
     Command(load_funder_tags, (*_FROM_PAGES, *_LOADING, *_RECENT, _TAG_TABLE)),
     Command(load_all_funders, (*_FROM_PAGES, *_LOADING, *_BOTH_TABLES)),
-    Command(refresh, (*_FROM_PAGES, _DATABASE, _STRICT)),
-    Command(build, (WAREHOUSE, _DATABASE, *SETTINGS)),
+    Command(refresh, (*_FROM_PAGES, _STRICT)),
+    Command(build, _WRITING),
     Command(check, (WAREHOUSE, *SETTINGS)),
     Command(load_keywords, (option("csv", help="the CSV file, with a header"), WAREHOUSE)),
-    Command(append_uploads, (_UPLOADS, WAREHOUSE, _PROJECT_TABLE, _LOAD_ID)),
+    Command(append_uploads, (_UPLOADS, *_WRITING, _PROJECT_TABLE, _LOAD_ID)),
     Command(merge_uploads, (_UPLOADS, WAREHOUSE)),
     Command(merge_signals, (WAREHOUSE, _LOADED_SINCE, *SETTINGS)),
-    Command(compact, (option("table", choices=_APPENDED), WAREHOUSE)),
+    Command(archive_superseded, (*_WRITING, _BEFORE)),
+    Command(compact, (option("table", choices=_APPENDED), *_WRITING)),
 )

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.functions.keywords import Taxonomy
+from fundscope.plans.publishing import publish
 from fundscope.session import build_session
 from fundscope.settings import Settings
 from fundscope.sources.page_cache import read_pages
@@ -46,6 +47,11 @@ def instant(text: str) -> datetime:
 
 
 WAREHOUSE = option("--warehouse", required=True, metavar="DIR", help="folder of the tables")
+CATALOG = option(
+    "--catalog",
+    metavar="PREFIX",
+    help="keep the databases PREFIX_raw, PREFIX_staging and PREFIX_marts up to date",
+)
 PAGES = option(
     "--pages",
     required=True,
@@ -72,7 +78,9 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse)
+        warehouse = Warehouse(self.spark, self.args.warehouse)
+        prefix = getattr(self.args, "catalog", None)
+        return publish(warehouse, prefix, self.settings) if prefix else warehouse
 
     @cached_property
     def settings(self) -> Settings:

@@ -1,7 +1,10 @@
-"""Commands for the streaming jobs. Each works off what has arrived, and then ends."""
+"""Commands for the streaming jobs. Unless told to follow, each ends when it has caught up."""
+
+import signal
 
 from fundscope import tables
 from fundscope.cli.command import (
+    CATALOG,
     MAX_PAGES,
     PAGES,
     SETTINGS,
@@ -14,7 +17,8 @@ from fundscope.cli.command import (
     table_option,
 )
 from fundscope.sources.topics import Topic, open_topic
-from fundscope.streaming import consumer, monitors, replays
+from fundscope.streaming import consumer, fixes, monitors, replays
+from fundscope.streaming.drain import Following
 from fundscope.streaming.page_ingest import ingest_new_pages
 from fundscope.streaming.producer import publish_projects
 
@@ -38,7 +42,20 @@ def consume(run: Run) -> None:
     """Tag the project messages into the raw tag table, and send bad ones to the dead letters."""
     inputs = (_topic(run), run.taxonomy, run.settings)
     outputs = (run.warehouse.table(run.args.table), _topic(run, "dead_letters"))
-    consumer.consume_projects(*inputs, *outputs, run.args.checkpoint)
+    following = None if run.args.follow is None else Following(idle_seconds=run.args.follow)
+    for request in (signal.SIGTERM, signal.SIGINT) if following else ():
+        signal.signal(request, lambda *_: following.stop.set())
+    progress = (run.args.checkpoint, following, run.args.copies_within)
+    consumer.consume_projects(*inputs, *outputs, *progress)
+
+
+def replay_fixes(run: Run) -> None:
+    """Tag the dead letters that have a good fix, each once, and say how many stay open."""
+    dead, resolved = _topic(run, "dead_letters"), run.warehouse.table(tables.RESOLVED_LETTERS)
+    reader = run.spark.read.schema(tables.ddl(tables.MESSAGE_FIXES.columns))
+    inputs = (dead, reader.parquet(run.args.fixes), run.taxonomy, run.settings)
+    fixes.replay_fixes(*inputs, run.warehouse.table(run.args.table), resolved)
+    print(f"{fixes.unresolved_letters(dead, resolved).count()} dead letters stay open")
 
 
 def route(run: Run) -> None:
@@ -84,14 +101,26 @@ _CHECKPOINT = option(
     "--checkpoint", required=True, metavar="DIR", help="this job's own progress, in shared storage"
 )
 _PAGE_FILES = option("--pages", required=True, metavar="DIR", help="folder where page files land")
+_FOLLOW = option(
+    "--follow",
+    type=float,
+    nargs="?",
+    const=Following.idle_seconds,
+    metavar="SECONDS",
+    help="keep running until stopped, or until idle for so long (default: %(const)s)",
+)
+_COPIES = option(
+    "--copies-within", metavar="TIME", help="drop copies that arrive within, say, '7 days'"
+)
+_FIXES = option("fixes", help="Parquet rows of fix_no, msg_partition, msg_offset and fixed_value")
+_TAGGING = (_DEAD_LETTERS, table_option("--table", tables.RAW_TAGS), CATALOG, *SETTINGS)
 _FROM_TOPIC = (WAREHOUSE, _TOPIC, _CHECKPOINT)
 
 COMMANDS = (
     Command(ingest_pages, (WAREHOUSE, _PAGE_FILES, _CHECKPOINT)),
     Command(publish, (PAGES, _TOPIC, MAX_PAGES, *SETTINGS)),
-    Command(
-        consume, (*_FROM_TOPIC, _DEAD_LETTERS, table_option("--table", tables.RAW_TAGS), *SETTINGS)
-    ),
+    Command(consume, (*_FROM_TOPIC, *_TAGGING, _FOLLOW, _COPIES)),
+    Command(replay_fixes, (_FIXES, WAREHOUSE, *_TAGGING)),
     Command(route, (_TOPIC, _OUTPUT, _DEAD_LETTERS, _CHECKPOINT)),
     Command(drop_replays, (*_FROM_TOPIC, _OUTPUT, table_option("--table", tables.LAST_MESSAGES))),
     Command(track_signals, (*_FROM_TOPIC, *SETTINGS)),

@@ -33,9 +33,6 @@ Taxonomy = Sequence[tuple[str, str]]
 # A record's non-empty texts, decoded and lower-cased, by field name.
 _Fields = dict[str, str]
 
-# Marks the place of a keyword that was cut out.
-_CUT = "\0"
-
 
 def _searchable(texts: Sequence[str | None]) -> _Fields:
     named = zip(TEXT_FIELDS.values(), texts)
@@ -71,11 +68,11 @@ class _Finder:
             whole_word[keyword] = stands_alone or whole_word.get(keyword, False)
         return list(whole_word.items())
 
-    def labelled(self, fields: _Fields, blank_keywords: bool) -> tuple[str, list[str]]:
+    def labelled(self, fields: _Fields, replacement: str | None) -> tuple[str, list[str]]:
         text = " ".join(fields.values())
         hits = list(self._hits(text))
         categories = sorted({name for _, keyword in hits for name in self._categories[keyword]})
-        return _without_hit_words(text, hits) if blank_keywords else text, categories
+        return text if replacement is None else replacement.join(_between(text, hits)), categories
 
     def _hits(self, text: str) -> Iterator[tuple[int, str]]:
         """Each occurrence, nested and overlapping ones too, as (last index, keyword)."""
@@ -85,13 +82,12 @@ class _Finder:
             yield from self._automaton.iter(text)
 
 
-def _without_hit_words(text: str, hits: list[tuple[int, str]]) -> str:
+def _between(text: str, hits: list[tuple[int, str]]) -> list[str]:
     pieces, covered = [], 0
     for start, end in sorted((last + 1 - len(keyword), last + 1) for last, keyword in hits):
         pieces.append(text[covered:start])
         covered = max(covered, end)
-    words = _CUT.join([*pieces, text[covered:]]).split()
-    return " ".join([word for word in words if _CUT not in word])
+    return [*pieces, text[covered:]]
 
 
 def _scan(
@@ -101,11 +97,15 @@ def _scan(
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
+    # Filled once per task. An iterator UDF could not share its trip to Python with the title's.
+    finders: list[_Finder] = []
+
     @F.arrow_udf(spark_type)
     def scan_texts(abstract: pa.Array, technical: pa.Array, impact: pa.Array) -> pa.Array:
-        finder = _Finder(taxonomy)
+        if not finders:
+            finders.append(_Finder(taxonomy))
         records = zip(abstract.to_pylist(), technical.to_pylist(), impact.to_pylist())
-        return pa.array([read(finder, _searchable(texts)) for texts in records], arrow_type)
+        return pa.array([read(finders[0], _searchable(texts)) for texts in records], arrow_type)
 
     return scan_texts(*TEXT_FIELDS)
 
@@ -128,11 +128,10 @@ def keyword_mentions(taxonomy: Taxonomy) -> Column:
     return _scan(taxonomy, _Finder.mentions, "array<struct<keyword string, whole_word boolean>>")
 
 
-def labelled_text(taxonomy: Taxonomy, blank_keywords: bool = False) -> Column:
+def labelled_text(taxonomy: Taxonomy, replacement: str | None = None) -> Column:
     """The record's search text and the categories that it matches, as (text, categories).
 
-    With `blank_keywords`, every occurrence of a keyword is cut out of the text. So is the rest of a
-    word that held one, since such a stump would give the keyword away.
+    A `replacement` takes the place of every occurrence of a keyword. The text beside it stays.
     """
-    read = partial(_Finder.labelled, blank_keywords=blank_keywords)
+    read = partial(_Finder.labelled, replacement=replacement)
     return _scan(taxonomy, read, "struct<text string, categories array<string>>")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fundscope.operators.pages import is_skipped, page_contents
+from fundscope.operators.pages import explained_contents, is_skipped, page_contents
 from fundscope.operators.records import is_funded_by, is_valid
 from fundscope.storage import materialize
 
@@ -25,23 +25,34 @@ class RecordCounts:
 
 
 def harvest(
-    pages: DataFrame, funder: str | None, shape: Callable[[DataFrame], DataFrame]
+    pages: DataFrame,
+    funder: str | None,
+    shape: Callable[[DataFrame], DataFrame],
+    set_aside: Callable[[DataFrame], object] | None = None,
 ) -> tuple[DataFrame, RecordCounts]:
     """Store what `shape` makes of the valid records of one funder, or of all for None.
 
     Parsing the pages is most of a job's cost. It happens once here, without a shuffle, and however
     many outputs the job has, they all read the much smaller stored rows.
+
+    `set_aside` is given the invalid records and unreadable pages of that same pass. They travel
+    through `shape` in the column `skipped`, which it must keep.
     """
     wanted = is_valid() if funder is None else is_valid() & is_funded_by(funder)
     seen = Observation()
-    records = page_contents(pages).observe(
+    records = (explained_contents if set_aside else page_contents)(pages).observe(
         seen,
         F.count_if(is_valid()).alias("parsed"),
         F.count_if(is_skipped()).alias("skipped"),
         F.count_if(wanted).alias("selected"),
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
     )
-    rows = materialize(shape(records.where(wanted)))
+    if set_aside:
+        stored = materialize(shape(records.where(wanted | F.isnotnull("skipped"))))
+        set_aside(stored.where(F.isnotnull("skipped")).select("skipped.*"))
+        rows = stored.where(F.isnull("skipped")).drop("skipped")
+    else:
+        rows = materialize(shape(records.where(wanted)))
     counts = RecordCounts(**seen.get)
     level = logging.WARNING if counts.skipped or counts.unreadable_pages else logging.INFO
     outcome = "parsed %d records; skipped %d invalid ones and %d unreadable pages"

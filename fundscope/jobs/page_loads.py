@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import Taxonomy
 from fundscope.jobs.harvest import RecordCounts, harvest
@@ -31,12 +32,14 @@ class LoadOptions:
     """Which pages a load reads, and whether it adds to its tables or replaces them.
 
     `max_pages` keeps the lowest page numbers, for a trial. `since` is for a newest-first listing,
-    which is read down to the first page with an older start.
+    which is read down to the first page with an older start. Invalid records and unreadable pages
+    are appended to `quarantine`, with their reasons and originals.
     """
 
     max_pages: int | None = None
     since: date | None = None
     overwrite: bool = False
+    quarantine: Table | None = None
 
     def select(self, pages: DataFrame) -> DataFrame:
         """The pages to read."""
@@ -65,9 +68,23 @@ class AllFunderLoadReport:
     exports: tuple[str, ...]
 
 
-def _tagged_projects(records: DataFrame, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
-    stamped = stamp_records(tag_records(records, taxonomy), settings, POSITION)
-    return stamped.selectExpr(*RAW_PROJECTS.columns, *RAW_PROJECTS.helpers, "tags")
+def _tagged_projects(
+    pages: DataFrame,
+    funder: str | None,
+    taxonomy: Taxonomy,
+    settings: Settings,
+    options: LoadOptions,
+) -> tuple[DataFrame, RecordCounts]:
+    stored = {*RAW_PROJECTS.columns, *RAW_PROJECTS.helpers, "tags", "skipped"}
+
+    def shape(records: DataFrame) -> DataFrame:
+        stamped = stamp_records(tag_records(records, taxonomy), settings, POSITION)
+        return stamped.selectExpr(*(name for name in stamped.columns if name in stored))
+
+    def set_aside(skipped: DataFrame) -> None:
+        options.quarantine.append(skipped.withColumn("ingested_at", F.lit(settings.run_at)))
+
+    return harvest(options.select(pages), funder, shape, set_aside if options.quarantine else None)
 
 
 def _deliver(
@@ -97,8 +114,7 @@ def load_funder_tags(
     Each listing of a project gives its own rows; staging picks the latest afterwards. A run without
     a table and without rows has achieved nothing, mostly from a misspelt funder, and is an error.
     """
-    shape = partial(_tagged_projects, taxonomy=taxonomy, settings=settings)
-    projects, counts = harvest(options.select(pages), settings.funder, shape)
+    projects, counts = _tagged_projects(pages, settings.funder, taxonomy, settings, options)
     tags = one_row_per_tag(projects)
     export = partial(export_tags, folder=export_dir, stem="funder_tags", run_at=settings.run_at)
     path, summary = run_together(
@@ -129,8 +145,7 @@ def load_all_funders(
     options: LoadOptions = LoadOptions(),
 ) -> AllFunderLoadReport:
     """Export a project row for every valid record and a tag row for every match, and load both."""
-    shape = partial(_tagged_projects, taxonomy=taxonomy, settings=settings)
-    projects, counts = harvest(options.select(pages), None, shape)
+    projects, counts = _tagged_projects(pages, None, taxonomy, settings, options)
     project_export = partial(export_projects, folder=export_dir, run_at=settings.run_at)
     tag_export = partial(export_tags, folder=export_dir, stem="all_tags", run_at=settings.run_at)
     *paths, summary = run_together(

@@ -1,20 +1,24 @@
 """Named queries that run the batch jobs on a branch of `data_dir` and return what they wrote."""
 
-from datetime import date, datetime
+import uuid
+from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope import tables
 from fundscope.functions.dates import utc_midnight
-from fundscope.jobs import page_loads, signal_merge, summaries, uploads
+from fundscope.jobs import archive, page_loads, signal_merge, summaries, uploads
 from fundscope.jobs.page_loads import LoadOptions
 from fundscope.jobs.weekly import refresh_warehouse
 from fundscope.operators.pages import DEFAULT_SINCE, valid_records
 from fundscope.operators.records import is_funded_by
 from fundscope.operators.tagging import one_row_per_tag, tag_records
 from fundscope.plans.marts import funding_landscape
-from fundscope.plans.models import Staged
+from fundscope.plans.models import Staged, build_models
+from fundscope.plans.publishing import publish, published_sizes
+from fundscope.session import run_together
 from fundscope.settings import PINNED, Settings
 from fundscope.sinks.csv_export import export_projects, export_tags, read_export
 from fundscope.sources.page_cache import restored_pages
@@ -23,6 +27,8 @@ from fundscope.sources.uploads import coerce_for_display
 from fundscope.storage import scratch_path
 from fundscope.warehouse import Warehouse
 
+DEFAULT_CUT_OFF = datetime(2026, 4, 1, tzinfo=UTC)
+
 
 def _run_funder_load(
     warehouse: Warehouse,
@@ -99,6 +105,44 @@ def all_funder_tag_load(
     return loaded.table(tables.RAW_ALL_TAGS).read()
 
 
+def skipped_record_log(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """The quarantine of an all-funder run: each bad record or page, with reason and original."""
+    empty = Warehouse(spark, scratch_path(spark, "warehouse"))
+    options = LoadOptions(quarantine=empty.table(tables.SKIPPED_RECORDS))
+    _run_all_funder_load(Warehouse(spark, data_dir), empty, settings, options)
+    return options.quarantine.read()
+
+
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, prefix: str | None = None
+) -> DataFrame:
+    """The size of each catalog object as a new session sees it, after publishing and two loads.
+
+    The three databases get new names unless `prefix` is given. Their data is scratch data.
+    """
+    source, prefix = Warehouse(spark, data_dir), prefix or f"trial_{uuid.uuid4().hex[:12]}"
+    published = publish(source.branch(), prefix, settings)
+    build_models(published, settings)
+    inputs = restored_pages(source.read(tables.API_PAGES)), configured_taxonomy(source), settings
+    tags, all_tags, projects = map(published.table, tables.RAW_TABLES)
+    page_loads.load_funder_tags(*inputs, scratch_path(spark, "exports"), tags)
+    page_loads.load_all_funders(*inputs, scratch_path(spark, "exports"), projects, all_tags)
+    sizes = published_sizes(spark.newSession(), prefix)
+    return spark.createDataFrame(sizes.toArrow(), sizes.schema)
+
+
+def archive_superseded_loads(
+    spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
+) -> DataFrame:
+    """Kept and archived rows per raw table and project, after moving superseded rows away."""
+    branch = Warehouse(spark, data_dir).branch()
+    pairs = archive.raw_tables_with_archives(branch)
+    run_together(spark, *(partial(archive.archive_superseded, *pair, cut_off) for pair in pairs))
+    return reduce(DataFrame.union, (archive.archive_balance(*pair) for pair in pairs))
+
+
 def landscape_reload(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The landscape mart, rebuilt after an all-funder run has replaced both of its raw tables."""
     source = Warehouse(spark, data_dir)

@@ -68,3 +68,18 @@ SELECT nullif(project_id, '') AS project_id, nullif(title, '') AS title,
        nullif(grant_category, '') AS grant_category, nullif(department, '') AS department,
        start_date, end_date, nullif(project_url, '') AS project_url, ingested_at
 FROM stage_projects"""
+
+ARCHIVE_SUPERSEDED_LOADS = """
+    WITH loaded AS (
+        SELECT 'raw_tags' AS raw_table, * FROM raw_tags
+        UNION ALL BY NAME SELECT 'raw_all_tags' AS raw_table, * FROM raw_all_tags
+        UNION ALL BY NAME SELECT 'raw_projects' AS raw_table, * FROM raw_projects),
+    judged AS (
+        SELECT *, ingested_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+                  AND ingested_at < max(ingested_at) OVER same AS moves
+        FROM loaded WINDOW same AS (PARTITION BY raw_table, project_id, lead_funder, keyword))
+    SELECT raw_table, project_id,
+           count(*) FILTER (NOT moves) AS kept_rows,
+           count(*) FILTER (moves) AS archived_rows,
+           min(ingested_at) FILTER (NOT moves) AS oldest_kept
+    FROM judged GROUP BY raw_table, project_id"""

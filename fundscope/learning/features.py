@@ -1,5 +1,7 @@
 """Bag-of-words features, and the split into training and held-out records."""
 
+import logging
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,16 @@ from pyspark.sql import functions as F
 # Hashing needs no vocabulary, and fixes the size of a model whatever the size of the corpus.
 FEATURES = 1 << 15
 HOLD_OUT_EVERY = 5
+# Fits run until they meet their tolerance. This only ends one that never would, with a warning.
+MAX_ITERATIONS = 300
+
+log = logging.getLogger(__name__)
+
+
+def warn_unless_converged(what: str, iterations: int) -> None:
+    """Say so if a fit was ended by MAX_ITERATIONS."""
+    if iterations >= MAX_ITERATIONS:
+        log.warning("the fit of %s had not converged after %d iterations", what, iterations)
 
 
 def on_all_cores(records: DataFrame) -> DataFrame:

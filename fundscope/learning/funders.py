@@ -1,47 +1,85 @@
-"""Guessing a record's funder from its text; staging drops the projects that have none."""
+"""Guessing a record's funder from its text; staging drops the projects that have none.
 
-from pyspark.ml.classification import NaiveBayes
+The model is naive Bayes with a weight only for the words that a funder was seen with. Spark's own
+keeps one for every funder and feature, which thousands of spellings of funders would not survive.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import TEXT_FIELDS
-from fundscope.functions.literals import literal_array
 from fundscope.functions.text import plain_text
-from fundscope.learning.features import is_held_out, on_all_cores, with_word_flags
+from fundscope.learning.features import FEATURES, is_held_out, on_all_cores, with_word_flags
 from fundscope.storage import materialize
 
-# The model has a weight per funder and feature and goes to every executor. This bounds its size.
-MAX_FUNDERS = 2000
+MAX_TRAINING_ROWS = 200_000
 # Small, because most hashed features never occur and would otherwise drown out the small funders.
 _SMOOTHING = 0.02
 
 
-def _funders(training: DataFrame) -> list[str]:
-    found = training.select("lead_funder").distinct().limit(MAX_FUNDERS + 1).collect()
-    if len(found) > MAX_FUNDERS:
-        raise ValueError(f"more than {MAX_FUNDERS} distinct funders; clean up their names first")
-    return sorted(row.lead_funder for row in found)
+@dataclass(frozen=True)
+class _Model:
+    """Log-likelihoods. The entries of feature f lie from bounds[f] up to bounds[f + 1]."""
+
+    names: pa.Array
+    priors: np.ndarray
+    unseen_word: np.ndarray
+    bounds: np.ndarray
+    funders: np.ndarray
+    gains: np.ndarray
+
+    def likeliest(self, features: np.ndarray) -> int:
+        starts, ends = self.bounds[features], self.bounds[features + 1]
+        skips = np.repeat(ends - np.cumsum(ends - starts), ends - starts)
+        entries = skips + np.arange(len(skips))
+        gains = np.bincount(self.funders[entries], self.gains[entries], len(self.names))
+        return int(np.argmax(self.priors + len(features) * self.unseen_word + gains))
+
+
+def _fit(training: DataFrame) -> _Model:
+    sizes = training.groupBy("lead_funder").count().toArrow().sort_by("lead_funder")
+    words = training.select("lead_funder", F.explode("features").alias("feature"))
+    counted = words.groupBy("lead_funder", "feature").count().toArrow().sort_by("feature")
+    names, counts = sizes["lead_funder"].combine_chunks(), counted["count"].to_numpy()
+    funders = pc.index_in(counted["lead_funder"], names).to_numpy()
+    totals = np.bincount(funders, counts, len(names)) + _SMOOTHING * FEATURES
+    return _Model(
+        names=names,
+        priors=np.log(sizes["count"].to_numpy()),
+        unseen_word=np.log(_SMOOTHING / totals),
+        bounds=np.searchsorted(counted["feature"].to_numpy(), np.arange(FEATURES + 1)),
+        funders=funders,
+        gains=np.log1p(counts / _SMOOTHING),
+    )
 
 
-def predict_funders(records: DataFrame) -> DataFrame:
-    """Every record with the funder that naive Bayes finds likeliest; null if none can be learned.
+def predict_funders(records: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Every record with its likeliest funder; null only if none can be learned.
 
-    Training is one pass of word counting, over the records with a funder that are not held out.
+    Training counts the words of the records that have a funder and are not held out, or of the
+    `max_training_rows` of them with the least hashes. That also bounds the size of the model.
     """
     text = plain_text(F.concat_ws(" ", "title", *TEXT_FIELDS))
-    featured = with_word_flags(on_all_cores(records), text)
+    featured = with_word_flags(on_all_cores(records), text).withColumn("held_out", is_held_out())
     described = ["record_no", "project_id", "lead_funder", "held_out"]
-    examples = materialize(
-        featured.withColumn("held_out", is_held_out()).select(*described, "word_flags")
-    )
-    training = examples.where("NOT held_out AND lead_funder IS NOT NULL")
-    funders = _funders(training)
-    names = literal_array(funders, "string")
-    if len(funders) < 2:
-        predicted = examples.withColumn("prediction", F.lit(0))
-    else:
-        label = F.array_position(names, F.col("lead_funder")) - 1
-        learner = NaiveBayes(featuresCol="word_flags", smoothing=_SMOOTHING)
-        predicted = learner.fit(training.withColumn("label", label)).transform(examples)
-    funder = F.get(names, F.col("prediction").cast("int"))
-    return predicted.select(*described, funder.alias("predicted_funder"))
+    features = F.unwrap_udt("word_flags")["indices"].alias("features")
+    examples = materialize(featured.select(*described, features))
+    labelled = examples.where("NOT held_out AND lead_funder IS NOT NULL")
+    draw = F.xxhash64("record_no").alias("draw")
+    sample = labelled.select(draw).orderBy("draw").limit(max_training_rows)
+    (last,) = sample.agg(F.max("draw")).first()
+    if last is None:
+        return examples.selectExpr(*described, "string(NULL) AS predicted_funder")
+    model = _fit(labelled.where(draw <= last))
+
+    @F.arrow_udf("string")
+    def predict(features: pa.Array) -> pa.Array:
+        rows = features.to_numpy(zero_copy_only=False)
+        return model.names.take(pa.array(map(model.likeliest, rows), pa.int64()))
+
+    return examples.select(*described, predict("features").alias("predicted_funder"))

@@ -12,13 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import Taxonomy, labelled_text
-from fundscope.learning.features import is_held_out, on_all_cores, with_word_flags
+from fundscope.learning.features import (
+    MAX_ITERATIONS,
+    is_held_out,
+    on_all_cores,
+    warn_unless_converged,
+    with_word_flags,
+)
 from fundscope.session import run_together
 from fundscope.storage import materialize
 
 # The L2 penalty against the summed loss, so that it matters less the more records there are.
 _PENALTY = 0.5
-_ITERATIONS = 15
+_TOLERANCE = 1e-4
 
 
 def _has_keyword(category: str) -> Column:
@@ -26,7 +32,7 @@ def _has_keyword(category: str) -> Column:
 
 
 def _examples(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    read = records.select("record_no", labelled_text(taxonomy, blank_keywords=True).alias("read"))
+    read = records.select("record_no", labelled_text(taxonomy, replacement="").alias("read"))
     scaler = Normalizer(inputCol="word_flags", outputCol="features")
     return (
         scaler.transform(with_word_flags(read, "read.text"))
@@ -40,9 +46,12 @@ def _fit(training: DataFrame, size: int, category: str) -> LogisticRegressionMod
         family="binomial",
         regParam=_PENALTY / size,
         standardization=False,
-        maxIter=_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=MAX_ITERATIONS,
     )
-    return learner.fit(training.withColumn("label", _has_keyword(category).cast("double")))
+    model = learner.fit(training.withColumn("label", _has_keyword(category).cast("double")))
+    warn_unless_converged(category, model.summary.totalIterations)
+    return model
 
 
 def _with_chance(examples: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:

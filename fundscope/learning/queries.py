@@ -1,13 +1,17 @@
 """Named queries that learn from the texts of the harvested records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.learning.candidates import suggest_keywords
 from fundscope.learning.funders import predict_funders
 from fundscope.learning.missed_signals import category_scores
+from fundscope.learning.shortlist import SHORTLIST_LENGTH, shortlist
 from fundscope.learning.themes import project_themes, theme_portfolios
+from fundscope.settings import PINNED, Settings
 from fundscope.sources.taxonomy import configured_taxonomy
-from fundscope.tables import PROJECT_RECORDS
+from fundscope.tables import PROJECT_RECORDS, RAW_ALL_TAGS
 from fundscope.warehouse import Warehouse
 
 
@@ -23,6 +27,20 @@ def missed_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_scores(warehouse.read(PROJECT_RECORDS), configured_taxonomy(warehouse))
 
 
+def missed_signal_shortlist(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = PINNED,
+    day: date | None = None,
+    length: int = SHORTLIST_LENGTH,
+) -> DataFrame:
+    """Per category, the best-scored projects that are running and use none of its keywords."""
+    warehouse = Warehouse(spark, data_dir)
+    records, raw_tags = warehouse.read(PROJECT_RECORDS), warehouse.read(RAW_ALL_TAGS)
+    scores = category_scores(records, configured_taxonomy(warehouse))
+    return shortlist(records, scores, raw_tags, day or settings.today, length)
+
+
 def predict_missing_funder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the funder that its title and texts point to."""
     return predict_funders(Warehouse(spark, data_dir).read(PROJECT_RECORDS))
@@ -30,4 +48,6 @@ def predict_missing_funder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes discovered in the abstracts: their typical words, and projects per funder and year."""
-    return theme_portfolios(project_themes(Warehouse(spark, data_dir).read(PROJECT_RECORDS)))
+    warehouse = Warehouse(spark, data_dir)
+    themed = project_themes(warehouse.read(PROJECT_RECORDS), configured_taxonomy(warehouse))
+    return theme_portfolios(themed)

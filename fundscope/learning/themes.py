@@ -1,68 +1,96 @@
 """Research themes found in the abstracts themselves, beyond the fixed categories.
 
-Projects are clustered by the direction of their TF-IDF vectors (spherical k-means), and a theme is
-described by the words that weigh most in its centre. With as many clusters as themes, k-means tends
-to split some topics and lump others together. So it is run with several times as many, and the
-closest clusters are then merged.
+Placeholder texts and the taxonomy's keywords are taken out first, so neither can make a theme.
+Projects are then clustered by the direction of their hashed TF-IDF vectors (spherical k-means).
+With as many clusters as themes, k-means tends to split some topics and lump others together. So it
+is run with several times as many, and the closest clusters are merged. A theme is described by the
+words that its projects use most, weighted by their rarity.
 """
 
-from collections.abc import Sequence
+import math
+from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.functions.keywords import TEXT_FIELDS
+from fundscope.functions.keywords import TEXT_FIELDS, Taxonomy, labelled_text
 from fundscope.functions.literals import literal_array
 from fundscope.functions.scoring import LIST_SEPARATOR
-from fundscope.functions.text import plain_text
-from fundscope.learning.features import words_of
-from fundscope.operators.ranking import latest_per_key
+from fundscope.learning.features import FEATURES, MAX_ITERATIONS, warn_unless_converged, words_of
+from fundscope.operators.ranking import latest_per_key, top_per_group
 from fundscope.operators.records import resolve_fund_dates
 from fundscope.storage import materialize
 
 THEMES = 12
 TYPICAL_WORDS = 10
 
-# The vocabulary is the model's fixed size. A word in too many projects is filler, and one in too
-# few cannot tie a theme together.
-_VOCABULARY = 20_000
-_MIN_PROJECTS = 3
-_MAX_SHARE = 0.4
+# What people write for a text that they do not have, as letters only. Any other text that stands
+# unchanged in many projects is taken for a placeholder too.
+PLACEHOLDERS = ("na", "none", "notapplicable", "notavailable", "notprovided", "notsupplied", "tbc")
+_BOILERPLATE_SHARE, _BOILERPLATE_PROJECTS = 0.005, 10
+
 _CLUSTERS_PER_THEME = 4
-_ITERATIONS = 8
+_TOLERANCE = 0.01
 _SEED = 7
 
 _PROJECT_COLUMNS = ("project_id", "lead_funder", "start_year")
-_THEME = "struct<theme_no bigint, typical_words string>"
 
 
-def _project_words(records: DataFrame) -> DataFrame:
-    """Each project as of its last record, so that a much-repeated one does not become a theme."""
-    latest = latest_per_key(resolve_fund_dates(records), ["project_id"], ["record_no"])
-    return latest.select(
-        "project_id",
-        "lead_funder",
-        F.year("start_date").cast("bigint").alias("start_year"),
-        F.array_distinct(words_of(plain_text(F.concat_ws(" ", *TEXT_FIELDS)))).alias("words"),
+@dataclass(frozen=True)
+class _Usage:
+    """A word in too many projects is filler, and one in too few cannot tie a theme together."""
+
+    projects: int
+
+    @property
+    def least(self) -> int:
+        return min(1 + self.projects // 50, 3)
+
+    @property
+    def most(self) -> float:
+        return max(0.4 * self.projects, 5)
+
+
+def _without_placeholders(projects: DataFrame) -> DataFrame:
+    def fingerprint(text: Column | str) -> Column:
+        return F.xxhash64(F.regexp_replace(F.lower(text), r"\P{L}+", ""))
+
+    least = max(_BOILERPLATE_SHARE * projects.count(), _BOILERPLATE_PROJECTS)
+    held = projects.select(F.explode(F.array_distinct(F.array(*map(fingerprint, TEXT_FIELDS)))))
+    # The share bounds these to a few hundred.
+    common = held.groupBy("col").count().where(F.col("count") >= least).collect()
+    known = F.array(*(F.xxhash64(F.lit(text)) for text in PLACEHOLDERS))
+    unwanted = F.concat(known, literal_array((row.col for row in common), "bigint"))
+    return projects.withColumns(
+        {c: F.when(~F.array_contains(unwanted, fingerprint(c)), F.col(c)) for c in TEXT_FIELDS}
     )
 
 
-def _without_theme(projects: DataFrame) -> DataFrame:
-    unknown = ("bigint(NULL) AS theme_no", "string(NULL) AS typical_words")
-    return projects.selectExpr(*_PROJECT_COLUMNS, *unknown)
+def _project_words(records: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each project as of its last record, so that a much-repeated one does not become a theme."""
+    latest = latest_per_key(resolve_fund_dates(records), ["project_id"], ["record_no"])
+    dated = latest.withColumn("start_year", F.year("start_date").cast("bigint"))
+    projects = _without_placeholders(materialize(dated.select(*_PROJECT_COLUMNS, *TEXT_FIELDS)))
+    words = F.array_distinct(words_of(labelled_text(taxonomy, replacement=" ")["text"]))
+    return projects.select(*_PROJECT_COLUMNS, words.alias("words"))
 
 
-def _typical_words(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    weighted = sorted((-centre[place], vocabulary[place]) for place in np.flatnonzero(centre))
-    return LIST_SEPARATOR.join(word for _, word in weighted[:TYPICAL_WORDS])
+def _with_features(projects: DataFrame, usage: _Usage) -> DataFrame:
+    hasher = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="flags")
+    flagged = hasher.transform(projects)
+    holders = np.array(IDF(inputCol="flags", outputCol="features").fit(flagged).docFreq)
+    telling = (holders >= usage.least) & (holders <= usage.most)
+    rarity = telling * np.log((usage.projects + 1) / np.maximum(holders, 1))
+    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="flags", outputCol="features")
+    return materialize(weigher.transform(flagged).drop("flags"))
 
 
-def _merge_clusters(sums: np.ndarray, themes: int) -> list[list[int]]:
+def _merge_clusters(sums: np.ndarray, themes: int) -> list[tuple[int, ...]]:
     """Group clusters, given as size times centre, by merging the two that lose the least length."""
     groups = [(cluster,) for cluster in range(len(sums))]
     products = sums @ sums.T
@@ -75,51 +103,61 @@ def _merge_clusters(sums: np.ndarray, themes: int) -> list[list[int]]:
         losses = {(a, b): length(a) + length(b) - length(a + b) for a, b in combinations(groups, 2)}
         one, other = min(losses, key=losses.get)
         groups = [group for group in groups if group not in (one, other)] + [one + other]
-    return [list(group) for group in sorted(groups, key=length, reverse=True)]
+    return sorted(groups, key=length, reverse=True)
 
 
-def _with_theme(flagged: DataFrame, vocabulary: Sequence[str], themes: int) -> DataFrame:
-    weighted = IDF(inputCol="flags", outputCol="features").fit(flagged).transform(flagged)
+def _with_theme(featured: DataFrame, themes: int) -> DataFrame:
     model = KMeans(
         k=themes * _CLUSTERS_PER_THEME,
         distanceMeasure="cosine",
         initMode="random",
-        maxIter=_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=MAX_ITERATIONS,
         seed=_SEED,
-    ).fit(weighted)
+    ).fit(featured)
+    warn_unless_converged("the themes", model.summary.numIter)
     centres = np.array(model.clusterCenters())
     sums = centres * np.array(model.summary.clusterSizes)[: len(centres), None]
-    theme_of = {}
+    numbers = np.zeros(len(sums), int)
     for number, group in enumerate(_merge_clusters(sums, themes), start=1):
-        words = _typical_words(sums[group].sum(axis=0), vocabulary)
-        theme_of |= dict.fromkeys(group, {"theme_no": number, "typical_words": words})
-    lookup = literal_array(map(theme_of.get, range(len(sums))), _THEME)
-    return (
-        model.transform(weighted)
-        .withColumn("theme", F.get(lookup, F.col("prediction")))
-        .select(*_PROJECT_COLUMNS, "theme.*")
-    )
+        numbers[list(group)] = number
+    theme_no = F.get(literal_array(numbers.tolist(), "bigint"), F.col("prediction"))
+    return model.transform(featured).select(*_PROJECT_COLUMNS, "words", theme_no.alias("theme_no"))
 
 
-def project_themes(records: DataFrame, themes: int = THEMES) -> DataFrame:
-    """Each project with theme_no and typical_words; both are null if its texts say too little."""
-    projects = materialize(_project_words(records))
-    if projects.count() * _MAX_SHARE < _MIN_PROJECTS:
-        return _without_theme(projects)
-    counter = CountVectorizer(
-        vocabSize=_VOCABULARY,
-        minDF=_MIN_PROJECTS,
-        maxDF=_MAX_SHARE,
-        inputCol="words",
-        outputCol="flags",
-    ).fit(projects)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _without_theme(projects)
-    flagged = materialize(counter.transform(projects).drop("words"))
-    has_words = F.size(F.unwrap_udt("flags")["values"]) > 0
-    themed = _with_theme(flagged.where(has_words), vocabulary, themes)
-    return themed.union(_without_theme(flagged.where(~has_words)))
+def _typical_words(themed: DataFrame, usage: _Usage) -> DataFrame:
+    """One row per theme."""
+    uses = themed.select("theme_no", F.explode("words").alias("word")).groupBy("word", "theme_no")
+    per_word = uses.count().groupBy("word").agg(
+        F.sum("count").alias("holders"), F.collect_list(F.struct("theme_no", "count")).alias("uses")
+    )
+    telling = per_word.where(F.col("holders") <= usage.most).select("*", F.inline("uses"))
+    weight = F.col("count") * F.log((usage.projects + 1) / F.col("holders"))
+    best = top_per_group(telling, ["theme_no"], [weight.desc(), "word"], TYPICAL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("list_no", "word")))["word"]
+    typical_words = F.array_join(in_order, LIST_SEPARATOR).alias("typical_words")
+    return best.groupBy("theme_no").agg(typical_words)
+
+
+def project_themes(records: DataFrame, taxonomy: Taxonomy = (), themes: int = THEMES) -> DataFrame:
+    """Each project with theme_no and typical_words; both are null if its texts say too little.
+
+    Few projects get fewer themes: at most the root of their number.
+    """
+    projects = materialize(_project_words(records, taxonomy))
+    unthemed = (*_PROJECT_COLUMNS, "bigint(NULL) AS theme_no", "string(NULL) AS typical_words")
+    usage = _Usage(projects.where(F.size("words") > 0).count())
+    if not usage.projects:
+        return projects.selectExpr(*unthemed)
+    featured = _with_features(projects, usage)
+    says_enough = F.exists(F.unwrap_udt("features")["values"], lambda value: value > 0)
+    if featured.where(says_enough).isEmpty():
+        return projects.selectExpr(*unthemed)
+
+    affordable = min(themes, math.isqrt(usage.projects))
+    themed = materialize(_with_theme(featured.where(says_enough), affordable))
+    described = themed.join(F.broadcast(_typical_words(themed, usage)), "theme_no").drop("words")
+    return featured.where(~says_enough).selectExpr(*unthemed).unionByName(described)
 
 
 def theme_portfolios(themed: DataFrame) -> DataFrame:

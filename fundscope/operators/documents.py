@@ -1,8 +1,32 @@
 """Parsing a column of JSON text, strictly and only once."""
 
+from collections.abc import Callable
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.session import meet_requirements
+
+# The fast parser refuses long numbers, strings and names, and deep nesting. No shorter text than
+# this can hold any of them.
+_SHORTEST_OVERSIZED = 1000
+
+# Spark's JSON reader can be told to take any number or string, and to be as strict otherwise.
+_UNLIMITED = {
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_DEEPEST = 200
+_LONGEST_NAME = 20_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\u\p{XDigit}{4}|\\["\\/bfnrt])"""
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_LONG_NAME = rf'("{_CHARACTER}{{{_LONGEST_NAME}}}+){_CHARACTER}++("\s*+:)|({_STRING})'
+_TOKEN = rf'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -13,6 +37,45 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_depths(tokens: Column) -> Column:
+    """JSON tokens as text again, with the lists and objects at the depth _DEEPEST left empty."""
+
+    def step(seen: Column, token: Column) -> Column:
+        depth = seen.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        crosses = depth + seen.depth == 2 * _DEEPEST - 1
+        edge = seen.place + (depth > seen.depth).cast("int")
+        edges = F.when(crosses, F.array_append(seen.edges, edge)).otherwise(seen.edges)
+        return F.struct((seen.place + 1).alias("place"), depth.alias("depth"), edges.alias("edges"))
+
+    def outside(edges: Column) -> Column:
+        return F.filter(tokens, lambda _, at: F.size(F.filter(edges, lambda e: e <= at)) % 2 == 0)
+
+    start = F.expr("struct(0 AS place, 0 AS depth, CAST(array() AS array<int>) AS edges)")
+    return F.array_join(_let(F.aggregate(tokens, start, step).edges, outside), "")
+
+
+def _parse_oversized(text: Column) -> Column:
+    """Parse what the fast parser refused. Values stay whole, but for depths and names too long.
+
+    No rule looks that deep or knows such a name, so each record still gets its own verdict.
+    """
+    tokens = F.regexp_extract_all(F.regexp_replace(text, _LONG_NAME, "$1$2$3"), F.lit(_TOKEN), 0)
+    holder = F.concat(F.lit('{"value":'), _let(tokens, _without_depths), F.lit("}"))
+    return F.from_json(holder, "value variant", _UNLIMITED)["value"]
+
+
+@cache
+def _framed(context: SparkContext, text_column: str) -> Column:
+    """Built once per application, since that takes hundreds of calls to the JVM."""
+    text = F.expr(f"concat('[', {text_column}, ',', string(_seal), ']')")
+    retried = F.when(F.octet_length(text_column) >= _SHORTEST_OVERSIZED, _parse_oversized(text))
+    return F.coalesce(F.try_parse_json(text), retried)
+
+
 def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse JSON text for `document_part` to read.
 
@@ -20,13 +83,12 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     therefore parsed as the first element of a list, with the text's own hash as the second: only
     one complete JSON value leaves the hash in that place.
 
-    Of a repeated field name the last one counts. Spark offers that only as a session setting,
-    which this function turns on.
+    A text is parsed a second time only if the first failed, in case one oversized value was all
+    that stood in the way. Of a repeated field name the last counts; see `SESSION_REQUIREMENTS`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    meet_requirements(rows.sparkSession)
     sealed = rows.withColumn("_seal", F.xxhash64(text_column))
-    framed = F.expr(f"try_parse_json(concat('[', {text_column}, ',', string(_seal), ']'))")
-    return with_computed(sealed, "_framed", framed)
+    return with_computed(sealed, "_framed", _framed(rows.sparkSession.sparkContext, text_column))
 
 
 def is_document() -> Column:

@@ -10,19 +10,30 @@ MAX_BROADCAST_KEYS = 250_000
 MAX_BROADCAST_KEYS_SETTING = "spark.fundscope.maxBroadcastKeys"
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(MAX_BROADCAST_KEYS)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of short rows has few enough of them to go to every executor."""
-    limit = stored.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(MAX_BROADCAST_KEYS))
-    return stored.count() <= int(limit)
+    return stored.count() <= _broadcast_limit(stored)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match no row of the stored table `keys`, if that is small; else keep all.
+    """Drop, without a shuffle, rows that match no row of the stored table `keys`; some may stay.
 
-    This only saves work for a later step, which must not depend on it. A shuffled join would cost
-    more than it saves, and would gather a hot key's rows before that step has thinned them out.
+    Too many keys are sent as a bitmap of their hashes, whose size is bounded likewise. This only
+    saves work for a later step, which must not depend on it. A shuffled join would cost more than
+    it saves, and would gather a hot key's rows before that step has thinned them out.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({hashed} >> 6, {max(_broadcast_limit(keys), 1)})")
+    bit = F.expr(f"1L << int({hashed} & 63)")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def salted_lookup(

@@ -3,8 +3,8 @@
 A page is readable when its body is one JSON object whose four counters are integers and whose
 `project` is a list or absent. An unreadable page gives no records and never stops a job.
 
-A page beyond the limits of Spark's parser, 128 MiB in all or 20 million characters in one string,
-is unreadable too. Loads report how many pages they could not read.
+No single record makes its page unreadable, but Spark cannot hold a parsed page of over 128 MiB.
+Loads report how many pages they could not read.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.dates import FIRST_MS, LAST_MS, utc_midnight
 from fundscope.functions.json_values import as_integer, integer_sql
-from fundscope.operators.documents import document_part, with_document
+from fundscope.operators.documents import document_part, with_computed, with_document
 from fundscope.operators.records import RECORD_SCHEMA, is_valid, judge_records, link_list_sql
 from fundscope.operators.timeline import Timeline
 from fundscope.storage import materialize
@@ -39,28 +39,30 @@ DEFAULT_SINCE = date(2025, 1, 1)
 def open_pages(pages: DataFrame, element_schema: str = RECORD_SCHEMA) -> DataFrame:
     """One row per page: page_no, readable, the four counters and the list's `elements`.
 
-    All but the first two are null for an unreadable page.
+    Those five are null for an unreadable page, and it alone keeps its text, in `unread_body`.
     """
     listed = document_part(".project", f"array<{element_schema}>")
     unlisted = F.when(document_part(".project", "variant").isNull(), F.array())
     parts = with_document(pages, "body").select(
         "page_no",
+        "body",
         document_part("", ENVELOPE_SCHEMA).alias("envelope"),
         F.coalesce(listed, unlisted).alias("elements"),
     )
     counters = {name: as_integer(f"envelope.{field}") for name, field in ENVELOPE_FIELDS.items()}
     contents = [*counters, "elements"]
     readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in contents))
+    if_readable = (f"IF(readable, {name}, NULL) AS {name}" for name in contents)
     return (
         parts.withColumns(counters)
         .withColumn("readable", readable)
-        .selectExpr("page_no", "readable", *(f"IF(readable, {c}, NULL) {c}" for c in contents))
+        .selectExpr("page_no", "readable", *if_readable, "IF(readable, NULL, body) AS unread_body")
     )
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Each page's envelope, and in `records` the length of its list whatever that holds."""
-    opened = open_pages(pages, element_schema="boolean")
+    opened = open_pages(pages, element_schema="boolean").drop("unread_body")
     return opened.withColumn("records", F.array_size("elements").cast("bigint")).drop("elements")
 
 
@@ -73,6 +75,26 @@ def page_contents(pages: DataFrame) -> DataFrame:
     return judge_records(listed)
 
 
+def explained_contents(pages: DataFrame) -> DataFrame:
+    """`page_contents` with `skipped`: what a quarantine keeps of a bad record or a bad page."""
+    opened = open_pages(pages, element_schema="variant")
+    spread = opened.select("*", F.posexplode_outer("elements").alias("index", "element"))
+    listed = spread.selectExpr(
+        "page_no", "bigint(index + 1) AS record_pos", "readable", "unread_body", "element"
+    )
+    records = with_computed(listed, "record", F.col("element").try_cast(RECORD_SCHEMA))
+    entry = """struct(
+        page_no,
+        nvl(record_pos, 0) AS record_pos,
+        IF(reject_reason IN ('not_object', 'bad_id'), NULL, project_id) AS project_id,
+        IF(readable, reject_reason, 'unreadable_page') AS reject_reason,
+        bad_fields,
+        IF(readable, nvl(to_json(element), 'null'), unread_body) AS original)"""
+    skipped = F.when(is_skipped() | ~F.col("readable"), F.expr(entry))
+    judged = judge_records(records, explained=True).withColumn("skipped", skipped)
+    return judged.drop("unread_body", "element", "bad_fields")
+
+
 def is_skipped() -> Column:
     """Whether a row of `page_contents` is a record that did not pass."""
     return F.isnotnull("record_pos") & ~is_valid()

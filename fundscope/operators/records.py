@@ -26,6 +26,7 @@ STRING_FIELDS = {
     "href": "href",
 }
 REQUIRED_FIELDS = ("id", "title")
+OPTIONAL_FIELDS = tuple(name for name in STRING_FIELDS.values() if name not in REQUIRED_FIELDS)
 INTEGER_FIELDS = ("created", "start", "end")
 DECLARED_FIELDS = (*STRING_FIELDS.values(), *INTEGER_FIELDS, "links")
 
@@ -54,24 +55,40 @@ def first_fund_link(links: str) -> Column:
     return F.expr(f"get({links}, int(array_position({links}.rel, 'FUND')) - 1)")
 
 
-def _reject_reason() -> Column:
-    optional_text = [name for name in STRING_FIELDS.values() if name not in REQUIRED_FIELDS]
-    bad_numbers = [is_set(f"record.{name}") & F.isnull(f"_{name}") for name in INTEGER_FIELDS]
-    needs_links = F.isnull("_start") | F.isnull("_end")
+def _is_bad_number(name: str) -> Column:
+    return is_set(f"record.{name}") & F.isnull(f"_{name}")
+
+
+def _has_bad_links() -> Column:
     container = F.col("record.links").try_cast("struct<link variant>")
     well_formed = F.when(F.isnotnull("_links"), F.forall("_links", F.isnotnull)).otherwise(
         container.isNotNull() & container["link"].isNull()
     )
+    return ~(is_set("record.start") & is_set("record.end")) & is_set("record.links") & ~well_formed
+
+
+def _reject_reason() -> Column:
     return (
         F.when(F.isnull("record"), "not_object")
         .when(~is_string("record.id"), "bad_id")
         .when(~is_string("record.title"), "bad_title")
-        .when(any_not_string(*(f"record.{name}" for name in optional_text)), "bad_text")
-        .when(F.greatest(*bad_numbers), "bad_number")
-        .when(needs_links & is_set("record.links") & ~well_formed, "bad_links")
+        .when(any_not_string(*(f"record.{name}" for name in OPTIONAL_FIELDS)), "bad_text")
+        .when(F.greatest(*map(_is_bad_number, INTEGER_FIELDS)), "bad_number")
+        .when(_has_bad_links(), "bad_links")
     )
 
 
+def _bad_fields() -> Column:
+    faults = {
+        **{name: ~is_string(f"record.{name}") for name in REQUIRED_FIELDS},
+        **{name: any_not_string(f"record.{name}") for name in OPTIONAL_FIELDS},
+        **{name: _is_bad_number(name) for name in INTEGER_FIELDS},
+        "links": _has_bad_links(),
+    }
+    names = F.concat_ws(", ", *(F.when(faults[name], name) for name in sorted(faults)))
+    return F.when(F.col("reject_reason") != "not_object", names)
+
+
 def _with_fund_dates(rows: DataFrame, start_ms: Column, end_ms: Column) -> DataFrame:
     return rows.withColumns({"start_ms": start_ms, "end_ms": end_ms}).withColumns(
         {
@@ -81,11 +98,12 @@ def _with_fund_dates(rows: DataFrame, start_ms: Column, end_ms: Column) -> DataF
     )
 
 
-def judge_records(rows: DataFrame) -> DataFrame:
+def judge_records(rows: DataFrame, explained: bool = False) -> DataFrame:
     """Replace a `record` column of RECORD_SCHEMA by reject_reason and the record's typed columns.
 
     reject_reason is null for a valid record, and only then do the other columns mean anything.
-    Texts are left as sent; decoding is up to the step that needs them.
+    Texts are left as sent; decoding is up to the step that needs them. If `explained`, bad_fields
+    lists every field at fault.
     """
     integers = {f"_{name}": as_integer(f"record.{name}") for name in INTEGER_FIELDS}
     strings = {name: F.expr(f"string(record.{field})") for name, field in STRING_FIELDS.items()}
@@ -93,7 +111,7 @@ def judge_records(rows: DataFrame) -> DataFrame:
         {"reject_reason": _reject_reason(), **strings, "_fund": first_fund_link("_links")}
     )
     dated = _with_fund_dates(
-        judged,
+        judged.withColumn("bad_fields", _bad_fields()) if explained else judged,
         F.coalesce("_start", as_integer("_fund.start")),
         F.coalesce("_end", as_integer("_fund.end")),
     )

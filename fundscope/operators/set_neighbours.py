@@ -1,173 +1,94 @@
 """For each of many distinct sets, a few others whose Jaccard similarity reaches a threshold.
 
-The search is exact: a set gets fewer neighbours than asked for only if it has no more. It never
-lists all pairs of a group, though some members may be in most of the sets.
-
-1. With members ordered rarest first, a set's signatures are the short subsets that could be the
-   first members it has in common with a neighbour (prefix filtering; Wang, Li and Feng, SIGMOD
-   2012). Any two neighbours share a signature.
-2. Each signature shortlists its smallest holders, and every holder is compared with those. Where
-   the signature alone is overlap enough, no larger holder can do better, so this settles it.
-3. A set that is still short is compared with all holders whose overlap with it could go far enough
-   beyond the signature.
+Each table sorts the sets by a band of minhashes, which brings similar ones together however crowded
+or sparse their region is (LSH forest; Bawa, Condie and Ganesan, WWW 2005). A set is then compared
+exactly with the few beside it. So the work per set is linear in its members, no bucket yields all
+its pairs, and the range sort splits a crowd like anything else. A neighbour may be missed.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.operators.ranking import top_per_group
-from fundscope.storage import materialize
 
-# Members 0 to 127 are compared as bits of two words, and negative ones, which are rare, as a list.
-COMMON_MEMBERS = 128
-_COMPACT_FORM = {
-    "size": "size(members)",
-    "low": "aggregate(members, 0L, (bits, m) -> bits | IF(m >> 6 = 0, 1L << int(m), 0))",
-    "high": "aggregate(members, 0L, (bits, m) -> bits | IF(m >> 6 = 1, 1L << int(m - 64), 0))",
-    "rare": "IF(members[0] < 0, filter(members, m -> m < 0), NULL)",
-}
-_HOLDER = ("set_no", "reach", *_COMPACT_FORM)
-_SHARED = """bigint(bit_count(low & other_low) + bit_count(high & other_high)
-                    + nvl(array_size(array_intersect(rare, other_rare)), 0))"""
+_BAND = 16
 
 
 @dataclass(frozen=True)
 class Closeness:
-    """Which sets count as neighbours, and how many of them each set is to get."""
+    """Which sets count as neighbours and how many each is to get, and how hard to look for them."""
 
     threshold: Fraction = Fraction(3, 5)
     min_size: int = 3
     neighbours: int = 5
+    tables: int = 24
+    window: int = 8
+
+
+def _banded(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
+    """Each set once per table, with a sort key of the table's number and a byte per minhash."""
+    for batch in filter(len, batches):
+        members = pc.dictionary_encode(batch["members"].flatten())
+        distinct, places = hash_array(members.dictionary.to_numpy()), members.indices.to_numpy()
+        sizes = pc.list_value_length(batch["members"]).to_numpy()
+        for table in range(tables):
+            keys = np.full((len(batch), 1 + _BAND), table, np.uint8)
+            for place in range(1, 1 + _BAND):
+                hashes = hash_array(distinct + (table * _BAND + place))[places]
+                keys[:, place] = np.minimum.reduceat(hashes, np.cumsum(sizes) - sizes) % 256
+            band = pa.array(keys.view(f"V{1 + _BAND}").ravel().tolist(), pa.binary())
+            yield batch.append_column("band", band)
+
+
+def _close_pairs(
+    batches: Iterator[pa.RecordBatch], closeness: Closeness
+) -> Iterator[pa.RecordBatch]:
+    """Both directions of each close pair within `window` rows of one another; some twice."""
+    carried: list[pa.RecordBatch] = []
+    top, bottom = closeness.threshold.as_integer_ratio()
+    for arrived in batches:
+        batch = pa.concat_batches([*carried, arrived])
+        carried = [batch[-closeness.window :]]
+        numbers = batch["set_no"].to_numpy()
+        sizes = pc.list_value_length(batch["members"]).to_numpy().astype(np.int64)
+        rows = pc.list_parent_indices(batch["members"]).to_numpy()
+        held = rows << 40 | batch["members"].flatten().to_numpy()
+        for distance in range(1, min(closeness.window + 1, len(batch))):
+            sought = held + (distance << 40)
+            found = held.take(np.searchsorted(held, sought), mode="clip") == sought
+            shared = np.bincount(rows[found], minlength=len(batch) - distance)
+            either = sizes[:-distance] + sizes[distance:] - shared
+            close = np.flatnonzero(shared * bottom >= either * top)
+            measures = {"shared": shared[close], "similarity": shared[close] / either[close]}
+            for one, other in ((close, close + distance), (close + distance, close)):
+                pair = {"set_no": numbers[one], "other_set_no": numbers[other]}
+                yield pa.record_batch(pair | measures)
+
+
+def set_neighbours(sets: DataFrame, closeness: Closeness) -> DataFrame:
+    """Rows of (set_no, other_set_no, shared, similarity, list_no), the closest found first.
 
-    @property
-    def overlap_share(self) -> Fraction:
-        """Two sets are neighbours when their overlap is this share of their summed sizes."""
-        return self.threshold / (1 + self.threshold)
-
-    @property
-    def shortest_overlap(self) -> int:
-        """The overlap of the two smallest sets that can be neighbours."""
-        return math.ceil(2 * self.min_size * self.overlap_share)
-
-
-def _times(count: Column, factor: Fraction) -> Column:
-    """Multiplied first, so that a whole result is exact."""
-    return count * factor.numerator / factor.denominator
-
-
-def _least_overlap(closeness: Closeness) -> Column:
-    """What a set shares with any neighbour at least, which is also that neighbour's least size."""
-    return F.ceil(_times(F.col("size"), closeness.threshold)).cast("int")
-
-
-def _signature_length(sets: int) -> int:
-    """One member more per twentyfold growth keeps chance meetings per signature about level."""
-    return int(math.log(max(sets, 1), 20) + 0.5)
-
-
-def _signatures(sets: DataFrame, length: int, closeness: Closeness) -> DataFrame:
-    """One row per set and signature of up to `length` members.
-
-    `reach` is the most that the set can share with one whose common members begin with the
-    signature. Signatures under the full length stand for a whole overlap and reach no further.
+    `sets` is a stored table of set_no and `members`, a sorted array of numbers from 0 to 2**40.
     """
-    growing = sets.withColumns({name: F.expr(value) for name, value in _COMPACT_FORM.items()})
-    growing = growing.withColumns(
-        {"needed": _least_overlap(closeness), "place": F.lit(0), "signature": F.lit(0)}
+    banded = sets.select("set_no", "members").mapInArrow(
+        partial(_banded, tables=closeness.tables), "set_no long, members array<long>, band binary"
     )
-    complete = []
-    for chosen in range(1, length + 1):
-        last_place = f"size - greatest(needed - {chosen}, 0)"
-        growing = (
-            growing.where(f"place < {last_place}")
-            .withColumn("place", F.expr(f"explode(sequence(place + 1, {last_place}))"))
-            .withColumn("signature", F.expr("xxhash64(signature, element_at(members, place))"))
+    pairs = (
+        banded.orderBy("band", "set_no")
+        .drop("band")
+        .mapInArrow(
+            partial(_close_pairs, closeness=closeness),
+            "set_no long, other_set_no long, shared long, similarity double",
         )
-        if chosen == length:
-            complete.append(growing.withColumn("reach", F.expr(f"{chosen} + size - place")))
-        elif chosen >= closeness.shortest_overlap:
-            complete.append(growing.where(f"needed <= {chosen}").withColumn("reach", F.lit(chosen)))
-    return reduce(DataFrame.union, complete).select("signature", *_HOLDER)
-
-
-def _as_other(signatures: DataFrame) -> DataFrame:
-    return signatures.withColumnsRenamed({name: f"other_{name}" for name in _HOLDER})
-
-
-def _shortlists(signatures: DataFrame, closeness: Closeness) -> DataFrame:
-    """Enough of the smallest holders of each shared signature to fill any holder's list.
-
-    They are stored, so that adaptive execution can split a join on a signature that many hold.
-    """
-    smallest_first = ["size", F.desc("reach"), "set_no"]
-    return materialize(
-        top_per_group(signatures, ["signature"], smallest_first, closeness.neighbours + 1)
-        .withColumn("listed", F.count("*").over(Window.partitionBy("signature")))
-        .where("listed > 1")
-        .select("signature", *_HOLDER)
-    )
-
-
-def _neighbours_among(
-    askers: DataFrame, holders: DataFrame, meeting_on: list[str], closeness: Closeness
-) -> DataFrame:
-    """The true neighbours among the sets that meet, possibly repeated."""
-    shared, sizes = F.col("shared"), F.col("size") + F.col("other_size")
-    # The planner takes exploded rows for as small as their source, and would broadcast them.
-    met = askers.join(_as_other(holders).hint("merge"), meeting_on)
-    return (
-        met.where("set_no != other_set_no")
-        .withColumn("shared", F.expr(_SHARED))
-        .where(shared >= _times(sizes, closeness.overlap_share))
-        .select("set_no", "other_set_no", "shared", (shared / (sizes - shared)).alias("similarity"))
-    )
-
-
-def _beyond_signature(
-    askers: DataFrame, holders: DataFrame, length: int, closeness: Closeness
-) -> DataFrame:
-    """All neighbours of the askers that share more with them than a signature's members.
-
-    The smaller of two neighbours has reach enough for a set of its own size. So signatures without
-    that reach, which are made of the commoner members and are the most crowded, need not meet.
-    """
-    goes_further = F.col("reach") > length
-    ample = F.col("reach") >= _times(2 * F.col("size"), closeness.overlap_share)
-    partners = F.explode(F.when(ample, F.lit([True, False])).otherwise(F.lit([True])))
-    return _neighbours_among(
-        askers.where(goes_further).withColumn("other_is_ample", partners),
-        holders.where(goes_further).withColumn("other_is_ample", ample),
-        ["signature", "other_is_ample"],
-        closeness,
     )
-
-
-def _closest(pairs: DataFrame, closeness: Closeness) -> DataFrame:
     order = [F.desc("similarity"), "other_set_no"]
     return top_per_group(pairs.distinct(), ["set_no"], order, closeness.neighbours)
-
-
-def set_neighbours(
-    sets: DataFrame, closeness: Closeness, signature_length: int | None = None
-) -> DataFrame:
-    """Rows of (set_no, other_set_no, shared, similarity, list_no), the closest found first.
-
-    `sets` is a stored table of set_no and `members`, a sorted array of numbers: below
-    COMMON_MEMBERS, the higher the commoner, and negative for rare ones. `signature_length` affects
-    only the cost, and by default follows the number of sets.
-    """
-    length = max(signature_length or _signature_length(sets.count()), closeness.shortest_overlap)
-    signatures = _signatures(sets, length, closeness)
-    shortlists = _shortlists(signatures, closeness)
-    shortlisted = _neighbours_among(signatures, shortlists, ["signature"], closeness)
-    found = materialize(_closest(shortlisted, closeness))
-
-    served = found.where(F.col("list_no") == closeness.neighbours)
-    short = sets.join(served, "set_no", "left_anti")
-    more = _beyond_signature(_signatures(short, length, closeness), signatures, length, closeness)
-    return _closest(more.union(found.drop("list_no")), closeness)

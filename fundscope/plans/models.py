@@ -1,6 +1,6 @@
 """Building the models of a warehouse in dependency order.
 
-    raw_tags     -> stage_funder_tags -> keyword_tag_mart    -> project_signal_mart
+    raw_tags     -> stage_funder_tags -> keyword_tag_mart, project_signal_mart
     raw_all_tags -> stage_all_tags    -> all_funder_tag_mart -> category_growth_mart
     raw_projects -> stage_projects    -> funding_landscape_mart
 """
@@ -16,7 +16,8 @@ from fundscope import tables
 from fundscope.plans import growth, marts, staging
 from fundscope.session import run_together
 from fundscope.settings import PINNED, Settings
-from fundscope.warehouse import Table, Warehouse
+from fundscope.storage import materialize, short_lived_scratch
+from fundscope.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -82,32 +83,38 @@ def write_marts(
 ) -> dict[str, DataFrame]:
     """Replace the marts that descend from `views`.
 
-    The lineages run side by side. Within one, a mart is built from the stored mart before it, so
-    each raw table is deduplicated once.
+    The lineages run side by side, and each raw table is deduplicated once. Numbering the keyword
+    mart takes a sort, which the signal mart does not wait for.
     """
-    lineages = {
-        "stage_funder_tags": (
-            (tables.KEYWORD_TAG_MART, marts.listed_tags),
-            (tables.PROJECT_SIGNAL_MART, partial(marts.project_signals, today=settings.today)),
-        ),
-        "stage_all_tags": (
-            (tables.ALL_FUNDER_TAG_MART, marts.flagged_tags),
-            (tables.CATEGORY_GROWTH_MART, growth.category_growth),
-        ),
-        "stage_projects": (
-            (tables.FUNDING_LANDSCAPE_MART, partial(marts.funding_landscape, today=settings.today)),
-        ),
-    }
+    written = {}
+
+    def write(spec: tables.TableSpec, rows: DataFrame) -> DataFrame:
+        written[spec.name] = as_view(warehouse.table(spec).replace(rows).read(), spec.name)
+        return written[spec.name]
+
+    def from_funder_tags(view: DataFrame) -> None:
+        tags = materialize(view)
+        run_together(
+            warehouse.spark,
+            lambda: write(tables.KEYWORD_TAG_MART, marts.listed_tags(tags)),
+            lambda: write(tables.PROJECT_SIGNAL_MART, marts.project_signals(tags, settings.today)),
+        )
 
-    def write_lineage(view: str) -> dict[str, DataFrame]:
-        written, source = {}, views[view]
-        for spec, build in lineages[view]:
-            source = warehouse.table(spec).replace(build(source)).read()
-            written[spec.name] = as_view(source, spec.name)
-        return written
+    def from_all_tags(view: DataFrame) -> None:
+        tags = write(tables.ALL_FUNDER_TAG_MART, marts.flagged_tags(view))
+        write(tables.CATEGORY_GROWTH_MART, growth.category_growth(tags))
 
-    built = run_together(warehouse.spark, *(partial(write_lineage, view) for view in views))
-    return {name: mart for written in built for name, mart in written.items()}
+    def from_projects(view: DataFrame) -> None:
+        write(tables.FUNDING_LANDSCAPE_MART, marts.funding_landscape(view, settings.today))
+
+    lineages = {
+        "stage_funder_tags": from_funder_tags,
+        "stage_all_tags": from_all_tags,
+        "stage_projects": from_projects,
+    }
+    with short_lived_scratch(warehouse.spark):
+        run_together(warehouse.spark, *(partial(lineages[name], views[name]) for name in views))
+    return {spec.name: written[spec.name] for spec in tables.MARTS if spec.name in written}
 
 
 def build_models(warehouse: Warehouse, settings: Settings) -> Models:
@@ -125,20 +132,6 @@ def open_models(warehouse: Warehouse, settings: Settings) -> Models:
     )
 
 
-def publish_marts(warehouse: Warehouse, database: str) -> None:
-    """Point a view in a database of Spark's catalog at each stored mart, for BI tools to query.
-
-    Replacing a view is one step in the metastore, so a reader sees the old build or the new one.
-    """
-    tables.check_name(database)
-    for mart in filter(Table.exists, map(warehouse.table, tables.MARTS)):
-        (folder,) = mart.folders()
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{mart.spec.name} AS "
-            f"SELECT {', '.join(mart.spec.columns)} FROM parquet.`{folder.replace('`', '``')}`"
-        )
-
-
 def model_sizes(models: Models) -> DataFrame:
     """One row per model: how it is stored, its rows, and its projects if it has a project_id."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundscope.operators.ranking import latest_per_key
 from fundscope.operators.records import is_funded_by
+from fundscope.tables import RAW_TAGS
 
 # The category is not part of a tag's identity, so a keyword that changed category is still one tag.
 TAG_KEY = ["project_id", "keyword"]
@@ -15,7 +16,7 @@ TAG_KEY = ["project_id", "keyword"]
 def _latest_load(raw: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest row per key; within one run, that of the record listed last."""
     recency = [name for name in ("ingested_at", "source_position") if name in raw.columns]
-    return latest_per_key(raw, key, recency).drop("source_position")
+    return latest_per_key(raw, key, recency).drop(*RAW_TAGS.helpers)
 
 
 def latest_tags(raw_tags: DataFrame) -> DataFrame:

@@ -1,13 +1,21 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# What the library requires of a session: in JSON, the last of a repeated field name counts. Spark
+# reads this when a query runs, so it cannot be set for one call only.
+SESSION_REQUIREMENTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Results do not depend on any of these; they only make runs faster and their output easier to read.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -27,7 +35,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("fundscope")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    settings = {**SESSION_DEFAULTS, **SESSION_REQUIREMENTS, **(conf or {})}
+    return builder.config(map=settings).getOrCreate()
+
+
+def meet_requirements(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the required settings, and say so."""
+    for name, value in SESSION_REQUIREMENTS.items():
+        if spark.conf.get(name) != value:
+            log.warning("setting %s=%s for this session, as the library requires", name, value)
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -56,6 +73,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. All steps end before the first failure is raised.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -1,109 +1,118 @@
-"""Where listing pages are kept. The path tells the form, and each gives rows of (page_no, body).
+"""Where listing pages are kept. The path names the layout, and each gives rows of (page_no, body).
 
-    any folder   one page_NNNN.json file per page, as a fetcher leaves them
+    any folder   one JSON file per page: page_NNNN.json as a fetcher leaves them, or
+                 page_no=N/part-* as `write_pages` does, since Spark names its own files
     *.jsonl      JSON files with many pages each, one {"page_no", "body"} per line
     *.parquet    a table of the same
 
-Spark lists a folder's files in one place, so a file per page suits a modest cache only.
+All layouts give the same rows for the same pages, however long, damaged or empty. Spark lists a
+folder's files in one place, so a file per page suits a modest cache only.
 
 A body is kept as text here, and gets its envelope schema in `operators.pages`. Spark's JSON reader
 would pass a page with trailing garbage, and take a top-level list for several pages.
 """
 
-from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import urlsplit
+from enum import Enum
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fundscope import storage
 from fundscope.tables import API_PAGES, ddl
 
-MAX_PAGE_FILES = 50_000
+Reader = DataFrameReader | DataStreamReader
 
-_PACKED_FORMATS = {"jsonl": "json", "parquet": "parquet"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = r"^page_(-?[0-9]+)\.json$"
+_FILE_NAME = r"/page_(?:no=)?(-?[0-9]+)(?:\.json|/part-[^/]*)$"
 _BYTES_PER_TASK = 64 << 20
 
 
-def _packed_format(path: str) -> str | None:
-    """Spark's name for the format of a cache with many pages per file."""
-    _, dot, suffix = path.rstrip("/").rpartition(".")
-    return _PACKED_FORMATS.get(suffix) if dot else None
+class Layout(Enum):
+    """The forms of a cache, each with the ending of its path."""
 
+    LINES = ".jsonl"
+    TABLE = ".parquet"
+    FILES = ""
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"no pages at {path}")
-    if packed := _packed_format(path):
-        return reader.load(path, packed, ddl(API_PAGES.columns), mode="FAILFAST")
+    @classmethod
+    def of(cls, path: str) -> "Layout":
+        """The layout that a path names."""
+        return next(layout for layout in cls if path.rstrip("/").endswith(layout.value))
 
-    files = reader.load(path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="page_*.json")
-    # Taken from the file's metadata, a filter on page_no skips files without opening them.
-    page_no = F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).try_cast("bigint")
+
+def _page_no(path: str) -> Column:
+    return F.regexp_extract(path, _FILE_NAME, 1).try_cast("bigint").alias("page_no")
+
+
+def _load_files(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
+    options = {"pathGlobFilter": "{page_*.json,part-*}", "recursiveFileLookup": True}
+    # Spark ends each file that it writes with a line break.
+    added = F.col("_metadata.file_name").startswith("part-").cast("int")
+    body = F.substring("content", F.lit(1), F.length("content") - added).cast("string")
     # Spark would reckon megabytes for each small file, and make a task of a few pages.
     tasks_by_size = storage.size_in_bytes(spark, path) // _BYTES_PER_TASK
+    # Taken from the file's metadata, a filter on page_no skips files without opening them.
     return (
-        files.select(page_no.alias("page_no"), F.col("content").cast("string").alias("body"))
-        .where(F.isnotnull("page_no"))
+        reader.load(path, "binaryFile", _FILE_SCHEMA, **options)
+        .select(_page_no("_metadata.file_path"), body.alias("body"))
         .coalesce(max(tasks_by_size, spark.sparkContext.defaultParallelism))
     )
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages of a cache. A page file of zero bytes counts as not fetched."""
-    return _load(spark, spark.read, path)
-
-
-def stream_pages(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The pages of a cache as their files land, each once. Files must appear complete."""
-    return _load(spark, storage.file_stream(spark, files_per_batch), path)
-
+def _load_lines(reader: Reader, path: str) -> DataFrame:
+    """A damaged line becomes the body of an unreadable page, if it still shows its number."""
+    options = {"columnNameOfCorruptRecord": "damaged", "maxStringLen": 2**31 - 1}
+    lines = reader.load(path, "json", f"{ddl(API_PAGES.columns)}, damaged string", **options)
+    shown = F.regexp_extract("damaged", r'"page_no": ?(-?[0-9]+),', 1).try_cast("bigint")
+    body = F.coalesce("body", "damaged", F.lit(""))
+    return lines.select(F.coalesce("page_no", shown).alias("page_no"), body.alias("body"))
 
-def _is_mounted(path: str) -> bool:
-    """Whether a path is on an ordinary file system, as opposed to HDFS or an object store."""
-    return urlsplit(path).scheme in ("", "file")
 
+def _load(spark: SparkSession, reader: Reader, path: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"no pages at {path}")
+    match Layout.of(path):
+        case Layout.FILES:
+            pages = _load_files(spark, reader, path)
+        case Layout.LINES:
+            pages = _load_lines(reader, path)
+        case Layout.TABLE:
+            pages = reader.load(path, "parquet", ddl(API_PAGES.columns))
+    return pages.where(F.isnotnull("page_no"))
 
-def _write_page_files(pages: DataFrame, folder: str) -> None:
-    """Spark's writers cannot name their files, so the tasks write into a folder that all mount.
 
-    A retried task writes the same bytes to the same names.
-    """
-    if not _is_mounted(folder):
-        raise ValueError(f"cannot write a file per page to {folder}; use *.jsonl or *.parquet")
-    target = Path(folder.removeprefix("file:")).absolute()
-    target.mkdir(parents=True, exist_ok=True)
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The pages of a cache. A file of zero bytes, as an interrupted fetch leaves, is one too."""
+    pages = _load(spark, spark.read, path)
+    if Layout.of(path) is not Layout.FILES:
+        return pages
+    # Spark lists an empty file but gives no row for it.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(pages.inputFiles(), pa.string())}))
+    unread = listed.select(_page_no("path")).dropna().join(pages, "page_no", "left_anti")
+    return pages.union(unread.withColumn("body", F.lit("")))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page_no, body in zip(batch["page_no"].to_pylist(), batch["body"].to_pylist()):
-                (target / f"page_{page_no:04d}.json").write_bytes(f"{body}\n".encode())
-            yield batch.select(["page_no"])
 
-    pages.mapInArrow(write, "page_no bigint").write.save(format="noop", mode="append")
+def stream_pages(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The pages of a cache as their files land, each once. Files must appear complete."""
+    return _load(spark, storage.file_stream(spark, files_per_batch), path)
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
-    """Add pages to a cache."""
-    if packed := _packed_format(path):
-        pages.write.save(path, packed, mode="append")
-    else:
-        _write_page_files(pages, path)
-
-
-def scratch_cache_for(pages: DataFrame, max_files: int = MAX_PAGE_FILES) -> str:
-    """A new path for a JSON cache: with a file per page where that suits, and else JSON Lines."""
-    folder = storage.scratch_path(pages.sparkSession, "pages")
-    return folder if _is_mounted(folder) and pages.count() <= max_files else f"{folder}.jsonl"
-
-
-def restored_pages(archive: DataFrame, max_files: int = MAX_PAGE_FILES) -> DataFrame:
+    """Add pages to a cache, through Spark's committer on any file system."""
+    writer = pages.select(*API_PAGES.columns).write.mode("append")
+    match Layout.of(path):
+        case Layout.FILES:
+            writer.partitionBy("page_no").text(path)
+        case Layout.LINES:
+            writer.json(path, compression="lz4")
+        case Layout.TABLE:
+            writer.parquet(path)
+
+
+def restored_pages(archive: DataFrame, layout: Layout = Layout.LINES) -> DataFrame:
     """An archived table of pages, restored to JSON files in scratch space and read from there."""
-    cache = scratch_cache_for(archive, max_files)
+    cache = storage.scratch_path(archive.sparkSession, "pages") + layout.value
     write_pages(archive, cache)
     return read_pages(archive.sparkSession, cache)

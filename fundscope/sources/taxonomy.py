@@ -10,8 +10,9 @@ from fundscope.functions.literals import literal_table
 from fundscope.tables import TAXONOMY
 from fundscope.warehouse import Warehouse
 
-# A taxonomy is configuration and goes to every executor. This bounds what is sent.
+# A taxonomy is configuration and goes to every executor. The setting bounds what is sent.
 MAX_KEYWORDS = 200_000
+MAX_KEYWORDS_SETTING = "spark.fundscope.maxKeywords"
 
 # The built-in technology keywords by category, for a warehouse without a taxonomy table.
 DEFAULT_KEYWORDS = {
@@ -65,11 +66,12 @@ def configured_keywords(warehouse: Warehouse) -> DataFrame:
     return table.read() if table.exists() else keyword_table(warehouse.spark, DEFAULT_KEYWORDS)
 
 
-def as_taxonomy(keywords: DataFrame, limit: int = MAX_KEYWORDS) -> Taxonomy:
+def as_taxonomy(keywords: DataFrame, limit: int | None = None) -> Taxonomy:
     """Fetch a table of (category, keyword) for tagging, refusing one beyond `limit` rows."""
+    limit = limit or int(keywords.sparkSession.conf.get(MAX_KEYWORDS_SETTING, str(MAX_KEYWORDS)))
     pairs = keywords.select("category", "keyword").dropna().limit(limit + 1).collect()
     if len(pairs) > limit:
-        raise ValueError(f"a taxonomy may hold at most {limit} keywords")
+        raise ValueError(f"a taxonomy holds at most {limit} keywords; see {MAX_KEYWORDS_SETTING}")
     return sorted({tuple(pair) for pair in pairs})
 
 

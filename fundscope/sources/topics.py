@@ -1,7 +1,7 @@
 """Message topics, on Kafka or in a folder.
 
-A message is a row of msg_offset, msg_key, msg_value, sent_at and a map of headers. Offsets rise in
-the order of publishing, at least within a key, and may have gaps.
+A message is a row of msg_partition, msg_offset, msg_key, msg_value, sent_at and a map of headers.
+Partition and offset identify it. Offsets rise within a partition, and may have gaps.
 """
 
 import posixpath
@@ -15,73 +15,93 @@ from pyspark.sql import functions as F
 
 from fundscope import storage
 from fundscope.functions.literals import literal_table
-from fundscope.tables import PROJECT_MESSAGES, ddl
+from fundscope.tables import MESSAGE_ID, PARTITIONED_MESSAGES, ddl
 
-MESSAGE_COLUMNS = {**PROJECT_MESSAGES.columns, "headers": "map<string, string>"}
+MESSAGE_COLUMNS = {**PARTITIONED_MESSAGES.columns, "headers": "map<string, string>"}
+SOURCE_HEADERS = """
+    map('source_partition', string(msg_partition), 'source_offset', string(msg_offset))"""
 
 
 class Topic(Protocol):
     """What the streaming jobs need of a topic."""
 
-    def stream(self, in_order: bool = False) -> DataFrame:
-        """All messages from the earliest. With `in_order`, no batch runs ahead of a key's past."""
+    def read(self) -> DataFrame:
+        """The messages published so far."""
+
+    def stream(self) -> DataFrame:
+        """All messages from the earliest, in bounded batches that keep each partition's order."""
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         """Add new messages, which get their offsets in the order of the given columns."""
 
-    def forward(self, messages: DataFrame, load_id: str) -> None:
-        """Add one batch of messages that came from another topic."""
+    def forward(self, messages: DataFrame, load_id: str, ordered: bool = True) -> None:
+        """Add one batch of messages from another topic; without a shuffle unless `ordered`."""
+
+
+def _in_partitions(messages: DataFrame) -> DataFrame:
+    """A log that names no partitions has just one."""
+    return messages.withColumn("msg_partition", F.coalesce("msg_partition", F.lit(0)))
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet: one file, or a folder that gains a segment with each write.
+    """A topic kept as Parquet, in a folder that gains a segment with each write.
+
+    A segment is written under a hidden name and then renamed, so it appears whole. Spark streams
+    files oldest first, so those of a segment are dated in offset order; a batch can then end after
+    any file. Both take a file system such as HDFS, and not a plain object store.
 
-    A segment is written under a hidden name and then renamed, so it appears whole wherever renames
-    are atomic. Forwarded messages keep their offsets, and a batch forwarded twice is stored once.
+    Forwarded messages keep their partitions and offsets, and a batch forwarded twice is stored
+    once. Any other Parquet log can be read as a topic too, but it comes in no particular order.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int = 10_000
+    files_per_batch: int = 1_000
+    messages_per_file: int = 20_000
 
     def read(self) -> DataFrame:
-        """The messages published so far."""
         if not storage.exists(self.spark, self.path):
             return literal_table(self.spark, [], MESSAGE_COLUMNS)
         reader = self.spark.read.schema(ddl(MESSAGE_COLUMNS))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return _in_partitions(reader.parquet(self.path, recursiveFileLookup=True))
 
-    def stream(self, in_order: bool = False) -> DataFrame:
+    def stream(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             raise FileNotFoundError(f"no topic at {self.path}")
-        # Spark takes a segment's files in any order, so an ordered batch has to take all of them.
-        reader = storage.file_stream(self.spark, None if in_order else self.files_per_batch)
+        reader = storage.file_stream(self.spark, self.files_per_batch).schema(ddl(MESSAGE_COLUMNS))
         # Spark streams a single file only when it is named by a pattern.
         parent, name = posixpath.split(self.path.rstrip("/"))
         pattern = posixpath.join(parent, f"{{{name}}}")
-        return reader.schema(ddl(MESSAGE_COLUMNS)).parquet(pattern, recursiveFileLookup=True)
+        return _in_partitions(reader.parquet(pattern, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         next_offset = 0
         if storage.exists(self.spark, self.path):
             next_offset = self.read().selectExpr("nvl(max(msg_offset) + 1, 0)").first()[0]
-        offset = F.monotonically_increasing_id() + next_offset
-        self.forward(messages.orderBy(*order).withColumn("msg_offset", offset), uuid.uuid4().hex)
+        position = F.lit(0).cast("bigint"), F.monotonically_increasing_id() + next_offset
+        numbered = messages.orderBy(*order).withColumns(dict(zip(MESSAGE_ID, position)))
+        self._add_segment(numbered, uuid.uuid4().hex, ordered=True)
 
-    def forward(self, messages: DataFrame, load_id: str) -> None:
-        segment = f"{self.path}/segment-{load_id}"
+    def forward(self, messages: DataFrame, load_id: str, ordered: bool = True) -> None:
+        self._add_segment(messages.orderBy("msg_offset") if ordered else messages, load_id, ordered)
+
+    def _add_segment(self, messages: DataFrame, name: str, ordered: bool) -> None:
+        segment, hidden = f"{self.path}/segment-{name}", f"{self.path}/_writing-{uuid.uuid4().hex}"
         if not storage.exists(self.spark, segment):
-            hidden = f"{self.path}/_writing-{uuid.uuid4().hex}"
-            storage.write_parquet(messages.selectExpr(*MESSAGE_COLUMNS), hidden)
+            rows = messages.selectExpr(*MESSAGE_COLUMNS)
+            storage.write_parquet(rows, hidden, maxRecordsPerFile=self.messages_per_file)
+            if ordered:
+                storage.date_in_written_order(self.spark, hidden)
             storage.rename(self.spark, hidden, segment)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's spark-sql-kafka package. Writes are at least once.
+    """A Kafka topic; needs Spark's spark-sql-kafka package.
 
-    `options` are passed on to the connector, for example for authentication.
+    Writes are at least once. A forwarded message names its source partition and offset in headers,
+    by which readers can drop the repeats of a redone batch. `options` go to the connector.
     """
 
     spark: SparkSession
@@ -112,18 +132,24 @@ class KafkaTopic:
             **self.options,
         }
 
-    def stream(self, in_order: bool = False) -> DataFrame:
+    def read(self) -> DataFrame:
+        return from_kafka(self.spark.read.load(format="kafka", **self.source_options()))
+
+    def stream(self) -> DataFrame:
         return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options()))
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        # Kafka keeps a key's messages in order only if one producer sends them all. Messages
-        # without a key have no order to keep and are spread out.
-        sender = F.coalesce("msg_key", F.concat_ws(":", *order))
-        records = to_kafka(messages.repartition(sender).sortWithinPartitions(*order))
-        records.write.save(format="kafka", mode="append", **self.sink_options())
+        if order:
+            # Kafka keeps a key's messages in order only if one producer sends them all. Messages
+            # without a key have no order to keep and are spread out.
+            sender = F.coalesce("msg_key", F.concat_ws(":", *order))
+            messages = messages.repartition(sender).sortWithinPartitions(*order)
+        to_kafka(messages).write.save(format="kafka", mode="append", **self.sink_options())
 
-    def forward(self, messages: DataFrame, load_id: str) -> None:
-        self.publish(messages, ["msg_offset"])
+    def forward(self, messages: DataFrame, load_id: str, ordered: bool = True) -> None:
+        own = "map_filter(nvl(headers, map()), (name, _) -> NOT startswith(name, 'source_'))"
+        traced = messages.withColumn("headers", F.expr(f"map_concat({own}, {SOURCE_HEADERS})"))
+        self.publish(traced, ["msg_offset"] if ordered else [])
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -131,6 +157,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     names = "array_distinct(headers.key)"
     last_value = "string(element_at(filter(headers, header -> header.key = name), -1).value)"
     return records.selectExpr(
+        "bigint(partition) AS msg_partition",
         "offset AS msg_offset",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
@@ -148,6 +175,15 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(messages: DataFrame, within: str) -> DataFrame:
+    """A stream with each message once, if its copies arrive `within` a time such as '7 days'.
+
+    That time counts from the arrival, so it bounds the state but never makes a message late.
+    """
+    arrived = messages.withColumn("_arrived", F.now()).withWatermark("_arrived", within)
+    return arrived.dropDuplicatesWithinWatermark(list(MESSAGE_ID)).drop("_arrived")
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at kafka://<servers>/<name>, or else in the folder of that path."""
     if address.startswith("kafka://"):

@@ -1,13 +1,21 @@
 """Paths on whatever file system Spark is configured for, and scratch space in shared storage."""
 
+import re
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_PART_FILE = re.compile(r"part-([0-9]+)-.*c([0-9]+)\.")
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def _locate(spark: SparkSession | SparkContext, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -21,17 +29,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file and not a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, so that it means the same to any other application."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files at or under `path`."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the subfolders that a Spark write has marked as complete."""
-    system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    markers = system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Names of the subfolders that a Spark write has marked as complete, from the last down."""
+    system, pattern = _locate(spark, f"{parent}/*")
+    names = (status.getPath().getName() for status in system.globStatus(pattern) or [])
+    for name in sorted(names, reverse=True):
+        if exists(spark, f"{parent}/{name}/_SUCCESS"):
+            yield name
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless one is there."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -41,20 +69,33 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
+def write_parquet(rows: DataFrame, folder: str, **options: object) -> None:
     """Write a new folder of Parquet files with a marker that says when it is complete."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.options(**options).parquet(folder)
+
 
+def date_in_written_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of one write rising times in the order of their rows, a millisecond apart."""
+    system, pattern = _locate(spark, f"{folder}/part-*")
+    files = [status.getPath() for status in system.globStatus(pattern)]
+    files.sort(key=lambda file: tuple(map(int, _PART_FILE.match(file.getName()).groups())))
+    for file in files:
+        system.setTimes(file, now := time.time_ns() // 1_000_000, -1)
+        time.sleep(0.001)
+    if len(files) > 1 and system.getFileStatus(files[-1]).getModificationTime() != now:
+        raise OSError(f"the file system of {folder} cannot date files, so their order is lost")
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A stream reader that misses no file; by default Spark skips those backdated by a week."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 @cache
 def _application_scratch(context: SparkContext, shared_folder: str) -> str:
-    """Make this application's own folder; it is the only thing the library ever removes."""
+    """Make this application's own folder; the library never removes anything outside it."""
     folder = f"{shared_folder.rstrip('/')}/fundscope-{uuid.uuid4().hex}"
     system, location = _locate(context, folder)
     system.mkdirs(location)
@@ -77,6 +118,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_scratch(context, shared_folder)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, and not with the application."""
+    token = _SHORT_LIVED.set(folders := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for system, location in (_locate(spark, folder) for folder in folders):
+            system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them from there.
 
@@ -84,5 +137,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the rows, so that it broadcasts them only when they really are small.
     """
     folder = scratch_path(rows.sparkSession, "rows")
+    _SHORT_LIVED.get([]).append(folder)
     write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,6 @@
 """The event-driven mode, on Structured Streaming.
 
-Every job works off what has arrived and then ends. Its checkpoint holds its progress and state, so
-the next start goes on from there, also after a crash.
+A job works off what has arrived, in batches of bounded size, and then ends; the consumer can also
+follow its topic. A checkpoint holds progress and state, so the next start goes on from there, also
+after a crash.
 """

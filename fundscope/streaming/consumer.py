@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.keywords import Taxonomy
 from fundscope.operators.records import is_valid
-from fundscope.operators.tagging import one_row_per_tag, stamp_records
+from fundscope.operators.tagging import one_row_per_tag
 from fundscope.session import run_together
 from fundscope.settings import Settings
-from fundscope.sources.topics import MESSAGE_COLUMNS, Topic
-from fundscope.streaming.drain import drain_shared
-from fundscope.streaming.messages import dead_letters, judge_messages, tag_messages
-from fundscope.tables import RAW_TAGS
+from fundscope.sources.topics import MESSAGE_COLUMNS, Topic, without_copies
+from fundscope.streaming.drain import Following, drain_shared
+from fundscope.streaming.messages import (
+    dead_letters,
+    judge_messages,
+    open_dead_letters,
+    traced_tags,
+)
+from fundscope.tables import MESSAGE_ID, RAW_TAGS
 from fundscope.warehouse import Table
 
 
@@ -22,42 +27,63 @@ def consume_projects(
     tag_table: Table,
     dead_letter_topic: Topic,
     checkpoint: str,
+    following: Following | None = None,
+    copies_within: str | None = None,
 ) -> None:
     """Append the tags of each good message to a raw tag table, and route the bad ones aside.
 
     Choosing the funder is the producer's business and folding replays is staging's, so every good
-    message counts here.
+    message counts here. The job ends when it has drained the topic, unless it is `following`. For a
+    captured log that may hold a message twice, `copies_within` is how long to remember each.
     """
-    tagged = stamp_records(tag_messages(source.stream(), taxonomy), settings, ["msg_offset"])
+    messages = without_copies(source.stream(), copies_within) if copies_within else source.stream()
+    tagged = traced_tags(messages, taxonomy, settings)
     slim = tagged.withColumn("msg_value", F.when(~is_valid(), F.col("msg_value")))
 
     def write(batch: DataFrame, load_id: str) -> None:
         run_together(
             batch.sparkSession,
             lambda: tag_table.append(one_row_per_tag(batch), load_id),
-            lambda: dead_letter_topic.forward(dead_letters(batch), load_id),
+            lambda: dead_letter_topic.forward(dead_letters(batch), load_id, ordered=False),
         )
 
-    drain_shared(slim, checkpoint, write)
+    drain_shared(slim, checkpoint, write, following)
 
 
 def consumed_tags(tag_table: Table) -> DataFrame:
-    """The rows of a raw tag table that the consumer wrote, each with its message's offset."""
-    from_messages = tag_table.read(helpers=True).where("size(source_position) = 1")
-    return from_messages.selectExpr("source_position[0] AS msg_offset", *RAW_TAGS.columns)
+    """The rows of a raw tag table that the consumer wrote, each with its message and fix."""
+    from_messages = tag_table.read(helpers=True).where(F.isnotnull("source_message"))
+    return from_messages.select("source_message.*", *RAW_TAGS.columns)
+
+
+def message_outcomes(tag_table: Table, dead_letter_topic: Topic) -> DataFrame:
+    """For each message that left tag rows or a dead letter, how many and whose."""
+    tags = consumed_tags(tag_table).select(*MESSAGE_ID, "project_id")
+    letters = open_dead_letters(dead_letter_topic.read()).drop("original", "error_text")
+    return (
+        tags.unionByName(letters, allowMissingColumns=True)
+        .groupBy(*MESSAGE_ID)
+        .agg(
+            F.max("project_id").alias("project_id"),
+            F.count("project_id").alias("tag_rows"),
+            F.count("error_type").alias("dead_letters"),
+            F.max("dead_key").alias("dead_key"),
+            F.max("error_type").alias("error_type"),
+        )
+    )
 
 
 def route_messages(
     source: Topic, valid_topic: Topic, dead_letter_topic: Topic, checkpoint: str
 ) -> None:
     """Pass good messages on unchanged, for consumers that do not validate, and the rest aside."""
-    judged = judge_messages(source.stream(in_order=True))
+    judged = judge_messages(source.stream())
 
     def write(batch: DataFrame, load_id: str) -> None:
         run_together(
             batch.sparkSession,
             lambda: valid_topic.forward(batch.where(is_valid()), load_id),
-            lambda: dead_letter_topic.forward(dead_letters(batch), load_id),
+            lambda: dead_letter_topic.forward(dead_letters(batch), load_id, ordered=False),
         )
 
     drain_shared(judged.select(*MESSAGE_COLUMNS, "reject_reason", "project_id"), checkpoint, write)

@@ -1,51 +1,120 @@
-"""Running a stream until its source is drained, so that each batch takes effect exactly once."""
+"""Running a stream so that each batch takes effect exactly once: until drained, or until idle."""
 
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
+from dataclasses import dataclass, field
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from fundscope.session import scoped_conf
+from fundscope.storage import short_lived_scratch
 
-def _run(
-    stream: DataFrame, checkpoint: str, mode: str, handle: Callable[[DataFrame, str], object]
-) -> None:
+Write = Callable[[DataFrame, str], object]
+
+
+@dataclass(frozen=True)
+class Following:
+    """Keeps a job running while messages arrive.
+
+    It ends after `idle_seconds` without any, or once `stop` is set and the batch in hand is
+    written. `after_batch` is called when a batch has been written, for example as a heartbeat.
+    """
+
+    idle_seconds: float = 30
+    poll_seconds: float = 0.5
+    stop: Event = field(default_factory=Event)
+    after_batch: Callable[[], object] = lambda: None
+
+
+def _start(
+    stream: DataFrame, checkpoint: str, mode: str, write: Write, **trigger: object
+) -> StreamingQuery:
     # The query's id lives in its checkpoint. A batch that is redone keeps its load id, while a new
     # checkpoint, whose batches count from 0 again, is never taken for a repeat.
     query_id: Future[str] = Future()
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"{query_id.result()}-{number}"))
-        .trigger(availableNow=True)
-        .start(checkpointLocation=checkpoint)
-    )
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            write(batch, f"{query_id.result()}-{number}")
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    only_with_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with scoped_conf(stream.sparkSession, only_with_data):
+        query = writer.start(checkpointLocation=checkpoint)
     query_id.set_result(query.id)
+    return query
+
+
+def _run_until_drained(stream: DataFrame, checkpoint: str, mode: str, write: Write) -> None:
+    query = _start(stream, checkpoint, mode, write, availableNow=True)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], object]) -> None:
-    """Call `write(batch, load_id)` for each batch of new rows.
+def _run_until_idle(stream: DataFrame, checkpoint: str, write: Write, following: Following) -> None:
+    writing, closing, last_busy = Lock(), Event(), time.monotonic()
+
+    def write_unless_closing(batch: DataFrame, load_id: str) -> None:
+        with writing:
+            if closing.is_set():
+                raise InterruptedError("the job is stopping; its next start takes this batch")
+            write(batch, load_id)
+            following.after_batch()
+            if following.stop.is_set():
+                closing.set()
+
+    every = f"{round(1000 * following.poll_seconds)} milliseconds"
+    query = _start(stream, checkpoint, "append", write_unless_closing, processingTime=every)
+    try:
+        while query.isActive and not following.stop.wait(following.poll_seconds / 7):
+            status = query.status
+            if status["isDataAvailable"] or status["message"].startswith("Initializing"):
+                last_busy = time.monotonic()
+            elif not status["isTriggerActive"]:
+                if time.monotonic() - last_busy >= following.idle_seconds:
+                    break
+    finally:
+        with writing:
+            failure = None if closing.is_set() else query.exception()
+            closing.set()
+        query.stop()
+    if failure:
+        raise failure
+
+
+def drain(
+    stream: DataFrame, checkpoint: str, write: Write, following: Following | None = None
+) -> None:
+    """Call `write(batch, load_id)` for each batch of the rows now waiting, or of all that follow.
 
     Spark redoes a batch that was written but not yet recorded. Tables and folder topics recognise
-    its load id and ignore the repeat.
+    its load id and ignore the repeat. A batch's intermediate results are freed when it is written.
     """
-    _run(stream, checkpoint, "append", write)
+    if following:
+        _run_until_idle(stream, checkpoint, write, following)
+    else:
+        _run_until_drained(stream, checkpoint, "append", write)
 
 
 def drain_shared(
-    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], object]
+    stream: DataFrame, checkpoint: str, write: Write, following: Following | None = None
 ) -> None:
     """`drain` for a `write` that uses its batch several times; the batch is computed once."""
 
     def write_cached(batch: DataFrame, load_id: str) -> None:
         try:
-            write(batch.persist(), load_id)
+            # Spark saves a batch's state as a side effect of computing it, even for a repeat.
+            batch.persist().write.save(format="noop", mode="append")
+            write(batch, load_id)
         finally:
             batch.unpersist()
 
-    drain(stream, checkpoint, write_cached)
+    drain(stream, checkpoint, write_cached, following)
 
 
 def drain_updates(
@@ -55,7 +124,6 @@ def drain_updates(
 
     def write_or_replay(batch: DataFrame, load_id: str) -> None:
         if not write(batch, load_id):
-            # Spark saves a batch's state as a side effect of computing it.
             batch.write.save(format="noop", mode="append")
 
-    _run(aggregate, checkpoint, "update", write_or_replay)
+    _run_until_drained(aggregate, checkpoint, "update", write_or_replay)

@@ -15,8 +15,10 @@ from fundscope.operators.records import (
     is_valid,
     judge_records,
 )
-from fundscope.operators.tagging import tag_records
+from fundscope.operators.tagging import stamp_records, tag_records
 from fundscope.settings import Settings
+from fundscope.sources.topics import SOURCE_HEADERS
+from fundscope.tables import MESSAGE_ID
 
 # The fields of a project message, by the column that each is written from.
 MESSAGE_FIELDS = {
@@ -66,6 +68,13 @@ def tag_messages(messages: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return tag_records(judge_messages(messages), taxonomy, only=is_valid())
 
 
+def traced_tags(messages: DataFrame, taxonomy: Taxonomy, settings: Settings) -> DataFrame:
+    """`tag_messages`, stamped for a raw tag table with each message's identity and any fix_no."""
+    fix_no = "fix_no" if "fix_no" in messages.columns else F.expr("bigint(NULL) AS fix_no")
+    stamped = stamp_records(tag_messages(messages, taxonomy), settings, ["msg_offset"])
+    return stamped.withColumn("source_message", F.struct(*MESSAGE_ID, fix_no))
+
+
 def funder_signals(messages: DataFrame, taxonomy: Taxonomy, funder: str) -> DataFrame:
     """The good messages of one funder, each with its array `tags`."""
     return tag_records(judge_messages(messages).where(is_valid() & is_funded_by(funder)), taxonomy)
@@ -79,7 +88,7 @@ def dead_letters(judged: DataFrame) -> DataFrame:
     )
     has_id = ~reason.isin(*_ERRORS_WITHOUT_ID) & (F.col("project_id") != "")
     return judged.where(~is_valid()).select(
-        "msg_offset",
+        *MESSAGE_ID,
         F.when(has_id, F.col("project_id")).otherwise(UNKNOWN_KEY).alias("msg_key"),
         _json_object(
             F.col("msg_value").alias("original"),
@@ -87,17 +96,19 @@ def dead_letters(judged: DataFrame) -> DataFrame:
             reason.alias("error_type"),
         ).alias("msg_value"),
         "sent_at",
-        F.expr("map('source_offset', string(msg_offset)) AS headers"),
+        F.expr(SOURCE_HEADERS).alias("headers"),
     )
 
 
 def open_dead_letters(letters: DataFrame) -> DataFrame:
-    """Dead letters as columns, each with the offset of the message that failed."""
+    """Dead letters as columns, each once, with the identity of the message that failed."""
     content = F.from_json("msg_value", "original string, error string, error_type string")
-    return letters.withColumn("letter", content).selectExpr(
+    opened = letters.withColumn("letter", content).selectExpr(
+        "bigint(nvl(headers['source_partition'], '0')) AS msg_partition",
         "bigint(headers['source_offset']) AS msg_offset",
         "msg_key AS dead_key",
         "letter.original",
         "letter.error_type",
         "letter.error AS error_text",
     )
+    return opened.dropDuplicates(list(MESSAGE_ID))

@@ -39,8 +39,11 @@ def track_signals(
 
 
 def _alerts_due(tagged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """A project reaches score n with the n-th of the messages that first gave it a category."""
-    message = F.struct("msg_offset", "sent_at", "title")
+    """A project reaches score n with the n-th of the messages that first gave it a category.
+
+    The state keeps the time of the batch that brought each, and only that batch raises the alert.
+    """
+    message = F.struct("msg_offset", F.now().alias("batch_time"), "sent_at", "title")
     first_per_category = (
         F.min(F.when(F.array_contains("tags.category", category), message))
         for category in sorted({*CATEGORIES, *(category for category, _ in taxonomy)})
@@ -53,7 +56,7 @@ def _alerts_due(tagged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
     return (
         firsts.select("*", F.inline(F.array(*map(alert, ALERT_PRIORITIES))))
-        .where(F.isnotnull("cause"))
+        .where(F.col("cause.batch_time") == F.now())
         .selectExpr(
             "project_id",
             "priority",
@@ -69,15 +72,10 @@ def raise_priority_alerts(
     """Append an alert when a project first reaches High, and one when it first reaches Critical.
 
     The state has a slot per category. Keywords may change between runs, but other categories need a
-    new checkpoint; alerts already in the table are not raised again even then.
+    new checkpoint and a new table. The table is never read.
     """
-    due = _alerts_due(funder_signals(source.stream(in_order=True), taxonomy, funder), taxonomy)
-
-    def write(batch: DataFrame, load_id: str) -> bool:
-        new = batch.join(alerts.read(), ["project_id", "priority"], "left_anti")
-        return alerts.append(new, load_id)
-
-    drain_updates(due, checkpoint, write)
+    due = _alerts_due(funder_signals(source.stream(), taxonomy, funder), taxonomy)
+    drain_updates(due, checkpoint, alerts.append)
 
 
 def track_hourly_health(source: Topic, taxonomy: Taxonomy, health: Table, checkpoint: str) -> None:

@@ -11,14 +11,24 @@ from fundscope.sources.topics import FolderTopic
 from fundscope.storage import scratch_path
 from fundscope.streaming import monitors
 from fundscope.streaming.consumer import consume_projects, consumed_tags, route_messages
+from fundscope.streaming.fixes import replay_fixes
 from fundscope.streaming.messages import open_dead_letters
 from fundscope.streaming.producer import publish_projects
 from fundscope.streaming.replays import drop_replays
 from fundscope.warehouse import Table, Warehouse
 
 
-def _message_log(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, f"{data_dir}/{tables.PROJECT_MESSAGES.name}.parquet")
+def _message_log(
+    spark: SparkSession, data_dir: str, log: tables.TableSpec = tables.PROJECT_MESSAGES
+) -> FolderTopic:
+    return FolderTopic(spark, f"{data_dir}/{log.name}.parquet")
+
+
+def _ordered_log(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """A captured log has no order of its own, so it is restored to a topic first."""
+    topic = _new_topic(spark)
+    topic.forward(_message_log(spark, data_dir).read(), "restored")
+    return topic
 
 
 def _taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:
@@ -73,7 +83,21 @@ def stream_tag_messages(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:
     """The tag rows that the consumer makes of the message log, each with its message's offset."""
-    return consumed_tags(_consumed(_message_log(spark, data_dir), data_dir, settings))
+    tags = _consumed(_message_log(spark, data_dir), data_dir, settings)
+    return consumed_tags(tags).drop("msg_partition", "fix_no")
+
+
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """The tags of a partitioned log once its corrected dead letters have been replayed."""
+    source = _message_log(spark, data_dir, tables.PARTITIONED_MESSAGES)
+    taxonomy, checkpoint = _taxonomy(spark, data_dir), _new_checkpoint(spark)
+    tags, dead = _new_table(spark, tables.RAW_TAGS), _new_topic(spark)
+    consume_projects(source, taxonomy, settings, tags, dead, checkpoint, copies_within="30 days")
+    fixes = Warehouse(spark, data_dir).read(tables.MESSAGE_FIXES)
+    replay_fixes(dead, fixes, taxonomy, settings, tags, _new_table(spark, tables.RESOLVED_LETTERS))
+    return consumed_tags(tags)
 
 
 def stream_page_relay(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -85,7 +109,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be processed, each with its original value and its error."""
     dead = _new_topic(spark)
     route_messages(_message_log(spark, data_dir), _new_topic(spark), dead, _new_checkpoint(spark))
-    return open_dead_letters(dead.read())
+    return open_dead_letters(dead.read()).drop("msg_partition")
 
 
 def stream_signal_upsert(
@@ -102,7 +126,7 @@ def stream_priority_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:
     """The message at which each project first reached High priority, and likewise Critical."""
-    source, taxonomy = _message_log(spark, data_dir), _taxonomy(spark, data_dir)
+    source, taxonomy = _ordered_log(spark, data_dir), _taxonomy(spark, data_dir)
     alerts, checkpoint = _new_table(spark, tables.PRIORITY_ALERTS), _new_checkpoint(spark)
     monitors.raise_priority_alerts(source, taxonomy, settings.funder, alerts, checkpoint)
     return alerts.read()
@@ -119,5 +143,5 @@ def stream_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log without the messages that merely repeat their key's previous one."""
     changes, memory = _new_topic(spark), _new_table(spark, tables.LAST_MESSAGES)
-    drop_replays(_message_log(spark, data_dir), changes, memory, _new_checkpoint(spark))
-    return changes.read().drop("headers")
+    drop_replays(_ordered_log(spark, data_dir), changes, memory, _new_checkpoint(spark))
+    return changes.read().drop("msg_partition", "headers")

@@ -1,7 +1,8 @@
 """Dropping the messages that repeat their key's last one; the producer resends everything.
 
 A per-key state function would send all messages of a hot key through one task. The state is
-therefore a keyed table, holding a SHA-256 digest of each key's last value.
+therefore a keyed table, holding a SHA-256 digest of each key's last value. A batch fetches only the
+rows of its own keys from it.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fundscope.operators.ranking import latest_per_key
 from fundscope.operators.timeline import HOT_KEY_ROWS, Timeline, along_each_key
 from fundscope.sources.topics import Topic
+from fundscope.storage import materialize
 from fundscope.streaming.drain import drain_shared
 from fundscope.warehouse import Table
 
@@ -33,8 +35,9 @@ def drop_replays(
 
     def write(batch: DataFrame, load_id: str) -> None:
         keyed, keyless = batch.where("msg_key IS NOT NULL"), batch.where("msg_key IS NULL")
-        newest = latest_per_key(keyed, ["msg_key"], ["msg_offset"])
-        remembered = last_messages.read().join(newest, "msg_key", "left_semi")
+        digests = keyed.select(*last_messages.spec.columns)
+        newest = materialize(latest_per_key(digests, ["msg_key"], ["msg_offset"]))
+        remembered = last_messages.rows_for(newest.select("msg_key"))
         history = keyed.unionByName(remembered, allowMissingColumns=True)
         changes = along_each_key(
             history, "msg_key", "msg_offset", _differing_from_previous, hot_key_rows
@@ -44,4 +47,4 @@ def drop_replays(
         last_messages.upsert(newest, load_id)
 
     marks = {"digest": F.sha2("msg_value", 256), "in_batch": F.lit(True)}
-    drain_shared(source.stream(in_order=True).withColumns(marks), checkpoint, write)
+    drain_shared(source.stream().withColumns(marks), checkpoint, write)

@@ -65,6 +65,11 @@ _PROJECT = _AWARD | _text("department") | _DATES | _LOAD
 # run carry one stamp, so this decides which of two listings of a project is the later one.
 _SOURCE_POSITION = {"source_position": "array<bigint>"}
 
+# What identifies a message. A tag row from the consumer keeps that, and the number of the fix that
+# mended the message, if any did.
+MESSAGE_ID = ("msg_partition", "msg_offset")
+_SOURCE_MESSAGE = {"source_message": f"struct<{ddl(_counts(*MESSAGE_ID, 'fix_no'))}>"}
+
 # Inputs.
 API_PAGES = TableSpec("api_pages", {"page_no": "bigint", "body": "string"})
 RECENT_PAGES = API_PAGES.named("recent_pages")
@@ -80,16 +85,29 @@ PROJECT_MESSAGES = TableSpec(
     "project_messages",
     {"msg_offset": "bigint", "msg_key": "string", "msg_value": "string", "sent_at": "timestamp"},
 )
+PARTITIONED_MESSAGES = TableSpec(
+    "partitioned_messages", _counts("msg_partition") | PROJECT_MESSAGES.columns
+)
+MESSAGE_FIXES = TableSpec("message_fixes", _counts("fix_no", *MESSAGE_ID) | _text("fixed_value"))
 PROJECT_UPLOADS = TableSpec("project_uploads", _counts("upload_no") | _text(*_PROJECT))
 TAXONOMY = TableSpec("taxonomy", _text("category", "keyword"))
 TAXONOMY_CSV = TableSpec("taxonomy_csv", {"line_no": "bigint", "line_text": "string"})
 
 # Raw layer: what the loads leave behind, repeats included.
-RAW_TAGS = TableSpec("raw_tags", _TAG, helpers=_SOURCE_POSITION)
+RAW_TAGS = TableSpec("raw_tags", _TAG, helpers=_SOURCE_POSITION | _SOURCE_MESSAGE)
 RAW_ALL_TAGS = RAW_TAGS.named("raw_all_tags")
 RAW_PROJECTS = TableSpec("raw_projects", _PROJECT, helpers=_SOURCE_POSITION)
 RAW_TABLES = (RAW_TAGS, RAW_ALL_TAGS, RAW_PROJECTS)
 REFUSED_UPLOADS = PROJECT_UPLOADS.named("refused_uploads")
+SKIPPED_RECORDS = TableSpec(
+    "skipped_records",
+    _counts("page_no", "record_pos")
+    | _text("project_id", "reject_reason", "bad_fields", "original")
+    | {"ingested_at": "timestamp"},
+)
+RESOLVED_LETTERS = TableSpec(
+    "resolved_letters", _counts(*MESSAGE_ID, "fix_no") | _text("msg_value")
+)
 PAGE_RECORDS = TableSpec(
     "page_records", _counts("page_no", "record_pos") | _AWARD | _text("department") | _DATES
 )
@@ -175,11 +193,15 @@ ALL_TABLES = (
     RECENT_PAGES,
     PROJECT_RECORDS,
     PROJECT_MESSAGES,
+    PARTITIONED_MESSAGES,
+    MESSAGE_FIXES,
     PROJECT_UPLOADS,
     TAXONOMY,
     TAXONOMY_CSV,
     *RAW_TABLES,
     REFUSED_UPLOADS,
+    SKIPPED_RECORDS,
+    RESOLVED_LETTERS,
     PAGE_RECORDS,
     *MARTS,
     CURRENT_PROJECTS,

@@ -3,6 +3,7 @@
     <root>/<table>.parquet                                optional starting content
     <root>/<table>/00000001.append.<attempt>.<load id>/   one folder per write
     <root>/<table>/00000002.replace.<attempt>/
+    <root>/<table>/_loaded/<load id>                      the ids of replaced writes
 
 A write counts once Spark has put its success marker in the folder, and a table is made of the
 writes since its last replacement. So a job that dies leaves the table as it was, a table can be
@@ -11,6 +12,7 @@ rebuilt from itself, and nothing is ever deleted under a running reader.
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 
 from fundscope import storage
 from fundscope.functions.literals import literal_table
+from fundscope.operators.joins import prefilter
 from fundscope.operators.ranking import latest_per_key
 from fundscope.tables import TableSpec, ddl
 
 MAX_PENDING_UPSERTS = 24
 
-_LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
+_LOAD_ID = re.compile(r"[A-Za-z0-9_-][A-Za-z0-9_.-]*")
 
 
 class Load(NamedTuple):
@@ -36,10 +39,6 @@ class Load(NamedTuple):
     load_id: str = ""
 
 
-def _last_replacement(loads: list[Load]) -> int:
-    return max((place for place, load in enumerate(loads) if load.mode == "replace"), default=0)
-
-
 @dataclass(frozen=True)
 class Table:
     """One table of a warehouse; on a branch it starts with the content of `parent`."""
@@ -67,6 +66,28 @@ class Table:
         unchanged = self._scan(stored, columns).join(changes, list(self.spec.key), "left_anti")
         return changes.unionByName(unchanged)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """A keyed table's current rows for a stored table of keys; the others are not shuffled."""
+        loads = self._current_loads()
+        if not loads:
+            return self.read()
+        wanted = prefilter(self._with_load(loads, self.spec.columns), keys)
+        latest = latest_per_key(wanted, self.spec.key, ["_load"]).drop("_load")
+        return latest.join(keys, list(self.spec.key), "left_semi")
+
+    def last_load(self) -> tuple[str, DataFrame] | None:
+        """The id and the rows of the latest write, for a job to finish what it began with it."""
+        load = next(self._loads(), None)
+        return load and (load.load_id, self._scan([load], self.spec.columns | self.spec.helpers))
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether a write with this id ever finished, even if its folder is long gone."""
+        return (
+            any(load.load_id == load_id for load in self._current_loads())
+            or storage.exists(self.spark, f"{self.folder}/_loaded/{load_id}")
+            or bool(self.parent and self.parent.has_load(load_id))
+        )
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, creating the table if absent. Returns false if `load_id` was written before."""
         if self.spec.key:
@@ -86,9 +107,9 @@ class Table:
             self.compact()
         return written
 
-    def replace(self, rows: DataFrame) -> "Table":
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> "Table":
         """Make `rows` the table's whole content."""
-        self._write(rows, "replace", None)
+        self._write(rows, "replace", load_id)
         return self
 
     def compact(self) -> None:
@@ -101,15 +122,17 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier content, which may be removed once no reader has them open."""
-        loads = self._loads()
-        return [load.path for load in loads[: _last_replacement(loads)]]
+        return sorted({load.path for load in self._loads()} - set(self.folders()))
 
     def _write(self, rows: DataFrame, mode: str, load_id: str | None) -> bool:
         if load_id is not None and not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"load id {load_id!r} must be letters, digits, '_', '-' and '.'")
-        loads = self._loads()
-        if any(load.load_id == load_id for load in loads):
+        if load_id and self.has_load(load_id):
             return False
+        loads = self._current_loads()
+        if mode == "replace":
+            for replaced in filter(None, (load.load_id for load in loads)):
+                storage.touch(self.spark, f"{self.folder}/_loaded/{replaced}")
         supplied = {name: kind for name, kind in self.spec.helpers.items() if name in rows.columns}
         layout = {**self.spec.columns, **supplied}
         typed = rows.selectExpr(*(f"CAST({name} AS {layout[name]}) AS {name}" for name in layout))
@@ -118,27 +141,35 @@ class Table:
         storage.write_parquet(typed, f"{self.folder}/{name}")
         return True
 
-    def _loads(self) -> list[Load]:
-        """Every finished write, oldest first."""
-        loads = self.parent._loads() if self.parent else []
-        if not self.parent and storage.exists(self.spark, f"{self.folder}.parquet"):
-            loads.append(Load(f"{self.folder}.parquet", 0, "replace"))
+    def _loads(self) -> Iterator[Load]:
+        """Every finished write, newest first; each is looked at only when it is reached."""
         for name in storage.finished_folders(self.spark, self.folder):
             number, mode, _, *load_id = name.split(".", 3)
-            loads.append(Load(f"{self.folder}/{name}", int(number), mode, *load_id))
-        return loads
+            yield Load(f"{self.folder}/{name}", int(number), mode, *load_id)
+        if self.parent:
+            yield from self.parent._loads()
+        elif storage.exists(self.spark, f"{self.folder}.parquet"):
+            yield Load(f"{self.folder}.parquet", 0, "replace")
 
     def _current_loads(self) -> list[Load]:
-        loads = self._loads()
-        return loads[_last_replacement(loads) :]
+        """The writes from the last replacement on, oldest first."""
+        loads = []
+        for load in self._loads():
+            loads.append(load)
+            if load.mode == "replace":
+                break
+        return loads[::-1]
 
     def _latest_changes(self, upserts: list[Load], columns: dict[str, str]) -> DataFrame:
-        changes = self._scan(upserts, columns)
         if len(upserts) == 1:
-            return changes
-        numbered = changes.withColumn("_load", F.substring_index("_metadata.file_path", "/", -2))
+            return self._scan(upserts, columns)
+        numbered = self._with_load(upserts, columns)
         return latest_per_key(numbered, self.spec.key, ["_load"]).drop("_load")
 
+    def _with_load(self, loads: list[Load], columns: dict[str, str]) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", r"/([0-9]{8})\.[a-z]+\.[^/]+/[^/]+$", 1)
+        return self._scan(loads, columns).withColumn("_load", number)
+
     def _scan(self, loads: list[Load], columns: dict[str, str]) -> DataFrame:
         if not loads:
             return literal_table(self.spark, [], columns)

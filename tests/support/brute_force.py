@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
+from operator import itemgetter
 
 from tests.support.rows import stored_rows
 
@@ -62,21 +63,24 @@ def _instant(millis):
         return None
 
 
-def _verdict(value):
-    if not isinstance(value, dict):
-        return "not_json" if value is NOT_JSON else "not_object"
+def _faults(value):
+    """The reason that each bad field of an object gives, in the order of checking."""
     given = {name: field for name, field in value.items() if field is not None}
     links = given.get("links", {})
     listed = links.get("link", []) if isinstance(links, dict) else None
     good_links = isinstance(listed, list) and all(isinstance(link, dict) for link in listed)
-    faults = {
-        "bad_id": not isinstance(given.get("id"), str),
-        "bad_title": not isinstance(given.get("title"), str),
-        "bad_text": any(not isinstance(given.get(name, ""), str) for name in _OPTIONAL_STRINGS),
-        "bad_number": any(_integer(given.get(name, 0)) is None for name in _TIMES),
-        "bad_links": not good_links and not {"start", "end"} <= given.keys(),
+    return {
+        **{name: f"bad_{name}" for name in ("id", "title") if not isinstance(given.get(name), str)},
+        **{n: "bad_text" for n in _OPTIONAL_STRINGS if not isinstance(given.get(n, ""), str)},
+        **{name: "bad_number" for name in _TIMES if _integer(given.get(name, 0)) is None},
+        **({} if good_links or {"start", "end"} <= given.keys() else {"links": "bad_links"}),
     }
-    return next((reason for reason, applies in faults.items() if applies), None)
+
+
+def _verdict(value):
+    if not isinstance(value, dict):
+        return "not_json" if value is NOT_JSON else "not_object"
+    return next(iter(_faults(value).values()), None)
 
 
 def _fund_links(value):
@@ -224,6 +228,22 @@ def recent_tag_load(data_dir):
     return _tagged(data_dir, [row for row in records if row["page_no"] in kept])
 
 
+def skipped_record_log(data_dir):
+    """With a record's original parsed, since its spelling is free."""
+    blank = {"project_id": None, "bad_fields": None, "ingested_at": RUN_AT}
+    for page in page_scan(data_dir):
+        if not page["readable"]:
+            whole = {"record_pos": 0, "reject_reason": "unreadable_page", "original": page["body"]}
+            yield page | blank | whole
+    for row in validate_records(data_dir):
+        value, entry = row["value"], row | blank | {"original": row["value"]}
+        if isinstance(value, dict):
+            entry["bad_fields"] = ", ".join(sorted(_faults(value)))
+            entry["project_id"] = None if "id" in _faults(value) else value["id"]
+        if not row["is_valid"]:
+            yield entry
+
+
 def run_counters(data_dir):
     valid = parse_project_records(data_dir)
     counted = {
@@ -338,7 +358,15 @@ def keyword_candidates(data_dir):
 
 
 def _messages(data_dir):
-    log = sorted(stored_rows(data_dir, "project_messages"), key=lambda row: row["msg_offset"])
+    return _judged(sorted(stored_rows(data_dir, "project_messages"), key=itemgetter("msg_offset")))
+
+
+def _partitioned_messages(data_dir):
+    copies = _grouped(stored_rows(data_dir, "partitioned_messages"), "msg_partition", "msg_offset")
+    return _judged(same[0] | {"fix_no": None} for same in copies)
+
+
+def _judged(log):
     parsed = [message | {"value": _load_json(message["msg_value"])} for message in log]
     return [message | {"error_type": _verdict(message["value"])} for message in parsed]
 
@@ -362,9 +390,29 @@ def stream_tag_messages(data_dir):
     return _tagged(data_dir, [message | _flat(message["value"]) for message in good])
 
 
-def stream_dead_letters(data_dir):
+def dead_letter_replay(data_dir):
+    fixes = sorted(stored_rows(data_dir, "message_fixes"), key=itemgetter("fix_no"))
+    versions = _partitioned_messages(data_dir)
+    versions += _judged(fix | {"msg_value": fix["fixed_value"]} for fix in fixes)
+    accepted = []
+    for tried in _grouped(versions, "msg_partition", "msg_offset"):
+        if tried[0]["fix_no"] is None:
+            accepted += [one | _flat(one["value"]) for one in tried if not one["error_type"]][:1]
+    return _tagged(data_dir, accepted)
+
+
+def live_outcomes(data_dir):
+    blank = dict.fromkeys(["project_id", "dead_key", "error_type"])
+    for tags in _grouped(dead_letter_replay(data_dir), "msg_partition", "msg_offset"):
+        if tags[0]["fix_no"] is None:
+            yield blank | tags[0] | {"tag_rows": len(tags), "dead_letters": 0}
+    for letter in stream_dead_letters(data_dir, _partitioned_messages):
+        yield blank | letter | {"tag_rows": 0, "dead_letters": 1}
+
+
+def stream_dead_letters(data_dir, log=_messages):
     """Without error_text, whose wording is free."""
-    for message in _messages(data_dir):
+    for message in log(data_dir):
         if message["error_type"]:
             key = message["value"].get("id") if isinstance(message["value"], dict) else None
             dead_key = key if isinstance(key, str) and key else "unknown"

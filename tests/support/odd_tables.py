@@ -197,6 +197,22 @@ def _messages(rng: random.Random) -> list[dict]:
     ]
 
 
+def _partitioned(rng: random.Random) -> dict[str, list[dict]]:
+    """A log whose offsets repeat across partitions, with copies, and fixes of every kind."""
+    messages = [
+        message | {"msg_partition": place % (2 if place < 150 else 3), "msg_offset": place // 2}
+        for place, message in enumerate(_messages(rng))
+    ]
+    values = [message["msg_value"] for message in messages]
+    bad = next(message for message in messages if message["msg_value"] is None)
+    meant = [*rng.choices(messages, k=400), *[bad] * 60, {"msg_partition": 9, "msg_offset": 0}]
+    fixes = [
+        message | {"fix_no": 900 - 2 * number, "fixed_value": rng.choice(values)}
+        for number, message in enumerate(meant)
+    ]
+    return {"partitioned_messages": messages + rng.sample(messages, 60), "message_fixes": fixes}
+
+
 def _load(rng: random.Random, dates: list) -> dict:
     """One project's row of one load; a third are of one project, and most repeat its values."""
     project_id = "hot" if rng.random() < 1 / 3 else rng.choice(IDS)
@@ -284,6 +300,7 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
         "raw_projects": _with_copies(rng, [_load(rng, DATES) for _ in range(300)]),
         "taxonomy": [{"category": category, "keyword": keyword} for category, keyword in TAXONOMY],
         "taxonomy_csv": _keyword_lines(),
+        **_partitioned(random.Random(seed)),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in built.items()}
 

@@ -81,12 +81,22 @@ def test_from_pages_to_the_dashboards(run, tmp_path):
     assert "pytorch" not in run(f"signals keywords {AT} --alerts-only")
 
 
-def test_published_marts_follow_each_rebuild(spark, run, tmp_path):
-    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/catalog'")
-    for pages, projects in ((1, 1), (0, 3)):
-        run(f"load-funder-tags {FROM_PAGES} --load --max-pages {pages}")
-        run(f"build {AT} --database reporting")
-        assert spark.newSession().table("reporting.project_signal_mart").count() == projects
+def test_the_catalog_follows_each_load_rebuild_and_backfill(spark, run):
+    names = ("raw.raw_tags", "staging.stage_funder_tags", "marts.project_signal_mart")
+    loads = {"--max-pages 1": [4, 4, 1], "": [10, 6, 3], "--overwrite": [6, 6, 3]}
+    for options, sizes in loads.items():
+        run(f"load-funder-tags {FROM_PAGES} --load --catalog grants {options}")
+        run(f"build {AT} --catalog grants")
+        assert [spark.newSession().table(f"grants_{name}").count() for name in names] == sizes
+
+
+def test_skipped_records_are_kept_and_superseded_ones_archived(run, warehouse):
+    for day in ("2026-01-01", "2026-02-01"):
+        run(f"load-funder-tags {FROM_PAGES} --load --keep-skipped --run-at {day}")
+    skipped = warehouse.read(tables.SKIPPED_RECORDS)
+    assert values_of(skipped, "bad_fields", "original") == [("id", '{"title":"no id"}')] * 2
+    run(f"archive-superseded {AT} --before 2026-06-01")
+    assert warehouse.read(tables.RAW_TAGS).count() == 6
 
 
 def test_every_named_query_is_listed_with_what_it_returns(run):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundscope import tables
-from fundscope.jobs import signal_merge, uploads, weekly
+from fundscope.jobs import archive, signal_merge, uploads, weekly
 from fundscope.jobs.harvest import RecordCounts
 from fundscope.jobs.page_loads import EmptyRunError, LoadOptions, load_all_funders, load_funder_tags
 from fundscope.jobs.queries_sql import MERGE_PROJECT_UPLOADS
@@ -20,10 +20,10 @@ from fundscope.session import scoped_conf
 from fundscope.settings import PINNED, Settings
 from fundscope.sinks.csv_export import export_csv, export_tags, read_export
 from fundscope.sources.page_cache import read_pages
-from fundscope.warehouse import Warehouse
+from fundscope.warehouse import Table, Warehouse
 from tests.support import brute_force
 from tests.support.odd_tables import TAXONOMY
-from tests.support.rows import assert_same_rows, frame, rows_of, run_sql, stored_rows
+from tests.support.rows import assert_same_rows, frame, rows_of, run_sql, stored_rows, values_of
 
 
 @pytest.fixture
@@ -176,3 +176,22 @@ def test_overlapping_signal_merges_on_different_days_add_up_to_a_rebuild(branch)
     merged = signal_merge.read_current_signals(signals, PINNED.today).drop("merge_action")
     rebuilt = project_signals(Staged(branch, PINNED).funder_tags(), PINNED.today)
     assert_same_rows(merged, rows_of(rebuilt))
+
+
+def test_archiving_loses_no_row_across_a_stop_and_a_further_load(branch, monkeypatch):
+    table, old = archive.raw_tables_with_archives(branch)[0]
+    start, staged = values_of(table.read()), values_of(Staged(branch, PINNED).funder_tags())
+
+    def die(*_):
+        raise ConnectionError("crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "replace", die)
+        archive.archive_superseded(table, old, datetime(2026, 5, 1, tzinfo=UTC))
+    reloaded = old.read()
+    table.append(reloaded)
+    for _ in range(2):
+        archive.archive_superseded(table, old, datetime(2026, 6, 1, tzinfo=UTC))
+    assert len(old.folders()) == 2 and old.read().count() > 2 * reloaded.count() > 0
+    assert values_of(table.read().union(old.read()).exceptAll(reloaded)) == start
+    assert values_of(Staged(branch, PINNED).funder_tags()) == staged

@@ -1,7 +1,9 @@
 """The learned models, measured on held-out records and on texts with planted topics."""
 
 import random
+import string
 from collections import Counter, defaultdict
+from datetime import date
 from statistics import mean
 
 import pytest
@@ -10,8 +12,9 @@ from fundscope.functions.keywords import labelled_text
 from fundscope.learning import queries
 from fundscope.learning.funders import predict_funders
 from fundscope.learning.missed_signals import category_scores
+from fundscope.learning.shortlist import shortlist
 from fundscope.learning.themes import project_themes
-from fundscope.tables import PROJECT_RECORDS
+from fundscope.tables import PROJECT_RECORDS, RAW_ALL_TAGS
 from tests.support import brute_force
 from tests.support.odd_tables import TAXONOMY
 from tests.support.rows import frame, rows_of, stored_rows, values_of
@@ -61,10 +64,15 @@ def test_scores_rank_held_out_records_well_and_average_to_the_base_rate(spark, s
         assert abs(mean(row["score"] - row["has_keyword"] for row in rows)) < 0.12
 
 
-def test_no_trace_of_a_keyword_reaches_the_model(spark):
-    texts = ["one deep neural net solver two", "one Simple, teach &amp; test two", "one aaa two"]
-    seen = labelled_text(TAXONOMY, blank_keywords=True)["text"]
-    assert values_of(records_of(spark, texts).select(seen)) == [("one two",)] * 3
+def test_only_the_occurrences_of_keywords_are_removed(spark):
+    cases = {
+        "one deep neural net solver two": "one  two",
+        "flow/mpl/burn, teach &amp; test": "flow//burn, ",
+        "乱流をmplで解く aaa": "乱流をで解く ",
+    }
+    seen = labelled_text(TAXONOMY, replacement="")["text"]
+    remains = records_of(spark, cases).select("record_no", seen)
+    assert values_of(remains) == list(enumerate(cases.values()))
 
 
 def test_held_out_labels_and_keywords_do_not_move_the_scores(spark):
@@ -119,3 +127,58 @@ def test_planted_topics_come_back_as_themes(spark):
 def test_themes_count_every_project_once(data_dir, result):
     counted = sum(row["projects"] for row in rows_of(result))
     assert counted == len({row["project_id"] for row in stored_rows(data_dir, "project_records")})
+
+
+def test_no_theme_of_the_sample_is_made_of_placeholders_or_keywords(spark, sample_dir):
+    keywords = " ".join(entry["keyword"] for entry in stored_rows(sample_dir, "taxonomy")).split()
+    themes = queries.research_themes(spark, sample_dir).select("typical_words").dropna().distinct()
+    lists = [set(words.split(", ")) for (words,) in values_of(themes)]
+    assert len(lists) == 12
+    assert all(len(words & {*keywords}) <= 3 and "supplied" not in words for words in lists)
+
+
+def test_seven_projects_get_themes(spark):
+    rng, planted = random.Random(1), ["sea"] * 4 + ["sky"] * 3
+    texts = [" ".join(rng.sample(TOPICS[topic], 7)) for topic in planted] + ["Not supplied."]
+    themed = values_of(project_themes(records_of(spark, texts)), "project_id", "theme_no")
+    assert [theme_no for _, theme_no in themed] == [1, 1, 1, 1, 2, 2, 2, None]
+
+
+def test_a_topic_of_the_rarest_words_in_a_large_vocabulary_is_found(spark):
+    rng = random.Random(2)
+    common = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(24_000)]
+    texts = [" ".join(rng.sample(common[n % 3 :: 3], 7000)) for n in range(45)]
+    texts += [" ".join(rng.sample(TOPICS["sea"], 8)) for _ in range(6)]
+    themed = project_themes(records_of(spark, texts), themes=4).where("project_id >= 'p0045'")
+    [(words,)] = values_of(themed.select("typical_words").distinct())
+    assert set(words.split(", ")) == set(TOPICS["sea"])
+
+
+@pytest.mark.parametrize("max_training_rows", [200, 10_000])
+def test_thousands_of_funders_still_give_every_record_one(spark, max_training_rows):
+    funders = ["Sea Board"] * 500 + [f"Fund {n}" for n in range(3000)]
+    records = records_of(spark, ["tide reef"] * 500 + ["orbit"] * 3000, lead_funder=funders)
+    predicted = predict_funders(records, max_training_rows)
+    guesses = [guess for _, guess in values_of(predicted, "record_no", "predicted_funder")]
+    assert guesses[:500] == funders[:500] and set(guesses[500:]) <= set(funders[500:])
+
+
+def test_the_shortlist_has_running_projects_that_never_had_a_keyword(spark):
+    # Per record: its project, its first and last day, whether it has a keyword, and its score.
+    cases = [("once", 1, 9, True, 0.9), ("once", 1, 9, False, 0.9), ("ended", 1, 9, False, 0.9)]
+    cases += [("ended", 1, 4, False, 0.9), ("b", 5, 5, False, 0.5), ("a", 1, 9, False, 0.1)]
+    cases += [("a", 1, 9, False, 0.5), ("low", 1, 9, False, 0.2), ("reversed", 9, 1, False, 0.9)]
+    ids, starts, ends, *verdicts = zip(*cases)
+    times = {"start_ms": starts, "end_ms": ends}
+    days = {name: [86_400_000 * day for day in own] for name, own in times.items()}
+    records = records_of(spark, ids, project_id=ids, title=["R&amp;D"] * len(ids), **days)
+    scores = spark.createDataFrame(
+        [(n, "ML_AI", *verdict) for n, verdict in enumerate(zip(*verdicts))],
+        ["record_no", "category", "has_keyword", "score"],
+    )
+    earlier = frame(spark, RAW_ALL_TAGS, [{"project_id": "b", "category": "ML_AI"}] * 2)
+    listed = shortlist(records, scores, earlier, date(1970, 1, 6), length=2)
+    assert values_of(listed, "list_no", "project_id", "record_no", "title", "tagged_before") == [
+        (1, "a", 6, "R&D", False),
+        (2, "b", 4, "R&D", True),
+    ]

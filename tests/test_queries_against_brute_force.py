@@ -5,12 +5,12 @@ import json
 import pytest
 
 from fundscope.catalog import named_queries
-from fundscope.plans.queries_sql import FUNDING_LANDSCAPE_MART, PROJECT_SIGNAL_MART
+from fundscope.plans.queries_sql import BUILD_MARTS, FUNDING_LANDSCAPE_MART, PROJECT_SIGNAL_MART
 from tests.support import brute_force
 from tests.support.odd_tables import write_tables
-from tests.support.rows import assert_same_rows, run_sql, stored_rows
+from tests.support.rows import assert_same_rows, run_sql, stored_rows, values_of
 
-FREELY_WORDED = {"publish_project_messages", "stream_dead_letters"}
+FREELY_WORDED = {"publish_project_messages", "stream_dead_letters", "skipped_record_log"}
 EXACT = sorted((named_queries().keys() & vars(brute_force).keys()) - FREELY_WORDED)
 NO_RAW_ROWS = dict.fromkeys(["raw_tags", "raw_all_tags", "raw_projects"], ())
 
@@ -59,3 +59,38 @@ def test_landscape_reload_shows_the_last_listing_with_a_funder(data_dir, result,
     loaded = write_tables(tmp_path, NO_RAW_ROWS | {"raw_projects": projects})
     expected = run_sql(loaded, FUNDING_LANDSCAPE_MART).to_pylist()
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", ["skipped_record_log"])
+def test_the_quarantine_holds_each_skipped_value_with_all_its_faults(data_dir, result):
+    expected = list(brute_force.skipped_record_log(data_dir))
+    assert_same_rows(result.drop_columns("original"), expected)
+    originals = {(row["page_no"], row["record_pos"]): row["original"] for row in expected}
+    for row in result.to_pylist():
+        parse = json.loads if row["record_pos"] else str
+        assert parse(row["original"]) == originals[row["page_no"], row["record_pos"]]
+
+
+@pytest.mark.parametrize("name", ["publish_warehouse"])
+def test_published_tables_and_views_show_later_loads_and_marts_do_not(data_dir, result):
+    def size(rows: list[dict], *key: str) -> tuple:
+        count = len({tuple(row[name] for name in key) for row in rows}) if key else len(rows)
+        latest = max((row["ingested_at"] for row in rows), default=None)
+        return count, len({row["project_id"] for row in rows}), latest
+
+    tags = brute_force.funder_tag_load(data_dir)
+    projects = brute_force.all_funder_project_load(data_dir)
+    all_tags = stored_rows(data_dir, "raw_all_tags") + brute_force.all_funder_tag_load(data_dir)
+    watched = [tag for tag in tags if tag["lead_funder"] == brute_force.FUNDER]
+    funded = [project for project in projects if project["lead_funder"] is not None]
+    rows = values_of(result)
+    assert rows[5:] == [
+        ("raw", "raw_all_tags", *size(all_tags)),
+        ("raw", "raw_projects", *size(projects)),
+        ("raw", "raw_tags", *size(tags)),
+        ("staging", "stage_all_tags", *size(all_tags, "project_id", "keyword")),
+        ("staging", "stage_funder_tags", *size(watched, "project_id", "keyword")),
+        ("staging", "stage_projects", *size(funded, "project_id")),
+    ]
+    before = values_of(run_sql(data_dir, BUILD_MARTS), "model", "row_count", "projects")
+    assert [row[:4] for row in rows[:5]] == [("marts", *mart) for mart in before[:5]]

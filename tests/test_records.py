@@ -1,5 +1,6 @@
 """Validation, flattening and tagging, case by case. The malformed input is made up for the test."""
 
+import json
 from datetime import date
 
 import pytest
@@ -7,12 +8,12 @@ import pytest
 from fundscope.operators import pages
 from fundscope.operators.records import decode_texts
 from fundscope.operators.tagging import one_row_per_tag, tag_records
-from fundscope.sources.page_cache import read_pages, restored_pages
+from fundscope.sources.page_cache import Layout, read_pages, restored_pages
 from fundscope.sources.taxonomy import DEFAULT_KEYWORDS, as_taxonomy, keyword_table
+from fundscope.streaming.messages import tag_messages
 from fundscope.tables import API_PAGES, PROJECT_RECORDS
-from tests.support import brute_force
-from tests.support.odd_tables import funded, page, record
-from tests.support.rows import assert_same_rows, frame, rows_of, values_of
+from tests.support.odd_tables import TAXONOMY, funded, page, record
+from tests.support.rows import frame, rows_of, values_of
 
 
 def listing(spark, *bodies):
@@ -77,6 +78,7 @@ def test_entities_are_decoded_once_and_nothing_else_changes(spark):
         "&#150; &#x3B2; &#128300; &#0;": "– β 🔬 \ufffd",
         "R&D &nosuch; <b> & ": "R&D &nosuch; <b> & ",
         f"&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
+        "a&#1;&#11;&#127;&#xFDD0;&#xFFFE;b \x01\x7f &#12;&#129;": "ab \x01\x7f \x0c\x81",
         "": "",
         None: None,
     }
@@ -141,8 +143,44 @@ def test_page_numbers_come_from_file_names_and_other_files_are_ignored(spark, tm
         read_pages(spark, str(tmp_path / "absent"))
 
 
-@pytest.mark.parametrize(("max_files", "file_per_page"), [(1000, True), (10, False)])
-def test_a_restored_cache_has_every_page_in_either_form(spark, odd_dir, max_files, file_per_page):
-    restored = restored_pages(read_pages(spark, f"{odd_dir}/api_pages.parquet"), max_files)
-    assert (len(restored.inputFiles()) == restored.count()) == file_per_page
-    assert_same_rows(pages.scan_pages(restored), brute_force.page_scan(odd_dir))
+def test_every_layout_gives_the_same_pages_however_long_cut_or_empty(spark, tmp_path):
+    long, short = page([record(abstractText="long " * 4_200_000)]), page([record(title="é")])
+    bodies = [long, short, short[:-9], "", f"\r\n{short}\n"]
+    for number, body in enumerate(bodies, 1):
+        (tmp_path / f"page_{number:04d}.json").write_bytes(body.encode())
+    caches = [restored_pages(listing(spark, *bodies), layout) for layout in Layout]
+    for cache in (*caches, read_pages(spark, str(tmp_path))):
+        assert values_of(cache) == list(enumerate(bodies, 1))
+    scanned = values_of(pages.scan_pages(cache), "page_no", "readable")
+    assert [readable for _, readable in scanned] == [True, True, False, False, True]
+
+
+def test_a_damaged_line_is_an_unreadable_page(spark, tmp_path):
+    lines = [json.dumps({"page_no": number, "body": page([])}) for number in (1, 2)]
+    (tmp_path / "cache.jsonl").write_text(f"{lines[0][:-5]}\nnoise\n{lines[1]}\n")
+    scanned = pages.scan_pages(read_pages(spark, f"{tmp_path}/cache.jsonl"))
+    assert values_of(scanned, "page_no", "readable") == [(1, False), (2, True)]
+
+
+def test_an_oversized_value_costs_neither_its_page_nor_its_verdict(spark):
+    deep = '[{"a":"]",  "b":' * 2500 + "1" + "}]" * 2500
+    cases = {
+        f'"start": {"7" * 1001}': "bad_number",
+        f'"extra": {"7" * 5000}': None,
+        f'"status": {deep}': "bad_text",
+        f'"extra": {deep}, "end": 5': None,
+        f'"{"n" * 50_001}": 1': None,
+        f'"abstractText": "{"x" * 20_100_000} k9"': None,
+    }
+    values = [f'{{"id": "odd", "title": "t", {field}}}' for field in cases]
+    bodies = [page([record(), "slot"]).replace('"slot"', value) for value in values]
+    judged = pages.page_records(listing(spark, *bodies, bodies[0] + "]", bodies[2][:-1]))
+    assert values_of(judged, "page_no", "record_pos", "reject_reason") == [
+        (number, *verdict)
+        for number, reason in enumerate(cases.values(), 1)
+        for verdict in ((1, None), (2, reason))
+    ]
+    sent = listing(spark, *values, values[0] + ",").withColumnRenamed("body", "msg_value")
+    tagged = tag_messages(sent, TAXONOMY).selectExpr("page_no", "reject_reason", "size(tags)")
+    reasons = enumerate([*cases.values(), "not_json"], 1)
+    assert values_of(tagged) == [(number, reason, int(number == 6)) for number, reason in reasons]

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import UTC, datetime
 from os import utime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,16 @@ from fundscope import tables
 from fundscope.settings import PINNED
 from fundscope.sources.page_cache import write_pages
 from fundscope.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from fundscope.storage import scratch_path
 from fundscope.streaming import monitors
-from fundscope.streaming.consumer import consume_projects, consumed_tags, route_messages
+from fundscope.streaming.consumer import (
+    consume_projects,
+    consumed_tags,
+    message_outcomes,
+    route_messages,
+)
+from fundscope.streaming.drain import Following
+from fundscope.streaming.fixes import replay_fixes, unresolved_letters
 from fundscope.streaming.messages import open_dead_letters
 from fundscope.streaming.page_ingest import ingest_new_pages
 from fundscope.streaming.producer import publish_projects
@@ -27,7 +36,7 @@ from tests.support.rows import assert_same_rows, rows_of, stored_rows, values_of
 
 @pytest.fixture
 def topics(spark, tmp_path) -> Callable[[str], FolderTopic]:
-    return lambda name: FolderTopic(spark, str(tmp_path / name), files_per_batch=1)
+    return lambda name: FolderTopic(spark, str(tmp_path / name), 2, messages_per_file=40)
 
 
 @pytest.fixture
@@ -42,9 +51,9 @@ def crash(monkeypatch):
     def run(job: Callable[[], None], owner: type, method: str, after: bool) -> None:
         original = getattr(owner, method)
 
-        def dying(*args):
+        def dying(*args, **options):
             if after:
-                original(*args)
+                original(*args, **options)
             raise ConnectionError("crash made up for the test")
 
         with monkeypatch.context() as patch:
@@ -86,8 +95,9 @@ def test_consumer_loses_and_doubles_nothing(
         consume_projects(source, TAXONOMY, PINNED, tags, dead, checkpoint)
 
     bumpy_run(job, *death)
-    assert_same_rows(consumed_tags(tags), brute_force.stream_tag_messages(odd_dir))
-    letters = open_dead_letters(dead.read()).drop("error_text")
+    consumed = consumed_tags(tags).drop("msg_partition", "fix_no")
+    assert_same_rows(consumed, brute_force.stream_tag_messages(odd_dir))
+    letters = open_dead_letters(dead.read()).drop("msg_partition", "error_text")
     assert_same_rows(letters, brute_force.stream_dead_letters(odd_dir))
 
 
@@ -133,7 +143,8 @@ def test_replays_are_recognised_across_batches(
         drop_replays(source, changes, memory, checkpoint, hot_key_rows)
 
     bumpy_run(job, Table, "upsert", after)
-    assert_same_rows(changes.read().drop("headers"), brute_force.stream_drop_replays(odd_dir))
+    passed = changes.read().drop("msg_partition", "headers")
+    assert_same_rows(passed, brute_force.stream_drop_replays(odd_dir))
 
 
 def test_routing_passes_good_messages_on_unchanged(spark, odd_dir, topics, checkpoint):
@@ -141,7 +152,7 @@ def test_routing_passes_good_messages_on_unchanged(spark, odd_dir, topics, check
     route_messages(source, valid, topics("dead"), checkpoint)
     bad = {letter["msg_offset"] for letter in brute_force.stream_dead_letters(odd_dir)}
     good = [row for row in stored_rows(odd_dir, "project_messages") if row["msg_offset"] not in bad]
-    assert_same_rows(valid.read().drop("headers"), good)
+    assert_same_rows(valid.read().drop("msg_partition", "headers"), good)
 
 
 def test_page_ingest_resumes_and_takes_backdated_files(spark, warehouse, odd_dir, tmp_path, crash):
@@ -188,14 +199,15 @@ def test_offsets_follow_the_listing_and_rise_with_each_run(spark, odd_dir, topic
 
 def test_messages_survive_the_trip_through_the_kafka_row_layout(spark):
     messages = spark.sql(
-        """VALUES (7L, 'é', '{}', TIMESTAMP '2026-06-01', map('page_no', '3', 'record_pos', '1')),
-                  (7L, NULL, NULL, TIMESTAMP '2026-06-01', NULL)
-           AS sent (msg_offset, msg_key, msg_value, sent_at, headers)"""
+        """VALUES (2L, 7L, 'é', '{}', TIMESTAMP '2026-06-01', map('page_no', '3', 'a', '1')),
+                  (2L, 7L, NULL, NULL, TIMESTAMP '2026-06-01', NULL)
+           AS sent (msg_partition, msg_offset, msg_key, msg_value, sent_at, headers)"""
     )
     received = to_kafka(messages).selectExpr(
         "binary(key) AS key",
         "binary(value) AS value",
         "concat(headers, headers) AS headers",
+        "2 AS partition",
         "7L AS offset",
         "TIMESTAMP '2026-06-01' AS timestamp",
     )
@@ -217,6 +229,7 @@ def test_one_task_sends_all_kafka_messages_of_a_key_in_order(
     in_order = values_of(log.where("msg_key = 'hot'"), "msg_offset", "msg_value")
     assert [record["value"] for record in hot] == [value for _, value in in_order]
     assert len({record["task"] for record in hot}) == 1
+    assert hot[0]["headers"][1] == {"key": "source_offset", "value": b"%d" % in_order[0][0]}
     assert len({record["task"] for record in sent if record["key"] is None}) > 1
 
 
@@ -232,3 +245,72 @@ def test_topic_addresses(spark, tmp_path):
         open_topic(spark, "kafka://one.example:9092")
     with pytest.raises(FileNotFoundError):
         open_topic(spark, str(tmp_path / "absent")).stream()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_that_free_their_scratch(
+    spark, warehouse, odd_dir, topics, checkpoint, crash
+):
+    log, source = FolderTopic(spark, f"{odd_dir}/project_messages.parquet").read(), topics("source")
+    for number in range(5):
+        source.forward(log.where(f"least(msg_offset div 500, 4) = {number}"), str(9 - number))
+    changes, memory = topics("changes"), warehouse.table(tables.LAST_MESSAGES)
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+
+    crash(lambda: drop_replays(source, changes, memory, checkpoint), Table, "upsert", after=False)
+    drop_replays(source, changes, memory, checkpoint)
+    passed = changes.read().drop("msg_partition", "headers")
+    assert_same_rows(passed, brute_force.stream_drop_replays(odd_dir))
+    assert len(memory.folders()) >= log.count() / 80 > 3
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_following_consumer_takes_up_arrivals_and_stops_after_the_batch_in_hand(
+    spark, warehouse, odd_dir, topics, checkpoint, tmp_path
+):
+    log = FolderTopic(spark, f"{odd_dir}/partitioned_messages.parquet").read()
+    source, tags = FolderTopic(spark, f"{tmp_path}/source"), warehouse.table(tables.RAW_TAGS)
+    deliveries = [log.where(part) for part in ("msg_offset <= 60", "msg_offset >= 50")]
+    source.forward(deliveries[0], "early")
+
+    def consume(following: Following) -> None:
+        outputs = tags, topics("dead"), checkpoint
+        consume_projects(source, TAXONOMY, PINNED, *outputs, following, copies_within="1 day")
+
+    def deliver_and_ask_to_stop() -> None:
+        source.forward(deliveries[0], "copies")
+        stopping.stop.set()
+
+    consume(stopping := Following(idle_seconds=600, after_batch=deliver_and_ask_to_stop))
+    assert len(tags.folders()) == 1
+    consume(Following(idle_seconds=1, after_batch=lambda: source.forward(deliveries[1], "late")))
+    assert_same_rows(message_outcomes(tags, topics("dead")), brute_force.live_outcomes(odd_dir))
+
+
+def test_following_reports_a_failure(spark, warehouse, odd_dir, topics, checkpoint, crash):
+    source = FolderTopic(spark, f"{odd_dir}/project_messages.parquet")
+    outputs = warehouse.table(tables.RAW_TAGS), topics("dead"), checkpoint, Following()
+    crash(lambda: consume_projects(source, TAXONOMY, PINNED, *outputs), Table, "append", False)
+
+
+def test_fixes_take_effect_once_even_after_a_stop_midway(
+    spark, warehouse, odd_dir, topics, checkpoint, monkeypatch
+):
+    source, dead = FolderTopic(spark, f"{odd_dir}/partitioned_messages.parquet"), topics("dead")
+    tags, resolved = warehouse.table(tables.RAW_TAGS), warehouse.table(tables.RESOLVED_LETTERS)
+    consume_projects(source, TAXONOMY, PINNED, tags, dead, checkpoint, copies_within="1 day")
+    fixes, append = Warehouse(spark, odd_dir).read(tables.MESSAGE_FIXES), Table.append
+
+    def die_before_the_tags(table, *rows_and_id):
+        if table == tags:
+            raise ConnectionError("crash made up for the test")
+        return append(table, *rows_and_id)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", die_before_the_tags)
+        replay_fixes(dead, fixes.where("fix_no < 400"), TAXONOMY, PINNED, tags, resolved)
+    for again in (fixes.where("fix_no >= 400"), fixes):
+        replay_fixes(dead, again, TAXONOMY, PINNED, tags, resolved)
+    assert_same_rows(consumed_tags(tags), brute_force.dead_letter_replay(odd_dir))
+    still_open, mended = unresolved_letters(dead, resolved).count(), resolved.read().count()
+    assert still_open and mended and still_open + mended == dead.read().count()

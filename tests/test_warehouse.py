@@ -2,12 +2,15 @@
 
 from functools import partial
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundscope import storage
 from fundscope import warehouse as warehouse_module
+from fundscope.operators.joins import MAX_BROADCAST_KEYS_SETTING
+from fundscope.session import scoped_conf
 from fundscope.tables import TableSpec
 from fundscope.warehouse import Table
 from tests.support.rows import frame, values_of
@@ -50,6 +53,26 @@ def test_append_casts_keeps_repeats_and_ignores_a_known_load(spark, warehouse):
         table.append(rows(spark, a=1), "../elsewhere")
 
 
+def test_a_load_id_outlives_compaction_and_the_loss_of_its_folder(spark, warehouse, tmp_path):
+    table = warehouse.table(PLAIN)
+    table.append(rows(spark, a=1), "first")
+    table.compact()
+    [superseded] = table.superseded_folders()
+    copytree(table.folder, tmp_path / "tidied", ignore=ignore_patterns(Path(superseded).name))
+    tidied = Table(spark, str(tmp_path / "tidied"), PLAIN)
+    assert not tidied.append(rows(spark, a=1), "first")
+    assert values_of(tidied.read()) == [("a", 1)]
+
+
+@pytest.mark.parametrize("limit", ["1", "100"])
+def test_rows_are_fetched_by_key_through_a_list_or_a_bitmap(spark, warehouse, limit):
+    table = warehouse.table(KEYED).replace(rows(spark, a=1, b=1, c=1))
+    table.upsert(rows(spark, b=2, d=2))
+    with scoped_conf(spark, {MAX_BROADCAST_KEYS_SETTING: limit}):
+        fetched = table.rows_for(rows(spark, a=0, b=0, z=0).select("name"))
+    assert values_of(fetched) == [("a", 1), ("b", 2)]
+
+
 def test_a_table_can_be_replaced_from_itself_under_an_open_reader(spark, warehouse):
     table = warehouse.table(PLAIN).replace(rows(spark, a=1))
     opened = table.read()
