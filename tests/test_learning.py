@@ -157,7 +157,7 @@ def test_a_topic_of_the_rarest_words_in_a_large_vocabulary_is_found(spark):
 @pytest.mark.parametrize("max_training_rows", [200, 10_000])
 def test_thousands_of_funders_still_give_every_record_one(spark, max_training_rows):
     funders = ["Sea Board"] * 500 + [f"Fund {n}" for n in range(3000)]
-    records = records_of(spark, ["tide reef"] * 500 + ["orbit"] * 3000, lead_funder=funders)
+    records = records_of(spark, ["tide reef"] * 500 + ["far sun"] * 3000, lead_funder=funders)
     predicted = predict_funders(records, max_training_rows)
     guesses = [guess for _, guess in values_of(predicted, "record_no", "predicted_funder")]
     assert guesses[:500] == funders[:500] and set(guesses[500:]) <= set(funders[500:])
