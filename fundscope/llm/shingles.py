@@ -26,11 +26,11 @@ class Banding:
     """Tensored banding (Andoni and Indyk, FOCS 2006; Christiani, SISAP 2019).
 
     Each of the `collections` hashes its `minhashes` into half a key, and every pair of halves is
-    the key of one table. By default 96 minhashes serve 276 tables of 8, which would otherwise take
-    2,208, and a pair with a similarity of just 0.8 shares no key once in 18,000 times.
+    the key of one table. By default 112 minhashes serve 378 tables of 8, which would otherwise take
+    3,024, and a pair with a similarity of just 0.8 shares no key once in 125,000 times.
     """
 
-    collections: int = 24
+    collections: int = 28
     minhashes: int = 4
 
     def miss_chance(self, similarity: float) -> float:

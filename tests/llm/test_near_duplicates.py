@@ -84,5 +84,5 @@ def test_halves_agree_as_often_as_independent_minhashes_would(spark):
     sketches = docs.select("doc_id", shingle_sketch("text", 1, Banding())["halves"])
     halves = [set(own) for _, own in values_of(sketches)]
     agreeing = [len(one & other) for one, other in zip(halves[::2], halves[1::2])]
-    assert sum(agreeing) / 400 == pytest.approx(24 * 0.8**4, rel=0.05) and min(agreeing) >= 2
-    assert Banding().miss_chance(0.8) < 1e-4
+    assert sum(agreeing) / 400 == pytest.approx(28 * 0.8**4, rel=0.05) and min(agreeing) >= 2
+    assert Banding().miss_chance(0.8) < 1e-5
