@@ -69,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         if name not in finished:
             finished = {name: f"{name}.{uuid.uuid4().hex[:12]}"}
-            storage.write_parquet(stage(spark, docs, sf_dir), f"{folder}/{finished[name]}")
+            with storage.short_lived_scratch(spark):
+                storage.write_parquet(stage(spark, docs, sf_dir), f"{folder}/{finished[name]}")
         docs = spark.read.parquet(f"{folder}/{finished[name]}")
     return docs
 
