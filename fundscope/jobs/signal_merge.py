@@ -21,10 +21,7 @@ def start_current_signals(raw_tags: DataFrame, signals: Table, settings: Setting
 
 
 def merge_new_tags(
-    raw_tags: DataFrame,
-    since: datetime,
-    signals: Table,
-    settings: Settings,
+    raw_tags: DataFrame, since: datetime, signals: Table, settings: Settings
 ) -> None:
     """Rescore and upsert the projects that have a row in `raw_tags` loaded at or after `since`.
 
@@ -39,6 +36,7 @@ def merge_new_tags(
     stored = signals.read().select("project_id", F.lit("updated").alias("merge_action"))
     rescored = project_signals(tags, settings.today).join(stored, "project_id", "left")
     signals.upsert(rescored.fillna({"merge_action": "inserted"}))
+    signals.tidy()
 
 
 def read_current_signals(signals: Table, today: date) -> DataFrame:

@@ -44,3 +44,4 @@ def merge_uploads(uploads: DataFrame, current: Table) -> None:
         .withColumn("merge_action", F.expr("IF(stored_at IS NULL, 'inserted', 'updated')"))
     )
     current.upsert(changes)
+    current.tidy()

@@ -36,6 +36,7 @@ def track_signals(
     )
     scored = accumulated.withColumns(score_columns(F.col("categories"), F.col("keywords")))
     drain_updates(scored, checkpoint, signals.upsert)
+    signals.tidy()
 
 
 def _alerts_due(tagged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -95,3 +96,4 @@ def track_hourly_health(source: Topic, taxonomy: Taxonomy, health: Table, checkp
         )
     )
     drain_updates(hourly, checkpoint, health.upsert)
+    health.tidy()

@@ -108,7 +108,7 @@ def stream_page_relay(spark: SparkSession, data_dir: str, settings: Settings = P
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be processed, each with its original value and its error."""
     dead = _new_topic(spark)
-    route_messages(_message_log(spark, data_dir), _new_topic(spark), dead, _new_checkpoint(spark))
+    route_messages(_ordered_log(spark, data_dir), _new_topic(spark), dead, _new_checkpoint(spark))
     return open_dead_letters(dead.read()).drop("msg_partition")
 
 

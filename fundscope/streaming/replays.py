@@ -48,3 +48,4 @@ def drop_replays(
 
     marks = {"digest": F.sha2("msg_value", 256), "in_batch": F.lit(True)}
     drain_shared(source.stream().withColumns(marks), checkpoint, write)
+    last_messages.tidy()

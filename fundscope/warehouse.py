@@ -97,15 +97,17 @@ class Table:
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Insert or replace whole rows, one per key; only these rows are written.
 
-        Readers lay the upserts over the stored rows, until there are enough to fold them in. A
-        keyed table must have one writer. Returns false if `load_id` was written before.
+        Readers lay the upserts over the stored rows, until `tidy` folds them in. A keyed table must
+        have one writer. Returns false if `load_id` was written before.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert on")
-        written = self._write(rows, "upsert", load_id)
+        return self._write(rows, "upsert", load_id)
+
+    def tidy(self) -> None:
+        """Compact the table if many writes have piled up. A job does this once, at its end."""
         if len(self._current_loads()) > MAX_PENDING_UPSERTS:
             self.compact()
-        return written
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> "Table":
         """Make `rows` the table's whole content."""

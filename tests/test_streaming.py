@@ -99,6 +99,7 @@ def test_consumer_loses_and_doubles_nothing(
     assert_same_rows(consumed, brute_force.stream_tag_messages(odd_dir))
     letters = open_dead_letters(dead.read()).drop("msg_partition", "error_text")
     assert_same_rows(letters, brute_force.stream_dead_letters(odd_dir))
+    assert letters.count() == dead.read().count()
 
 
 def test_live_signals_accumulate_across_restarts(warehouse, odd_dir, checkpoint, bumpy_run):
@@ -147,9 +148,13 @@ def test_replays_are_recognised_across_batches(
     assert_same_rows(passed, brute_force.stream_drop_replays(odd_dir))
 
 
-def test_routing_passes_good_messages_on_unchanged(spark, odd_dir, topics, checkpoint):
-    source, valid = FolderTopic(spark, f"{odd_dir}/project_messages.parquet"), topics("valid")
-    route_messages(source, valid, topics("dead"), checkpoint)
+def test_routing_passes_good_messages_on_unchanged(odd_dir, topics, checkpoint, bumpy_run):
+    valid, dead = topics("valid"), topics("dead")
+    bumpy_run(lambda log: route_messages(log, valid, dead, checkpoint), FolderTopic, "forward")
+    assert len(list(Path(valid.path).glob("segment-*"))) > 3
+    letters = open_dead_letters(dead.read()).drop("msg_partition", "error_text")
+    assert_same_rows(letters, brute_force.stream_dead_letters(odd_dir))
+    assert letters.count() == dead.read().count()
     bad = {letter["msg_offset"] for letter in brute_force.stream_dead_letters(odd_dir)}
     good = [row for row in stored_rows(odd_dir, "project_messages") if row["msg_offset"] not in bad]
     assert_same_rows(valid.read().drop("msg_partition", "headers"), good)

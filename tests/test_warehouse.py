@@ -86,6 +86,7 @@ def test_upserts_replace_whole_rows_before_and_after_compaction(spark, warehouse
     expected = {"a": 1, "b": 1}
     for changes in ({"b": 5, "c": 5}, {"b": None}, {"c": 2}, {"a": 0}):
         table.upsert(rows(spark, **changes))
+        table.tidy()
         expected |= changes
         assert values_of(table.read()) == sorted(expected.items())
     assert len(list(Path(table.folder).glob("*.replace.*"))) == 2
