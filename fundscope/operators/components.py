@@ -44,13 +44,15 @@ def _block_leaders(block: pd.DataFrame) -> pd.DataFrame:
 def _leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
     node = edges.schema["a"].dataType.simpleString()
-    return (
+    per_block = (
         ranked.withColumn("block", F.pmod(F.xxhash64("a_rank", "b_rank"), F.lit(blocks)))
         .groupBy("block")
         .applyInPandas(_block_leaders, f"node {node}, leader {node}, rank bigint")
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
     )
+    if blocks == 1:
+        return per_block.drop("rank")
+    least = F.min(F.struct("rank", "leader"))["leader"]
+    return per_block.groupBy("node").agg(least.alias("leader"))
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -67,18 +69,19 @@ def _follow(rows: DataFrame, column: str, other: str, leaders: DataFrame) -> Dat
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Rows of (node, component) for undirected edges (a, b) between text or integer ids.
 
-    A component is named after one of its nodes. A node with no edge to another has no row.
+    A component is named after one of its nodes. A node with no edge to another has no row. No edge
+    should be given very many times over.
     """
     passes = []
     while True:
-        edges = materialize(_simple_graph(edges))
+        edges = materialize(edges.where("a != b"))
         blocks = max(math.ceil(edges.count() / edges_per_block), 1)
         leaders = materialize(_leaders(edges, blocks, seed=len(passes)))
         if blocks == 1:
             break
         passes.append(leaders)
         half_renamed = _follow(edges, "a", "b", leaders).distinct()
-        edges = _follow(half_renamed, "b", "a", leaders)
+        edges = _simple_graph(_follow(half_renamed, "b", "a", leaders))
     for earlier in reversed(passes):
         leaders = materialize(_follow(earlier, "leader", "node", leaders))
     return leaders.selectExpr("node", "leader AS component")

@@ -19,6 +19,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored.count() <= _broadcast_limit(stored)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table of short rows, for a join on keys that are never hot."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows that match no row of the stored table `keys`; some may stay.
 
@@ -46,7 +51,8 @@ def salted_lookup(
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("_salt", salt)
-    copies = salted.select(key, "_salt").distinct().join(table, key)
+    salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    copies = salts.join(table, key).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
