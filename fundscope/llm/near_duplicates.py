@@ -3,11 +3,11 @@
 Documents with the same shingles are one node from the start. Nodes that share a table key share a
 bucket, and every link inside a bucket is found without listing the bucket's pairs:
 
-1. Each node is checked against one pivot. That joins a group of copies, however large, with one
-   check per member.
-2. A bucket that now lies in one component is settled. In the others, only nodes of different
-   components meet, in tiles of bounded size. Exact bounds on their overlap rule out nearly all of
-   them, and the rest are checked.
+1. Each node is checked against one pivot, the most central node with which it shares a key. That
+   joins a group of copies, however large, with about one check per member.
+2. The tables are formed, from just the halves that several components still share. In their buckets
+   only nodes of different components meet, in tiles of bounded size. Exact bounds on their overlap
+   rule out nearly all of them, and the rest are checked.
 
 A check compares the full sets. No bucket is capped or sampled.
 """
@@ -15,17 +15,19 @@ A check compares the full sets. No bucket is capped or sampled.
 from fractions import Fraction
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.frames import unwrapped, wrapped
-from fundscope.llm.shingles import PARITY_WORDS, Banding, shingle_array, shingle_sketch
+from fundscope.llm.shingles import Banding, shingle_array, shingle_sketch
+from fundscope.llm.tiles import possible_pairs, reaches
 from fundscope.operators.components import connected_components
-from fundscope.operators.joins import fits_broadcast, lookup, prefilter, salted_lookup
+from fundscope.operators.joins import broadcast_if_small, lookup, prefilter, salted_lookup
 from fundscope.operators.ranking import top_per_group
 from fundscope.storage import materialize
 
-TILE = 512
+TILE = 2048
+_CROWD = 64
 
 
 def _row_key() -> Column:
@@ -37,11 +39,6 @@ def _one_per(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return top_per_group(rows, [key], order, 1).drop("list_no")
 
 
-def _reaches(shared: Column, sizes: Column, similarity: Fraction) -> Column:
-    """Whether two sets are similar enough, given their overlap and the sum of their sizes."""
-    return shared * similarity.denominator >= (sizes - shared) * similarity.numerator
-
-
 def _nodes(sketches: DataFrame) -> DataFrame:
     """One numbered row per distinct set: the sketch of its document with the smallest id."""
     order = (F.asc_nulls_last("row_key.doc_id"), "row_key.text_hash")
@@ -49,29 +46,31 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Rows of (bucket, node, rank) for the table keys that several nodes have.
+def _contested(halves: DataFrame) -> DataFrame:
+    """The rows (half, place, node, label) that can be part of a key that joins two components.
 
-    A half that no other node has cannot be part of such a key, so most nodes never form any. The
-    node with the most shared halves is nearest the middle of its group, and has the lowest rank.
+    Both halves of such a key are held by several components, so most nodes drop out here. A node's
+    `company` sums the holders of its halves, and is greatest in the middle of a group.
     """
-    halves = nodes.select("node", F.explode("halves").alias("half"))
-    holders = halves.groupBy("half").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
-    unshared = holders.where("nodes = 1").groupBy("node").agg(F.collect_list("half").alias("own"))
-    keys = materialize(
-        nodes.join(unshared, "node", "left")
-        .selectExpr("node", "coalesce(array_except(halves, own), halves) AS shared")
-        .selectExpr("node", "shared", "posexplode(shared) AS (place, one)")
-        .withColumn("other", F.expr("explode(slice(shared, place + 2, size(shared)))"))
-        .selectExpr("xxhash64(one, other) AS bucket", "node", "-size(shared) AS rank")
+    several = (F.min("label") != F.max("label")).alias("several")
+    counted = halves.groupBy("half").agg(F.count("*").alias("holders"), several)
+    shared = materialize(counted.where("several").drop("several"))
+    own = Window.partitionBy("node")
+    rows = lookup(halves["half", "place", "node", "label"], shared, "half", "node").withColumns(
+        {"company": F.sum("holders").over(own), "last_place": F.max("place").over(own)}
     )
-    buckets = materialize(keys.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return materialize(lookup(keys, buckets, "bucket", "node"))
+    return materialize(rows.where("company > holders"))
+
+
+def _of_holders(rows: DataFrame, halves: DataFrame) -> DataFrame:
+    """Those of `rows`, one per node, whose node holds any of the `halves`."""
+    holders = materialize(halves.where("place = last_place").select("node"))
+    return rows.join(broadcast_if_small(holders), "node")
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Rows of (node, shingles) for the nodes in any bucket."""
-    wanted = materialize(nodes.join(members.select("node").distinct(), "node")["row_key", "node"])
+def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Rows of (node, shingles)."""
+    wanted = materialize(nodes["row_key", "node"])
     texts = prefilter(docs.select(_row_key().alias("row_key"), "text"), wanted.select("row_key"))
     named = _one_per(texts, "row_key", "row_key").join(wanted, "row_key")
     return materialize(named.select("node", shingle_array("text", width).alias("shingles")))
@@ -79,111 +78,110 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, width: int
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    joined = materialize(pairs)
+    joined = pairs
     for end, other in ("ab", "ba"):
         joined = salted_lookup(joined, sets.toDF(end, f"set_{end}"), end, other)
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     sizes = F.size("set_a").cast("bigint") + F.size("set_b")
-    return materialize(joined.where(_reaches(shared, sizes, similarity)).select("a", "b"))
+    return materialize(joined.where(reaches(shared, sizes, similarity)).select("a", "b"))
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Pair each node with the one of another component that leads most of its buckets."""
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("rank", "node", "label")).alias("pivot"))
-    led = lookup(members, materialize(leaders), "bucket", "node").where("label != pivot.label")
-    votes = led.groupBy(F.col("pivot.node").alias("a"), F.col("node").alias("b")).count()
-    return _one_per(votes, "b", F.desc("count"), "a").select("a", "b")
+def _pivot_pairs(halves: DataFrame, attempt: int) -> DataFrame:
+    """Pair each node with the foreign one that leads most of its halves, and at least two.
 
-
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of (bucket, node, label), where the label names the node's component so far."""
-    joined = lookup(members, connected_components(links), "node", "bucket", "left")
-    return joined.select("bucket", "node", F.coalesce("component", "node").alias("label"))
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the bucket's size and main label."""
-    per_label = members.groupBy("bucket", "label").count()
-    buckets = per_label.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        F.max_by("label", "count").alias("main_label"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    mixed = materialize(buckets.where("outsiders > 0"))
-    return materialize(lookup(members["bucket", "node", "label"], mixed, "bucket", "node"))
+    A half is led by its holder with the most company; later attempts mix chance into that.
+    """
+    luck = 64 + F.pmod(F.xxhash64(F.lit(attempt), "node"), F.lit(64 if attempt else 1))
+    claim = F.struct((F.col("company") * luck).alias("strength"), "node", "label")
+    leaders = materialize(halves.groupBy("half").agg(F.max(claim).alias("pivot")))
+    led = lookup(halves, leaders, "half", "node").where("label != pivot.label")
+    ballots = led.selectExpr("pivot.node AS a", "node AS b").repartition("b")
+    votes = ballots.groupBy("a", "b").count()
+    return materialize(_one_per(votes.where("count > 1"), "b", F.desc("count"), "a")["a", "b"])
 
 
 def _link_to_pivots(
-    members: DataFrame, sets: DataFrame, similarity: Fraction, tile: int
+    halves: DataFrame, sets: DataFrame, similarity: Fraction
 ) -> tuple[DataFrame, DataFrame]:
-    """Links to pivots, and the members of the buckets that they leave unsettled.
+    """Links to pivots, and the halves that stay contested.
 
-    Crowded buckets get new, random pivots for as long as that halves the comparisons still due.
+    Crowded halves get new pivots for as long as that halves the number of components in them.
     """
-    links, due_before = None, float("inf")
-    seeking = members.withColumn("label", F.col("node"))
+    crowded = F.col("holders") > _CROWD
+    links, seeking = None, halves
+    apart = halves.where(crowded).count()
     for attempt in count():
-        found = _verified(_pivot_pairs(seeking), sets, similarity)
+        found = _verified(_pivot_pairs(seeking, attempt), sets, similarity)
         links = found if links is None else links.union(found)
-        members = _unsettled(_labelled(members, links))
-        crowded = members.where(F.col("outsiders") > tile)
-        due = crowded.agg(F.sum("outsiders")).first()[0]
-        if not due or 2 * due > due_before:
-            return links, members
-        seeking, due_before = crowded.withColumn("rank", F.xxhash64(F.lit(attempt), "node")), due
+        labelled = lookup(halves, connected_components(links), "node", "half", "left")
+        halves = _contested(labelled.withColumn("label", F.coalesce("component", "node")))
+        seeking = halves.where(crowded)
+        apart_before, apart = apart, seeking.where("label = node").count()
+        if apart <= _CROWD or 2 * apart > apart_before:
+            return links, halves
 
 
-def _hopeful_nodes(
-    members: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: Fraction
-) -> DataFrame:
-    """The sketches of the members that can still be linked, each with a bound on its overlap.
+def _hopeful(nodes: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The sketches of the nodes that can still be linked, each with a bound on its overlap.
 
-    `shareable` counts a node's shingles that any other member has. This clears out the crowds that
+    `shareable` counts a node's shingles that any of the others has. This clears out the crowds that
     only have a template in common, in time that is linear in their size.
     """
-    shingles = sets.join(members, "node", "left_semi").select("node", F.explode("shingles"))
+    shingles = sets.select("node", F.explode("shingles"))
     holders = shingles.groupBy("col").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
     own = holders.where("nodes = 1").groupBy("node").agg(F.count("*").alias("own"))
-    bounded = nodes.join(members, "node", "left_semi").join(own, "node", "left").selectExpr(
+    bounded = nodes.join(own, "node", "left").selectExpr(
         "node", "n_shingles", "n_shingles - nvl(own, 0) AS shareable", "halves", "parity"
     )
-    at_best = _reaches(F.col("shareable"), F.expr("n_shingles + shareable"), similarity)
+    at_best = reaches(F.col("shareable"), F.expr("n_shingles + shareable"), similarity)
     return materialize(bounded.where(at_best))
 
 
-def _remaining_pairs(
-    members: DataFrame, hopeful: DataFrame, similarity: Fraction, tile: int
-) -> DataFrame:
-    """The pairs in a bucket, of different components, that no exact bound rules out; each once."""
-    members = _unsettled(members.join(hopeful, "node", "left_semi")).join(hopeful, "node")
-    rows, columns = (F.ceil(F.col(extent) / tile) for extent in ("outsiders", "size"))
-
-    def dealt(side: DataFrame, name: str, own: Column, across: Column) -> DataFrame:
-        other = "b" if name == "a" else "a"
-        return side.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), own).alias(f"{name}_part"),
-            F.explode(F.sequence(F.lit(0), across - 1)).alias(f"{other}_part"),
-            F.struct("label", "main_label", *hopeful.columns).alias(name),
-        )
-
-    outsiders = dealt(members.where("label != main_label"), "a", rows, columns)
-    met = outsiders.join(dealt(members, "b", columns, rows), ["bucket", "a_part", "b_part"])
-    sizes = F.expr("a.n_shingles + b.n_shingles")
-    flipped = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(PARITY_WORDS))
-    most_shared = F.least("a.shareable", "b.shareable", F.shiftright(sizes - F.expr(flipped), 1))
-    in_common = F.array_intersect("a.halves", "b.halves")
+def _tables(halves: DataFrame) -> DataFrame:
+    """Rows of (bucket, table, node, label) per pair of halves; `table` is the later's place."""
     return (
-        met.where("a.label != b.label AND (b.label = b.main_label OR a.node < b.node)")
-        .where(_reaches(most_shared, sizes, similarity))
-        .where(F.col("bucket") == F.xxhash64(F.get(in_common, 0), F.get(in_common, 1)))
-        .selectExpr("a.node AS a", "b.node AS b")
+        halves.groupBy("node", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "half"))).alias("shared"))
+        .selectExpr("*", "posexplode(shared) AS (place, one)")
+        .withColumn("other", F.expr("explode(slice(shared, place + 2, size(shared)))"))
+        .selectExpr("xxhash64(one.half, other.half)", "other.place", "node", "label")
+        .toDF("bucket", "table", "node", "label")
+    )
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the bucket's size and main label."""
+    per_label = members.groupBy("bucket", "label").count()
+    buckets = per_label.groupBy("bucket").agg(
+        F.sum("count").alias("size"),
+        F.max_by("label", "count").alias("main_label"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
+    return lookup(members, materialize(buckets.where("outsiders > 0")), "bucket", "node")
+
+
+def _links(
+    docs: DataFrame, nodes: DataFrame, width: int, similarity: Fraction, tile: int
+) -> DataFrame:
+    """Verified links (a, b), enough to connect any two similar nodes that share a table key."""
+    apart = nodes.selectExpr("node", "node AS label", "posexplode(halves) AS (place, half)")
+    halves = _contested(apart)
+    if halves.isEmpty():
+        return halves.selectExpr("node AS a", "node AS b")
+    sets = _full_sets(docs, _of_holders(nodes, halves), width)
+    links, halves = _link_to_pivots(halves, sets, similarity)
+    if halves.isEmpty():
+        return links
+
+    hopeful = _hopeful(_of_holders(nodes, halves), _of_holders(sets, halves), similarity)
+    members = _unsettled(materialize(_tables(halves.join(hopeful, "node", "left_semi"))))
+    pairs = materialize(possible_pairs(members.join(hopeful, "node"), similarity, tile))
+    return links.union(_verified(pairs, sets, similarity))
 
 
 def _group_ids(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of (set_key, group_id) for the sets that are linked or that several documents have."""
-    components = connected_components(links)
+    components = broadcast_if_small(connected_components(links))
     linked = materialize(nodes["node", "set_key", "row_key"].join(components, "node"))
     smallest = linked.groupBy("component").agg(F.min("row_key.doc_id").alias("group_id"))
     by_link = lookup(linked, materialize(smallest), "component", "node")["set_key", "group_id"]
@@ -202,13 +200,7 @@ def _grouped_rows(
     sketch = shingle_sketch("text", shingle_words, banding).alias("sketch")
     sketches = materialize(docs.select(_row_key().alias("row_key"), sketch)["row_key", "sketch.*"])
     nodes = _nodes(sketches)
-    members = _bucket_members(nodes)
-    sets = _full_sets(docs, nodes, members, shingle_words)
-    links, unsettled = _link_to_pivots(members, sets, similarity, tile)
-    hopeful = _hopeful_nodes(unsettled, nodes, sets, similarity)
-    if not hopeful.isEmpty():
-        pairs = _remaining_pairs(unsettled, hopeful, similarity, tile)
-        links = links.union(_verified(pairs, sets, similarity))
+    links = _links(docs, nodes, shingle_words, similarity, tile)
     grouped = lookup(sketches, _group_ids(sketches, nodes, links), "set_key", "row_key", "left")
     return grouped.selectExpr(
         "row_key", "row_key.doc_id", "n_shingles", "nvl(group_id, row_key.doc_id) AS component_id"
@@ -240,5 +232,5 @@ def drop_near_duplicates(
     """The input rows that `near_duplicates` keeps, with all their columns unchanged."""
     grouped = _grouped_rows(docs, shingle_words, threshold, banding, TILE)
     dropped = materialize(grouped.where("NOT kept").select("row_key").distinct())
-    hinted = F.broadcast(dropped) if fits_broadcast(dropped) else dropped
+    hinted = broadcast_if_small(dropped)
     return unwrapped(wrapped(docs, row_key=_row_key()).join(hinted, "row_key", "left_anti"))
