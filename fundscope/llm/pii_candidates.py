@@ -33,8 +33,7 @@ _AT = r"(?: ?@ ?| ?[\[({](?:at|AT)[\])}] ?| at | AT )"
 _SPELLED_DOT = r"(?: ?[\[({](?:dot|DOT)[\])}] ?| dot | DOT )"
 _DOMAIN = re.compile(rf"{_AT}[\w-]{{1,63}}(?:(?:\.|{_SPELLED_DOT})[\w-]{{1,63}}){{1,5}}")
 _MAILBOX = re.compile(rf"(?<![\w.%+-])[\w.%+-]+(?:{_SPELLED_DOT}[\w%+-]+)?\Z")
-_DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
-_JOINT = re.compile(r"\)? ?[./-]? ?")
+_DIGIT_GROUP = re.compile(r"[+(]?(?P<digits>[0-9]++)(?=(?P<joint>\)? ?[./-]? ?)[+(]?[0-9]|)")
 _WHOLE_SHAPES = {
     "ip": re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}\b"),
     "iban": re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"),
@@ -115,13 +114,22 @@ def _addresses(text: str) -> Iterator[Candidate]:
 
 
 def _numbers(text: str) -> Iterator[Candidate]:
-    """Every run of adjoining digit groups that has the size of some personal number."""
+    """Every run of adjoining digit groups that has the size of some personal number.
+
+    At least one of its ends must stand out, which none does in the midst of a table of figures.
+    """
     groups: list[re.Match] = []
+    joints: list[str | None] = [None]
     for last in _DIGIT_GROUP.finditer(text):
-        adjoins = groups and _JOINT.fullmatch(text, groups[-1].end(), last.start())
-        groups = [*groups[1 - _MOST_GROUPS :], last] if adjoins else [last]
+        if joints[-1] is None:
+            groups, joints = [], [None]
+        groups = [*groups[1 - _MOST_GROUPS :], last]
+        joints = [*joints[-_MOST_GROUPS:], last["joint"]]
         for skipped, first in enumerate(groups):
-            lengths = [len(group[1]) for group in groups[skipped:]]
+            before, *within, after = joints[skipped:]
+            if before in within and after in within:
+                continue
+            lengths = [len(group["digits"]) for group in groups[skipped:]]
             span = first.start(), last.end()
             if len(lengths) == 4 and max(lengths) <= 3 and text.count(".", *span) == 3:
                 yield Candidate("ip", *span)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fundscope.llm import boosting, queries
 from fundscope.llm.personal_data import find_personal_data, findings_in, fit_personal_data_model
-from fundscope.llm.pii_candidates import CERTAIN_KINDS, certain_spans
+from fundscope.llm.pii_candidates import CERTAIN_KINDS, candidates, certain_spans
 from fundscope.llm.pii_examples import made_up_examples
 from fundscope.llm.spans import redacted
 from tests.llm.corpora import corpus
@@ -112,6 +112,12 @@ def test_long_runs_take_linear_time(model):
     assert [one.kind for one in findings_in([text], model)[0]] == ["ip"]
 
 
+def test_a_table_of_figures_has_candidates_only_at_its_ends_and_where_its_pattern_breaks():
+    text = f"{'12 ' * 20_000}415-555-0134{' 12' * 20_000}"
+    proposed = candidates(text)
+    assert len(proposed) < 60 and ("phone", 60_000, 60_012) in proposed
+
+
 def test_trees_learn_an_interaction_and_scaling_recovers_the_odds():
     chance = np.random.default_rng(0)
     rows = chance.integers(0, 100, (4000, 3))
