@@ -140,18 +140,18 @@ def language_references(
 
     texts = docs.select(whole_text().alias("text"), _lang().alias("lang"))
     tallies = texts.mapInArrow(tally, from_arrow_schema(_TALLY))
-    summed = tallies.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
-    longest = max(common_words, _SHARE_PARTS + 1)
-    lists = materialize(top_per_group(summed, ["lang", "kind"], [F.desc("n"), "item"], longest))
-    sizes = lists.where((F.col("kind") == _TOTAL) & (F.col("n") >= max(min_words, 1)))
+    summed = materialize(tallies.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
+    sizes = summed.where((F.col("kind") == _TOTAL) & (F.col("n") >= max(min_words, 1)))
     largest = sizes.orderBy(F.desc("n"), "lang").limit(max_languages).select("lang")
-    entries = lists.join(F.broadcast(largest), "lang")["lang", "kind", "list_no", "item", "n"]
+    wanted, is_word = summed.join(F.broadcast(largest), "lang"), F.col("kind") == _WORD
+    commonest = top_per_group(wanted.where(is_word), ["lang"], [F.desc("n"), "item"], common_words)
+    entries = wanted.where(~is_word).union(commonest.drop("list_no"))
 
     references = []
     for lang, own in groupby(sorted(entries.collect()), key=lambda entry: entry.lang):
         kinds = groupby(own, key=lambda entry: entry.kind)
         total, per_word, *per_class = ({one.item: one.n for one in kind} for _, kind in kinds)
-        words, counts = zip(*list(per_word.items())[:common_words])
+        words, counts = zip(*per_word.items())
         class_counts = tuple(map(_median, per_class))
         references.append(Reference(lang, class_counts, words, (*counts, total[""] - sum(counts))))
     return references
