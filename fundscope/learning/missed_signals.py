@@ -24,7 +24,7 @@ from fundscope.storage import materialize
 
 # The L2 penalty against the summed loss, so that it matters less the more records there are.
 _PENALTY = 0.5
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 
 
 def _has_keyword(category: str) -> Column:
