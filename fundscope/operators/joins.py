@@ -24,21 +24,30 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows that may match the stored table `keys`, and those that do not.
+
+    Too many keys are sent as a bitmap of their hashes, whose size is bounded likewise. Some rows
+    without a match are then among the first.
+    """
+    sent, matches = keys, keys.columns
+    if not fits_broadcast(keys):
+        hashed = f"xxhash64({', '.join(keys.columns)})"
+        word = F.expr(f"pmod({hashed} >> 6, {max(_broadcast_limit(keys), 1)})")
+        bit = F.expr(f"1L << int({hashed} & 63)")
+        sent = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    sent = F.broadcast(sent)
+    return rows.join(sent, matches, "left_semi"), rows.join(sent, matches, "left_anti")
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows that match no row of the stored table `keys`; some may stay.
 
-    Too many keys are sent as a bitmap of their hashes, whose size is bounded likewise. This only
-    saves work for a later step, which must not depend on it. A shuffled join would cost more than
-    it saves, and would gather a hot key's rows before that step has thinned them out.
+    This only saves work for a later step, which must not depend on it. A shuffled join would cost
+    more than it saves, and would gather a hot key's rows before that step has thinned them out.
     """
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({hashed} >> 6, {max(_broadcast_limit(keys), 1)})")
-    bit = F.expr(f"1L << int({hashed} & 63)")
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return split_by_keys(rows, keys)[0]
 
 
 def salted_lookup(
