@@ -6,21 +6,21 @@ median share, so the junk in the corpus does not draw it near. Shouting, symbol
 keyword lists all lie far from the reference, without a rule for each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundscope.llm import batches
 from fundscope.llm.batches import whole_text
-from fundscope.llm.frames import with_fields
-from fundscope.llm.text_profile import TextProfiles, class_table
+from fundscope.llm.frames import unwrapped, wrapped
+from fundscope.llm.text_profile import TextProfiles, class_table, in_any_script
+from fundscope.operators.joins import lookup
 from fundscope.operators.ranking import top_per_group
 from fundscope.storage import materialize
 
@@ -43,6 +43,7 @@ class QualityRules:
 
     A histogram with fewer entries than its guard is too thin to judge by. Above the guard, a limit
     is widened by `noise_allowance` times the divergence that a sample of that size has by chance.
+    A text that does not fit its own language may pass as one of the `rival_languages` largest.
     """
 
     min_words: int = 50
@@ -52,6 +53,7 @@ class QualityRules:
     class_guard: int = 200
     word_guard: int = 50
     noise_allowance: float = 2.0
+    rival_languages: int = 256
 
     def fails_base(self, n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
         """Whether a text is too short, or mostly repeats itself."""
@@ -64,9 +66,10 @@ class Reference:
     """The histograms of one language; the last of `word_counts` is for all other words."""
 
     lang: str
-    class_counts: tuple[int, ...]
-    common_words: tuple[str, ...]
-    word_counts: tuple[int, ...]
+    n_words: int
+    class_counts: list[int]
+    common_words: list[str]
+    word_counts: list[int]
 
 
 def _lang() -> Column:
@@ -108,9 +111,30 @@ def _merged(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
     return grouped.aggregate([("n", "sum")]).rename_columns(_TALLY.names).to_batches()
 
 
-def _median(documents_by_share: dict[str, int]) -> int:
-    shares, weights = list(map(int, documents_by_share)), list(documents_by_share.values())
-    return int(np.quantile(shares, 0.5, weights=weights, method="inverted_cdf"))
+def _median_shares(summed: DataFrame) -> DataFrame:
+    """Rows of (lang, kind, n): the median share of each character class."""
+    own = Window.partitionBy("lang", "kind")
+    shares = summed.where("kind >= 0").withColumn("share", F.col("item").try_cast("bigint"))
+    past_half = 2 * F.sum("n").over(own.orderBy("share")) >= F.sum("n").over(own)
+    upper = shares.withColumn("past_half", past_half).where("past_half")
+    return upper.groupBy("lang", "kind").agg(F.min("share").alias("n"))
+
+
+def _as_references(entries: DataFrame) -> DataFrame:
+    """One row with the fields of `Reference` from the few entries of each language."""
+    gathered = entries.groupBy("lang").agg(
+        F.max(F.when(F.col("kind") == _TOTAL, F.col("n"))).alias("n_words"),
+        F.collect_list(F.when(F.col("kind") >= 0, F.struct("kind", "n"))).alias("classes"),
+        F.collect_list(F.when(F.col("kind") == _WORD, F.struct("item", "n"))).alias("words"),
+    )
+    other_words = F.aggregate("words.n", F.col("n_words"), lambda left, n: left - n)
+    return gathered.select(
+        "lang",
+        "n_words",
+        F.sort_array("classes")["n"].alias("class_counts"),
+        F.sort_array("words")["item"].alias("common_words"),
+        F.array_append(F.sort_array("words")["n"], other_words).alias("word_counts"),
+    )
 
 
 def language_references(
@@ -118,12 +142,10 @@ def language_references(
     rules: QualityRules = QualityRules(),
     common_words: int = 24,
     min_words: int = 5_000,
-    max_languages: int = 256,
-) -> list[Reference]:
-    """A reference for each value of `lang`, from exact counts over all its documents.
+) -> DataFrame:
+    """A stored table with a `Reference` for each `lang`, from exact counts over all its documents.
 
-    Null counts as the language ''. Only languages with `min_words` words get one, and of those the
-    `max_languages` largest; the documents of any other are held against the nearest reference.
+    Null counts as the language ''. Fewer than `min_words` words are too thin for a reference.
     """
     classes = docs.sparkSession.sparkContext.broadcast(class_table())
 
@@ -141,20 +163,20 @@ def language_references(
     texts = docs.select(whole_text().alias("text"), _lang().alias("lang"))
     tallies = texts.mapInArrow(tally, from_arrow_schema(_TALLY))
     summed = materialize(tallies.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
-    sizes = summed.where((F.col("kind") == _TOTAL) & (F.col("n") >= max(min_words, 1)))
-    largest = sizes.orderBy(F.desc("n"), "lang").limit(max_languages).select("lang")
-    wanted, is_word = summed.join(F.broadcast(largest), "lang"), F.col("kind") == _WORD
-    commonest = top_per_group(wanted.where(is_word), ["lang"], [F.desc("n"), "item"], common_words)
-    entries = wanted.where(~is_word).union(commonest.drop("list_no"))
-
-    references = []
-    for lang, own in groupby(sorted(entries.collect()), key=lambda entry: entry.lang):
-        kinds = groupby(own, key=lambda entry: entry.kind)
-        total, per_word, *per_class = ({one.item: one.n for one in kind} for _, kind in kinds)
-        words, counts = zip(*per_word.items())
-        class_counts = tuple(map(_median, per_class))
-        references.append(Reference(lang, class_counts, words, (*counts, total[""] - sum(counts))))
-    return references
+    words, totals = (summed.where(F.col("kind") == kind) for kind in (_WORD, _TOTAL))
+    commonest = top_per_group(words, ["lang"], [F.desc("n"), "item"], common_words).drop("list_no")
+    entries = totals.union(commonest).unionByName(_median_shares(summed), allowMissingColumns=True)
+    return materialize(_as_references(entries).where(F.col("n_words") >= max(min_words, 1)))
+
+
+def _held_against(
+    counts: np.ndarray, wanted: np.ndarray, limit: float, guard: int, rules: QualityRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distance of each row of counts, and the share of its limit that this takes."""
+    distance, size = jensen_shannon(counts, wanted), counts.sum(axis=1)
+    by_chance = (len(wanted) - 1) / (8 * np.log(2) * np.maximum(size, 1))
+    share = distance / np.sqrt(limit**2 + rules.noise_allowance * by_chance)
+    return distance, np.where(size >= max(guard, 1), share, 0)
 
 
 def _compare(
@@ -169,40 +191,57 @@ def _compare(
     cells += listed.fill_null(bins - 1).to_numpy()[words]
     word_counts = np.bincount(cells, minlength=len(texts) * bins).reshape(-1, bins)
 
-    def held_against(counts: np.ndarray, wanted: tuple[int, ...], limit: float, guard: int):
-        distance, size = jensen_shannon(counts, np.array(wanted)), counts.sum(axis=1)
-        by_chance = (len(wanted) - 1) / (8 * np.log(2) * np.maximum(size, 1))
-        share = distance / np.sqrt(limit**2 + rules.noise_allowance * by_chance)
-        return distance, np.where(size >= max(guard, 1), share, 0)
-
-    class_counts = profiles.class_counts[texts]
-    class_distance, class_share = held_against(
-        class_counts, reference.class_counts, rules.max_class_distance, rules.class_guard
+    by_class = profiles.class_counts[texts], np.array(reference.class_counts)
+    class_distance, class_share = _held_against(
+        *by_class, rules.max_class_distance, rules.class_guard, rules
     )
-    word_distance, word_share = held_against(
-        word_counts, reference.word_counts, rules.max_word_distance, rules.word_guard
+    by_word = word_counts, np.array(reference.word_counts)
+    word_distance, word_share = _held_against(
+        *by_word, rules.max_word_distance, rules.word_guard, rules
     )
     return np.column_stack([class_distance, word_distance, np.maximum(class_share, word_share)])
 
 
+def _compare_as_foreign(
+    profiles: TextProfiles, texts: np.ndarray, reference: Reference, rules: QualityRules
+) -> np.ndarray:
+    """`_compare` for texts in another language, whose words and kinds of letters say nothing."""
+    by_class = map(in_any_script, (profiles.class_counts[texts], np.array(reference.class_counts)))
+    distance, share = _held_against(*by_class, rules.max_class_distance, rules.class_guard, rules)
+    return np.column_stack([distance, np.full(len(texts), np.nan), share])
+
+
+def _distinct_references(joined: pa.StructArray) -> list[Reference]:
+    given = joined.drop_null()
+    numbers = pc.dictionary_encode(given.field("lang")).indices.to_numpy()
+    firsts = np.unique(numbers, return_index=True)[1]
+    return [Reference(**fields) for fields in given.take(firsts).to_pylist()]
+
+
 def _verdicts(
-    profiles: TextProfiles, langs: pa.Array, references: list[Reference], rules: QualityRules
+    profiles: TextProfiles,
+    langs: pa.Array,
+    rivals: list[Reference],
+    others: list[Reference],
+    rules: QualityRules,
 ) -> pa.StructArray:
+    references = rivals + others
     names = pa.array([reference.lang for reference in references], pa.string())
     declared = pc.index_in(langs, names).fill_null(-1).to_numpy()
     chosen, best = np.full(len(langs), -1), np.tile([np.nan, np.nan, np.inf], (len(langs), 1))
 
-    def try_reference(number: int, texts: np.ndarray) -> None:
+    def try_reference(number: int, texts: np.ndarray, compare: Callable) -> None:
         if len(texts):
-            compared = _compare(profiles, texts, references[number], rules)
+            compared = compare(profiles, texts, references[number], rules)
             closer = compared[:, 2] < best[texts, 2]
             best[texts[closer]], chosen[texts[closer]] = compared[closer], number
 
     for number in np.unique(declared[declared >= 0]):
-        try_reference(number, np.flatnonzero(declared == number))
-    doubtful = np.flatnonzero(best[:, 2] > 1)
-    for number in range(len(references)):
-        try_reference(number, doubtful)
+        try_reference(number, np.flatnonzero(declared == number), _compare)
+    for compare, eligible in ((_compare, True), (_compare_as_foreign, declared < 0)):
+        doubtful = np.flatnonzero(eligible & (best[:, 2] > 1))
+        for number in range(len(rivals)):
+            try_reference(number, doubtful, compare)
 
     n_repeat_words = profiles.repeated_words()
     base_failed = rules.fails_base(profiles.n_words, n_repeat_words)
@@ -220,18 +259,26 @@ def _verdicts(
     )
 
 
-def _verdict(docs: DataFrame, references: list[Reference] | None, rules: QualityRules) -> Column:
+def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
+    """Rows of (row, verdict). Every task gets the rivals; any other reference joins its rows."""
     known = language_references(docs, rules) if references is None else references
+    largest = known.orderBy(F.desc("n_words"), "lang").limit(rules.rival_languages)
+    rivals = [Reference(**row.asDict()) for row in largest.collect()]
+    others = known.where(~F.col("lang").isin([rival.lang for rival in rivals]))
     classes = docs.sparkSession.sparkContext.broadcast(class_table())
 
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return _verdicts(TextProfiles(texts, classes.value), langs, known, rules)
+    def judge(texts: pa.Array, langs: pa.Array, own: pa.Array) -> pa.Array:
+        profiles = TextProfiles(texts, classes.value)
+        return _verdicts(profiles, langs, rivals, _distinct_references(own), rules)
 
-    return batches.sliced_udf(judge, _VERDICT)(whole_text(), _lang())
+    rows = wrapped(docs, doc_id=F.col("doc_id"), lang=_lang())
+    rows = lookup(rows, others.select("lang", F.struct("*").alias("own")), "lang", "doc_id", "left")
+    verdict = batches.sliced_udf(judge, _VERDICT)(whole_text("row.text"), "lang", "own")
+    return rows.select("row", verdict.alias("verdict"))
 
 
 def judge_quality(
-    docs: DataFrame, references: list[Reference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Add each document's counts, its distances and whether it is `kept`.
 
@@ -240,14 +287,18 @@ def judge_quality(
     reference_lang. That is the document's own language if it fits there, and else the nearest, so a
     wrong or null `lang` costs no good document. References come from `docs` unless given.
 
+    A document that fits none, and whose language is too small for a reference, is judged by its
+    character classes alone, with all scripts alike; its word_distance is null.
+
     A null or empty text has zeros and null distances, and fails. Repeated rows get equal verdicts.
     With no reference at all, the distances are null and the counts decide.
     """
-    return with_fields(docs, _verdict(docs, references, rules))
+    rows = _judged(docs, references, rules).select("row", "verdict.*")
+    return unwrapped(rows, *rows.columns[1:])
 
 
 def drop_low_quality(
-    docs: DataFrame, references: list[Reference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The input rows that `judge_quality` keeps, with all their columns unchanged."""
-    return docs.where(_verdict(docs, references, rules)["kept"])
+    return unwrapped(_judged(docs, references, rules).where("verdict.kept"))

@@ -28,6 +28,9 @@ _CATEGORY_CLASSES = {
     "other": ("S", "Z", "C"),
 }
 CHARACTER_CLASSES = (*_LISTED_CLASSES, *_CATEGORY_CLASSES)
+_IS_PLAIN_LETTER = np.isin(
+    CHARACTER_CLASSES, ("vowel", "consonant", "other_lower_case", "caseless_letter")
+)
 
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]«»“”„‘’¿¡"
 
@@ -48,6 +51,12 @@ def class_table() -> np.ndarray:
     return table
 
 
+def in_any_script(class_counts: np.ndarray) -> np.ndarray:
+    """Counts by class with all letters but capitals in one bin, which most languages share."""
+    letters = class_counts[..., _IS_PLAIN_LETTER].sum(axis=-1, keepdims=True)
+    return np.concatenate([letters, class_counts[..., ~_IS_PLAIN_LETTER]], axis=-1)
+
+
 def _numbered_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For each part that holds a word, its text and its number; and the distinct parts."""
     flat = parts.flatten()

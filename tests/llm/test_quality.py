@@ -32,7 +32,7 @@ def test_known_distances():
 
 
 def test_a_reference_counts_every_word_of_a_language_that_is_large_enough(references):
-    german, english = references
+    german, english = references.orderBy("lang").collect()
     assert (german.lang, english.lang) == ("de", "en") and sum(english.word_counts) == 60 * 200
     counted = dict(zip(english.common_words, english.word_counts))
     assert counted["the"] == sum(words(seed, 200).count("the") for seed in range(60))
@@ -66,3 +66,24 @@ def test_the_sample_is_judged_as_its_labels_say(spark, sample_dir):
     by_distance = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
     kept = dict(by_distance.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
+
+
+def test_a_language_too_small_for_a_reference_keeps_its_prose_but_not_its_junk(spark):
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопщрстувшжыз")
+    small = [prose(seed, 300, "de") for seed in range(5)] + [prose(5, 300).translate(cyrillic)]
+    small += [small[0].upper(), "$$$ ".join(words(6, 300, "de"))]
+    rows = [{"text": text, "lang": "small"} for text in small] + PROSE[::2]
+    kept = quality.drop_low_quality(corpus(spark, rows))
+    assert values_of(kept, "doc_id") == [(row,) for row in range(len(rows)) if row not in (6, 7)]
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_every_language_is_judged_by_its_own_reference(spark, references, request, shuffled):
+    keywords = " ".join(word for word in words(999, 600, "de") if len(word) > 6)
+    docs = corpus(spark, [*PROSE, {"text": keywords, "lang": "de"}])
+    expected = values_of(quality.judge_quality(docs, references))
+    if shuffled:
+        request.getfixturevalue("nothing_broadcast")
+    verdicts = quality.judge_quality(docs, references, quality.QualityRules(rival_languages=0))
+    assert values_of(verdicts)[:-1] == expected[:-1]
+    assert values_of(verdicts.where("NOT kept"), "doc_id", "reference_lang") == [(len(PROSE), "de")]
