@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.operators.joins import lookup, split_by_keys
+from fundscope.storage import materialize
+
 
 def wrapped(docs: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns folded into `row`, so that none can clash with a working column."""
@@ -16,7 +19,18 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
-def with_fields(docs: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column, replacing any of the same name."""
-    rows = wrapped(docs, result=result).select("row", "result.*")
-    return unwrapped(rows, *rows.columns[1:])
+def told_apart(rows: DataFrame, key: str) -> DataFrame:
+    """Give each of the rows that share a value of the 64-bit hash `key` a value of its own.
+
+    Nothing but their place tells equal rows apart, so these are numbered and stored, and a retried
+    task sees the same values. All other rows stay as they are, and where they are.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_sharers"))
+    shared = materialize(counts.where("_sharers > 1"))
+    if shared.isEmpty():
+        return rows
+    suspects, others = split_by_keys(rows, shared.select(key))
+    numbered = materialize(suspects.withColumn("_place", F.monotonically_increasing_id()))
+    own = F.nvl2("_sharers", F.xxhash64(key, "_place"), key)
+    rehashed = lookup(numbered, shared, key, "_place", "left").withColumn(key, own)
+    return others.select(rows.columns).union(rehashed.select(rows.columns))

@@ -8,7 +8,7 @@ The draw comes from a hash, and a retried task therefore gives the same rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.llm.frames import unwrapped, wrapped
+from fundscope.llm.frames import told_apart, unwrapped, wrapped
 from fundscope.operators.joins import salted_lookup
 from fundscope.session import shuffle_partitions
 from fundscope.storage import materialize
@@ -93,13 +93,14 @@ def replicate(
     that key, so the order depends on the seed alone, and a document's copies lie far apart.
 
     A null source is a source like any other, and one without a positive rate gives no rows. The
-    draw is seeded by doc_id, so repeated rows share their count; without an id the text seeds it.
+    draw is seeded by doc_id. Rows that share an id, or a null one, are also seeded by their place
+    in the input, so each has a count of its own and they spread over all partitions.
     """
     given = rates.where(~F.isnan("rate")).groupBy(_source_key().alias("source_key"))
     means = given.agg(F.sum(F.col("rate").cast("double")).alias("rate")).where("rate > 0")
     distributions = materialize(_poisson_steps(means))
-    identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    rows = wrapped(docs, source_key=_source_key(), draw=F.xxhash64(F.lit(seed), identity))
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"))
+    rows = told_apart(wrapped(docs, source_key=_source_key(), draw=draw), "draw")
     if (distributions.agg(F.sum(F.size("steps"))).first()[0] or 0) <= max_broadcast_steps:
         rows = rows.join(F.broadcast(distributions), "source_key")
     else:

@@ -60,3 +60,12 @@ def test_copies_are_whole_rows_made_without_python(spark, corpus_dir, texts):
     assert all((row.text or "") == texts[row.doc_id] for row in mixed.collect())
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "rangepartitioning"))
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_meets_its_weight_in_even_partitions(spark, doc_id):
+    docs = corpus(spark, [{"doc_id": doc_id, "text": "t", "source": "hot"}] * 3000 + ["t"] * 6000)
+    mixed = mixing.mix_sources(docs, exponent=1).select("source", F.spark_partition_id())
+    sources, partitions = map(Counter, zip(*mixed.collect()))
+    assert sources == pytest.approx({"hot": 3000, "web": 6000}, rel=0.07)
+    assert max(partitions.values()) < 1.2 * 9000 / 8
