@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundscope.llm import batches, prefix_free
 from fundscope.llm.batches import bounds_of, hash_spans, run_starts
+from fundscope.llm.frames import told_apart
 from fundscope.llm.prefix_free import PHRASE, Depth
 from fundscope.session import shuffle_partitions
 
@@ -218,20 +219,21 @@ def remove_repeated_passages(
     Gives per row its doc_id, n_bytes, `removed` (the maximal runs, as byte offsets with the end
     left out), `kept` (the other bytes) and `text` (those, with U+FFFD for a character cut in two).
 
-    A null text is empty. Rows that share a doc_id are documents of their own, in an arbitrary but
-    repeatable order, and rows without one come last. A task holds a few times `block_bytes`, and
-    at most `common_trigger` phrases of one trigger.
+    A null text is empty. Rows that share a doc_id are documents of their own, in an order that
+    follows from their place in the input, and rows without one come last. A task holds a few times
+    `block_bytes` however often a row is repeated, and `common_trigger` phrases of one trigger.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     n_blocks = max(math.ceil(size / block_bytes), shuffle_partitions(docs.sparkSession))
     steps, parcels = _Steps(Depth(min_bytes), n_blocks, common_trigger), from_arrow_schema(_PARCELS)
+    dealt = told_apart(texts.withColumn("draw", F.xxhash64("doc_id")), "draw")
 
     def blocks():
         # Spark shuffles the texts once, and all three steps that need them read that shuffle.
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-        return texts.toDF("doc_id", "text").withColumn("block", block).groupBy("block")
+        block = F.pmod("draw", F.lit(n_blocks)).cast("int").alias("block")
+        return dealt.toDF(*dealt.columns).select("doc_id", "text", block).groupBy("block")
 
     tallies = blocks().applyInArrow(lambda key, rows: steps.count_triggers(key, rows), parcels)
     reports = tallies.groupBy("to").applyInArrow(

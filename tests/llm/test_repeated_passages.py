@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,3 +91,11 @@ def test_the_texts_are_shuffled_once(spark, sample_dir):
     report.collect()
     plan = report._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_copies_of_one_row_are_spread_over_blocks(spark, many_partitions, doc_id):
+    docs = corpus(spark, [{"doc_id": doc_id, "text": prose(1)}] * 600)
+    cut = remove_repeated_passages(docs, block_bytes=20_000)
+    texts, partitions = map(Counter, zip(*cut.selectExpr("text", "spark_partition_id()").collect()))
+    assert texts == {prose(1): 1, "": 599} and max(partitions.values()) < 250
