@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundscope.llm import batches
 from fundscope.llm.batches import hash_spans, whole_text
 from fundscope.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
+from fundscope.operators.ranking import top_per_group
 from fundscope.storage import materialize
 
 HASH_BITS = 24
@@ -77,12 +78,14 @@ def _term_lists(known: np.ndarray | None = None) -> Column:
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
     """Rows of (text, toxic). Copies of a text count once, as toxic if any of them is."""
-    marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
+    given = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
+    marks = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic, clean = (
         marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_per_label)
         for label in (True, False)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    texts = top_per_group(rows, ["doc_id"], [F.desc("text")], 1)
     return materialize(texts.groupBy(whole_text().alias("text")).agg(F.max("toxic").alias("toxic")))
 
 
@@ -114,8 +117,9 @@ def fit_toxicity(
     """Learn from `labels`, rows of (doc_id, toxic); those with a null are ignored.
 
     The sample is the `max_per_label` ids of each label with the least hashes. What is collected of
-    it has at most `max_terms` numbers per text. Without examples of both labels, the model gives
-    every text one score, which is the smoothed share of toxic examples.
+    it has at most `max_terms` numbers per text. An id counts once: as toxic if any of its labels
+    says so, and with the text that sorts last if it has several. Without examples of both labels,
+    the model gives every text one score, which is the smoothed share of toxic examples.
     """
     sample = _training_texts(docs, labels, max_per_label)
     toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()

@@ -69,3 +69,10 @@ def test_one_label_alone_gives_the_share_in_the_bounded_sample(spark):
     docs = corpus(spark, [prose(seed, 9) for seed in range(30)])
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), max_per_label=8)
     assert values_of(score_toxicity(docs, model), "toxicity") == [(pytest.approx(0.1),)] * 30
+
+
+def test_repeated_labels_and_ids_neither_shrink_nor_swell_the_sample(spark):
+    docs = corpus(spark, [{"doc_id": seed % 30, "text": prose(seed, 9)} for seed in range(600)])
+    for labels in (docs.select("doc_id"), docs.select("doc_id").distinct()):
+        model = fit_toxicity(docs, labels.withColumn("toxic", F.lit(0)), max_per_label=8)
+        assert score_toxicity(docs, model).first().toxicity == pytest.approx(1 / (8 + 2))
