@@ -49,9 +49,10 @@ def misra_gries(batches: Iterable[pa.Array], counters: int) -> pa.Table:
 
 
 def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Exact (digest, keep_id, group_size) of the repeated digests above 1/(counters + 1) of rows.
+    """The repeated digests above 1/(counters + 1) of the rows; there are `counters` at most.
 
-    `digests` is a stored table of (doc_id, digest). The result has at most `counters` rows.
+    `digests` is a stored table of (doc_id, digest, row_no). Each digest comes with its exact
+    group_size, and with its winner's keep_id and keep_row.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,14 +64,19 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(
+            F.max("doc_id").alias("keep_id"),
+            F.coalesce(F.max_by("row_no", "doc_id"), F.max("row_no")).alias("keep_row"),
+            F.count("*").alias("group_size"),
+        )
     )
     rare = max(digests.count() // (counters + 1), 1)
     return materialize(verified.where(F.col("group_size") > rare))
 
 
 def _stored_digests(docs: DataFrame) -> DataFrame:
-    return materialize(docs.select("doc_id", _digest().alias("digest")))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return materialize(docs.select("doc_id", _digest().alias("digest"), row_no))
 
 
 def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -81,14 +87,14 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     digests = _stored_digests(docs)
     marked = digests.join(F.broadcast(heavy_hitters(digests, counters)), "digest", "left")
     same_text = Window.partitionBy("digest")
-    shuffled = marked.where(~_loses_to_winner()).withColumns(
+    shuffled = marked.where("keep_row IS NULL").withColumns(
         {
             "keep_id": F.max("doc_id").over(same_text),
-            "group_size": F.coalesce("group_size", F.count("*").over(same_text)),
+            "group_size": F.count("*").over(same_text),
             "kept": _rank_among_copies() == 1,
         }
     )
-    settled = marked.where(_loses_to_winner()).withColumn("kept", F.lit(False))
+    settled = marked.where("keep_row IS NOT NULL").withColumn("kept", F.expr("row_no = keep_row"))
     return shuffled.unionByName(settled).select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
@@ -101,7 +107,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def _loses_to_winner() -> Column:
-    """Whether a row is a heavy hitter's copy. The winner itself goes on, which settles any tie."""
+    """Whether a row is a heavy hitter's copy. Of rows that tie as winner, a task sends on one."""
     return F.isnotnull("group_size") & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
 
 

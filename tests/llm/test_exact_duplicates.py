@@ -30,7 +30,8 @@ def test_a_summary_is_bounded_and_undercounts_little():
 
 
 def test_only_verified_digests_are_broadcast(spark):
-    digests = corpus(spark, SKEWED, 7).selectExpr("doc_id", "binary(text) AS digest")
+    docs = corpus(spark, SKEWED, 7)
+    digests = docs.selectExpr("doc_id", "binary(text) AS digest", "doc_id AS row_no")
     found = exact.heavy_hitters(digests, counters=9)
     assert values_of(found, "digest", "group_size") == [(b"hot", 400), (b"warm", 250)]
 
@@ -55,3 +56,12 @@ def test_one_of_tied_rows_stays_and_a_null_id_ranks_lowest(spark, counters):
     assert values_of(kept, "doc_id", "group_size") == [(None, 2), (1, 2), (2, 3), (3, 1)]
     staying = exact.drop_exact_duplicates(docs, counters)
     assert values_of(staying, "doc_id", "text") == [(None, "b"), (1, None), (2, "a"), (3, "A")]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_all_tie_as_winner_are_settled_where_they_lie(spark, doc_id):
+    docs = corpus(spark, [{"doc_id": doc_id, "text": "hot"}] * 900).repartition(6)
+    groups = exact.exact_duplicates(docs).selectExpr("kept", "group_size", "spark_partition_id()")
+    kept, sizes, partitions = map(Counter, zip(*groups.collect()))
+    assert kept == {True: 1, False: 899} and sizes == {900: 900}
+    assert max(partitions.values()) < 900
