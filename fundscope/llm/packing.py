@@ -90,6 +90,28 @@ def fill_windows(
     yield from close_all()
 
 
+def unpadded(windows: Iterable[Window], least_fill: int) -> Iterator[Window]:
+    """Cut each window below `least_fill` into shorter ones whose lengths are powers of two.
+
+    Those are batched by length and need no padding (Pouransari et al., NeurIPS 2024).
+    """
+    for window in windows:
+        if (left := _fill(window)) >= least_fill:
+            yield window
+            continue
+        waiting = deque(window)
+        while left:
+            part, room = [], 1 << (left.bit_length() - 1)
+            left -= room
+            while room:
+                taken, rest = waiting.popleft().split(room)
+                part.append(taken)
+                room -= len(taken.ids)
+                if len(rest.ids):
+                    waiting.appendleft(rest)
+            yield part
+
+
 def _placed(windows: Iterable[tuple[int, Window]], first_row_id: int) -> pa.RecordBatch:
     rows = [
         {
@@ -114,6 +136,7 @@ def pack_sequences(
     length: int = SEQUENCE_LENGTH,
     max_gap: int = 16,
     max_open: int = 4096,
+    short_sequences: bool = True,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `length` ids.
 
@@ -123,6 +146,8 @@ def pack_sequences(
 
     A document is cut if it is longer than a sequence. Besides, windows that have to be closed with
     more than `max_gap` free are topped up from the emptiest ones; `max_gap=length` turns that off.
+    With `short_sequences`, the one window that is left over becomes sequences whose lengths are
+    powers of two, so padding does not grow with the number of partitions.
 
     A null or empty text is just the end id, and a null doc_id stays null. Repeated rows are each
     packed, and `row_id` tells them apart. The same partitions of input give the same sequences.
@@ -134,6 +159,8 @@ def pack_sequences(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _PARTITION_SHIFT
         windows = fill_windows(cut_documents(batches, encoder(), length), length, max_gap, max_open)
+        if short_sequences:
+            windows = unpadded(windows, length - max_gap)
         for some in batched(enumerate(windows, first_id), _WINDOWS_PER_BATCH):
             yield _placed(some, first_id)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from fundscope.llm import queries
-from fundscope.llm.packing import best_level, fill_windows, pack_sequences
+from fundscope.llm.packing import best_level, fill_windows, pack_sequences, unpadded
 from fundscope.llm.pieces import Piece
 from fundscope.llm.tokens import word_vocabulary
 from tests.llm.corpora import corpus, prose
@@ -53,6 +53,12 @@ def test_windows_that_never_fill_are_closed_and_topped_up():
     assert list(map(sum, sizes_of(windows))) == [10] * 599
 
 
+def test_a_left_over_window_becomes_powers_of_two():
+    windows = list(unpadded([pieces_of([9, 6]), pieces_of([3, 7, 3])], least_fill=15))
+    assert sizes_of(windows) == [[9, 6], [3, 5], [2, 2], [1]]
+    assert [(piece.doc_id, piece.start) for piece in windows[2]] == [(1, 5), (2, 0)]
+
+
 def test_each_id_lies_in_one_piece_and_sequences_have_no_holes(spark, corpus_dir, texts):
     ids = dict(zip(texts, plain_ids(word_vocabulary(), texts.values())))
     pieces = queries.packed_pieces(spark, corpus_dir).toArrow()
@@ -65,7 +71,8 @@ def test_each_id_lies_in_one_piece_and_sequences_have_no_holes(spark, corpus_dir
     for sequence, offset, length in values_of(pieces, "sequence_id", "offset", "length"):
         assert offset == fills[sequence] and offset + length <= 2048
         fills[sequence] += length
-    assert 2048 * (len(fills) - 1) < 1.005 * fills.total()
+    long = [fill for fill in fills.values() if fill > 1024 or fill.bit_count() > 1]
+    assert 2048 * len(long) <= 1.005 * sum(long) and len(fills) - len(long) <= 11
 
 
 def test_repeated_rows_are_each_packed_and_can_stay_uncut(spark):
