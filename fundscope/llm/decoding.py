@@ -26,6 +26,7 @@ _PERCENT = re.compile(f"%{_HEX}{{2}}")
 _FORM = re.compile(rf"%{_HEX}{{2}}|\+")
 _ESCAPE = re.compile(
     rf"[\\%]u{_HEX}{{4}}|\\U{_HEX}{{8}}|\\x{_HEX}{{2}}|\\u\{{{_HEX}{{1,6}}\}}|\\[\"'/\\]"
+    r"|\\[0-3][0-7]{2}"
     rf"|&#[xX]{_HEX}{{1,6}};|&#[0-9]{{1,7}};|&(?:amp|apos|colon|equals|lowbar|percnt|quot);"
 )
 # Invisible characters, wide spaces, and the full-width and mathematical forms of ASCII.
@@ -36,6 +37,9 @@ _UTF8 = re.compile("[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4]
 _TEXT_RUN = re.compile(f"(?:[\t\n\r -~]\x00?|{_UTF8.pattern}){{12,}}+")
 _BASE64 = re.compile(rf"({_B64}{{16,}}(?:(?<={_B64}{{60}})\r?\n{_B64}+)*+)={{0,2}}")
 _LINE_BREAK = re.compile(r"\r?\n")
+# No secret reaches past a line's end, or over the space between two plain words. The pattern reads
+# the same in both directions.
+_PHRASE_END = re.compile(r"(\n)| [^\W\d_]{1,15}( )[^\W\d_]{1,15} ")
 _HEX_RUN = re.compile(f"(?:{_HEX}{{2}}){{12,}}+")
 
 # How each compressed format begins.
@@ -123,20 +127,28 @@ def _substituted(
     return decoded, lambda first, stop: (source(first)[0], source(stop - 1)[1])
 
 
-def _in_lines(
+def _phrases_with(sign: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """The stretches of a text that hold any match, each as far as a secret could reach."""
+    backwards, end = "", 0
+    while match := sign.search(text, end):
+        backwards = backwards or text[::-1]
+        before = _PHRASE_END.search(backwards, len(text) - match.start())
+        after = _PHRASE_END.search(text, match.end())
+        end = after.end(after.lastindex) if after else len(text)
+        yield len(text) - before.start(before.lastindex) if before else 0, end
+
+
+def _in_phrases(
     encoding: str, pattern: re.Pattern, decode: Callable[[str], str], sign: re.Pattern | None = None
 ) -> Callable[[Layer], Iterator[Layer]]:
-    """A decoder of single characters. It gives their whole line, since plain ones may adjoin."""
+    """A decoder of single characters. It gives their whole phrase, since plain ones may adjoin."""
 
-    def decoded_lines(layer: Layer) -> Iterator[Layer]:
-        text, end = layer.text, 0
-        while match := (sign or pattern).search(text, end):
-            start = text.rfind("\n", 0, match.start()) + 1
-            end = text.find("\n", match.end()) + 1 or len(text)
-            line, locate = _substituted(text, start, end, pattern, decode)
-            yield layer.inner(line, encoding, locate)
+    def decoded_phrases(layer: Layer) -> Iterator[Layer]:
+        for start, end in _phrases_with(sign or pattern, layer.text):
+            phrase, locate = _substituted(layer.text, start, end, pattern, decode)
+            yield layer.inner(phrase, encoding, locate)
 
-    return decoded_lines
+    return decoded_phrases
 
 
 def _unquote(code: str) -> str:
@@ -146,6 +158,8 @@ def _unquote(code: str) -> str:
 def _unescape(code: str) -> str:
     if code[0] == "&":
         return html.unescape(code)
+    if code[1].isdigit():
+        return chr(int(code[1:], 8))
     return code[1] if len(code) == 2 else chr(min(int(code[2:].strip("{}"), 16), 0x10FFFF))
 
 
@@ -218,11 +232,11 @@ def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
 
 
 _TEXT_DECODERS = (
-    _in_lines("url", _PERCENT, _unquote),
-    _in_lines("url", _FORM, _unquote, sign=_PERCENT),
-    _in_lines("escape", _ESCAPE, _unescape),
-    _in_lines("unicode", _DISGUISE, _undisguise),
-    _in_lines("utf8", _UTF8, lambda code: code.encode("latin-1").decode(errors="replace")),
+    _in_phrases("url", _PERCENT, _unquote),
+    _in_phrases("url", _FORM, _unquote, sign=_PERCENT),
+    _in_phrases("escape", _ESCAPE, _unescape),
+    _in_phrases("unicode", _DISGUISE, _undisguise),
+    _in_phrases("utf8", _UTF8, lambda code: code.encode("latin-1").decode(errors="replace")),
     _base64,
     _hex,
 )

@@ -19,7 +19,7 @@ from fundscope.llm import queries
 from fundscope.llm.decoding import unwrap
 from fundscope.llm.secret_scan import find_secrets, secrets_in
 from fundscope.llm.spans import redacted
-from tests.llm.corpora import corpus
+from tests.llm.corpora import corpus, prose
 from tests.support.rows import values_of
 
 SECRET, KEY, BUDGET = "password = 'made-up-42", "AKIA" + "MADEUP42" * 2, 1 << 20
@@ -43,6 +43,7 @@ WRAPPERS = [
     quote_plus,
     lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     lambda text: "".join(f"\\u{ord(character):04x}" for character in text),
+    lambda text: "".join(f"\\{byte:03o}" for byte in text.encode()),
     lambda text: "".join(f"&#{ord(character)};" for character in text),
     lambda text: re.sub("[!-~]", lambda match: chr(ord(match[0]) + 0xFEE0), text),
     "\u200b".join,
@@ -122,3 +123,10 @@ def test_a_bomb_is_reported_and_costs_no_other_find():
     cut_short = armoured(lambda data: gzip.compress(data)[:-8])(f"{KEY} and more")
     found = secrets_in(f"{bomb} {cut_short}", BUDGET)
     assert [secret[:2] for secret in found] == [("opaque", 0), ("access", len(bomb) + 1)]
+
+
+def test_unrelated_codes_in_a_long_line_do_not_use_up_the_budget():
+    hidden = "my%20note pass%77ord  %3d  made-up-42"
+    text = f" {prose(0, 5000)} ".join(["a%20b c+d", "\\u0041", "\xa0", "Ã©", hidden, ""])
+    [secret] = secrets_in(text, budget=len(text) // 10)
+    assert text[secret.start : secret.end] == hidden.partition(" ")[2]
