@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundscope.operators.components import connected_components
+from fundscope.operators.joins import MAX_BROADCAST_KEYS_SETTING, split_by_keys
 from fundscope.operators.ranking import number_rows
 from fundscope.operators.timeline import along_each_key
+from fundscope.session import scoped_conf
 from fundscope.tables import TableSpec
 from tests.support.rows import frame, rows_of, values_of
 
@@ -73,3 +75,12 @@ def test_components_of_a_long_chain_a_hub_a_circle_and_loops(spark, edges_per_bl
     found = connected_components(graph, edges_per_block)
     groups = rows_of(found.groupBy("component").agg(F.collect_list("node").alias("nodes")))
     assert sorted(sorted(g["nodes"]) for g in groups) == sorted(map(sorted, [chain, star, circle]))
+
+
+@pytest.mark.parametrize(("broadcast_keys", "most_suspects"), [("50", 50), ("8", 250)])
+def test_a_split_by_keys_loses_no_row_and_no_match(spark, broadcast_keys, most_suspects):
+    with scoped_conf(spark, {MAX_BROADCAST_KEYS_SETTING: broadcast_keys}):
+        parts = split_by_keys(spark.range(1000), spark.range(50))
+    suspects, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(suspects + others) == list(range(1000))
+    assert min(others) >= 50 and len(suspects) <= most_suspects
