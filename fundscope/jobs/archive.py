@@ -3,11 +3,12 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.operators.joins import lookup
-from fundscope.storage import materialize
+from fundscope.operators.timeline import HOT_KEY_ROWS
+from fundscope.storage import materialize, short_lived_scratch
 from fundscope.tables import RAW_TABLES
 from fundscope.warehouse import Table, Warehouse
 
@@ -28,6 +29,21 @@ def _finish_interrupted_move(table: Table, archive: Table) -> None:
         table.replace(table.read(helpers=True).exceptAll(moved), load_id)
 
 
+def _judged(rows: DataFrame, identity: Column, is_old: Column, spans: DataFrame) -> DataFrame:
+    """`rows` with the flag `moves`, for two writes that share one shuffle.
+
+    Recent rows and the rows of hot identities are judged where they lie. The other identities grow
+    in number with the table, so they are not broadcast, and have too few rows each to need salt.
+    """
+    hot, ordinary = (spans.where(side)["identity", "kept_from"] for side in ("hot", "NOT hot"))
+    matched = lookup(rows.withColumn("identity", identity), hot, "identity", "ingested_at", "left")
+    is_pending = is_old & F.isnull("kept_from")
+    pending = matched.where(is_pending).select(rows.columns)
+    joined = pending.join(ordinary.hint("merge"), identity == F.col("identity"), "left")
+    flagged = [*rows.columns, F.expr("(ingested_at < kept_from) IS TRUE AS moves")]
+    return matched.where(~is_pending).select(flagged).union(materialize(joined.select(flagged)))
+
+
 def archive_superseded(table: Table, archive: Table, cut_off: datetime) -> None:
     """Move the rows ingested before `cut_off` that a later row of the same identity supersedes.
 
@@ -37,18 +53,21 @@ def archive_superseded(table: Table, archive: Table, cut_off: datetime) -> None:
     """
     _finish_interrupted_move(table, archive)
     identity = F.struct(*(name for name in _IDENTITY if name in table.spec.columns))
-    rows = table.read(helpers=True).withColumn("identity", identity)
-    spans = rows.groupBy("identity").agg(
-        F.min("ingested_at").alias("oldest"),
-        F.least(F.max("ingested_at"), F.lit(cut_off)).alias("kept_from"),
+    rows = table.read(helpers=True)
+    is_old = F.isnotnull("ingested_at") & (F.col("ingested_at") < F.lit(cut_off))
+    kept_from = F.least(F.max("ingested_at"), F.lit(cut_off))
+    spans = rows.groupBy(identity.alias("identity")).agg(
+        kept_from.alias("kept_from"),
+        (F.min("ingested_at") < kept_from).alias("shrinks"),
+        (F.count_if(is_old) > HOT_KEY_ROWS).alias("hot"),
     )
-    shrinking = materialize(spans.where("oldest < kept_from").drop("oldest"))
-    if shrinking.isEmpty():
-        return
-    judged = lookup(rows, shrinking, "identity", "ingested_at", "left")
-    moves, load_id = F.expr("(ingested_at < kept_from) IS TRUE"), f"move-{uuid.uuid4().hex}"
-    archive.append(judged.where(moves), load_id)
-    table.replace(judged.where(~moves), load_id)
+    with short_lived_scratch(table.spark):
+        spans = materialize(spans.where("shrinks OR hot"))
+        if spans.where("shrinks").isEmpty():
+            return
+        judged, load_id = _judged(rows, identity, is_old, spans), f"move-{uuid.uuid4().hex}"
+        archive.append(judged.where("moves"), load_id)
+        table.replace(judged.where("NOT moves"), load_id)
 
 
 def archive_balance(table: Table, archive: Table) -> DataFrame:

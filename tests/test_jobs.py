@@ -2,18 +2,20 @@
 
 import csv
 import random
+import re
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundscope import tables
+from fundscope import storage, tables
 from fundscope.jobs import archive, signal_merge, uploads, weekly
 from fundscope.jobs.harvest import RecordCounts
 from fundscope.jobs.page_loads import EmptyRunError, LoadOptions, load_all_funders, load_funder_tags
 from fundscope.jobs.queries_sql import MERGE_PROJECT_UPLOADS
 from fundscope.operators.joins import MAX_BROADCAST_KEYS_SETTING
+from fundscope.operators.timeline import HOT_KEY_ROWS
 from fundscope.plans.marts import project_signals
 from fundscope.plans.models import Staged
 from fundscope.session import scoped_conf
@@ -195,3 +197,37 @@ def test_archiving_loses_no_row_across_a_stop_and_a_further_load(branch, monkeyp
     assert len(old.folders()) == 2 and old.read().count() > 2 * reloaded.count() > 0
     assert values_of(table.read().union(old.read()).exceptAll(reloaded)) == start
     assert values_of(Staged(branch, PINNED).funder_tags()) == staged
+
+
+def test_archiving_shuffles_only_old_rows_of_ordinary_identities_and_once(
+    spark, warehouse, many_partitions, monkeypatch, capsys
+):
+    def loads(project, *months, funder="Council"):
+        stamps = (month and datetime(2026, month, 1, tzinfo=UTC) for month in months)
+        tag = {"project_id": project, "lead_funder": funder, "keyword": "gpu"}
+        return [tag | {"title": f"as of {stamp}", "ingested_at": stamp} for stamp in stamps]
+
+    superseded = loads("a", 1, 1, 2) + loads("b", 3) + loads("c", 1) + loads("c", 1, funder=None)
+    latest = loads("a", 3, 3) + loads("a", 1, funder="Trust") + loads("c", 2, funder=None)
+    not_old = loads("b", 4, 5) + loads("c", 6, None)
+    hot_superseded = loads("reloaded", 1, 2) * HOT_KEY_ROWS
+    hot_latest = loads("reloaded", 3) + loads("copied", 1) * (HOT_KEY_ROWS + 1)
+    moving, staying = superseded + hot_superseded, latest + not_old + hot_latest
+    table, old = archive.raw_tables_with_archives(warehouse)[0]
+    table.append(frame(spark, table.spec, moving + staying))
+    shuffled, write = [], storage.write_parquet
+
+    def watch(rows, folder):
+        rows.explain("formatted")
+        for _ in re.findall(r"\) Exchange\nInput .*title#", capsys.readouterr().out):
+            shuffled.append(rows.count())
+        write(rows, folder)
+
+    monkeypatch.setattr(storage, "write_parquet", watch)
+    with scoped_conf(spark, {MAX_BROADCAST_KEYS_SETTING: "2"}):
+        for _ in range(2):
+            archive.archive_superseded(table, old, datetime(2026, 4, 1, tzinfo=UTC))
+    assert_same_rows(old.read(), rows_of(frame(spark, table.spec, moving)))
+    assert_same_rows(table.read(), rows_of(frame(spark, table.spec, staying)))
+    assert len(old.folders()) == 1
+    assert shuffled == [len(superseded + latest)]
